@@ -92,22 +92,24 @@ class ImageClassifier:
         return cls(settings, load_model(folder, _NAME, settings.shapes()))
 
 
-def _convolution(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+def _convolution(tensors: Tensors, name: str, x: np.ndarray, is_first: bool) -> tuple[np.ndarray, Backward]:
     """Convolve (channel, row, column, image), pool and rectify."""
     filters, _, kernel, _ = tensors[f"{name}_w"].shape
     half = (x.shape[1] - kernel + 1) // 2
     windows = sliding_window_view(x, (kernel, kernel), axis=(1, 2))[:, : 2 * half, : 2 * half]
     patches = windows.transpose(0, 4, 5, 1, 2, 3)
-    convolved, dense_backward = dense(tensors, name, patches.reshape(len(x) * kernel * kernel, -1))
+    convolved, dense_backward = dense(tensors, name, patches.reshape(len(x) * kernel * kernel, -1), is_first)
     quarters = convolved.reshape(filters, half, 2, half, 2, -1)
     pairs = np.maximum(quarters[:, :, 0], quarters[:, :, 1])
     pooled = np.maximum(pairs[:, :, :, 0], pairs[:, :, :, 1])
 
-    def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
+    def backward(d_out: np.ndarray) -> tuple[np.ndarray | None, Tensors]:
         winners = (quarters == pooled[:, :, None, :, None]).astype(x.dtype)
         shares = d_out.reshape(pooled.shape) * (pooled > 0) / winners.sum(2).sum(3)
         winners *= shares[:, :, None, :, None]
         d_patches, gradients = dense_backward(winners.reshape(filters, -1))
+        if is_first:
+            return None, gradients
         d_x, d_patches = np.zeros_like(x), d_patches.reshape(patches.shape)
         for row, column in np.ndindex(kernel, kernel):
             d_x[:, row : row + 2 * half, column : column + 2 * half] += d_patches[:, row, column]
@@ -116,8 +118,8 @@ def _convolution(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray
     return np.maximum(pooled, 0), backward
 
 
-def _hidden(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    output, backward = dense(tensors, name, x)
+def _hidden(tensors: Tensors, name: str, x: np.ndarray, is_first: bool) -> tuple[np.ndarray, Backward]:
+    output, backward = dense(tensors, name, x, is_first)
     return np.maximum(output, 0), lambda d_out: backward(d_out * (output > 0))
 
 
@@ -127,11 +129,11 @@ def _forward(model: ImageClassifier, pixels: np.ndarray) -> tuple[np.ndarray, Ca
     x = (np.ascontiguousarray(pixels.T, tensors["out_w"].dtype) / 255 - settings.mean) / settings.deviation
     x, layers = x.reshape(1, settings.side, settings.side, -1), []
     for number in range(len(settings.filters)):
-        x, layer = _convolution(tensors, f"conv{number + 1}", x)
+        x, layer = _convolution(tensors, f"conv{number + 1}", x, is_first=not layers)
         layers.append(layer)
     x = x.reshape(-1, len(pixels))
     for number in range(len(settings.hidden)):
-        x, layer = _hidden(tensors, f"dense{number + 1}", x)
+        x, layer = _hidden(tensors, f"dense{number + 1}", x, is_first=not layers)
         layers.append(layer)
     logits, last = dense(tensors, "out", x)
 

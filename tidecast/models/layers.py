@@ -12,7 +12,8 @@ import numpy as np
 
 from tidecast.sources.model_store import Shapes, Tensors
 
-Backward = Callable[[np.ndarray], tuple[np.ndarray, Tensors]]
+Backward = Callable[[np.ndarray], tuple[np.ndarray | None, Tensors]]
+State = tuple[np.ndarray, np.ndarray]
 
 
 def initial_tensors(shapes: Shapes, rng: np.random.Generator) -> Tensors:
@@ -50,114 +51,157 @@ def dropout_mask(shape: tuple[int, ...], rate: float, rng: np.random.Generator |
     """Factors that zero a share ``rate`` of the values and keep their mean; 1 outside training."""
     if rng is None or not rate:
         return 1.0
-    return (rng.random(shape, np.float32) >= rate) * np.float32(1 / (1 - rate))
+    return (rng.random(shape, np.float32) >= rate).astype(np.float32) / (1 - rate)
 
 
-def _outer_sum(d_out: np.ndarray, x: np.ndarray) -> np.ndarray:
-    products = d_out @ x.swapaxes(-1, -2)
-    return products.sum(0) if products.ndim == 3 else products
+def dense(tensors: Tensors, name: str, x: np.ndarray, is_first: bool = False) -> tuple[np.ndarray, Backward]:
+    """The layer ``<name>_w @ x + <name>_b``. A convolution's kernel is applied to its unrolled patches.
 
+    A network's first layer has no use for the gradient of its input, and gives None for it.
+    """
+    kernel = tensors[f"{name}_w"]
+    w = kernel.reshape(len(kernel), -1)
+    output = w @ x
+    output += tensors[f"{name}_b"][:, None]
 
-def _bias_sum(d_out: np.ndarray) -> np.ndarray:
-    return (d_out.sum(0) if d_out.ndim == 3 else d_out).sum(-1)
+    def backward(d_out: np.ndarray) -> tuple[np.ndarray | None, Tensors]:
+        gradients = {f"{name}_w": (d_out @ x.T).reshape(kernel.shape), f"{name}_b": d_out.sum(1)}
+        return None if is_first else w.T @ d_out, gradients
 
+    return output, backward
 
-def dense(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """The layer ``<name>_w @ x + <name>_b``. A convolution's kernel is applied to its unrolled patches."""
-    kernel = tensors[f"{name}_w"]
-    w = kernel.reshape(len(kernel), -1)
 
-    def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        d_kernel = _outer_sum(d_out, x).reshape(kernel.shape)
-        return w.T @ d_out, {f"{name}_w": d_kernel, f"{name}_b": _bias_sum(d_out)}
+def _tape(x: np.ndarray, units: int, precision: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """Room for ``[input; state; 1]`` at every step and one more, and a view of the states, which start at 0.
+
+    A recurrent layer then needs one matrix product per step for its input, its state and its bias.
+    """
+    steps, inputs, batch = x.shape
+    tape = np.empty((steps + 1, inputs + units + 1, batch), precision)
+    tape[:-1, :inputs], tape[0, inputs:], tape[:, -1] = x, 0, 1
+    return tape, tape[:, inputs:-1]
+
 
-    return w @ x + tensors[f"{name}_b"][:, None], backward
+def halve_logistic_gates(values: np.ndarray) -> np.ndarray:
+    """Halve the blocks i, f and o, but not g, of an LSTM's weights or summed inputs.
 
+    As sigmoid(x) = (1 + tanh(x/2)) / 2, one tanh then activates all four gates.
+    """
+    blocks = values.reshape(4, -1) * np.array([[0.5], [0.5], [1], [0.5]], values.dtype)
+    return blocks.reshape(values.shape)
 
-def lstm_cell(gates: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The next hidden and cell state. ``gates`` (i, f, g, o by unit by batch) is activated in place."""
-    i, f, g, o = gates
-    g *= 2
-    gates *= 0.5
+
+def lstm_cell(gates: np.ndarray, cell: np.ndarray) -> State:
+    """The next hidden and cell state. The halved inputs of the ``gates`` are activated in place."""
+    units = len(cell)
     np.tanh(gates, out=gates)
-    for logistic in (gates[:2], o):
+    input_and_forget, output = gates[: 2 * units], gates[3 * units :]
+    for logistic in (input_and_forget, output):
         logistic *= 0.5
         logistic += 0.5
-    cell = f * cell + i * g
-    return o * np.tanh(cell), cell
-
-
-def lstm_slopes(gates: np.ndarray, previous: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Derivatives of the cell state by gates i, f and g and of the output by o, and by the cell state."""
-    i, f, g, o = np.moveaxis(gates, -3, 0)
-    squashed = np.tanh(cell)
-    by_gate = [g * i * (1 - i), previous * f * (1 - f), i * (1 - g * g), squashed * o * (1 - o)]
-    return np.stack(by_gate, axis=-3), o * (1 - squashed * squashed)
+    cell = input_and_forget[units:] * cell + input_and_forget[:units] * gates[2 * units : 3 * units]
+    return output * np.tanh(cell), cell
 
 
-def lstm_step(
-    tensors: Tensors, prefix: str, x: np.ndarray, state: tuple[np.ndarray, np.ndarray]
+def lstm_cell_gradient(
+    gates: np.ndarray, previous: np.ndarray, cell: np.ndarray, d_hidden: np.ndarray, d_cell: np.ndarray | float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Advance the (hidden, cell) state of the LSTM ``<prefix>w``, ``<prefix>u``, ``<prefix>b`` by one input."""
-    hidden, cell = state
-    gates = tensors[f"{prefix}w"] @ x + tensors[f"{prefix}u"] @ hidden + tensors[f"{prefix}b"][:, None]
-    return lstm_cell(gates.reshape(4, len(hidden), -1), cell)
-
-
-def lstm(tensors: Tensors, prefix: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
-    """The hidden states of an LSTM (Hochreiter and Schmidhuber, 1997) run over a sequence from zero state."""
-    w, u, b = (tensors[prefix + name] for name in "wub")
-    (steps, _, batch), units = x.shape, u.shape[1]
-    flat = w @ x + b[:, None]
-    gates = flat.reshape(steps, 4, units, batch)
-    hidden, cell = np.zeros((2, steps + 1, units, batch), flat.dtype)
-    for t in range(steps):
-        flat[t] += u @ hidden[t]
-        hidden[t + 1], cell[t + 1] = lstm_cell(gates[t], cell[t])
-
-    def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        d_gates, by_cell = lstm_slopes(gates, cell[:-1], cell[1:])
-        d_flat, from_next, d_cell = d_gates.reshape(flat.shape), 0, 0
-        for t in reversed(range(steps)):
-            d_hidden = d_out[t] + from_next
-            d_cell = d_cell + d_hidden * by_cell[t]
-            d_gates[t, :3] *= d_cell
-            d_gates[t, 3] *= d_hidden
-            d_cell *= gates[t, 1]
-            from_next = u.T @ d_flat[t]
-        sums = (_outer_sum(d_flat, x), _outer_sum(d_flat, hidden[:-1]), _bias_sum(d_flat))
-        return w.T @ d_flat, {prefix + name: gradient for name, gradient in zip("wub", sums)}
-
-    return hidden[1:], backward
+    """The gradients of the gates' inputs and of the ``previous`` cell state, from those of the new states."""
+    i, f, g, o = gates.reshape(4, *cell.shape)
+    squashed, through_output = np.tanh(cell), d_hidden * o
+    of_output = through_output * squashed
+    d_cell = d_cell + through_output - of_output * squashed
+    admitted, d_previous = d_cell * i, d_cell * f
+    of_input = admitted * g
+    d_gates = np.concatenate([of_input, d_previous * previous, admitted + of_input, of_output])
+    d_gates *= 1 - gates
+    return d_gates, d_previous
+
+
+class Lstm:
+    """The LSTM (Hochreiter and Schmidhuber, 1997) with the tensors ``<prefix>w``, ``<prefix>u``, ``<prefix>b``."""
+
+    def __init__(self, tensors: Tensors, prefix: str = "") -> None:
+        self._names = [prefix + name for name in "wub"]
+        self._matrix = np.column_stack([tensors[name] for name in self._names])
+        self._halved = halve_logistic_gates(self._matrix)
+        self.units = len(self._matrix) // 4
+
+    def step(self, x: np.ndarray, state: State) -> State:
+        """Advance the hidden and cell state by one input."""
+        hidden, cell = state
+        return lstm_cell(self._halved @ np.concatenate([x, hidden, np.ones_like(hidden[:1])]), cell)
+
+    def run(self, x: np.ndarray) -> tuple[np.ndarray, State, Backward]:
+        """The hidden states over a sequence from zero state, the final states and the backward function.
+
+        Given the gradient of only the last few hidden states, that function goes only so far back.
+        """
+        tape, hidden = _tape(x, self.units, self._matrix.dtype)
+        gates, cells = [], [hidden[0]]
+        for t in range(len(x)):
+            gates.append(self._halved @ tape[t])
+            hidden[t + 1], cell = lstm_cell(gates[t], cells[t])
+            cells.append(cell)
+
+        def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
+            inputs, d_matrix, d_hidden, d_cell = x.shape[1], np.zeros_like(self._matrix), 0.0, 0.0
+            d_x = np.empty((len(d_out), *x.shape[1:]), d_matrix.dtype)
+            for t in range(-1, -len(d_out) - 1, -1):
+                d_gates, d_cell = lstm_cell_gradient(gates[t], cells[t - 1], cells[t], d_out[t] + d_hidden, d_cell)
+                d_matrix += d_gates @ tape[t - 1].T
+                d_tape = self._matrix.T @ d_gates
+                d_x[t], d_hidden = d_tape[:inputs], d_tape[inputs:-1]
+            return d_x, dict(zip(self._names, (d_matrix[:, :inputs], d_matrix[:, inputs:-1], d_matrix[:, -1])))
+
+        return hidden[1:], (hidden[-1], cells[-1]), backward
 
 
 def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """The final state of a GRU (Cho et al., 2014) run over a sequence from zero state."""
     w, u, bw, bu = (tensors[f"{name}_{part}"] for part in ("w", "u", "bw", "bu"))
-    (steps, _, batch), units = x.shape, u.shape[1]
-    gates = (w @ x + bw[:, None]).reshape(steps, 3, units, batch)
-    states = np.zeros((steps + 1, units, batch), gates.dtype)
-    recalled = np.empty_like(states[1:])
-    bias = np.repeat(bu[:, None], batch, axis=1)
-    for t, gate in enumerate(gates):
-        from_state = (u @ states[t] + bias).reshape(3, units, batch)
-        reset, update = gate[:2] = sigmoid(gate[:2] + from_state[:2])
-        recalled[t] = from_state[2]
-        candidate = gate[2] = np.tanh(gate[2] + reset * from_state[2])
-        states[t + 1] = candidate + update * (states[t] - candidate)
+    inputs, units = x.shape[1], u.shape[1]
+    # Four blocks of rows: the input's part of the candidate, the reset and update gates, the state's part.
+    gated, of_state = slice(units, 3 * units), slice(units, None)
+    of_input = np.roll(np.arange(3 * units), -units)
+    matrix = np.zeros((4 * units, inputs + units + 1), w.dtype)
+    matrix[of_input, :inputs], matrix[of_input, -1] = w, bw
+    matrix[of_state, inputs:] += np.column_stack([u, bu])
+    halved = matrix.copy()
+    halved[gated] /= 2
+
+    tape, states = _tape(x, units, w.dtype)
+    steps = []
+    for t in range(len(x)):
+        blocks = halved @ tape[t]
+        logistic = np.tanh(blocks[gated])
+        logistic *= 0.5
+        logistic += 0.5
+        reset, update = logistic[:units], logistic[units:]
+        recalled = reset * blocks[3 * units :]
+        candidate = np.tanh(blocks[:units] + recalled)
+        kept = update * (states[t] - candidate)
+        np.add(candidate, kept, out=states[t + 1])
+        steps.append((reset, update, recalled, candidate, kept))
 
     def backward(d_state: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        r, z, n = gates.swapaxes(0, 1)
-        by_candidate = (1 - z) * (1 - n * n)
-        by_gate = [by_candidate * recalled * r * (1 - r), (states[:-1] - n) * z * (1 - z), by_candidate * r]
-        d_gates = np.stack(by_gate, axis=1)
-        d_flat = d_gates.reshape(steps, -1, batch)
-        for t in reversed(range(steps)):
-            d_gates[t] *= d_state
-            by_candidate[t] *= d_state
-            d_state = u.T @ d_flat[t] + d_state * z[t]
-        gradients = {f"{name}_u": _outer_sum(d_flat, states[:-1]), f"{name}_bu": _bias_sum(d_flat)}
-        d_gates[:, 2] = by_candidate
-        return w.T @ d_flat, gradients | {f"{name}_w": _outer_sum(d_flat, x), f"{name}_bw": _bias_sum(d_flat)}
+        d_matrix, d_x = np.zeros_like(matrix), np.zeros_like(x)
+        # The gradient fades on its way back, and steps at which it is lost in rounding are skipped.
+        negligible = np.abs(d_state).max() * np.finfo(w.dtype).eps
+        for t in reversed(range(len(x))):
+            reset, update, recalled, candidate, kept = steps[t]
+            carried = d_state * update
+            renewed = d_state - carried
+            d_candidate = renewed * (1 - candidate * candidate)
+            d_recalled = d_candidate * reset
+            d_blocks = np.concatenate([d_candidate, (d_candidate - d_recalled) * recalled, renewed * kept, d_recalled])
+            d_matrix += d_blocks @ tape[t].T
+            d_tape = matrix.T @ d_blocks
+            d_x[t], d_state = d_tape[:inputs], carried + d_tape[inputs:-1]
+            if t % 8 == 0 and np.abs(d_state).max() <= negligible:
+                break
+        by_input, by_state = d_matrix[of_input], d_matrix[of_state]
+        gradients = {"w": by_input[:, :inputs], "bw": by_input[:, -1], "u": by_state[:, inputs:-1], "bu": by_state[:, -1]}
+        return d_x, {f"{name}_{part}": gradient for part, gradient in gradients.items()}
 
     return states[-1], backward

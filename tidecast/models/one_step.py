@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.arrays import section
-from tidecast.models.layers import flatten, initial_tensors, lstm_cell, lstm_slopes, unflatten
+from tidecast.models.layers import (
+    flatten,
+    halve_logistic_gates,
+    initial_tensors,
+    lstm_cell,
+    lstm_cell_gradient,
+    unflatten,
+)
 from tidecast.models.settings import require_fraction, require_positive
 from tidecast.models.training import adam_update
 from tidecast.operators.features import lag_features, lag_name
@@ -64,17 +71,14 @@ class _Lockstep:
         n = x.shape[1]
         w, b, out_w, out_b = (tensor[..., :n] for tensor in self.tensors.values())
         seen, previous = np.concatenate([x, self.hidden[:, :n]]), self.cell[:, :n].copy()
-        gates = (_mix(w, seen) + b).reshape(4, -1, n)
+        gates = halve_logistic_gates(_mix(w, seen) + b)
         self.hidden[:, :n], self.cell[:, :n] = hidden, cell = lstm_cell(gates, previous)
         predicted = _mix(out_w, hidden) + out_b
         if target is None:
             return predicted, None
         d_out = (predicted - target) * (2 / len(target))
-        d_hidden = _mix(out_w.swapaxes(0, 1), d_out)
-        d_gates, by_cell = lstm_slopes(gates, previous, cell)
-        d_gates[:3] *= d_hidden * by_cell
-        d_gates[3] *= d_hidden
-        parts = (d_gates.reshape(-1, 1, n) * seen, d_gates, d_out[:, None] * hidden, d_out)
+        d_gates, _ = lstm_cell_gradient(gates, previous, cell, _mix(out_w.swapaxes(0, 1), d_out), 0.0)
+        parts = (d_gates[:, None] * seen, d_gates, d_out[:, None] * hidden, d_out)
         return predicted, np.concatenate([part.reshape(-1, n) for part in parts])
 
 
