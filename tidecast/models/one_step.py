@@ -25,7 +25,7 @@ from tidecast.models.settings import require_fraction, require_positive
 from tidecast.models.training import adam_update
 from tidecast.operators.features import lag_features, lag_name
 from tidecast.operators.ordered import SeriesOrder
-from tidecast.operators.scaling import minmax_fit, minmax_scale, unscaled
+from tidecast.operators.scaling import minmax_fit_scale, range_columns, unscaled
 from tidecast.operators.skew import task_count
 from tidecast.operators.splits import share_of
 from tidecast.operators.tasks import Columns, Row, map_chunks
@@ -155,7 +155,7 @@ def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, unit
 
 
 class OneStepForecast(NamedTuple):
-    """The test rows with ``<measure>_predicted``, and a table of each series' model and losses."""
+    """The test rows with ``<measure>_previous`` and ``<measure>_predicted``, and a table of each series' model and losses."""
 
     predictions: DataFrame
     models: DataFrame
@@ -172,29 +172,28 @@ def forecast_changes(
     keys, channels = list(series.keys), len(measures)
     targets = [f"{measure}_change" for measure in measures]
     inputs = [lag_name(target, 1) for target in targets]
-    examples = cut_lineage(lag_features(changes, series, targets))
     is_training = F.col("split") == "train"
-    scaled = minmax_scale(examples, minmax_fit(examples, keys, inputs + targets, is_training), keys, inputs + targets)
+    scaled = minmax_fit_scale(lag_features(changes, series, targets), keys, inputs + targets, is_training)
 
+    shown = [*series.order, *measures, *(f"{measure}_previous" for measure in measures)]
     x, y = (F.array(*(f"{column}_scaled" for column in columns)) for columns in (inputs, targets))
-    point = F.struct(*series.order, x.alias("x"), y.alias("y"))
-    packed = scaled.groupBy(*keys).agg(
-        F.count_if(is_training).alias("n_train"), F.sort_array(F.collect_list(point)).alias("points")
+    points = F.sort_array(F.collect_list(F.struct(F.struct(*shown).alias("row"), x.alias("x"), y.alias("y"))))
+    packed = scaled.groupBy(*keys, *range_columns(targets)).agg(
+        F.count_if(is_training).alias("n_train"), points.alias("points")
     )
-    flat = (F.flatten(F.col("points")[name]).alias(name) for name in "xy")
-    sequences = cut_lineage(packed.filter(F.col("n_train") > 0).select(*keys, "n_train", *flat))
-    balanced = sequences.repartition(task_count(sequences, sequences.count(), _MODELS_PER_TASK), *keys)
+    packed = cut_lineage(packed.filter(F.col("n_train") > 0))
+    sequences = packed.select(*keys, "n_train", *(F.flatten(f"points.{name}").alias(name) for name in "xy"))
+    balanced = sequences.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
     models = cut_lineage(fit_series_models(balanced, [*keys, "x"], channels, settings))
-    outputs = predict_one_step(models, keys, channels, settings.units)
 
-    numbered = scaled.withColumn("_step", F.row_number().over(series.window()) - 1)
-    tested = numbered.filter(~is_training).join(outputs, keys)
-    own = section("predicted", F.col("_step") * channels, channels)
-    levels = {
-        f"{measure}_predicted": F.col(f"{measure}_previous") + unscaled(own[i], target)
+    later = F.posexplode(section("points.row", F.col("n_train"), F.array_size("points"))).alias("position", "row")
+    tested = packed.join(predict_one_step(models, keys, channels, settings.units), keys).select("*", later)
+    first = ((F.col("n_train") + F.col("position")) * channels).cast("int")
+    levels = (
+        (F.col(f"row.{measure}_previous") + unscaled(F.get("predicted", first + i), target)).alias(f"{measure}_predicted")
         for i, (measure, target) in enumerate(zip(measures, targets))
-    }
-    return OneStepForecast(tested.withColumns(levels).select(*changes.columns, *levels), models.drop("x"))
+    )
+    return OneStepForecast(tested.select(*keys, "row.*", *levels), models.drop("x"))
 
 
 def loss_history(models: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import heapq
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.arrays import all_finite
-from tidecast.operators.tasks import ship_package
 from tidecast.session import cut_lineage, new_run_folder
+from tidecast.shipping import ship_package
 from tidecast.sources.model_store import ANY_LENGTH, ModelError, load_description, load_model, load_tensors, save_model
 from tidecast.sources.workspace import Location
 
@@ -127,7 +128,7 @@ def _with_class_numbers(rows: DataFrame) -> tuple[DataFrame, list[str]]:
 def fit_tree(rows: DataFrame, n_features: int, max_leaf_nodes: int | None = None) -> Tree:
     """Grow a tree on rows that have a ``label`` and finite ``features``. They are read several times."""
     if max_leaf_nodes is not None:
-        return fit_capped_trees(rows, n_features, [max_leaf_nodes])[0]
+        return fit_capped_trees(rows, n_features, [max_leaf_nodes])[0].tree
     numbered, labels = _with_class_numbers(rows)
     # The share only matters beyond a million rows, where it keeps the tree small enough to hold in memory.
     learner = DecisionTreeClassifier(
@@ -214,7 +215,15 @@ def _measure(cells: DataFrame, regions: list[_Region], bins: list[str]) -> None:
         region.choose_split(histogram)
 
 
-def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> list[Tree]:
+class CappedTree(NamedTuple):
+    """A tree, the number of rows that it was grown on, and the share of them that it predicts right."""
+
+    tree: Tree
+    n_rows: int
+    accuracy: float
+
+
+def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> list[CappedTree]:
     """A tree per cap on leaves, always splitting the leaf that lowers the impurity most.
 
     MLlib has no such cap. Here the rows are counted once by quantile bins, and every pass over those counts
@@ -236,12 +245,13 @@ def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> l
         _measure(cells, wanted[:_NODES_PER_PASS], bins)
         splits, wanted = _best_first(root, max(caps))
 
-    def tree(chosen: list[_Region]) -> Tree:
+    def tree(chosen: list[_Region]) -> CappedTree:
         regions = [root, *(child for region in chosen for child in region.children)]
         nodes = {region: [LEAF, 0, LEAF, LEAF, region.counts.argmax()] for region in regions}
         for number, region in enumerate(chosen):
             threshold = thresholds[region.feature][region.last_left_bin]
             nodes[region] = [region.feature + 1, threshold, 2 * number + 1, 2 * number + 2, LEAF]
-        return Tree(np.array(list(nodes.values()), float), n_features, labels)
+        n_rows, n_right = int(root.counts.sum()), sum(leaf.counts.max() for leaf in set(regions) - set(chosen))
+        return CappedTree(Tree(np.array(list(nodes.values()), float), n_features, labels), n_rows, n_right / n_rows)
 
     return [tree(splits[: cap - 1]) for cap in caps]

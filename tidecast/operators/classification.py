@@ -52,7 +52,7 @@ def decode_labels(df: DataFrame, dictionary: DataFrame, names: Mapping[str, str]
     """Add the name of each class column in ``names: {class column: name column}``; NULL if unknown.
 
     The dictionary has ``class_no``, ``class_name`` and optionally more columns, such as ``dataset``, that
-    must match too. Spark broadcasts it when its files are small.
+    must match too; see ``sources.labels``.
     """
     scope = [column for column in dictionary.columns if column not in ("class_no", "class_name")]
     for code, name in names.items():

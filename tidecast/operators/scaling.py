@@ -6,7 +6,7 @@ they can be stored beside a model and used later to put predictions back into th
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.values import ColumnOrName, as_column
@@ -15,16 +15,33 @@ Bounds = tuple[float, float]
 SYMMETRIC: Bounds = (-1.0, 1.0)
 
 
+def _statistics(column: str, low: Column, high: Column) -> list[Column]:
+    low, high = low.cast("double"), high.cast("double")
+    return [low.alias(f"{column}_min"), F.when(high == low, 1.0).otherwise(high - low).alias(f"{column}_range")]
+
+
+def range_columns(columns: Sequence[str]) -> list[str]:
+    """The names of the columns' statistics."""
+    return [f"{column}_{statistic}" for column in columns for statistic in ("min", "range")]
+
+
 def minmax_fit(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column) -> DataFrame:
     """Each column's minimum and range per series over the ``fit_on`` rows. A zero range counts as 1."""
-    statistics = []
-    for column in columns:
-        low, high = F.min(column).cast("double"), F.max(column).cast("double")
-        span = F.when(high == low, 1.0).otherwise(high - low)
-        statistics += [low.alias(f"{column}_min"), span.alias(f"{column}_range")]
+    statistics = (value for column in columns for value in _statistics(column, F.min(column), F.max(column)))
     return df.filter(fit_on).groupBy(*keys).agg(*statistics)
 
 
+def minmax_fit_scale(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column, bounds: Bounds = SYMMETRIC
+) -> DataFrame:
+    """``minmax_fit`` and ``minmax_scale`` in one window, for short series that are grouped by key already."""
+    series, statistics = Window.partitionBy(*keys), []
+    for column in columns:
+        fitted = F.when(fit_on, F.col(column))
+        statistics += _statistics(column, F.min(fitted).over(series), F.max(fitted).over(series))
+    return df.select("*", *statistics).withColumns({f"{column}_scaled": scaled(column, bounds) for column in columns})
+
+
 def scaled(column: str, bounds: Bounds = SYMMETRIC) -> Column:
     """A column mapped to ``bounds``, unclipped, in rows that carry its statistics."""
     low, high = bounds
@@ -53,7 +70,7 @@ def minmax_inverse(
     bounds: Bounds = SYMMETRIC,
 ) -> DataFrame:
     """Unscale columns in place; ``columns`` maps each to the fitted column whose statistics apply."""
-    statistics = {f"{fitted}_{part}" for fitted in columns.values() for part in ("min", "range")}
-    joined = df.drop(*statistics).join(ranges.select(*keys, *sorted(statistics)), list(keys), "left")
+    statistics = range_columns(sorted(set(columns.values())))
+    joined = df.drop(*statistics).join(ranges.select(*keys, *statistics), list(keys), "left")
     restored = {name: unscaled(name, fitted, bounds) for name, fitted in columns.items()}
     return joined.withColumns(restored).select(*df.columns)

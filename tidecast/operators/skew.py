@@ -5,21 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.limits import BROADCAST_BYTES, GROUP_VALUES, HOT_KEY_ROWS
 from tidecast.session import cut_lineage, shuffle_partitions
 
-HOT_KEY_ROWS_SETTING = "tidecast.hotKeyRows"
-GROUP_VALUES_SETTING = "tidecast.maxGroupValues"
-BROADCAST_BYTES_SETTING = "tidecast.maxBroadcastBytes"
-_DEFAULTS = {HOT_KEY_ROWS_SETTING: 100_000, GROUP_VALUES_SETTING: 250_000, BROADCAST_BYTES_SETTING: 32 << 20}
-
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
 
 
-def _limit(df: DataFrame, setting: str) -> int:
-    return int(df.sparkSession.conf.get(setting, str(_DEFAULTS[setting])))
-
-
 def _keys_larger_than(df: DataFrame, keys: Sequence[str], limit: int, weight: Column) -> DataFrame:
     """Hashes and sizes of the large keys. A hash collision only makes a small key count as large."""
     sizes = df.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(F.sum(weight).alias("size"))
@@ -33,7 +25,7 @@ def hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Co
     which bounds what is collected. A row counts as ``weight`` rows.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    large = _keys_larger_than(df, keys, _limit(df, HOT_KEY_ROWS_SETTING), F.lit(weight))
+    large = _keys_larger_than(df, keys, HOT_KEY_ROWS.of(df.sparkSession), F.lit(weight))
     largest = large.orderBy(F.desc("size")).limit(partitions).collect()
     fair_share = df.select(F.sum(F.lit(weight))).first()[0] / partitions if largest else 0
     hashes = [key_hash for key_hash, size in largest if size > fair_share]
@@ -44,10 +36,10 @@ def split_oversized(
     df: DataFrame, keys: Sequence[str], values_per_row: Column | int = 1
 ) -> tuple[DataFrame, DataFrame | None]:
     """The groups that are small enough to hold in memory, and the others (None if there are none)."""
-    oversized = _keys_larger_than(df, keys, _limit(df, GROUP_VALUES_SETTING), F.lit(values_per_row))
+    oversized = _keys_larger_than(df, keys, GROUP_VALUES.of(df.sparkSession), F.lit(values_per_row))
     if oversized.isEmpty():
         return df, None
-    oversized, _ = _broadcast_if_small(oversized.select(_KEY_HASH))
+    oversized = broadcast_if_small(cut_lineage(oversized.select(_KEY_HASH)))
     matches = F.xxhash64(*keys) == F.col(_KEY_HASH)
     return df.join(oversized, matches, "left_anti"), df.join(oversized, matches, "left_semi")
 
@@ -73,14 +65,20 @@ def lookup_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join rows to one row per key: by broadcast if that side is measured to be small, else with salt."""
-    per_key, is_broadcast = _broadcast_if_small(per_key)
-    return salted_join(rows, per_key, keys, None if is_broadcast else hot_keys(rows, keys), spread_by, how)
+    per_key = cut_lineage(per_key)
+    if _fits_broadcast(per_key):
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, hot_keys(rows, keys), spread_by, how)
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark rows for broadcast if a pass over them shows that they are small enough."""
+    return F.broadcast(df) if _fits_broadcast(df) else df
 
 
-def _broadcast_if_small(df: DataFrame) -> tuple[DataFrame, bool]:
-    df = cut_lineage(df)
+def _fits_broadcast(df: DataFrame) -> bool:
     size = df.select(F.sum(F.octet_length(F.to_json(F.struct(*df.columns))))).first()[0] or 0
-    return (F.broadcast(df), True) if size <= _limit(df, BROADCAST_BYTES_SETTING) else (df, False)
+    return size <= BROADCAST_BYTES.of(df.sparkSession)
 
 
 def spread_scan(scan: DataFrame, *keys: str) -> DataFrame:

@@ -3,51 +3,26 @@
 Rows travel in Arrow batches, and their arrays become NumPy views without being copied element by element.
 """
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from importlib import resources
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidecast.functions.values import quotient
-from tidecast.session import new_run_folder
-from tidecast.sources.workspace import Location
+from tidecast.shipping import ship_package
 
 Row = dict[str, Any]
 Columns = Mapping[str, Any]
 
 MERGE_FAN_IN = 64
-_PACKAGE = __name__.partition(".")[0]
 _OUTPUT_BATCH_BYTES = 8 << 20
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this library importable in the session's Python workers, once per application."""
-    name = f"{_PACKAGE}.zip"
-    if any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
-        return
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        folders = [(_PACKAGE, resources.files(_PACKAGE))]
-        while folders:
-            path, folder = folders.pop()
-            for entry in folder.iterdir():
-                if entry.is_dir():
-                    folders.append((f"{path}/{entry.name}", entry))
-                elif entry.name.endswith(".py"):
-                    archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
-    target = Location(spark, new_run_folder(spark, "package")) / name
-    target.write_bytes(buffer.getvalue())
-    spark.sparkContext.addPyFile(target.uri())
-
-
 def rows_of(batch: pa.RecordBatch | pa.Table) -> list[Row]:
     """Arrow rows as dictionaries. Lists of numbers become read-only NumPy arrays, with NaN for NULL."""
     columns = [_values(c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c) for c in batch.columns]

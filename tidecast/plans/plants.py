@@ -115,16 +115,11 @@ def tree_leaf_cap_search(
 ) -> DataFrame:
     """Compare trees under several caps on their leaves by training accuracy. Writes ``trees/<cap>``."""
     workspace, caps = open_workspace(spark, output, "tree_leaf_cap_search"), sorted(set(map(parse_leaf_cap, caps)))
-    rows = scored = _complete_rows(spark, data_dir).dropna(subset=["label"])
-    trees = fit_capped_trees(rows, len(FEATURES), caps)
-    for cap, tree in zip(caps, trees):
+    rows, results = _complete_rows(spark, data_dir).dropna(subset=["label"]), []
+    for cap, (tree, n_rows, accuracy) in zip(caps, fit_capped_trees(rows, len(FEATURES), caps)):
         tree.save(workspace / "trees" / str(cap))
-        scored = score_tree(scored, tree).withColumn(f"right_{cap}", F.col("predicted") == F.col("label"))
-    n_rows, *n_right = scored.select(F.count("*"), *(F.count_if(f"right_{cap}") for cap in caps)).first()
-    results = [
-        {"max_leaf_nodes": cap, "n_rows": n_rows, "n_leaves": len(tree.leaf_classes), "accuracy": right / n_rows}
-        for cap, tree, right in zip(caps, trees, n_right)
-    ]
+        n_leaves = len(tree.leaf_classes)
+        results.append({"max_leaf_nodes": cap, "n_rows": n_rows, "n_leaves": n_leaves, "accuracy": accuracy})
     return small_table(spark, results, "max_leaf_nodes int, n_rows bigint, n_leaves int, accuracy double")
 
 

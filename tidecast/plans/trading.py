@@ -17,7 +17,7 @@ from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_s
 from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
 from tidecast.operators.prepare import fill_constant, keep_leading_value, select_series, slice_time
-from tidecast.operators.scaling import minmax_fit, minmax_scale
+from tidecast.operators.scaling import minmax_fit_scale, range_columns
 from tidecast.operators.splits import split_by_fraction, with_extent
 from tidecast.operators.supervised import TRAIN_FRACTION, change_examples
 from tidecast.session import cut_lineage
@@ -105,15 +105,16 @@ def bar_lag_features(spark: SparkSession, data_dir: str, look_back: int = 1) ->
 def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each security's daily volume as scaled pairs of one change ``x`` and the next, ``y``.
 
-    Writes ``ranges``: what is needed to unscale predictions.
+    Writes ``examples``, and ``ranges``: what is needed per security and day to unscale predictions.
     """
-    workspace = open_workspace(spark, output, "volume_supervised_table")
+    workspace, ranges = open_workspace(spark, output, "volume_supervised_table"), range_columns(["x", "y"])
     grid = resample_sum(_of_securities(read_bars(spark, data_dir)), SECURITY_DAY, ["traded_volume"], MINUTE)
-    examples = change_examples(grid, MINUTES_OF_A_DAY, "traded_volume")
-    examples = cut_lineage(examples.select(*SECURITY_DAY, "ts", "split", "x", "y"))
-    fitted = minmax_fit(examples, SECURITY_DAY, ["x", "y"], F.col("split") == "train")
-    scaled = minmax_scale(examples, (workspace / "ranges").store(fitted), SECURITY_DAY, ["x", "y"])
-    return scaled.select("mnemonic", "ts", "split", "x", "y", "x_scaled", "y_scaled")
+    pairs = change_examples(grid, MINUTES_OF_A_DAY, "traded_volume")
+    scaled = minmax_fit_scale(pairs, SECURITY_DAY, ["x", "y"], F.col("split") == "train")
+    columns = ["mnemonic", "ts", "split", "x", "y", "x_scaled", "y_scaled"]
+    examples = (workspace / "examples").store(scaled.select(*columns, "trade_date", "position", *ranges))
+    (workspace / "ranges").store(examples.filter(F.col("position") == 1).select(*SECURITY_DAY, *ranges))
+    return examples.select(*columns)
 
 
 def _forecast_and_report(

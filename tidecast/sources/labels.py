@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.classes import class_name
+from tidecast.operators.skew import broadcast_if_small
 from tidecast.sources.lines import read_lines
 from tidecast.sources.tables import read_table
 
@@ -12,10 +13,11 @@ def read_dictionary(spark: SparkSession, data_dir: str, dataset: str | None = No
     """``class_no`` and ``class_name`` for one data set, or for all of them with their ``dataset``."""
     lines = read_table(spark, data_dir, "class_labels")
     names = lines.select("dataset", "class_no", class_name("line").alias("class_name"))
-    return names if dataset is None else names.filter(F.col("dataset") == dataset).drop("dataset")
+    return broadcast_if_small(names if dataset is None else names.filter(F.col("dataset") == dataset).drop("dataset"))
 
 
 def read_dictionary_file(spark: SparkSession, path: str) -> DataFrame:
     """``class_no`` and ``class_name`` from the text file that comes with a pretrained model."""
     class_no = (F.col("line_no") - 1).cast("int").alias("class_no")
-    return read_lines(spark, path, required=True).select(class_no, class_name("line").alias("class_name"))
+    lines = read_lines(spark, path, required=True)
+    return broadcast_if_small(lines.select(class_no, class_name("line").alias("class_name")))

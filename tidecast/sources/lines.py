@@ -13,12 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.limits import WHOLE_FILE_BYTES
 from tidecast.operators.ordered import MIN, SUM, SeriesOrder, running
 from tidecast.operators.prepare import with_computed
 from tidecast.session import session_setting
 
-WHOLE_FILE_BYTES_SETTING = "tidecast.wholeFileBytes"
-_WHOLE_FILE_BYTES = 16 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -65,8 +64,7 @@ def read_lines(
     tasks and numbered by a running count, so a file may be of any size. If files are ``required``, a folder
     without any is an error.
     """
-    limit = int(spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(_WHOLE_FILE_BYTES)))
-    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > limit
+    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
     files = scan_files(spark, folder)
     if required and files.select("length").isEmpty():
         raise FileNotFoundError(f"There are no files with any content in {folder}")

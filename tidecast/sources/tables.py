@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.limits import STREAM_BYTES_PER_CORE
+
 # What a household meter measures, in the order of its columns and file fields.
 MEASURES = (
     "global_active_power",
@@ -52,9 +54,6 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
-STREAM_BATCH_BYTES_SETTING = "tidecast.streamBatchBytes"
-_STREAM_BYTES_PER_CORE = 512 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -63,8 +62,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow an input table as files are added to it. A backlog is taken in micro-batches of bounded size."""
-    default = _STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    batch_bytes = spark.conf.get(STREAM_BATCH_BYTES_SETTING, str(default))
+    batch_bytes = STREAM_BYTES_PER_CORE.of(spark) * spark.sparkContext.defaultParallelism
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     # The file source insists on a folder unless its path is a pattern, so name the table by one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -58,7 +58,6 @@ def start_minute_volume(bars: DataFrame, workspace: Location, interval: str | No
     """Keep ``minutes`` up to date from a stream of bars, and append the untimed ones to ``invalid_bars``.
 
     A bar updates its minute however late it is, so there is no watermark and the state holds every minute.
-    Give long-running deployments the RocksDB state store.
     """
     valid, invalid = separate_bars(bars)
     totals = {

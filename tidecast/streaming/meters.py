@@ -69,7 +69,7 @@ def start_meter_forecast(
         sums = cut_lineage(placed.filter(~is_late).groupBy(*history.keys).agg(F.sum(POWER).alias("power")))
         history.add(sums, batch_id)
         contexts = _contexts(history.read(matching=sums.select("meter_id")))
-        changed = contexts.join(forecasts.read(), contexts.columns, "left_anti")
+        changed = forecasts.lacking(contexts, contexts.columns)
         forecasts.add(forecast_means(changed, model, WEEK_STEPS), batch_id)
 
     return for_each_batch(readings, refresh, workspace, "forecasts", interval)

@@ -31,18 +31,20 @@ def start_forecast_errors(
 ) -> StreamingQuery:
     """Keep ``errors`` up to date: the RMSE of each forecast's mean path against static series records.
 
-    A repeat may come at any time, so the state remembers the key of every path, but not its draws. Those
-    are summed per step in the table ``steps``, where a draw of 0 for step 0 counts the paths.
+    A repeat may come at any time, so the key of every path is kept in the table ``seen``. Unlike a stream's
+    own ``dropDuplicates``, that removes copies before the shuffle and holds nothing in memory. The draws are
+    only summed per step, in the table ``steps``, where a draw of 0 for step 0 counts the paths.
     """
-    schema = f"{_FORECAST_FIELDS}, step int, n_draws bigint, total double"
+    path_keys, schema = [*FORECAST, "sample_no"], f"{_FORECAST_FIELDS}, step int, n_draws bigint, total double"
+    seen = IncrementalTable(workspace / "seen", f"{_FORECAST_FIELDS}, sample_no int")
     steps = IncrementalTable(workspace / "steps", schema, [*FORECAST, "step"], add_up)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        fresh = cut_lineage(seen.lacking(batch.dropDuplicates(path_keys), path_keys))
         from_origin = F.array_prepend(F.coalesce("draws", F.array()), 0.0)
-        draws = batch.select(*FORECAST, F.posexplode(from_origin).alias("step", "draw")).filter(is_finite("draw"))
-        sums = cut_lineage(draws.groupBy(*steps.keys).agg(F.count("*").alias("n_draws"), F.sum("draw").alias("total")))
-        steps.add(sums, batch_id)
-        touched = steps.read(matching=sums.select(*FORECAST)).withColumn("ts", shift("origin", "step", FREQ))
+        draws = fresh.select(*FORECAST, F.posexplode(from_origin).alias("step", "draw")).filter(is_finite("draw"))
+        steps.add(draws.groupBy(*steps.keys).agg(F.count("*").alias("n_draws"), F.sum("draw").alias("total")), batch_id)
+        touched = steps.read(matching=fresh.select(*FORECAST)).withColumn("ts", shift("origin", "step", FREQ))
         actual = F.when(F.col("step") > 0, F.col("actual"))
         errors = with_actuals(touched, records, SERIES, FREQ).groupBy(*FORECAST).agg(
             F.max("n_draws").alias("n_paths"),
@@ -50,8 +52,10 @@ def start_forecast_errors(
             rmse(actual, F.col("total") / F.col("n_draws")).alias("rmse"),
         )
         error_table(workspace).add(errors, batch_id)
+        # Last, so that the replay of an unfinished batch finds the same paths to be fresh.
+        seen.add(fresh, batch_id)
 
-    return for_each_batch(paths.dropDuplicates([*FORECAST, "sample_no"]), update, workspace, "errors", interval)
+    return for_each_batch(paths, update, workspace, "errors", interval)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
