@@ -16,6 +16,7 @@ STEP = timedelta(hours=2)
 
 def _trade_bars() -> list[tuple]:
     day, before = "2021-03-05", "2021-03-04"
+    bad_times = ("24:00", "13:60", "9:00", "13:00 ", "13:00:60", "13:00\n", "", None)
     bars = [
         ("a", "QZX0", day, "13:00", 10.0, 100),
         ("a", "QZX0", day, "13:00", 10.0, 100),
@@ -33,7 +34,7 @@ def _trade_bars() -> list[tuple]:
         ("c", "FLAT", "2021-02-30", "13:00", 1.0, 1),
         ("c", "FLAT", "2021-02-30", "13:01", 1.0, 1),
         *(("c", "FLAT", day, f"14:{minute:02d}", None if minute < 10 else 3.0, 4) for minute in range(12)),
-        *(("d", "", day, time, 1.0, 1) for time in ("24:00", "13:60", "9:00", "13:00 ", "13:00:60", "13:00\n", "", None)),
+        *(("d", "", day, time, 1.0, 1) for time in bad_times),
         *(("d", "", date, "13:00", 1.0, 1) for date in ("2021-3-5", " 2021-03-05", "0000-01-01", "n/a", day)),
     ]
     return [(10 * number - 50, file, name, 1, *rest) for number, (file, name, *rest) in enumerate(bars)]
@@ -248,7 +249,8 @@ def _landed_files() -> list[tuple]:
 
 
 def _events(rng: np.random.Generator) -> list[tuple]:
-    hours = {"busy": rng.integers(0, 40, 60).tolist(), "sparse": [0, 9], "short": [0, 1], "three": [0, 1, 2], None: [0, 5]}
+    busy = rng.integers(0, 40, 60).tolist()
+    hours = {"busy": busy, "sparse": [0, 9], "short": [0, 1], "three": [0, 1, 2], None: [0, 5]}
     events = [(NIGHT + timedelta(hours=hour), kind, rng.random()) for kind, found in hours.items() for hour in found]
     events += [(None, "busy", 1.0), *((NIGHT, "busy", value) for value in (None, NAN, INF))]
     return [(number // 2, *event) for number, event in enumerate(events)]

@@ -30,7 +30,8 @@ def test_integers_must_fit_64_bits(spark):
 
 
 def test_day_first_dates_may_lack_leading_zeros_but_must_be_real(spark):
-    parsed = evaluate(spark, parse_timestamp("x", F.lit("23:59:59"), day_first=True), ["1/2/2020", "29/02/2020", "29/2/2021"])
+    dates = ["1/2/2020", "29/02/2020", "29/2/2021"]
+    parsed = evaluate(spark, parse_timestamp("x", F.lit("23:59:59"), day_first=True), dates)
     assert parsed == [datetime(2020, 2, 1, 23, 59, 59), datetime(2020, 2, 29, 23, 59, 59), None]
 
 

@@ -35,7 +35,8 @@ def test_window_search_prefers_the_shortest_of_equally_good_windows(spark, data_
             continue
         cut, scores = int(len(matrix) * 0.8), {}
         for window in (1, 6, 24):
-            train, test = (plain.linear_examples(matrix, part, window) for part in (range(47, cut), range(cut, len(matrix))))
+            train = plain.linear_examples(matrix, range(47, cut), window)
+            test = plain.linear_examples(matrix, range(cut, len(matrix)), window)
             errors = test[0] @ np.linalg.lstsq(*train)[0] - test[1]
             scores[window] = len(train[1]), len(test[1]), np.sqrt(np.mean(errors**2))
         lowest = min(rmse for *_, rmse in scores.values())

@@ -13,6 +13,7 @@ from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
 from tidecast.operators.profile import check_frequency
 from tidecast.operators.tasks import map_rows, merge_all
+from tidecast.sources.tables import SCHEMAS
 
 NINE = datetime(2020, 3, 2, 9)
 IN_TIME = SeriesOrder(["key"], ["ts"])
@@ -137,7 +138,7 @@ def test_frequency_can_be_checked_against_a_given_one(spark):
 
 
 def test_time_blocks_hold_every_example_exactly_once(spark):
-    lines = frame(spark, [(1, n, [float(n)]) for n in range(1, 101)], "matrix_id bigint, line_no int, loads array<double>")
+    lines = frame(spark, [(1, n, [float(n)]) for n in range(1, 101)], SCHEMAS["load_matrix"])
     parts = matrices.in_segments(matrices.max_normalize(lines), {"middle": (F.lit(5), F.lit(90))})
     blocks = matrices.time_blocks(parts, reach=7, most_lines=16).collect()
     starts = sorted(block.first_step + i for block in blocks for i in range(block.n_examples))

@@ -70,9 +70,10 @@ def test_lines_keep_their_order_in_a_file_that_many_tasks_read(spark, tmp_path,
     set_limit(limits.HOT_KEY_ROWS, 100)
     kept = [(number, line) for number, line in enumerate(lines, 1) if line]
     expected = [(number, row_no, line, "", lines[1]) for row_no, (number, line) in enumerate(kept)]
+    expected.append((1, 0, "only", "only", "only"))
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 4096):
         assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 5
-        assert_same_rows(read_lines(spark, str(tmp_path)).drop("file_path"), [*expected, (1, 0, "only", "only", "only")])
+        assert_same_rows(read_lines(spark, str(tmp_path)).drop("file_path"), expected)
 
 
 def test_a_feed_reads_the_same_from_its_archive_as_from_restored_files(spark, awkward, workspace, set_limit):

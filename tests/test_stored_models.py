@@ -4,6 +4,7 @@ import json
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
 from tests import plain
@@ -12,10 +13,10 @@ from tidecast.cli import find_jobs
 from tidecast.functions.timestamps import TWO_HOURS
 from tidecast.models.tree import Tree
 from tidecast.plans.image_models import stored_cnn_scoring
-from tidecast.plans.images import photo_top_five_tagging
+from tidecast.plans.images import photo_top_five_tagging, tag_photos_with_model_file
 from tidecast.plans.load_networks import stored_multivariate_forecast
 from tidecast.plans.meters_sql import READINGS
-from tidecast.plans.series_models import stored_lstm_one_step, stored_lstm_sample_paths
+from tidecast.plans.series_models import stored_lstm_backtest, stored_lstm_one_step, stored_lstm_sample_paths
 from tidecast.plans.serving import forecast_request_serving
 from tidecast.sources.model_store import ModelError
 from tidecast.streaming.meters import stream_meter_forecast
@@ -72,9 +73,24 @@ def test_sampled_paths_do_not_depend_on_how_the_table_is_divided(spark, tmp_path
     assert_same_rows(redivided, stored_lstm_sample_paths(spark, sample_data()), tolerance=0)
 
 
+def test_a_backtest_scores_the_paths_that_the_past_alone_gives(spark, awkward, tmp_path):
+    (record,) = read_input(awkward, "series_records").filter(pc.field("series_id") == 1).to_pylist()
+    known = len(record["target"]) - 503
+    add_file(tmp_path, "series_records", [(record | {"target": record["target"][:known]}).values()])
+    paths = stored_lstm_sample_paths(spark, copy_tables(tmp_path, "model_weights")).collect()
+    actuals, levels = plain.with_nan(record["target"][known : known + 84]), np.array([[0.1], [0.5], [0.9]])
+    misses = (actuals - np.quantile([path.draws for path in paths], levels[:, 0], axis=0))[:, np.isfinite(actuals)]
+    loss = 2 * np.maximum(levels * misses, (levels - 1) * misses).mean(0).sum() / np.nansum(np.abs(actuals))
+    scores = misses.shape[1], np.sqrt(np.mean(misses[1] ** 2)), np.mean((misses[0] >= 0) & (misses[2] <= 0)), loss
+    cases = stored_lstm_backtest(spark, awkward)
+    assert_same_rows(cases.orderBy("series_id", "origin").limit(1), [(1, paths[0].origin, *scores)])
+    assert_same_rows(cases.groupBy("series_id").count(), [(1, 6), (5, 6), (9, 6)])
+
+
 def test_served_quantiles_lie_near_the_models_own(spark):
     data_dir = sample_data()
-    model, served = stored_tensors(data_dir, "path_lstm"), forecast_request_serving(spark, data_dir).toArrow().to_pandas()
+    model = stored_tensors(data_dir, "path_lstm")
+    served = forecast_request_serving(spark, data_dir).toArrow().to_pandas()
     contents = {file["file_id"]: file["content"] for file in read_input(data_dir, "landed_files").to_pylist()}
     normal_quantiles, misses = {0.1: -1.2816, 0.2: -0.8416, 0.5: 0, 0.8: 0.8416, 0.9: 1.2816}, []
     for (file_id, instance_no), rows in served.groupby(["file_id", "instance_no"]):
@@ -184,3 +200,12 @@ def test_a_missing_model_stops_a_job_before_it_reads_any_data(spark, tmp_path, j
 def test_a_tree_with_a_loop_a_dangling_child_or_an_unknown_feature_is_refused(root):
     with pytest.raises(ModelError):
         Tree(np.array([root, [-1, 0, -1, -1, 0]]), n_features=4)
+
+
+def test_a_model_file_that_cannot_score_photos_is_refused_before_any_job(spark, awkward, tmp_path):
+    # A made-up file that only pretends to be a model.
+    (tmp_path / "broken.onnx").write_bytes(b"not a model")
+    with pytest.raises(ModelError, match="cannot score"):
+        tag_photos_with_model_file(spark, awkward, str(tmp_path / "broken.onnx"))
+    with pytest.raises(FileNotFoundError):
+        tag_photos_with_model_file(spark, awkward, str(tmp_path / "absent.onnx"))

@@ -45,8 +45,8 @@ def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
         return {}
 
     def train(count):
-        examples = numbers(spark, count)
-        return train_shared(examples, step_toward_mean(), START, schedule, workspace, None, evaluate=stop_in_third_epoch)
+        examples, step = numbers(spark, count), step_toward_mean()
+        return train_shared(examples, step, START, schedule, workspace, None, evaluate=stop_in_third_epoch)
 
     with pytest.raises(KeyboardInterrupt):
         train(33)

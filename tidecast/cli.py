@@ -20,6 +20,7 @@ from tidecast.plans import ingest
 from tidecast.plans.images import tag_photos_with_model_file
 from tidecast.plans.load_networks import train_load_networks
 from tidecast.plans.plants import train_tree
+from tidecast.plans.probabilistic import forecast_with_saved_model
 from tidecast.session import build_session
 from tidecast.sources.feeds import read_feed_folder
 from tidecast.sources.labels import read_dictionary_file
@@ -74,6 +75,11 @@ def _train_networks(arguments: argparse.Namespace, workspace: Location) -> None:
     train_load_networks(workspace.spark, dict(arguments.set), arguments.train, arguments.test, workspace.path)
 
 
+def _forecast(arguments: argparse.Namespace, workspace: Location) -> None:
+    paths = forecast_with_saved_model(workspace.spark, arguments.data, arguments.model, arguments.samples)
+    (workspace / "result").store(paths)
+
+
 def _tag_photos(arguments: argparse.Namespace, workspace: Location) -> None:
     dictionary = read_dictionary_file(workspace.spark, arguments.labels) if arguments.labels else None
     tags = tag_photos_with_model_file(workspace.spark, arguments.data, arguments.model, workspace.path, dictionary)
@@ -118,6 +124,11 @@ def _parser() -> argparse.ArgumentParser:
     networks.add_argument("--train", required=True, help="the table of normalised training lines")
     networks.add_argument("--test", required=True, help="the table of normalised test lines")
 
+    forecast = command("forecast", _forecast, "draw futures for all series from a saved probabilistic model")
+    forecast.add_argument("--data", required=True, help="the folder of input tables")
+    forecast.add_argument("--model", required=True, help="the model folder that a training job wrote")
+    forecast.add_argument("--samples", type=int, default=100, help="the number of paths per series")
+
     tag = command("tag-photos", _tag_photos, "name each photo's five likeliest classes by an ONNX network")
     tag.add_argument("--data", required=True, help="the folder of input tables")
     tag.add_argument("--model", required=True, help="the ONNX file")

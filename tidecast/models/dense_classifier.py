@@ -19,6 +19,8 @@ def fit_dense_classifier(
     """Train on rows with a text ``label`` and finite ``features``, which are scaled by their quartiles."""
     vectors = _with_vector(rows)
     indexer = StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc").fit(vectors)
+    if not indexer.labels:
+        raise ValueError("There are no labelled rows to train on")
     scaler = RobustScaler(inputCol="_vector", outputCol="_scaled", withCentering=True)
     network = MultilayerPerceptronClassifier(
         featuresCol="_scaled",

@@ -159,7 +159,8 @@ class Lstm:
 
 def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
     """The final state of a GRU (Cho et al., 2014) run over a sequence from zero state."""
-    w, u, bw, bu = (tensors[f"{name}_{part}"] for part in ("w", "u", "bw", "bu"))
+    names = [f"{name}_{part}" for part in ("w", "u", "bw", "bu")]
+    w, u, bw, bu = (tensors[tensor] for tensor in names)
     inputs, units = x.shape[1], u.shape[1]
     # Four blocks of rows: the input's part of the candidate, the reset and update gates, the state's part.
     gated, of_state = slice(units, 3 * units), slice(units, None)
@@ -201,7 +202,6 @@ def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backwar
             if t % 8 == 0 and np.abs(d_state).max() <= negligible:
                 break
         by_input, by_state = d_matrix[of_input], d_matrix[of_state]
-        gradients = {"w": by_input[:, :inputs], "bw": by_input[:, -1], "u": by_state[:, inputs:-1], "bu": by_state[:, -1]}
-        return d_x, {f"{name}_{part}": gradient for part, gradient in gradients.items()}
+        return d_x, dict(zip(names, (by_input[:, :inputs], by_state[:, inputs:-1], by_input[:, -1], by_state[:, -1])))
 
     return states[-1], backward

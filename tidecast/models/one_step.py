@@ -155,7 +155,7 @@ def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, unit
 
 
 class OneStepForecast(NamedTuple):
-    """The test rows with ``<measure>_previous`` and ``<measure>_predicted``, and a table of each series' model and losses."""
+    """The test rows with ``<measure>_previous`` and ``<measure>_predicted``, and each series' model and losses."""
 
     predictions: DataFrame
     models: DataFrame
@@ -189,11 +189,11 @@ def forecast_changes(
     later = F.posexplode(section("points.row", F.col("n_train"), F.array_size("points"))).alias("position", "row")
     tested = packed.join(predict_one_step(models, keys, channels, settings.units), keys).select("*", later)
     first = ((F.col("n_train") + F.col("position")) * channels).cast("int")
-    levels = (
-        (F.col(f"row.{measure}_previous") + unscaled(F.get("predicted", first + i), target)).alias(f"{measure}_predicted")
+    levels = {
+        f"{measure}_predicted": F.col(f"row.{measure}_previous") + unscaled(F.get("predicted", first + i), target)
         for i, (measure, target) in enumerate(zip(measures, targets))
-    )
-    return OneStepForecast(tested.select(*keys, "row.*", *levels), models.drop("x"))
+    }
+    return OneStepForecast(tested.withColumns(levels).select(*keys, "row.*", *levels), models.drop("x"))
 
 
 def loss_history(models: DataFrame, keys: Sequence[str]) -> DataFrame:

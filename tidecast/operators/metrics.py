@@ -62,6 +62,22 @@ def weighted_quantile_loss(df: DataFrame, levels: Sequence[float]) -> DataFrame:
     ).drop("level")
 
 
+def band_scores(df: DataFrame, keys: Sequence[str], levels: Sequence[float]) -> DataFrame:
+    """Score rows of ``actual`` and ``quantiles`` at rising ``levels``, which must include the median.
+
+    Per group: ``n_scored``, the median's ``rmse``, the outer quantiles' ``coverage``, and ``weighted_loss``,
+    the mean over the levels of what ``weighted_quantile_loss`` gives.
+    """
+    actual, quantiles = F.col("actual"), {level: F.col("quantiles")[i] for i, level in enumerate(levels)}
+    loss = sum(pinball_loss(actual, quantile, F.lit(level)) for level, quantile in quantiles.items()) / len(levels)
+    return df.groupBy(*keys).agg(
+        F.count(actual).alias("n_scored"),
+        rmse(actual, quantiles[0.5]).alias("rmse"),
+        F.avg(actual.between(quantiles[levels[0]], quantiles[levels[-1]]).cast("int")).alias("coverage"),
+        F.try_divide(F.sum(loss) * 2, F.sum(F.abs(actual))).alias("weighted_loss"),
+    )
+
+
 def likelihood_score(df: DataFrame, keys: Sequence[str], losses: Mapping[str, Column]) -> DataFrame:
     """Per group: ``n_cases`` and the mean of each loss, such as those in ``functions.likelihoods``."""
     means = (F.avg(loss).alias(name) for name, loss in losses.items())

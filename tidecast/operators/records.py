@@ -77,6 +77,22 @@ def split_by_horizon(records: DataFrame, horizon: int, periods: int = 6) -> Data
     return truncate(kept, F.when(is_test, series_length()).otherwise(training))
 
 
+def rolling_origins(records: DataFrame, freq: timedelta, context: int, horizon: int, periods: int) -> DataFrame:
+    """A backtest case for the end of each series' training part and for every ``horizon`` steps after it.
+
+    Replaces the series by ``origin``, the ``context`` values up to it (0 if missing) and the ``actuals`` after.
+    """
+    training, seen = horizon_training_length(series_length(), horizon, periods), F.col("_seen")
+    origins = F.explode(F.sequence(training, series_length(), F.lit(horizon)))
+    case = {
+        "origin": shift("start_ts", seen - 1, freq),
+        "context": finite_elements(last_before("target", seen, context), 0.0),
+        "actuals": finite_elements(section("target", seen, horizon)),
+    }
+    cases = records.filter(training > 0).withColumn("_seen", origins).withColumns(case)
+    return cases.drop("_seen", "start_ts", "target", "dynamic_feat")
+
+
 def future_index(records: DataFrame, keys: Sequence[str], freq: timedelta, horizon: int) -> DataFrame:
     """The ``horizon`` times after the last point of each non-empty series: ``step``, ``origin``, ``ts``."""
     origins = records.filter(series_length() > 0).select(*keys, last_time(freq).alias("origin"))

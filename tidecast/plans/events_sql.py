@@ -36,7 +36,8 @@ fitted AS (
 )"""
 
 _ERRORS = """count(*) AS n_test, sqrt(avg(miss * miss)) AS rmse, median(abs(miss)) AS mad,
-       100 * rmse / nullif(max(total) - min(total), 0) AS nrmse, 100 * mad / nullif(max(total) - min(total), 0) AS nmad"""
+       100 * rmse / nullif(max(total) - min(total), 0) AS nrmse,
+       100 * mad / nullif(max(total) - min(total), 0) AS nmad"""
 
 HOURLY_EVENT_FORECAST_ERRORS = f"""
 WITH {_FITTED}

@@ -25,7 +25,8 @@ leaves AS (
 )"""
 
 BLOCK_SAMPLE = f"""
-FROM (SELECT row_id, row_number() OVER (ORDER BY row_id) - 1 AS position, label, {FEATURES} AS features FROM feature_rows)
+SELECT row_id, position, label, {FEATURES} AS features
+FROM (SELECT *, row_number() OVER (ORDER BY row_id) - 1 AS position FROM feature_rows)
 WHERE position % 50 >= 40 QUALIFY position < max(position) OVER ()"""
 
 PAYLOAD_SCORING = f"""

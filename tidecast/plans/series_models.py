@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidecast.functions.arrays import finite_elements, mean_magnitude, norm, section
+from tidecast.functions.arrays import mean_magnitude, norm, section
 from tidecast.functions.timestamps import shift
-from tidecast.functions.values import finite
 from tidecast.models import stored_recurrent
 from tidecast.models.linear import fit_line, forecast_recursively, summarize_examples
+from tidecast.operators.metrics import band_scores
 from tidecast.operators.prepare import with_computed
-from tidecast.operators.records import last_time, series_length, unpack_series, value_at
+from tidecast.operators.quantiles import BAND
+from tidecast.operators.records import last_time, rolling_origins, series_length, unpack_series, value_at
 from tidecast.operators.splits import horizon_training_length
 from tidecast.operators.supervised import TRAIN_FRACTION
 from tidecast.plans.series import DAY_STEPS, FREQ, HELD_OUT_WEEKS, SERIES, WEEK_STEPS, read_series
@@ -70,15 +71,8 @@ def rolling_backtest(
     training = series.select(F.lit(1).alias("width"), divided(section("target", 0, known)).alias("cells"))
     model = summarize_examples(training, window, 1).solve()
 
-    seen = F.col("seen")
-    starts = series.withColumn("seen", F.explode(F.sequence(known, series_length(), F.lit(horizon)))).select(
-        *SERIES,
-        shift("start_ts", seen - 1, FREQ).alias("origin"),
-        scale,
-        divided(finite_elements(section("target", seen - window, window), 0.0)).alias("context"),
-        section("target", seen, horizon).alias("actuals"),
-    )
-    errors = F.zip_with("forecast", "actuals", lambda predicted, actual: predicted * scale - finite(actual))
+    starts = rolling_origins(series, FREQ, window, horizon, origins).withColumn("context", divided(F.col("context")))
+    errors = F.zip_with("forecast", "actuals", lambda predicted, actual: predicted * scale - actual)
     n_scored = F.array_size("errors")
     return forecast_recursively(starts, model, horizon).withColumn("errors", F.array_compact(errors)).select(
         *SERIES,
@@ -103,3 +97,18 @@ def stored_lstm_sample_paths(spark: SparkSession, data_dir: str, num_samples: in
     )
     paths = stored_recurrent.sample_paths(contexts, [*SERIES, "origin"], model, WEEK_STEPS, num_samples, seed)
     return paths.select(*SERIES, "sample_no", "origin", "first_mean", "first_deviation", "draws")
+
+
+def stored_lstm_backtest(spark: SparkSession, data_dir: str, num_samples: int = 100, seed: int = 0) -> DataFrame:
+    """Backtest the stored ``path_lstm`` from six weekly origins: how good were its median and its 80% band?
+
+    The series and origins are those of ``rolling_backtest``, so the two models can be compared case by case.
+    """
+    model = stored_recurrent.load_path_model(read_table(spark, data_dir, "model_weights"))
+    known, case = horizon_training_length(series_length(), WEEK_STEPS, HELD_OUT_WEEKS), [*SERIES, "origin"]
+    series = read_series(spark, data_dir, spread=True).filter(known > WEEK_STEPS)
+    origins = rolling_origins(series, FREQ, WEEK_STEPS, WEEK_STEPS, HELD_OUT_WEEKS)
+    bands = stored_recurrent.forecast_quantiles(origins, case, model, WEEK_STEPS, BAND, num_samples, seed)
+    steps = bands.select(*case, "quantiles", F.posexplode("actuals").alias("position", "actual"))
+    own = section("quantiles", F.col("position") * len(BAND), len(BAND))
+    return band_scores(steps.withColumn("quantiles", own), case, BAND)

@@ -11,8 +11,8 @@ WITH files AS (
 ),
 pairs AS (
     SELECT file_id, CAST(i AS INTEGER) AS instance_no, predictions[i + 1] AS prediction,
-           {record_start("instances[i + 1]")} + to_hours(2 * CAST(json_array_length(instances[i + 1], '$.target') AS BIGINT))
-               AS first
+           CAST(json_array_length(instances[i + 1], '$.target') AS BIGINT) AS n,
+           {record_start("instances[i + 1]")} + to_hours(2 * n) AS first
     FROM (SELECT *, unnest(range(least(len(instances), len(predictions)))) AS i FROM files)
     WHERE json_type(instances[i + 1], '$.target') = 'ARRAY' AND first IS NOT NULL
 ),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.timestamps import HOUR, MINUTE, SECOND, shift
 from tidecast.models.one_step import OneStepSettings, forecast_changes, loss_history
-from tidecast.operators.features import difference, lag_features, lag_name
+from tidecast.operators.features import difference, lag_features, stack_lags
 from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_sum
 from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
@@ -29,6 +29,7 @@ SECURITY_DAY = ["mnemonic", "trade_date"]
 # A series of one day's minutes has at most 1,440 rows, however busy the security is.
 MINUTES_OF_A_DAY = SeriesOrder(SECURITY_DAY, ["ts"])
 
+PRICE_AND_VOLUME = ["price", "volume"]
 MARKET_WINDOW_START = timedelta(hours=13, minutes=30)
 MARKET_WINDOW_MINUTES = 100
 SECURITY_WINDOW = (timedelta(hours=13), timedelta(hours=15))
@@ -94,12 +95,10 @@ def security_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def bar_lag_features(spark: SparkSession, data_dir: str, look_back: int = 1) -> DataFrame:
     """Give every bar the prices and volumes of its security's ``look_back`` previous bars."""
     names = {"start_price": "price", "traded_volume": "volume"}
-    bars, measures = _of_securities(read_bars(spark, data_dir)).withColumnsRenamed(names), list(names.values())
+    bars = _of_securities(read_bars(spark, data_dir)).select("bar_id", "mnemonic", "ts", *names)
     unparsed = _of_securities(read_table(spark, data_dir, "trade_bars"))
     securities = SeriesOrder.measured(unparsed, ["mnemonic"], ["ts", "bar_id"])
-    lagged = lag_features(bars.select("bar_id", "mnemonic", "ts", *measures), securities, measures, look_back)
-    lags = (lag_name(measure, lag) for lag in range(look_back, -1, -1) for measure in measures)
-    return lagged.select("bar_id", "mnemonic", "ts", *lags)
+    return lag_features(bars.withColumnsRenamed(names), securities, PRICE_AND_VOLUME, look_back).drop(*PRICE_AND_VOLUME)
 
 
 def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,6 +116,25 @@ def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | No
     return examples.select(*columns)
 
 
+def _security_changes(bars: DataFrame, min_minutes: int) -> DataFrame:
+    """Each security's daily minutes from 13:00 to 15:00, split in time, with their changes (0 if undefined)."""
+    grid = _filled_minutes(bars.filter(_time_of_day_between(*SECURITY_WINDOW)))
+    sized = with_extent(grid.select(*SECURITY_DAY, "ts", *PRICE_AND_VOLUME), MINUTES_OF_A_DAY)
+    split = split_by_fraction(sized.filter(F.col("length") >= min_minutes), TRAIN_FRACTION)
+    return difference(split, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, missing="zero")
+
+
+def price_volume_sequences(spark: SparkSession, data_dir: str, look_back: int = 3, min_minutes: int = 10) -> DataFrame:
+    """The series of ``price_volume_forecast`` as examples for a model with a longer look-back.
+
+    ``x`` holds the changes of price and volume in the ``look_back`` minutes before, and ``y`` the current ones.
+    """
+    changes = [f"{measure}_change" for measure in PRICE_AND_VOLUME]
+    minutes = _security_changes(read_bars(spark, data_dir), min_minutes)
+    examples = stack_lags(lag_features(minutes, MINUTES_OF_A_DAY, changes, look_back), changes, look_back)
+    return examples.select("mnemonic", "ts", "split", "x", "y")
+
+
 def _forecast_and_report(
     changes: DataFrame, series: SeriesOrder, measures: Sequence[str], settings: OneStepSettings, workspace: Location
 ) -> DataFrame:
@@ -170,12 +188,8 @@ def price_volume_forecast(
 
     Writes ``invalid_bars``, ``losses`` per model and epoch, ``predictions`` and ``errors`` per measure.
     """
-    workspace, measures = open_workspace(spark, output, "price_volume_forecast"), ["price", "volume"]
-    bars = read_bars(spark, data_dir, workspace / "invalid_bars")
-    grid = _filled_minutes(bars.filter(_time_of_day_between(*SECURITY_WINDOW)))
-    sized = with_extent(grid.select(*SECURITY_DAY, "ts", *measures), MINUTES_OF_A_DAY)
-    split = split_by_fraction(sized.filter(F.col("length") >= min_minutes), TRAIN_FRACTION)
-    changes = difference(split, MINUTES_OF_A_DAY, measures, missing="zero")
-    predictions = _forecast_and_report(changes, MINUTES_OF_A_DAY, measures, settings, workspace)
-    predicted = (F.col(f"{measure}_predicted").alias(f"predicted_{measure}") for measure in measures)
-    return predictions.select("mnemonic", "ts", *measures, *predicted)
+    workspace = open_workspace(spark, output, "price_volume_forecast")
+    changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)
+    predictions = _forecast_and_report(changes, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, settings, workspace)
+    predicted = (F.col(f"{measure}_predicted").alias(f"predicted_{measure}") for measure in PRICE_AND_VOLUME)
+    return predictions.select("mnemonic", "ts", *PRICE_AND_VOLUME, *predicted)

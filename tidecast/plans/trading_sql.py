@@ -79,3 +79,28 @@ ranges AS (
 SELECT mnemonic, ts, if(trains, 'train', 'test') AS split, x, y,
        2 * (x - x_min) / x_range - 1 AS x_scaled, 2 * (y - y_min) / y_range - 1 AS y_scaled
 FROM pairs JOIN ranges USING (mnemonic, day)"""
+
+AFTERNOON_MINUTES = f"""{BARS},
+minutes AS (
+    SELECT mnemonic, date_trunc('minute', ts) AS ts, avg(start_price) AS price, avg(traded_volume) AS volume
+    FROM bars WHERE mnemonic IS NOT NULL AND CAST(ts AS TIME) BETWEEN '13:00' AND '15:00' GROUP BY 1, 2
+),
+afternoons AS (
+    SELECT mnemonic, day, ts, last_value(price IGNORE NULLS) OVER w AS price, coalesce(volume, 0) AS volume,
+           if(row_number() OVER w <= {share("n", 0.7)}, 'train', 'test') AS split
+    FROM (
+        SELECT mnemonic, CAST(ts AS DATE) AS day, date_diff('minute', min(ts), max(ts)) + 1 AS n,
+               unnest(generate_series(min(ts), max(ts), INTERVAL 1 MINUTE)) AS ts
+        FROM minutes GROUP BY 1, 2
+    ) LEFT JOIN minutes USING (mnemonic, ts)
+    WHERE n >= 10 WINDOW w AS (PARTITION BY mnemonic, day ORDER BY ts)
+)"""
+
+PRICE_VOLUME_SEQUENCES = f"""
+WITH {AFTERNOON_MINUTES},
+changes AS (
+    SELECT *, [coalesce(price - lag(price) OVER w, 0), coalesce(volume - lag(volume) OVER w, 0)] AS y
+    FROM afternoons WINDOW w AS (PARTITION BY mnemonic, day ORDER BY ts)
+)
+SELECT mnemonic, ts, split, [lag(y, 3, [0, 0]) OVER w, lag(y, 2, [0, 0]) OVER w, lag(y, 1, [0, 0]) OVER w] AS x, y
+FROM changes WINDOW w AS (PARTITION BY mnemonic, day ORDER BY ts)"""
