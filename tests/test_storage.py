@@ -40,17 +40,19 @@ def test_only_a_complete_write_replaces_an_output(spark, workspace):
     assert workspace.load().count() == 3
 
 
-@pytest.mark.parametrize(("merge", "merged"), [(keep_latest, 4), (keep_greatest, 9), (add_up, 18)])
+@pytest.mark.parametrize(("merge", "merged"), [(keep_latest, 5), (keep_greatest, 9), (add_up, 23)])
 def test_batches_merge_by_key_once_each_and_through_compaction(spark, workspace, monkeypatch, merge, merged):
-    monkeypatch.setattr(incremental, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(incremental, "BATCHES_PER_COMPACTION", 2)
     table = IncrementalTable(workspace, PAIRS, ["key"], merge)
     assert table.read().isEmpty()
-    for batch_id, value in enumerate([2, 9, 3, 4]):
+    for batch_id, value in enumerate([2, 9, 3, 4, 5]):
         for _ in range(2):
             table.add(frame(spark, [(0, value), (batch_id + 1, value)], PAIRS), batch_id)
-    assert_same_rows(table.read(), [(0, merged), (1, 2), (2, 9), (3, 3), (4, 4)])
+    assert_same_rows(table.read(), [(0, merged), (1, 2), (2, 9), (3, 3), (4, 4), (5, 5)])
     assert_same_rows(table.read(matching=frame(spark, [(0,), (0,), (7,)], "key int")), [(0, merged)])
-    assert not any("batch-000000000001" in path for path in table.read().inputFiles())
+    assert {Path(path).parts[-3][-1] for path in table.read().inputFiles()} == {"3", "4"}
+    with pytest.raises(ValueError, match="lacks the batches 5 to 6"):
+        table.add(frame(spark, [], PAIRS), 7)
 
 
 def test_a_failed_batch_leaves_nothing_and_can_be_retried(spark, workspace):

@@ -25,6 +25,6 @@ BROADCAST_BYTES = Limit("tidecast.maxBroadcastBytes", 32 << 20)
 # A larger text file is read in splits, not whole.
 WHOLE_FILE_BYTES = Limit("tidecast.wholeFileBytes", 16 << 20)
 # An archived feed with more files is read from the archive, not restored to a folder first.
-RESTORED_FILES = Limit("tidecast.maxRestoredFiles", 10_000)
+RESTORED_FILES = Limit("tidecast.maxRestoredFiles", 1000)
 # The most input that a stream takes in one micro-batch, per core.
 STREAM_BYTES_PER_CORE = Limit("tidecast.streamBytesPerCore", 512 << 20)

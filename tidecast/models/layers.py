@@ -130,7 +130,9 @@ class Lstm:
     def step(self, x: np.ndarray, state: State) -> State:
         """Advance the hidden and cell state by one input."""
         hidden, cell = state
-        return lstm_cell(self._halved @ np.concatenate([x, hidden, np.ones_like(hidden[:1])]), cell)
+        seen = np.concatenate([x, hidden, hidden[:1]])
+        seen[-1] = 1
+        return lstm_cell(self._halved @ seen, cell)
 
     def run(self, x: np.ndarray) -> tuple[np.ndarray, State, Backward]:
         """The hidden states over a sequence from zero state, the final states and the backward function.

@@ -15,7 +15,9 @@ def with_lags(df: DataFrame, series: SeriesOrder, lags: Mapping[str, tuple[str,
     reach = max(rows for _, rows in lags.values())
 
     def lagged(window: WindowSpec) -> dict[str, Column]:
-        return {name: F.lag(column, rows).over(window) for name, (column, rows) in lags.items()}
+        return {
+            name: F.lag(column, rows).over(window) if rows else F.col(column) for name, (column, rows) in lags.items()
+        }
 
     return looking_back(df, series, reach, lagged)
 

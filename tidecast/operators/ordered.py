@@ -137,7 +137,9 @@ def with_length(df: DataFrame, series: SeriesOrder, name: str = "length") -> Dat
     if not series.keys:
         return df.withColumn(name, F.lit(df.count()).cast("bigint"))
     if series.hot is None:
-        return df.withColumn(name, F.count("*").over(Window.partitionBy(*series.keys)))
+        # Ordered like the series' other windows, so that Spark computes them together.
+        everything = series.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return df.withColumn(name, F.count("*").over(everything))
     lengths = df.groupBy(*series.keys).agg(F.count("*").alias(name))
     return salted_join(df, lengths, series.keys, series.hot, series.order)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.operators.features import difference, lag_features, lag_name
+from tidecast.operators.features import with_lags
 from tidecast.operators.ordered import SeriesOrder
 from tidecast.operators.splits import split_by_fraction, with_extent
 
@@ -17,8 +17,7 @@ def change_examples(grid: DataFrame, series: SeriesOrder, column: str, train: fl
     The first ``x`` is 0. The split is sized on the points, before differencing drops one. Series that are
     too short for both a training and a test example are left out.
     """
-    sized = with_extent(grid, series).filter(F.col("length") >= _SHORTEST_SERIES)
-    changes = difference(split_by_fraction(sized, train), series, [column], missing="drop")
-    change = f"{column}_change"
-    names = {lag_name(change, 1): "x", lag_name(change, 0): "y"}
-    return lag_features(changes, series, [change]).withColumnsRenamed(names)
+    lagged = with_lags(with_extent(grid, series), series, {"_last": (column, 1), "_before": (column, 2)})
+    kept = lagged.filter((F.col("length") >= _SHORTEST_SERIES) & (F.col("position") > 0))
+    changes = {"x": F.coalesce(F.col("_last") - F.col("_before"), F.lit(0)), "y": F.col(column) - F.col("_last")}
+    return split_by_fraction(kept, train).withColumns(changes).drop("_last", "_before")

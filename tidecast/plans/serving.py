@@ -52,7 +52,8 @@ def forecast_request_serving(spark: SparkSession, data_dir: str, output: str | N
     """
     workspace = open_workspace(spark, output, "forecast_request_serving")
     model = load_path_model(read_table(spark, data_dir, "model_weights"))
-    exchanges = exchange.parse_exchanges(landed_files(spark, data_dir, "exchange"))
+    parsed = exchange.parse_exchanges(landed_files(spark, data_dir, "exchange")).drop("predictions")
+    exchanges = cut_lineage(parsed.withColumn("content", F.when(F.isnull("instances"), F.col("content"))))
     (workspace / "rejected").store(exchange.unusable_exchanges(exchanges, need_response=False))
 
     contexts = {"origin": last_time(FREQ), "context": recent_context(WEEK_STEPS)}

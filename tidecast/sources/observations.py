@@ -20,10 +20,14 @@ def separate_bars(bars: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cast_measures(valid, ["start_price"]), invalid
 
 
+def reading_time() -> Column:
+    """A reading's timestamp; NULL if its date or time is invalid."""
+    return parse_timestamp("reading_date", "reading_time", day_first=True)
+
+
 def separate_readings(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The readings with a valid ``ts`` and finite or NULL measures, and the others as they came."""
-    timed = with_computed(readings, "ts", parse_timestamp("reading_date", "reading_time", day_first=True))
-    valid, invalid = _by_validity(timed)
+    valid, invalid = _by_validity(with_computed(readings, "ts", reading_time()))
     return cast_measures(valid, MEASURES), invalid
 
 

@@ -68,8 +68,9 @@ def start_minute_volume(bars: DataFrame, workspace: Location, interval: str | No
     minutes = aggregate_buckets(valid.filter(F.isnotnull("mnemonic")), ["mnemonic"], MINUTE, totals)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        # The state is committed by computing the batch, which must happen even if the table has it already.
-        minute_table(workspace).add(cut_lineage(changed), batch_id)
+        if not minute_table(workspace).add(changed, batch_id):
+            # The table has this batch already, but only computing it again commits the stream's state.
+            changed.write.format("noop").mode("append").save()
 
     return [
         for_each_batch(minutes, upsert, workspace, "minutes", interval),

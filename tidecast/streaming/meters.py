@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidecast.functions.arrays import section
 from tidecast.functions.timestamps import TWO_HOURS, bucket_start, periods_between, shift
+from tidecast.functions.values import finite
 from tidecast.models.stored_recurrent import forecast_means, load_path_model
+from tidecast.operators.prepare import with_computed
 from tidecast.plans.meters import POWER
 from tidecast.plans.series import WEEK_STEPS
 from tidecast.session import cut_lineage
 from tidecast.sources.incremental import IncrementalTable, add_up
 from tidecast.sources.model_store import Tensors
-from tidecast.sources.observations import separate_readings
+from tidecast.sources.observations import reading_time
 from tidecast.sources.tables import SCHEMAS, read_table, read_table_stream
 from tidecast.sources.workspace import Location, open_workspace
 from tidecast.streaming.sinks import await_all, for_each_batch
@@ -40,37 +43,52 @@ def forecast_table(workspace: Location) -> IncrementalTable:
     return IncrementalTable(workspace / "forecasts", schema, ["meter_id"])
 
 
-def _contexts(history: DataFrame) -> DataFrame:
-    """Per meter with a closed bucket: its last, ``open_bucket``, and the week before that as ``context``."""
-    opened = history.withColumn("open_bucket", F.max("bucket").over(Window.partitionBy("meter_id")))
+def _last_week(buckets: DataFrame) -> DataFrame:
+    """Per meter: its last, ``open_bucket``, and the ``powers`` of that and of up to a week before, newest first."""
+    summed = buckets.groupBy("meter_id", "bucket").agg(F.sum("power").alias("power"))
+    opened = summed.withColumn("open_bucket", F.max("bucket").over(Window.partitionBy("meter_id")))
     age = periods_between("bucket", "open_bucket", TWO_HOURS)
-    meters = opened.filter(age > 0).groupBy("meter_id", "open_bucket").agg(
-        F.least(F.max(age), F.lit(WEEK_STEPS)).alias("length"),
+    meters = opened.groupBy("meter_id", "open_bucket").agg(
+        F.sequence(F.lit(0), F.least(F.max(age), F.lit(WEEK_STEPS))).alias("ages"),
         F.map_from_entries(F.collect_list(F.when(age <= WEEK_STEPS, F.struct(age, "power")))).alias("by_age"),
     )
-    oldest_first = F.sequence("length", F.lit(1))
-    context = F.transform(oldest_first, lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0.0)))
-    return meters.select("meter_id", "open_bucket", context.alias("context"))
+    powers = F.transform("ages", lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0.0)))
+    return meters.select("meter_id", "open_bucket", powers.alias("powers"))
+
+
+def _as_buckets(weeks: DataFrame) -> DataFrame:
+    aged = weeks.select("meter_id", "open_bucket", F.posexplode("powers").alias("age", "power"))
+    return aged.select("meter_id", shift("open_bucket", -F.col("age"), TWO_HOURS).alias("bucket"), "power")
 
 
 def start_meter_forecast(
     readings: DataFrame, model: Tensors, workspace: Location, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``history`` and ``forecasts`` up to date. Late and untimed readings go to ``set_aside``."""
+    """Keep ``history`` and ``forecasts`` up to date. Late and untimed readings go to ``set_aside``.
+
+    Each meter's last week is also kept in one row of ``recent``, so a batch never has to read the history.
+    """
     history, forecasts = bucket_history(workspace), forecast_table(workspace)
+    schema = "meter_id bigint, open_bucket timestamp_ntz, powers array<double>"
+    recent = IncrementalTable(workspace / "recent", schema, ["meter_id"])
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = separate_readings(batch)
-        placed = valid.withColumn("bucket", bucket_start("ts", TWO_HOURS))
+        timed = with_computed(batch, "ts", reading_time())
+        # Bucketing drops rows without a time, so those that are to be set aside borrow one.
+        placed = timed.withColumn("bucket", bucket_start(F.coalesce("ts", "received_at"), TWO_HOURS))
         is_late = F.col("received_at") - F.col("bucket") > F.lit(TWO_HOURS + ALLOWED_DELAY)
-        late = placed.filter(is_late).select(*invalid.columns, F.lit("late").alias("reason"))
-        set_aside(workspace).add(late.unionByName(invalid.withColumn("reason", F.lit("invalid_time"))), batch_id)
+        judged = placed.withColumn("reason", F.when(F.isnull("ts"), "invalid_time").when(is_late, "late"))
+        set_aside(workspace).add(judged.filter(F.isnotnull("reason")), batch_id)
 
-        sums = cut_lineage(placed.filter(~is_late).groupBy(*history.keys).agg(F.sum(POWER).alias("power")))
+        kept = judged.filter(F.isnull("reason")).groupBy(*history.keys)
+        sums = cut_lineage(kept.agg(F.coalesce(F.sum(finite(POWER)), F.lit(0.0)).alias("power")))
         history.add(sums, batch_id)
-        contexts = _contexts(history.read(matching=sums.select("meter_id")))
-        changed = forecasts.lacking(contexts, contexts.columns)
-        forecasts.add(forecast_means(changed, model, WEEK_STEPS), batch_id)
+        meters = sums.select("meter_id")
+        recent.add(_last_week(sums.unionByName(_as_buckets(recent.read(matching=meters)))), batch_id)
+        context = F.reverse(section("powers", 1, WEEK_STEPS)).alias("context")
+        closed = recent.read(matching=meters).filter(F.array_size("powers") > 1)
+        contexts = closed.select("meter_id", "open_bucket", context)
+        forecasts.add(forecast_means(forecasts.lacking(contexts, contexts.columns), model, WEEK_STEPS), batch_id)
 
     return for_each_batch(readings, refresh, workspace, "forecasts", interval)
 
