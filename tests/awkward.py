@@ -15,7 +15,8 @@ STEP = timedelta(hours=2)
 
 
 def _trade_bars() -> list[tuple]:
-    day, before = "2021-03-05", "2021-03-04"
+    day = "2021-03-05"
+    before = "2021-03-04"
     bad_times = ("24:00", "13:60", "9:00", "13:00 ", "13:00:60", "13:00\n", "", None)
     bars = [
         ("a", "QZX0", day, "13:00", 10.0, 100),
@@ -81,7 +82,10 @@ def _series_records(rng: np.random.Generator) -> list[tuple]:
         return (10 + 5 * np.sin(np.arange(length) * np.pi / 6) + rng.normal(size=length)).tolist()
 
     gappy = cycle(700)
-    gappy[0], gappy[30], gappy[190:200], gappy[-1] = NAN, None, [INF] * 10, NAN
+    gappy[0] = NAN
+    gappy[30] = None
+    gappy[190:200] = [INF] * 10
+    gappy[-1] = NAN
     return [
         (1, START, gappy, 0, [cycle(784), [0.0] * 784]),
         (2, START, [], None, None),
@@ -145,7 +149,10 @@ def _images(rng: np.random.Generator) -> list[tuple]:
 
 def _feature_rows(rng: np.random.Generator) -> list[tuple]:
     rows = [[rng.choice(["a", "b", "é"]), *(rng.random(4) * 9).round(2).tolist()] for _ in range(145)]
-    rows[40][1], rows[41][2], rows[42][3], rows[43][0] = None, NAN, INF, None
+    rows[40][1] = None
+    rows[41][2] = NAN
+    rows[42][3] = INF
+    rows[43][0] = None
     rows[44][1:] = 8.4, 4.1, 3.75, 1.85
     return [(number**3 - 1000, *row) for number, row in enumerate(rows)]
 

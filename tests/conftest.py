@@ -51,5 +51,6 @@ def as_if_large(set_limit: Callable[[limits.Limit, int], None]) -> None:
     """Makes small inputs take the routes that are meant for large and skewed ones."""
     set_limit(limits.HOT_KEY_ROWS, 1)
     set_limit(limits.GROUP_VALUES, 40)
+    set_limit(limits.FORECAST_PATHS, 3)
     set_limit(limits.BROADCAST_BYTES, 0)
     set_limit(limits.WHOLE_FILE_BYTES, 60)

@@ -44,7 +44,8 @@ class Lstm:
 
 def warmed_lstm(model: dict, values: list) -> tuple[Lstm, float]:
     """The LSTM after reading the last week of values, and their scale."""
-    context, lstm = np.nan_to_num(with_nan(values[-84:])), Lstm(model)
+    context = np.nan_to_num(with_nan(values[-84:]))
+    lstm = Lstm(model)
     scale = 1 + np.abs(context).mean()
     for value in context:
         lstm.feed(value / scale)
@@ -56,7 +57,8 @@ def gru(model: dict, name: str, inputs: np.ndarray) -> np.ndarray:
     for x in inputs:
         a = np.split(model[f"{name}_w"] @ x + model[f"{name}_bw"], 3)
         d = np.split(model[f"{name}_u"] @ state + model[f"{name}_bu"], 3)
-        reset, update = sigmoid(a[0] + d[0]), sigmoid(a[1] + d[1])
+        reset = sigmoid(a[0] + d[0])
+        update = sigmoid(a[1] + d[1])
         state = (1 - update) * np.tanh(a[2] + reset * d[2]) + update * state
     return state
 
@@ -73,8 +75,10 @@ def image_logits(model: dict, pixels: list) -> np.ndarray:
     """The stored convolutional network's outputs for a 28 by 28 image."""
     x = (np.reshape(pixels, (1, 28, 28)) / 255 - 0.13) / 0.31
     for name in ("conv1", "conv2"):
-        w, b = model[f"{name}_w"], model[f"{name}_b"]
-        size, side = w.shape[-1], x.shape[-1] - w.shape[-1] + 1
+        w = model[f"{name}_w"]
+        b = model[f"{name}_b"]
+        size = w.shape[-1]
+        side = x.shape[-1] - w.shape[-1] + 1
         out = np.empty((len(w), side, side))
         for row, column in np.ndindex(side, side):
             out[:, row, column] = (w * x[:, row : row + size, column : column + size]).sum(axis=(1, 2, 3)) + b
@@ -87,7 +91,8 @@ def sound_images(data_dir: str, dataset: str, **shape: int) -> list[dict]:
     """The images of a data set that have the given shape and sound pixels."""
 
     def is_sound(image: dict) -> bool:
-        sides, pixels = [image[side] for side in ("height", "width", "channels")], image["pixels"] or []
+        sides = [image[side] for side in ("height", "width", "channels")]
+        pixels = image["pixels"] or []
         fits = min(sides) > 0 and len(pixels) == sides[0] * sides[1] * sides[2]
         return fits and all(pixel is not None and 0 <= pixel <= 255 for pixel in pixels)
 

@@ -14,7 +14,8 @@ from pyspark.sql.types import StructType
 
 from tidecast.sources.tables import SCHEMAS
 
-NAN, INF = float("nan"), float("inf")
+NAN = float("nan")
+INF = float("inf")
 
 
 def sample_data(scale: str = "sf0.01") -> str:
@@ -80,7 +81,8 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def _assert_same_values(actual: pa.Array, expected: pa.Array, name: str, tolerance: float) -> None:
     np.testing.assert_array_equal(np.asarray(actual.is_null()), np.asarray(expected.is_null()), f"NULLs of {name}")
-    actual, expected = actual.drop_null(), expected.drop_null()
+    actual = actual.drop_null()
+    expected = expected.drop_null()
     if pa.types.is_list(actual.type):
         _assert_same_values(actual.value_lengths(), expected.value_lengths(), f"lengths of {name}", tolerance)
         _assert_same_values(actual.flatten(), expected.flatten(), name, tolerance)

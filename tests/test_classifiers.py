@@ -55,7 +55,8 @@ def test_test_images_are_all_labelled_and_never_affect_the_model(spark, awkward,
 
 @pytest.mark.parametrize("job", [tree_training_from_files, dense_feature_classifier])
 def test_models_from_labelled_files_classify_other_rows(spark, job):
-    rows, table = job(spark, sample_data()), read_input(sample_data(), "feature_rows")
+    rows = job(spark, sample_data())
+    table = read_input(sample_data(), "feature_rows")
     assert rows.count() == np.isfinite([table[name] for name in FEATURES]).all(axis=0).sum()
     assert accuracy(rows) >= 0.85
 
@@ -64,7 +65,8 @@ def exhaustive_accuracies(features, classes, caps):
     """Grow one tree best first, with every value as a candidate threshold."""
 
     def best_split(rows):
-        counts, candidates = classes[rows].sum(0), [(0, rows, rows)]
+        counts = classes[rows].sum(0)
+        candidates = [(0, rows, rows)]
         for values in features[rows].T:
             order = np.argsort(values)
             cuts = np.flatnonzero(np.diff(values[order])) + 1
@@ -75,7 +77,8 @@ def exhaustive_accuracies(features, classes, caps):
                 candidates.append((gain, *np.split(rows[order], [cuts[purity.argmax()]])))
         return max(candidates, key=lambda candidate: candidate[0]), rows
 
-    leaves, accuracies = [best_split(np.arange(len(classes)))], []
+    leaves = [best_split(np.arange(len(classes)))]
+    accuracies = []
     for cap in caps:
         while len(leaves) < cap:
             (_, *children), _ = leaves.pop(int(np.argmax([split[0] for split, _ in leaves])))
@@ -87,7 +90,8 @@ def exhaustive_accuracies(features, classes, caps):
 def test_capped_trees_are_as_good_as_exhaustive_ones(spark, workspace):
     results = tree_leaf_cap_search(spark, sample_data(), workspace.path).orderBy("max_leaf_nodes").collect()
     rows = read_input(sample_data(), "feature_rows").to_pandas().replace([np.inf, -np.inf], np.nan).dropna()
-    features, labels = rows[list(FEATURES)].to_numpy(), rows.label.to_numpy()
+    features = rows[list(FEATURES)].to_numpy()
+    labels = rows.label.to_numpy()
     accuracies = [result.accuracy for result in results]
     exhaustive = exhaustive_accuracies(features, labels[:, None] == np.unique(labels), [2, 4, 8, 16, 32])
     assert accuracies == sorted(accuracies) and accuracies == pytest.approx(exhaustive, abs=0.01)

@@ -1,6 +1,7 @@
 """The command line. The files that it is given are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -52,6 +53,18 @@ def test_tree_training_reads_its_cap_from_a_file(labelled_files, tmp_path, works
     assert (workspace / "malformed").load().count() == 3 and not (workspace / "failure").exists()
 
 
+def test_a_trained_tree_scores_unlabelled_files_line_by_line(labelled_files, tmp_path, workspace):
+    requests = tmp_path / "requests"
+    requests.mkdir()
+    (requests / "2.csv").write_text("0,0,0,0\n")
+    (requests / "1.csv").write_text("2,0,0,0\n2,0\n1,0,0,0\n")
+    assert main(["train-tree", "--input", labelled_files, "--output", workspace.path]) == 0
+    options = ["--input", str(requests), "--model", (workspace / "model").path]
+    assert main(["score-files", *options, "--output", workspace.path]) == 0
+    files = sorted(Path((workspace / "predictions").current().path).glob("*.txt"))
+    assert "".join(file.read_text() for file in files) == "c\n\nb\na\n"
+
+
 def test_every_failure_leaves_its_reason_and_exits_with_255(tmp_path, workspace):
     for name in ("failure", "failure-2"):
         assert main(["train-tree", "--input", str(tmp_path / "absent"), "--output", workspace.path]) == 255

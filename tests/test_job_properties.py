@@ -5,6 +5,7 @@ import json
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,7 +52,8 @@ def test_batches_are_full_and_only_training_is_reshuffled(spark, tmp_path):
     batches = images.assign_batches(spark, sample_data())
     rows = batches.toArrow().to_pandas().sort_values(["batch_no", "slot"])
     for (_, split), group in rows.groupby(["dataset", "split"]):
-        in_id_order, orders = tuple(sorted(set(group.image_id))), set()
+        in_id_order = tuple(sorted(set(group.image_id)))
+        orders = set()
         for _, epoch in group.groupby("epoch"):
             assert list(zip(epoch.batch_no, epoch.slot)) == [divmod(i, 256) for i in range(len(in_id_order))]
             orders.add(tuple(epoch.image_id))
@@ -83,7 +85,9 @@ def test_requests_read_back_unchanged(spark, data_dir):
     assert len(rows) == len(records)
     for series_id, request, *summary in rows:
         record = records[series_id]
-        start, target, cat = f"{record['start_ts']:%Y-%m-%d %H:%M:%S}", spelled(record["target"]), record["cat"]
+        start = f"{record['start_ts']:%Y-%m-%d %H:%M:%S}"
+        target = spelled(record["target"])
+        cat = record["cat"]
         features = [spelled(feature) for feature in record["dynamic_feat"] or []]
         fields = {"start": start, "target": target, "cat": cat, "dynamic_feat": features or None}
         instance = {name: value for name, value in fields.items() if value is not None}
@@ -118,6 +122,14 @@ def test_matrix_files_are_plain_csv_in_time_order(spark, awkward, workspace):
         assert file.read_text() == "".join(expected)
 
 
+def test_each_shard_is_written_with_its_loads_in_time_order(spark, awkward, workspace):
+    loads.shard_with_overlap(spark, awkward, workspace.path)
+    written = pq.read_table(((workspace / "shards").current() / "shard=0").path, filters=[("matrix_id", "=", 1)])
+    lines = read_input(awkward, "load_matrix").sort_by([("matrix_id", "ascending"), ("line_no", "ascending")])
+    assert written["line_no"].to_pylist() == lines["line_no"].to_pylist()[: 160 + 191]
+    assert_same_rows(written.select(lines.column_names), lines[: 160 + 191])
+
+
 def test_ingest_adds_only_new_files_and_quarantines_their_lines_once(spark, tmp_path, workspace):
     # Made-up deliveries, each with one overlong line.
     for file_id in (1, 2):
@@ -168,7 +180,9 @@ def test_saving_models_replaces_their_own_series_and_keeps_the_others(spark, tmp
 
 
 def test_the_power_grid_survives_a_stop_and_replayed_deliveries(spark, awkward, workspace, monkeypatch):
-    in_one_load, add, calls = meters.meter_grid_upsert(spark, awkward, deliveries=1), IncrementalTable.add, []
+    in_one_load = meters.meter_grid_upsert(spark, awkward, deliveries=1)
+    add = IncrementalTable.add
+    calls = []
 
     def stop_between_tables(table, *arguments):
         calls.append(table)

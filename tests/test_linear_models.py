@@ -17,7 +17,8 @@ def pooled_training_examples(matrices, window):
 
 
 def test_shared_autoregression(spark, data_dir, workspace):
-    matrices, expected = plain.scaled_matrices(data_dir), []
+    matrices = plain.scaled_matrices(data_dir)
+    expected = []
     solution = np.linalg.lstsq(*pooled_training_examples(matrices, 24))[0]
     for matrix_id, matrix in matrices.items():
         for step in range(int(len(matrix) * 0.8) + 47, len(matrix)):
@@ -33,7 +34,8 @@ def test_window_search_prefers_the_shortest_of_equally_good_windows(spark, data_
     for matrix_id, matrix in plain.scaled_matrices(data_dir).items():
         if len(matrix) < 250:
             continue
-        cut, scores = int(len(matrix) * 0.8), {}
+        cut = int(len(matrix) * 0.8)
+        scores = {}
         for window in (1, 6, 24):
             train = plain.linear_examples(matrix, range(47, cut), window)
             test = plain.linear_examples(matrix, range(cut, len(matrix)), window)
@@ -47,10 +49,14 @@ def test_window_search_prefers_the_shortest_of_equally_good_windows(spark, data_
 
 def test_gradient_training_and_its_resumption(spark, data_dir, workspace):
     inputs, targets = pooled_training_examples(plain.scaled_matrices(data_dir), 6)
-    model, first, second, expected = np.zeros(7), 0, 0, []
+    model = np.zeros(7)
+    first = 0
+    second = 0
+    expected = []
     for step in range(1, 11):
         gradient = np.clip(2 * inputs.T @ (inputs @ model - targets) / len(targets), -10, 10)
-        first, second = 0.9 * first + 0.1 * gradient, 0.999 * second + 0.001 * gradient**2
+        first = 0.9 * first + 0.1 * gradient
+        second = 0.999 * second + 0.001 * gradient**2
         model = model - 0.01 * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         expected.append((step, len(targets), model[:6], model[6], np.mean((inputs @ model - targets) ** 2)))
     assert_same_rows(synchronous_linear_training(spark, data_dir, workspace.path, steps=4), expected[:4])

@@ -61,7 +61,8 @@ def test_only_the_previous_level_undoes_a_difference(spark, anchor, expected):
 
 @pytest.mark.parametrize(("values", "expected"), [([0, 5, 10, 15], [-1, 0, 1, 2]), ([3, 3, 3, 4], [-1, -1, -1, 1])])
 def test_scaling_is_fitted_on_training_rows_and_inverts(spark, values, expected):
-    df, is_training = panel(spark, values), F.minute("ts") < 3
+    df = panel(spark, values)
+    is_training = F.minute("ts") < 3
     ranges = scaling.minmax_fit(df, ["key"], ["value"], is_training)
     scaled = scaling.minmax_scale(df, ranges, ["key"], ["value"])
     assert column(scaled, "value_scaled") == expected
@@ -117,7 +118,8 @@ def test_confidence_must_lie_strictly_between_50_and_100(confidence):
 
 
 def test_either_end_of_a_time_slice_may_be_open(spark):
-    df, middle = panel(spark, [0, 1, 2]), NINE + MINUTE
+    df = panel(spark, [0, 1, 2])
+    middle = NINE + MINUTE
     assert column(prepare.slice_time(df, start=middle), "value") == [1, 2]
     assert column(prepare.slice_time(df, end=middle), "value") == [0, 1]
 
@@ -127,7 +129,8 @@ def test_head_of_a_whole_table(spark):
 
 
 def test_text_measures_are_cast_and_tables_append_by_name(spark):
-    first, second = frame(spark, [("1.5", 1), ("?", 2)], "x string, id int"), frame(spark, [(3,)], "id int")
+    first = frame(spark, [("1.5", 1), ("?", 2)], "x string, id int")
+    second = frame(spark, [(3,)], "id int")
     appended = prepare.concat_tables([prepare.cast_measures(first, ["x"]), second], ordinal="source")
     assert_same_rows(appended, [(1.5, 1, 0), (None, 2, 0), (None, 3, 1)])
 

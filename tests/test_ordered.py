@@ -107,7 +107,8 @@ def test_only_small_tables_are_broadcast(skewed, set_limit):
 
 
 def test_quantiles_of_oversized_groups_are_exact(spark, as_if_large):
-    rng, levels = np.random.default_rng(0), [0.0, 0.1, 0.5, 0.975, 1.0]
+    rng = np.random.default_rng(0)
+    levels = [0.0, 0.1, 0.5, 0.975, 1.0]
     groups = {0: rng.normal(size=500), 1: rng.integers(0, 3, 200).astype(float), 2: np.array([1.0, 2.0, 4.0, 8.0])}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [(3, None)] * 50
     expected = [(key, np.quantile(values, levels)) for key, values in groups.items()] + [(3, None)]

@@ -56,7 +56,8 @@ def test_batches_merge_by_key_once_each_and_through_compaction(spark, workspace,
 
 
 def test_a_failed_batch_leaves_nothing_and_can_be_retried(spark, workspace):
-    table, rows = IncrementalTable(workspace, PAIRS), frame(spark, [(1, 1), (2, 2)], PAIRS)
+    table = IncrementalTable(workspace, PAIRS)
+    rows = frame(spark, [(1, 1), (2, 2)], PAIRS)
     with pytest.raises(Exception, match="lost"):
         table.add(rows.repartition(2).withColumn("value", F.when(F.col("key") == 2, F.raise_error("lost"))), 0)
     assert table.read().isEmpty()
@@ -107,7 +108,8 @@ def test_a_dictionary_files_line_numbers_are_its_classes(spark, tmp_path):
 
 
 def test_a_saved_model_is_also_a_table_of_tensors(spark, workspace):
-    tensors, shapes = {"w": np.arange(6.0).reshape(2, 3) / 7}, {"w": (2, 3)}
+    tensors = {"w": np.arange(6.0).reshape(2, 3) / 7}
+    shapes = {"w": (2, 3)}
     save_model(workspace, "net", tensors, {})
     as_table = read_table(spark, workspace.current().path, "model_weights")
     for loaded in (load_model(workspace, "net", shapes), load_tensors(as_table, "net", shapes)):

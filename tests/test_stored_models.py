@@ -23,14 +23,16 @@ from tidecast.streaming.meters import stream_meter_forecast
 
 
 def test_one_step_forecasts(spark, data_dir):
-    model, expected = stored_tensors(data_dir, "step_lstm"), []
+    model = stored_tensors(data_dir, "step_lstm")
+    expected = []
     for series in read_input(data_dir, "series_records").to_pylist():
         if len(series["target"]) < 3:
             continue
         filled = []
         for value in plain.with_nan(series["target"]):
             filled.append(value if np.isfinite(value) else filled[-1] if filled else 0.0)
-        trained, lstm = int(len(filled) * 0.7), plain.Lstm(model)
+        trained = int(len(filled) * 0.7)
+        lstm = plain.Lstm(model)
         y = np.diff(filled)
         x = np.array([0, *y[:-1]])
         (x_min, x_range), (y_min, y_range) = ((v[: trained - 1].min(), np.ptp(v[: trained - 1]) or 1) for v in (x, y))
@@ -44,7 +46,8 @@ def test_one_step_forecasts(spark, data_dir):
 
 
 def test_sampled_paths_follow_the_models_distribution(spark, awkward):
-    model, paths = stored_tensors(awkward, "path_lstm"), defaultdict(list)
+    model = stored_tensors(awkward, "path_lstm")
+    paths = defaultdict(list)
     for path in stored_lstm_sample_paths(spark, awkward).toArrow().to_pylist():
         paths[path["series_id"]].append(path)
     records = [series for series in read_input(awkward, "series_records").to_pylist() if series["target"]]
@@ -52,7 +55,9 @@ def test_sampled_paths_follow_the_models_distribution(spark, awkward):
     assert len({tuple(path["draws"]) for drawn in paths.values() for path in drawn}) == 100 * len(records)
     for series in records:
         lstm, scale = plain.warmed_lstm(model, series["target"])
-        warm, first, surprises = (lstm.hidden, lstm.cell), np.array(lstm.distribution()) * scale, []
+        warm = (lstm.hidden, lstm.cell)
+        first = np.array(lstm.distribution()) * scale
+        surprises = []
         for path in paths[series["series_id"]]:
             assert path["origin"] == series["start_ts"] + (len(series["target"]) - 1) * TWO_HOURS
             assert [path["first_mean"], path["first_deviation"]] == pytest.approx(first)
@@ -78,7 +83,8 @@ def test_a_backtest_scores_the_paths_that_the_past_alone_gives(spark, awkward, t
     known = len(record["target"]) - 503
     add_file(tmp_path, "series_records", [(record | {"target": record["target"][:known]}).values()])
     paths = stored_lstm_sample_paths(spark, copy_tables(tmp_path, "model_weights")).collect()
-    actuals, levels = plain.with_nan(record["target"][known : known + 84]), np.array([[0.1], [0.5], [0.9]])
+    actuals = plain.with_nan(record["target"][known : known + 84])
+    levels = np.array([[0.1], [0.5], [0.9]])
     misses = (actuals - np.quantile([path.draws for path in paths], levels[:, 0], axis=0))[:, np.isfinite(actuals)]
     loss = 2 * np.maximum(levels * misses, (levels - 1) * misses).mean(0).sum() / np.nansum(np.abs(actuals))
     scores = misses.shape[1], np.sqrt(np.mean(misses[1] ** 2)), np.mean((misses[0] >= 0) & (misses[2] <= 0)), loss
@@ -92,7 +98,8 @@ def test_served_quantiles_lie_near_the_models_own(spark):
     model = stored_tensors(data_dir, "path_lstm")
     served = forecast_request_serving(spark, data_dir).toArrow().to_pandas()
     contents = {file["file_id"]: file["content"] for file in read_input(data_dir, "landed_files").to_pylist()}
-    normal_quantiles, misses = {0.1: -1.2816, 0.2: -0.8416, 0.5: 0, 0.8: 0.8416, 0.9: 1.2816}, []
+    normal_quantiles = {0.1: -1.2816, 0.2: -0.8416, 0.5: 0, 0.8: 0.8416, 0.9: 1.2816}
+    misses = []
     for (file_id, instance_no), rows in served.groupby(["file_id", "instance_no"]):
         request = json.loads(contents[file_id])["request"]
         values = rows.pivot(index="ts", columns="quantile", values="value").sort_index(axis=1)
@@ -123,7 +130,8 @@ def test_streamed_meter_forecasts(spark, data_dir):
     kept = f"""
         WITH {READINGS} SELECT meter_id, bucket, coalesce(sum(global_active_power), 0) AS power
         FROM readings WHERE received_at <= bucket + INTERVAL 4 HOUR GROUP BY ALL"""
-    model, expected = stored_tensors(data_dir, "path_lstm"), []
+    model = stored_tensors(data_dir, "path_lstm")
+    expected = []
     for meter_id, buckets in run_sql(kept, data_dir).to_pandas().groupby("meter_id"):
         power = buckets.set_index("bucket").power.resample(TWO_HOURS).sum()
         if len(power) > 1:
@@ -136,7 +144,8 @@ def test_streamed_meter_forecasts(spark, data_dir):
 
 
 def test_multivariate_forecasts(spark, data_dir, workspace):
-    model, expected = stored_tensors(data_dir, "load_net"), []
+    model = stored_tensors(data_dir, "load_net")
+    expected = []
     fitting = {key: matrix for key, matrix in plain.scaled_matrices(data_dir).items() if matrix.shape[1] == 6}
     for matrix_id, matrix in fitting.items():
         for first in range(int(len(matrix) * 0.8), len(matrix) - 191):
@@ -149,20 +158,22 @@ def test_multivariate_forecasts(spark, data_dir, workspace):
 
 
 def test_garment_scores_are_also_written_one_per_line(spark, data_dir, workspace):
-    model, expected = stored_tensors(data_dir, "garment_cnn"), []
+    model = stored_tensors(data_dir, "garment_cnn")
+    expected = []
     for image in plain.sound_images(data_dir, "garment", height=28, width=28, channels=1):
         logits = plain.image_logits(model, image["pixels"])
         expected.append((image["image_id"], image["label"], logits.argmax(), plain.softmax(logits).max()))
     assert_same_rows(stored_cnn_scoring(spark, data_dir, workspace.path), expected)
     folder = (workspace / "predictions").current()
-    text = b"".join((folder / name).read_bytes() for name in folder.children() if name.endswith(".csv"))
+    text = b"".join((folder / name).read_bytes() for name in folder.children() if name.endswith(".txt"))
     assert text.decode() == "".join(f"{predicted}\n" for _, _, predicted, _ in sorted(expected))
     garments = read_input(data_dir, "images")["dataset"].to_pylist().count("garment")
     assert (workspace / "unusable").load().count() == garments - len(expected)
 
 
 def test_photo_tags(spark, data_dir):
-    model, expected = stored_tensors(data_dir, "photo_net"), []
+    model = stored_tensors(data_dir, "photo_net")
+    expected = []
     lines = [row for row in read_input(data_dir, "class_labels").to_pylist() if row["dataset"] == "photo"]
     names = {row["class_no"]: b" ".join(row["line"].encode().split()[1:]).decode() for row in lines}
     for photo in plain.sound_images(data_dir, "photo", channels=3):

@@ -27,19 +27,22 @@ JOBS_AND_SOURCES = [
 def test_shuffled_batches_and_crashes_give_the_result_of_one_batch(
     spark, awkward, tmp_path, workspace, set_limit, monkeypatch, job, source
 ):
-    expected, rows = job(spark, awkward).toArrow(), read_input(awkward, source)
+    expected = job(spark, awkward).toArrow()
+    rows = read_input(awkward, source)
     first, *later = np.array_split(np.random.default_rng(0).permutation(rows.num_rows), 3)
     for name in STATIC_TABLES:
         add_file(tmp_path, name, read_input(awkward, name))
     job(spark, add_file(tmp_path, source, rows.take(first)), workspace.path)
 
-    add, crashed = IncrementalTable.add, set()
+    add = IncrementalTable.add
+    crashed = set()
 
     def crash_once_after_each_write(table, changes, batch_id):
-        add(table, changes, batch_id)
+        was_new = add(table, changes, batch_id)
         if table.folder.path not in crashed:
             crashed.add(table.folder.path)
             raise ConnectionError("made-up crash")
+        return was_new
 
     monkeypatch.setattr(IncrementalTable, "add", crash_once_after_each_write)
     set_limit(limits.STREAM_BYTES_PER_CORE, 1)

@@ -36,7 +36,8 @@ def test_one_local_step_equals_the_step_over_all_shards(spark, workspace):
 
 
 def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
-    schedule, evaluated = Schedule(epochs=4, min_shard_rows=5, max_shard_rows=100), []
+    schedule = Schedule(epochs=4, min_shard_rows=5, max_shard_rows=100)
+    evaluated = []
 
     def stop_in_third_epoch(state):
         evaluated.append(state[0])
@@ -45,7 +46,8 @@ def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
         return {}
 
     def train(count):
-        examples, step = numbers(spark, count), step_toward_mean()
+        examples = numbers(spark, count)
+        step = step_toward_mean()
         return train_shared(examples, step, START, schedule, workspace, None, evaluate=stop_in_third_epoch)
 
     with pytest.raises(KeyboardInterrupt):

@@ -19,7 +19,7 @@ from tidecast import plans, streaming
 from tidecast.plans import ingest
 from tidecast.plans.images import tag_photos_with_model_file
 from tidecast.plans.load_networks import train_load_networks
-from tidecast.plans.plants import train_tree
+from tidecast.plans.plants import score_files, train_tree
 from tidecast.plans.probabilistic import forecast_with_saved_model
 from tidecast.session import build_session
 from tidecast.sources.feeds import read_feed_folder
@@ -71,6 +71,11 @@ def _train_tree(arguments: argparse.Namespace, workspace: Location) -> None:
     train_tree(read_feed_folder(workspace.spark, arguments.input), workspace, arguments.hyperparameters)
 
 
+def _score_files(arguments: argparse.Namespace, workspace: Location) -> None:
+    model = Location(workspace.spark, arguments.model)
+    score_files(read_feed_folder(workspace.spark, arguments.input), model, workspace)
+
+
 def _train_networks(arguments: argparse.Namespace, workspace: Location) -> None:
     train_load_networks(workspace.spark, dict(arguments.set), arguments.train, arguments.test, workspace.path)
 
@@ -120,6 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     tree.add_argument("--input", required=True, help="the folder of files")
     tree.add_argument("--hyperparameters", help="a JSON file that may give max_leaf_nodes")
 
+    score = command("score-files", _score_files, "predict every line of unlabelled CSV files with a saved tree")
+    score.add_argument("--input", required=True, help="the folder of files")
+    score.add_argument("--model", required=True, help="the model folder that train-tree wrote")
+
     networks = command("train-networks", _train_networks, "fit a network per load matrix", tunable=True)
     networks.add_argument("--train", required=True, help="the table of normalised training lines")
     networks.add_argument("--test", required=True, help="the table of normalised test lines")

@@ -43,7 +43,8 @@ def student_t_nll(actual: Column, location: Column, scale: Column, degrees: floa
 
 def negative_binomial_nll(actual: Column, mean: Column, dispersion: Column) -> Column:
     """For counts with variance ``mean + dispersion * mean²``."""
-    size, odds = 1 / dispersion, dispersion * mean
+    size = 1 / dispersion
+    odds = dispersion * mean
     ways = log_gamma(actual + size) - log_gamma(size) - log_gamma(actual + 1)
     return (actual + size) * F.log1p(odds) - actual * F.log(odds) - ways
 

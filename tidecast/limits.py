@@ -20,6 +20,8 @@ class Limit(NamedTuple):
 HOT_KEY_ROWS = Limit("tidecast.hotKeyRows", 100_000)
 # The quantiles of a group with more values are found by ranking across tasks, not in memory.
 GROUP_VALUES = Limit("tidecast.maxGroupValues", 250_000)
+# The same for a forecast with more sampled paths.
+FORECAST_PATHS = Limit("tidecast.maxForecastPaths", 2000)
 # A larger lookup table is joined by a shuffle, not broadcast.
 BROADCAST_BYTES = Limit("tidecast.maxBroadcastBytes", 32 << 20)
 # A larger text file is read in splits, not whole.

@@ -53,10 +53,13 @@ class ClassifierSettings:
 
     def shapes(self) -> Shapes:
         """The network's tensors, from input to output."""
-        shapes, channels, side = {}, 1, self.side
+        shapes = {}
+        channels = 1
+        side = self.side
         for number, (filters, kernel) in enumerate(zip(self.filters, self.kernels), 1):
             shapes |= {f"conv{number}_w": (filters, channels, kernel, kernel), f"conv{number}_b": (filters,)}
-            channels, side = filters, max(side - kernel + 1, 0) // 2
+            channels = filters
+            side = max(side - kernel + 1, 0) // 2
         inputs = channels * side * side
         for number, units in enumerate(self.hidden, 1):
             shapes |= {f"dense{number}_w": (units, inputs), f"dense{number}_b": (units,)}
@@ -110,7 +113,8 @@ def _convolution(tensors: Tensors, name: str, x: np.ndarray, is_first: bool) ->
         d_patches, gradients = dense_backward(winners.reshape(filters, -1))
         if is_first:
             return None, gradients
-        d_x, d_patches = np.zeros_like(x), d_patches.reshape(patches.shape)
+        d_x = np.zeros_like(x)
+        d_patches = d_patches.reshape(patches.shape)
         for row, column in np.ndindex(kernel, kernel):
             d_x[:, row : row + 2 * half, column : column + 2 * half] += d_patches[:, row, column]
         return d_x, gradients
@@ -125,9 +129,11 @@ def _hidden(tensors: Tensors, name: str, x: np.ndarray, is_first: bool) -> tuple
 
 def _forward(model: ImageClassifier, pixels: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], Tensors]]:
     """Log-probabilities as (class, image), and the function from the logits' gradient to the tensors'."""
-    settings, tensors = model.settings, model.tensors
+    settings = model.settings
+    tensors = model.tensors
     x = (np.ascontiguousarray(pixels.T, tensors["out_w"].dtype) / 255 - settings.mean) / settings.deviation
-    x, layers = x.reshape(1, settings.side, settings.side, -1), []
+    x = x.reshape(1, settings.side, settings.side, -1)
+    layers = []
     for number in range(len(settings.filters)):
         x, layer = _convolution(tensors, f"conv{number + 1}", x, is_first=not layers)
         layers.append(layer)
@@ -150,7 +156,9 @@ def _forward(model: ImageClassifier, pixels: np.ndarray) -> tuple[np.ndarray, Ca
 
 def _loss_and_gradient(model: ImageClassifier, pixels: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A batch's summed cross-entropy and number of right answers, and the flat gradient of its mean loss."""
-    shapes, totals, gradient = model.settings.shapes(), np.zeros(2), 0
+    shapes = model.settings.shapes()
+    totals = np.zeros(2)
+    gradient = 0
     # The unrolled patches of a few images fit the processor's cache, those of a whole batch do not.
     at_once = _IMAGES_AT_ONCE if model.settings.filters else len(labels)
     for first in range(0, len(labels), at_once):
@@ -169,7 +177,8 @@ def _network(settings: ClassifierSettings, state: np.ndarray) -> ImageClassifier
 
 def _train_shard(settings: ClassifierSettings, images: list[Row], state: np.ndarray, rng: np.random.Generator) -> Row:
     pixels, labels = (np.array([image[column] for image in images]) for column in ("pixels", "label"))
-    state, totals = state.copy(), np.zeros(2)
+    state = state.copy()
+    totals = np.zeros(2)
     weights, velocity = np.split(state, 2)
     for batch in mini_batches(len(images), settings.batch_size, rng):
         scores, gradient = _loss_and_gradient(_network(settings, state), pixels[batch], labels[batch])
@@ -224,5 +233,6 @@ def classify(images: DataFrame, model: ImageClassifier) -> DataFrame:
         for predicted, probability in zip(log_probabilities.argmax(0), np.exp(log_probabilities.max(0))):
             yield {"predicted": [predicted], "probability": [probability]}
 
-    keep, added = ["image_id", "label"], "predicted int, probability double"
+    keep = ["image_id", "label"]
+    added = "predicted int, probability double"
     return map_chunks(images.select(*keep, "pixels"), predict, keep, added, _IMAGES_AT_ONCE)

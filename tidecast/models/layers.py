@@ -78,7 +78,9 @@ def _tape(x: np.ndarray, units: int, precision: np.dtype) -> tuple[np.ndarray, n
     """
     steps, inputs, batch = x.shape
     tape = np.empty((steps + 1, inputs + units + 1, batch), precision)
-    tape[:-1, :inputs], tape[0, inputs:], tape[:, -1] = x, 0, 1
+    tape[:-1, :inputs] = x
+    tape[0, inputs:] = 0
+    tape[:, -1] = 1
     return tape, tape[:, inputs:-1]
 
 
@@ -95,7 +97,8 @@ def lstm_cell(gates: np.ndarray, cell: np.ndarray) -> State:
     """The next hidden and cell state. The halved inputs of the ``gates`` are activated in place."""
     units = len(cell)
     np.tanh(gates, out=gates)
-    input_and_forget, output = gates[: 2 * units], gates[3 * units :]
+    input_and_forget = gates[: 2 * units]
+    output = gates[3 * units :]
     for logistic in (input_and_forget, output):
         logistic *= 0.5
         logistic += 0.5
@@ -108,10 +111,12 @@ def lstm_cell_gradient(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the gates' inputs and of the ``previous`` cell state, from those of the new states."""
     i, f, g, o = gates.reshape(4, *cell.shape)
-    squashed, through_output = np.tanh(cell), d_hidden * o
+    squashed = np.tanh(cell)
+    through_output = d_hidden * o
     of_output = through_output * squashed
     d_cell = d_cell + through_output - of_output * squashed
-    admitted, d_previous = d_cell * i, d_cell * f
+    admitted = d_cell * i
+    d_previous = d_cell * f
     of_input = admitted * g
     d_gates = np.concatenate([of_input, d_previous * previous, admitted + of_input, of_output])
     d_gates *= 1 - gates
@@ -147,13 +152,17 @@ class Lstm:
             cells.append(cell)
 
         def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
-            inputs, d_matrix, d_hidden, d_cell = x.shape[1], np.zeros_like(self._matrix), 0.0, 0.0
+            inputs = x.shape[1]
+            d_matrix = np.zeros_like(self._matrix)
+            d_hidden = 0.0
+            d_cell = 0.0
             d_x = np.empty((len(d_out), *x.shape[1:]), d_matrix.dtype)
             for t in range(-1, -len(d_out) - 1, -1):
                 d_gates, d_cell = lstm_cell_gradient(gates[t], cells[t - 1], cells[t], d_out[t] + d_hidden, d_cell)
                 d_matrix += d_gates @ tape[t - 1].T
                 d_tape = self._matrix.T @ d_gates
-                d_x[t], d_hidden = d_tape[:inputs], d_tape[inputs:-1]
+                d_x[t] = d_tape[:inputs]
+                d_hidden = d_tape[inputs:-1]
             return d_x, dict(zip(self._names, (d_matrix[:, :inputs], d_matrix[:, inputs:-1], d_matrix[:, -1])))
 
         return hidden[1:], (hidden[-1], cells[-1]), backward
@@ -165,10 +174,12 @@ def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backwar
     w, u, bw, bu = (tensors[tensor] for tensor in names)
     inputs, units = x.shape[1], u.shape[1]
     # Four blocks of rows: the input's part of the candidate, the reset and update gates, the state's part.
-    gated, of_state = slice(units, 3 * units), slice(units, None)
+    gated = slice(units, 3 * units)
+    of_state = slice(units, None)
     of_input = np.roll(np.arange(3 * units), -units)
     matrix = np.zeros((4 * units, inputs + units + 1), w.dtype)
-    matrix[of_input, :inputs], matrix[of_input, -1] = w, bw
+    matrix[of_input, :inputs] = w
+    matrix[of_input, -1] = bw
     matrix[of_state, inputs:] += np.column_stack([u, bu])
     halved = matrix.copy()
     halved[gated] /= 2
@@ -180,7 +191,8 @@ def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backwar
         logistic = np.tanh(blocks[gated])
         logistic *= 0.5
         logistic += 0.5
-        reset, update = logistic[:units], logistic[units:]
+        reset = logistic[:units]
+        update = logistic[units:]
         recalled = reset * blocks[3 * units :]
         candidate = np.tanh(blocks[:units] + recalled)
         kept = update * (states[t] - candidate)
@@ -188,7 +200,8 @@ def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backwar
         steps.append((reset, update, recalled, candidate, kept))
 
     def backward(d_state: np.ndarray) -> tuple[np.ndarray, Tensors]:
-        d_matrix, d_x = np.zeros_like(matrix), np.zeros_like(x)
+        d_matrix = np.zeros_like(matrix)
+        d_x = np.zeros_like(x)
         # The gradient fades on its way back, and steps at which it is lost in rounding are skipped.
         negligible = np.abs(d_state).max() * np.finfo(w.dtype).eps
         for t in reversed(range(len(x))):
@@ -200,10 +213,12 @@ def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backwar
             d_blocks = np.concatenate([d_candidate, (d_candidate - d_recalled) * recalled, renewed * kept, d_recalled])
             d_matrix += d_blocks @ tape[t].T
             d_tape = matrix.T @ d_blocks
-            d_x[t], d_state = d_tape[:inputs], carried + d_tape[inputs:-1]
+            d_x[t] = d_tape[:inputs]
+            d_state = carried + d_tape[inputs:-1]
             if t % 8 == 0 and np.abs(d_state).max() <= negligible:
                 break
-        by_input, by_state = d_matrix[of_input], d_matrix[of_state]
+        by_input = d_matrix[of_input]
+        by_state = d_matrix[of_state]
         return d_x, dict(zip(names, (by_input[:, :inputs], by_state[:, inputs:-1], by_input[:, -1], by_state[:, -1])))
 
     return states[-1], backward

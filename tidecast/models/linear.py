@@ -52,7 +52,8 @@ class Summary(NamedTuple):
     @classmethod
     def of(cls, examples: Iterable[np.ndarray], window: int) -> "Summary":
         """Reduce arrays of ``[inputs, 1, target]`` rows, a few thousand rows at a time."""
-        count, pending = 0, [np.zeros((window + 2, window + 2))]
+        count = 0
+        pending = [np.zeros((window + 2, window + 2))]
         for rows in examples:
             count += len(rows)
             pending.append(rows)
@@ -152,7 +153,8 @@ def compare_windows(blocks: DataFrame, keys: Sequence[str], windows: Sequence[in
 
     def compare(rows: list[Row]) -> Row:
         parts = {row["part"]: Summary.from_row(row, longest) for row in rows}
-        train, test = parts["train"], parts["test"]
+        train = parts["train"]
+        test = parts["test"]
         errors = [test.mean_squared_error(train.solve(window)) ** 0.5 for window in windows]
         return {"n_train": train.n_examples, "n_test": test.n_examples, "rmse": errors}
 
@@ -186,11 +188,15 @@ def fit_line(pairs: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame
     """
     x_varies = F.min(x) < F.max(x)
     slope = F.coalesce(F.when(x_varies, F.regr_slope(y, x)), F.lit(0.0))
-    return pairs.dropna(subset=[x, y]).groupBy(*keys).agg(
-        F.count("*").alias("n_pairs"),
-        slope.alias("slope"),
-        (F.avg(y) - slope * F.avg(x)).alias("intercept"),
-        x_varies.alias("x_varies"),
+    return (
+        pairs.dropna(subset=[x, y])
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_pairs"),
+            slope.alias("slope"),
+            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+            x_varies.alias("x_varies"),
+        )
     )
 
 
@@ -200,7 +206,8 @@ def descend(summary: Summary, steps: int, rate: float, clip: float, checkpoints:
     Each gradient is exactly that over all shards of the data, and the summary gives it without reading them
     again. Returns ``step``, ``weights``, ``bias`` and ``mse`` after each step.
     """
-    adam, history = AdamState.start(np.zeros(len(summary.factor) - 1)), []
+    adam = AdamState.start(np.zeros(len(summary.factor) - 1))
+    history = []
     products = (summary.factor.T @ summary.factor / summary.n_examples).astype(np.float32).round(6) + 0
     run = checkpoints / run_identity(summary.n_examples, products.tolist(), rate, clip)
     if run.published():

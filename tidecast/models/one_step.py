@@ -56,8 +56,7 @@ class _Lockstep:
 
     def __init__(self, weights: np.ndarray, channels: int, units: int) -> None:
         self.weights = weights
-        self.shapes = self.layout(channels, units)
-        self.tensors = unflatten(weights, self.shapes)
+        self.tensors = unflatten(weights, self.layout(channels, units))
         self.hidden, self.cell = self.state = np.zeros((2, units, weights.shape[1]), weights.dtype)
 
     @staticmethod
@@ -70,7 +69,8 @@ class _Lockstep:
         """Predict from one input per model; with a target, also give the squared loss's gradient."""
         n = x.shape[1]
         w, b, out_w, out_b = (tensor[..., :n] for tensor in self.tensors.values())
-        seen, previous = np.concatenate([x, self.hidden[:, :n]]), self.cell[:, :n].copy()
+        seen = np.concatenate([x, self.hidden[:, :n]])
+        previous = self.cell[:, :n].copy()
         gates = halve_logistic_gates(_mix(w, seen) + b)
         self.hidden[:, :n], self.cell[:, :n] = hidden, cell = lstm_cell(gates, previous)
         predicted = _mix(out_w, hidden) + out_b
@@ -95,16 +95,22 @@ def _side_by_side(series: list[Row], column: str, channels: int) -> np.ndarray:
     return stacked.reshape(-1, channels, len(series))
 
 
+def _first_weights(channels: int, settings: OneStepSettings) -> np.ndarray:
+    """Xavier weights, with a bias of 1 on the forget gate so that the state is remembered from the start."""
+    shapes = _Lockstep.layout(channels, settings.units)
+    tensors = initial_tensors(shapes, np.random.default_rng(settings.seed))
+    tensors["b"][settings.units : 2 * settings.units] = 1
+    return flatten(tensors, shapes)
+
+
 def _fit(series: list[Row], channels: int, settings: OneStepSettings) -> list[Columns]:
+    """Train the series longest first, so that those that still have a step to take are the first ``n``."""
     longest_first = np.argsort([-row["n_fit"] for row in series], kind="stable")
     series = [series[i] for i in longest_first]
     x, y = (_side_by_side(series, column, channels) for column in "xy")
     n_fit, n_train = (np.array([row[column] for row in series]) for column in ("n_fit", "n_train"))
 
-    shapes = _Lockstep.layout(channels, settings.units)
-    start = initial_tensors(shapes, np.random.default_rng(settings.seed))
-    start["b"][settings.units : 2 * settings.units] = 1
-    models = _Lockstep(np.tile(flatten(start, shapes)[:, None], len(series)), channels, settings.units)
+    models = _Lockstep(np.tile(_first_weights(channels, settings)[:, None], len(series)), channels, settings.units)
     moments = np.zeros((2, *models.weights.shape), np.float32)
     fit_loss, held_loss = np.zeros((2, settings.epochs, len(series)))
     everyone = np.arange(len(series))
@@ -128,9 +134,7 @@ def _fit(series: list[Row], channels: int, settings: OneStepSettings) -> list[Co
     return [{name: values[None, :, i] for name, values in results.items()} for i in np.argsort(longest_first)]
 
 
-def fit_series_models(
-    sequences: DataFrame, keep: Sequence[str], channels: int, settings: OneStepSettings
-) -> DataFrame:
+def fit_series_models(sequences: DataFrame, keep: Sequence[str], channels: int, settings: OneStepSettings) -> DataFrame:
     """Fit a model to each row of ``x`` and ``y`` (time by channel, flat), on its first ``n_train`` steps.
 
     Gives the ``keep`` columns, ``weights``, and ``train_loss`` and ``validation_loss`` per epoch. Training
@@ -155,7 +159,7 @@ def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, unit
 
 
 class OneStepForecast(NamedTuple):
-    """The test rows with ``<measure>_previous`` and ``<measure>_predicted``, and each series' model and losses."""
+    """The test rows with ``<measure>_previous`` and ``<measure>_predicted``, and each series' fitted model."""
 
     predictions: DataFrame
     models: DataFrame
@@ -169,22 +173,22 @@ def forecast_changes(
     ``changes`` has ``split`` and the columns from ``operators.features.difference``. A series is packed into
     one row for its model, so its length must be bounded, as that of a day's minutes is.
     """
-    keys, channels = list(series.keys), len(measures)
+    keys = list(series.keys)
+    channels = len(measures)
     targets = [f"{measure}_change" for measure in measures]
     inputs = [lag_name(target, 1) for target in targets]
+    ranges = range_columns(inputs + targets)
     is_training = F.col("split") == "train"
     scaled = minmax_fit_scale(lag_features(changes, series, targets), keys, inputs + targets, is_training)
 
     shown = [*series.order, *measures, *(f"{measure}_previous" for measure in measures)]
     x, y = (F.array(*(f"{column}_scaled" for column in columns)) for columns in (inputs, targets))
     points = F.sort_array(F.collect_list(F.struct(F.struct(*shown).alias("row"), x.alias("x"), y.alias("y"))))
-    packed = scaled.groupBy(*keys, *range_columns(targets)).agg(
-        F.count_if(is_training).alias("n_train"), points.alias("points")
-    )
+    packed = scaled.groupBy(*keys, *ranges).agg(F.count_if(is_training).alias("n_train"), points.alias("points"))
     packed = cut_lineage(packed.filter(F.col("n_train") > 0))
-    sequences = packed.select(*keys, "n_train", *(F.flatten(f"points.{name}").alias(name) for name in "xy"))
+    sequences = packed.withColumns({name: F.flatten(f"points.{name}") for name in "xy"}).drop("points")
     balanced = sequences.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
-    models = cut_lineage(fit_series_models(balanced, [*keys, "x"], channels, settings))
+    models = cut_lineage(fit_series_models(balanced, [*keys, *ranges, "x"], channels, settings))
 
     later = F.posexplode(section("points.row", F.col("n_train"), F.array_size("points"))).alias("position", "row")
     tested = packed.join(predict_one_step(models, keys, channels, settings.units), keys).select("*", later)
@@ -197,6 +201,6 @@ def forecast_changes(
 
 
 def loss_history(models: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per model and ``epoch`` with its ``train_loss`` and ``validation_loss``."""
+    """One row per model of ``fit_series_models`` and ``epoch``, with ``train_loss`` and ``validation_loss``."""
     epochs = F.posexplode(F.arrays_zip("train_loss", "validation_loss")).alias("epoch", "losses")
     return models.select(*keys, epochs).select(*keys, "epoch", "losses.*")

@@ -27,6 +27,10 @@ logger = logging.getLogger(__name__)
 
 STATE_FIELDS = "n_examples bigint, state array<float>, metrics array<double>"
 _PREFERRED_SHARDS = 8
+# Adam's usual constants.
+_FIRST_DECAY = 0.9
+_SECOND_DECAY = 0.999
+_EPSILON = 1e-8
 
 
 def adam_update(
@@ -38,9 +42,9 @@ def adam_update(
 ) -> None:
     """Make step number ``step`` (from 1) of Adam (Kingma and Ba, 2015), changing the arrays in place."""
     first, second = moments
-    first += 0.1 * (gradient - first)
-    second += 0.001 * (gradient * gradient - second)
-    weights -= rate / (1 - 0.9**step) * first / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+    first += (1 - _FIRST_DECAY) * (gradient - first)
+    second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
+    weights -= rate / (1 - _FIRST_DECAY**step) * first / (np.sqrt(second / (1 - _SECOND_DECAY**step)) + _EPSILON)
 
 
 class AdamState:
@@ -141,9 +145,11 @@ def train_shared(
     try:
         state = kept
         while not _is_finished(history, schedule):
-            epoch, began = len(history), time.monotonic()
+            epoch = len(history)
+            began = time.monotonic()
             merged = _train_epoch(cached, shards, train_shard, state, [schedule.seed, epoch])
-            state, metrics = merged["state"], dict(zip(metric_names, map(float, merged["metrics"])))
+            state = merged["state"]
+            metrics = dict(zip(metric_names, map(float, merged["metrics"])))
             if not np.isfinite(state).all():
                 raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
             progress = {"epoch": epoch, "n_examples": merged["n_examples"], "seconds": time.monotonic() - began}

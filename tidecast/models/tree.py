@@ -41,7 +41,8 @@ class Tree:
     labels: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        is_reached, level = np.zeros(len(self.nodes), bool), np.array([0])
+        is_reached = np.zeros(len(self.nodes), bool)
+        level = np.array([0])
         while len(level):
             if level.min() < 0 or level.max() >= len(self.nodes) or is_reached[level].any():
                 raise ModelError("The nodes do not form a tree")
@@ -173,7 +174,8 @@ class _Region:
         left = histogram.cumsum(axis=1)
         gains = _impurity(self.counts) - _impurity(left) - _impurity(self.counts - left)
         best = self.feature, self.last_left_bin = np.unravel_index(gains.argmax(), gains.shape)
-        self.is_measured, self.gain = True, float(gains[best])
+        self.is_measured = True
+        self.gain = float(gains[best])
         self.children = [
             _Region(f"{self.condition} AND bin{self.feature} {side} {self.last_left_bin}", counts)
             for side, counts in (("<=", left[best]), (">", self.counts - left[best]))
@@ -188,7 +190,9 @@ def _impurity(counts: np.ndarray) -> np.ndarray:
 
 def _best_first(root: _Region, cap: int) -> tuple[list[_Region], list[_Region]]:
     """The regions to split, best first, and the unmeasured regions that might still change that list."""
-    splits, wanted, leaves = [], [], [(-root.promise(), 0, root)]
+    splits = []
+    wanted = []
+    leaves = [(-root.promise(), 0, root)]
     while leaves and len(splits) + 1 < cap:
         _, _, region = heapq.heappop(leaves)
         if region.promise() <= 1e-12 * region.counts.sum():
@@ -251,7 +255,8 @@ def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> l
         for number, region in enumerate(chosen):
             threshold = thresholds[region.feature][region.last_left_bin]
             nodes[region] = [region.feature + 1, threshold, 2 * number + 1, 2 * number + 2, LEAF]
-        n_rows, n_right = int(root.counts.sum()), sum(leaf.counts.max() for leaf in set(regions) - set(chosen))
+        n_rows = int(root.counts.sum())
+        n_right = sum(leaf.counts.max() for leaf in set(regions) - set(chosen))
         return CappedTree(Tree(np.array(list(nodes.values()), float), n_features, labels), n_rows, n_right / n_rows)
 
     return [tree(splits[: cap - 1]) for cap in caps]

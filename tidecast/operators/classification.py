@@ -26,11 +26,16 @@ def accuracy(scores: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
     """Per group: how many rows there are, how many can be judged, how many are right, and their share."""
     is_judged = is_usable("logits") & has_class("logits", "label")
     correct = F.when(is_judged, predicted_class("logits") == F.col("label")).alias("correct")
-    return scores.select(row_id, *keys, correct).distinct().groupBy(*keys).agg(
-        F.count("*").alias("n_scores"),
-        F.count("correct").alias("n_judged"),
-        F.count_if("correct").alias("n_correct"),
-        F.try_divide(F.count_if("correct"), F.count("correct")).alias("accuracy"),
+    return (
+        scores.select(row_id, *keys, correct)
+        .distinct()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_scores"),
+            F.count("correct").alias("n_judged"),
+            F.count_if("correct").alias("n_correct"),
+            F.try_divide(F.count_if("correct"), F.count("correct")).alias("accuracy"),
+        )
     )
 
 

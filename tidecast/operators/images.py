@@ -53,7 +53,8 @@ def separate_usable(images: DataFrame, **shape: int) -> tuple[DataFrame, DataFra
 
 def center_crop(images: DataFrame, height: int = CROP_SIDE, width: int = CROP_SIDE) -> DataFrame:
     """Keep the central region, or all of a shorter side; adds ``top_offset`` and ``left_offset``."""
-    rows, columns = F.least("height", F.lit(height)), F.least("width", F.lit(width))
+    rows = F.least("height", F.lit(height))
+    columns = F.least("width", F.lit(width))
     old_width, channels = F.col("width"), F.col("channels")
     top, left = (quotient(spare, 2).cast("int") for spare in (F.col("height") - rows, old_width - columns))
 
@@ -142,6 +143,7 @@ def _resized(planes: np.ndarray, short_side: int, crop: int | None = None) -> np
         source = np.clip((wanted + 0.5) * old / new - 0.5, 0, old - 1)
         before = source.astype(int)
         share = (source - before).reshape((-1, 1) if axis == 1 else -1)
-        near, far = planes.take(before, axis), planes.take(np.minimum(before + 1, old - 1), axis)
+        near = planes.take(before, axis)
+        far = planes.take(np.minimum(before + 1, old - 1), axis)
         planes = near + (far - near) * share
     return planes

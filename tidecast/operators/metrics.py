@@ -68,7 +68,8 @@ def band_scores(df: DataFrame, keys: Sequence[str], levels: Sequence[float]) ->
     Per group: ``n_scored``, the median's ``rmse``, the outer quantiles' ``coverage``, and ``weighted_loss``,
     the mean over the levels of what ``weighted_quantile_loss`` gives.
     """
-    actual, quantiles = F.col("actual"), {level: F.col("quantiles")[i] for i, level in enumerate(levels)}
+    actual = F.col("actual")
+    quantiles = {level: F.col("quantiles")[i] for i, level in enumerate(levels)}
     loss = sum(pinball_loss(actual, quantile, F.lit(level)) for level, quantile in quantiles.items()) / len(levels)
     return df.groupBy(*keys).agg(
         F.count(actual).alias("n_scored"),

@@ -92,7 +92,8 @@ def running(
         return {name: scan.over_frame(value).over(rows) for name, (scan, value) in scans.items()}
 
     def in_blocks(blocks: DataFrame) -> DataFrame:
-        order, piece = F.struct(*series.order), F.struct(*series.keys, _BLOCK)
+        order = F.struct(*series.order)
+        piece = F.struct(*series.keys, _BLOCK)
         totals = blocks.groupBy(*series.keys, _BLOCK).agg(
             *(scan.over_block(value, order).alias(name) for name, (scan, value) in scans.items())
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.arrays import interpolate
+from tidecast.limits import GROUP_VALUES
 from tidecast.operators.ordered import SUM, SeriesOrder, running
 from tidecast.operators.skew import salted_join, split_oversized
 from tidecast.session import cut_lineage
@@ -41,7 +42,7 @@ def exact_quantiles(
     Spark's ``percentile`` holds a group in memory, so groups are measured first and the large ones are
     ranked across tasks instead. Pass ``bounded`` to skip that when every group is known to be small.
     """
-    small, large = (df, None) if bounded else split_oversized(df, keys)
+    small, large = (df, None) if bounded else split_oversized(df, keys, GROUP_VALUES)
     result = small.groupBy(*keys).agg(F.percentile(value, list(levels)).alias("quantiles"), *also)
     return result if large is None else result.unionByName(ranked_quantiles(large, keys, value, levels, also))
 

@@ -82,7 +82,8 @@ def rolling_origins(records: DataFrame, freq: timedelta, context: int, horizon:
 
     Replaces the series by ``origin``, the ``context`` values up to it (0 if missing) and the ``actuals`` after.
     """
-    training, seen = horizon_training_length(series_length(), horizon, periods), F.col("_seen")
+    training = horizon_training_length(series_length(), horizon, periods)
+    seen = F.col("_seen")
     origins = F.explode(F.sequence(training, series_length(), F.lit(horizon)))
     case = {
         "origin": shift("start_ts", seen - 1, freq),

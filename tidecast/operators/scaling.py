@@ -16,7 +16,8 @@ SYMMETRIC: Bounds = (-1.0, 1.0)
 
 
 def _statistics(column: str, low: Column, high: Column) -> list[Column]:
-    low, high = low.cast("double"), high.cast("double")
+    low = low.cast("double")
+    high = high.cast("double")
     return [low.alias(f"{column}_min"), F.when(high == low, 1.0).otherwise(high - low).alias(f"{column}_range")]
 
 
@@ -35,7 +36,8 @@ def minmax_fit_scale(
     df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column, bounds: Bounds = SYMMETRIC
 ) -> DataFrame:
     """``minmax_fit`` and ``minmax_scale`` in one window, for short series that are grouped by key already."""
-    series, statistics = Window.partitionBy(*keys), []
+    series = Window.partitionBy(*keys)
+    statistics = []
     for column in columns:
         fitted = F.when(fit_on, F.col(column))
         statistics += _statistics(column, F.min(fitted).over(series), F.max(fitted).over(series))

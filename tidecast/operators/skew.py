@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.limits import BROADCAST_BYTES, GROUP_VALUES, HOT_KEY_ROWS
+from tidecast.limits import BROADCAST_BYTES, HOT_KEY_ROWS, Limit
 from tidecast.session import cut_lineage, shuffle_partitions
 
 _SALT = "_salt"
 _KEY_HASH = "_key_hash"
 
 
-def _keys_larger_than(df: DataFrame, keys: Sequence[str], limit: int, weight: Column) -> DataFrame:
+def _keys_larger_than(df: DataFrame, keys: Sequence[str], limit: Limit, weight: Column) -> DataFrame:
     """Hashes and sizes of the large keys. A hash collision only makes a small key count as large."""
     sizes = df.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(F.sum(weight).alias("size"))
-    return sizes.filter(F.col("size") > limit)
+    return sizes.filter(F.col("size") > limit.of(df.sparkSession))
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Column | None:
@@ -25,18 +25,16 @@ def hot_keys(df: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> Co
     which bounds what is collected. A row counts as ``weight`` rows.
     """
     partitions = shuffle_partitions(df.sparkSession)
-    large = _keys_larger_than(df, keys, HOT_KEY_ROWS.of(df.sparkSession), F.lit(weight))
+    large = _keys_larger_than(df, keys, HOT_KEY_ROWS, F.lit(weight))
     largest = large.orderBy(F.desc("size")).limit(partitions).collect()
     fair_share = df.select(F.sum(F.lit(weight))).first()[0] / partitions if largest else 0
     hashes = [key_hash for key_hash, size in largest if size > fair_share]
     return F.xxhash64(*keys).isin(hashes) if hashes else None
 
 
-def split_oversized(
-    df: DataFrame, keys: Sequence[str], values_per_row: Column | int = 1
-) -> tuple[DataFrame, DataFrame | None]:
+def split_oversized(df: DataFrame, keys: Sequence[str], most_rows: Limit) -> tuple[DataFrame, DataFrame | None]:
     """The groups that are small enough to hold in memory, and the others (None if there are none)."""
-    oversized = _keys_larger_than(df, keys, GROUP_VALUES.of(df.sparkSession), F.lit(values_per_row))
+    oversized = _keys_larger_than(df, keys, most_rows, F.lit(1))
     if oversized.isEmpty():
         return df, None
     oversized = broadcast_if_small(cut_lineage(oversized.select(_KEY_HASH)))

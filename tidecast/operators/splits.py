@@ -53,7 +53,8 @@ def shard_by_time(
     """
     if shards < 1 or overlap < 0:
         raise ValueError("there must be at least one shard, and the overlap must not be negative")
-    place, size = F.col(position).cast("bigint"), F.col(length).cast("bigint")
+    place = F.col(position).cast("bigint")
+    size = F.col(length).cast("bigint")
 
     def owner(row: Column) -> Column:
         return quotient((row + 1) * shards - 1, size).cast("int")

@@ -81,14 +81,18 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, results, size = batch.select(list(keep)), [], 0
+            kept = batch.select(list(keep))
+            results = []
+            size = 0
             for start in range(0, batch.num_rows, chunk_rows):
                 for columns in compute(rows_of(batch.slice(start, chunk_rows))):
                     results.append([np.asarray(columns[name]) for name in new.names])
                     size += sum(part.nbytes for part in results[-1])
                     if size > _OUTPUT_BATCH_BYTES:
                         yield _assemble(kept, results, new)
-                        kept, results, size = kept.slice(len(results)), [], 0
+                        kept = kept.slice(len(results))
+                        results = []
+                        size = 0
             if results:
                 yield _assemble(kept, results, new)
 

@@ -23,7 +23,8 @@ def _predicted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals with the ``fitted`` change: one line through all types' scaled training changes."""
     events = read_table(spark, data_dir, "events").filter(F.isnotnull("event_type"))
     grid = resample_sum(cast_measures(events, ["value"]), HOURLY.keys, ["value"], HOUR)
-    examples, is_training = cut_lineage(change_examples(grid, HOURLY, "value")), F.col("split") == "train"
+    examples = cut_lineage(change_examples(grid, HOURLY, "value"))
+    is_training = F.col("split") == "train"
     ranges = minmax_fit(examples, HOURLY.keys, ["x", "y"], is_training)
     scaled = minmax_scale(examples, ranges, HOURLY.keys, ["x", "y"])
     line = fit_line(scaled.filter(is_training), [], "x_scaled", "y_scaled").first()

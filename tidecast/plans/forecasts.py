@@ -37,7 +37,8 @@ def _quantile_cases(spark: SparkSession, data_dir: str, levels: Sequence[float])
 
 
 def _moment_cases(spark: SparkSession, data_dir: str, category: int | None = None) -> DataFrame:
-    sampled, series = _read_paths(spark, data_dir), read_series(spark, data_dir)
+    sampled = _read_paths(spark, data_dir)
+    series = read_series(spark, data_dir)
     if category is not None:
         series = series.filter(F.col("cat") == category)
     return _cases(paths.step_moments(sampled, SERIES, FREQ), series)
@@ -71,7 +72,8 @@ def prediction_intervals(spark: SparkSession, data_dir: str, confidences: Sequen
 
 def forecast_beside_actuals(spark: SparkSession, data_dir: str, history: int = WEEK_STEPS) -> DataFrame:
     """What a forecast plot shows: median and 80% band beside the actuals, from a week before the origin."""
-    sampled, series = _read_paths(spark, data_dir), read_series(spark, data_dir)
+    sampled = _read_paths(spark, data_dir)
+    series = read_series(spark, data_dir)
     steps = paths.align_forecast(sampled, series, SERIES, FREQ, BAND, history)
     return named_quantiles(steps.select(*SERIES, "origin", "step", "ts", "actual", "quantiles"), BAND)
 
@@ -95,17 +97,23 @@ def interval_coverage(
     lower, upper = F.col("lower"), F.col("upper")
     covered = F.count_if(F.col("actual").between(lower - COVERAGE_TOLERANCE, upper + COVERAGE_TOLERANCE))
     lead_day = (quotient(F.col("step") - 1, DAY_STEPS) + 1).cast("int").alias("lead_day")
-    return paths.unpack_intervals(cases, confidences).groupBy("confidence", lead_day).agg(
-        F.count("*").alias("n_cases"),
-        covered.alias("n_covered"),
-        (covered / F.count("*")).alias("coverage"),
-        F.avg(upper - lower).alias("mean_width"),
+    return (
+        paths.unpack_intervals(cases, confidences)
+        .groupBy("confidence", lead_day)
+        .agg(
+            F.count("*").alias("n_cases"),
+            covered.alias("n_covered"),
+            (covered / F.count("*")).alias("coverage"),
+            F.avg(upper - lower).alias("mean_width"),
+        )
     )
 
 
 def real_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian, Student-t and absolute-error losses per series, to choose a likelihood for real values."""
-    actual, mean, deviation = F.col("actual"), F.col("mean"), F.sqrt("variance")
+    actual = F.col("actual")
+    mean = F.col("mean")
+    deviation = F.sqrt("variance")
     losses = {
         "gaussian_nll": likelihoods.gaussian_nll(actual, mean, deviation),
         "student_nll": likelihoods.student_t_nll(actual, mean, deviation),
@@ -142,7 +150,8 @@ def share_likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and 90th percentile of the single draws' absolute errors by lead time, from sketches."""
-    steps, levels = paths.step_draws(_read_paths(spark, data_dir), SERIES, FREQ), (0.5, 0.9)
+    steps = paths.step_draws(_read_paths(spark, data_dir), SERIES, FREQ)
+    levels = (0.5, 0.9)
     draws = _cases(steps, read_series(spark, data_dir)).withColumn("draw", F.explode_outer("draws"))
     errors = draws.select("step", likelihoods.absolute_error(F.col("actual"), F.col("draw")).alias("error"))
     return named_quantiles(approximate_quantiles(errors, ["step"], "error", levels), levels)

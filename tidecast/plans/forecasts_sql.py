@@ -27,7 +27,8 @@ def _quantile(level: str) -> str:
 
 
 _BAND = ", ".join(f"{_quantile(f'{percent} / 100')} AS p{percent}" for percent in (10, 50, 90))
-_LOWER, _UPPER = _quantile("0.5 - confidence / 200"), _quantile("0.5 + confidence / 200")
+_LOWER = _quantile("0.5 - confidence / 200")
+_UPPER = _quantile("0.5 + confidence / 200")
 
 CONTEXT_WINDOWS = f"""
 WITH {DRAWS},

@@ -95,7 +95,7 @@ def stored_cnn_scoring(spark: SparkSession, data_dir: str, output: str | None =
     workspace = open_workspace(spark, output, "stored_cnn_scoring")
     model = _stored_network(spark, data_dir, GARMENT_NETWORK)
     scored = cut_lineage(classify(_read_pictures(spark, data_dir, "garment", model.settings, workspace), model))
-    write_predictions(scored, "image_id", "predicted", workspace / "predictions")
+    write_predictions(scored, ["image_id"], "predicted", workspace / "predictions")
     return scored
 
 
@@ -109,7 +109,8 @@ def classifier_fine_tuning(
     workspace = open_workspace(spark, output, "classifier_fine_tuning")
     stored = _stored_network(spark, data_dir, parse_settings(GARMENT_NETWORK, hyperparameters))
     train, test = _train_and_test(_read_pictures(spark, data_dir, "garment", stored.settings, workspace))
-    tuned, labelled = _train(stored, train, workspace), with_known_label(test, stored.settings)
+    tuned = _train(stored, train, workspace)
+    labelled = with_known_label(test, stored.settings)
     before = classify(labelled, stored).select("image_id", "label", F.col("predicted").alias("predicted_before"))
     after = classify(labelled, tuned).select("image_id", F.col("predicted").alias("predicted_after"))
     return before.join(after, "image_id")

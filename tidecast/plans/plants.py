@@ -15,7 +15,7 @@ from tidecast.operators.prepare import with_computed
 from tidecast.operators.skew import spread_scan
 from tidecast.operators.splits import sample_blocks
 from tidecast.session import cut_lineage, small_table
-from tidecast.sources.delimited import parse_labeled
+from tidecast.sources.delimited import parse_labeled, parse_unlabeled, write_predictions
 from tidecast.sources.feeds import landed_files, read_landed_feed
 from tidecast.sources.labels import read_dictionary
 from tidecast.sources.lines import lines_of, split_lines
@@ -24,7 +24,9 @@ from tidecast.sources.workspace import Location, open_workspace
 
 FEATURES = ("x1", "x2", "x3", "x4")
 ACCEPTED_CONTENT_TYPE = "text/csv"
-OK, BAD_REQUEST, UNSUPPORTED_MEDIA_TYPE = 200, 400, 415
+OK = 200
+BAD_REQUEST = 400
+UNSUPPORTED_MEDIA_TYPE = 415
 
 
 def with_features(rows: DataFrame) -> DataFrame:
@@ -100,6 +102,12 @@ def train_tree(lines: DataFrame, workspace: Location, hyperparameter_file: str |
     return Tree.load(workspace / "model")
 
 
+def score_files(lines: DataFrame, model: Location, workspace: Location) -> None:
+    """Write ``predictions`` by a saved tree: a line per line of the unlabelled files, blank if it is unusable."""
+    scored = score_tree(parse_unlabeled(lines), Tree.load(model)).drop("features")
+    write_predictions(cut_lineage(scored), ["file_path", "line_no"], "predicted", workspace / "predictions")
+
+
 def tree_training_from_files(
     spark: SparkSession, data_dir: str, output: str | None = None, hyperparameter_file: str | None = None
 ) -> DataFrame:
@@ -114,8 +122,10 @@ def tree_leaf_cap_search(
     spark: SparkSession, data_dir: str, output: str | None = None, caps: Sequence[str] = ("2", "4", "8", "16", "32")
 ) -> DataFrame:
     """Compare trees under several caps on their leaves by training accuracy. Writes ``trees/<cap>``."""
-    workspace, caps = open_workspace(spark, output, "tree_leaf_cap_search"), sorted(set(map(parse_leaf_cap, caps)))
-    rows, results = _complete_rows(spark, data_dir).dropna(subset=["label"]), []
+    workspace = open_workspace(spark, output, "tree_leaf_cap_search")
+    caps = sorted(set(map(parse_leaf_cap, caps)))
+    rows = _complete_rows(spark, data_dir).dropna(subset=["label"])
+    results = []
     for cap, (tree, n_rows, accuracy) in zip(caps, fit_capped_trees(rows, len(FEATURES), caps)):
         tree.save(workspace / "trees" / str(cap))
         n_leaves = len(tree.leaf_classes)

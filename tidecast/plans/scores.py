@@ -41,7 +41,8 @@ def named_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_math(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element-wise and reducing arithmetic between the two halves, x and y, of every finite embedding."""
-    size, values = F.array_size("embedding"), F.col("embedding").cast("array<double>")
+    size = F.array_size("embedding")
+    values = F.col("embedding").cast("array<double>")
     half = quotient(size, 2)
     vectors = read_table(spark, data_dir, "embeddings").filter((size >= 6) & arrays.all_finite("embedding"))
     halves = vectors.withColumns({"x": arrays.section(values, 0, half), "y": arrays.section(values, half, half)})

@@ -99,7 +99,8 @@ def minmax_scale_and_restore(spark: SparkSession, data_dir: str, output: str | N
     def split_points(series: DataFrame) -> DataFrame:
         return splits.split_by_fraction(records.unpack_series(series, FREQ), TRAIN_FRACTION)
 
-    workspace, series = open_workspace(spark, output, "minmax_scale_and_restore"), read_series(spark, data_dir)
+    workspace = open_workspace(spark, output, "minmax_scale_and_restore")
+    series = read_series(spark, data_dir)
     fitted = minmax_fit(split_points(series), SERIES, ["value"], F.col("split") == "train")
     points = split_points(series.join((workspace / "ranges").store(fitted), SERIES, "left"))
     return points.withColumn("scaled", scaled("value")).select(
@@ -109,7 +110,8 @@ def minmax_scale_and_restore(spark: SparkSession, data_dir: str, output: str | N
 
 def record_format_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the records to the folders ``json``, ``json_gzip`` and ``parquet``, and read each back."""
-    workspace, copies = open_workspace(spark, output, "record_format_export"), []
+    workspace = open_workspace(spark, output, "record_format_export")
+    copies = []
     series = read_series(spark, data_dir, spread=True)
     for name in FORMATS:
         with (workspace / name).new_version() as folder:

@@ -24,7 +24,8 @@ def series_model_store(spark: SparkSession, data_dir: str, output: str | None =
 
     Writes ``models``, where a new model replaces its series' old one and leaves the others.
     """
-    workspace, series = open_workspace(spark, output, "series_model_store"), read_series(spark, data_dir)
+    workspace = open_workspace(spark, output, "series_model_store")
+    series = read_series(spark, data_dir)
     lines = fit_line(unpack_series(series, FREQ, {"previous": 1}), SERIES, "previous", "value")
     models = model_table(workspace / "models", "series_id bigint")
     models.add(
@@ -35,16 +36,22 @@ def series_model_store(spark: SparkSession, data_dir: str, output: str | None =
             F.array("slope", "intercept").alias("weights"),
         )
     )
-    next_time, last = shift("start_ts", series_length(), FREQ), value_at(series_length() - 1)
+    next_time = shift("start_ts", series_length(), FREQ)
+    last = value_at(series_length() - 1)
     ends = series.select(*SERIES, next_time.alias("next_ts"), last.alias("last"))
-    slope, intercept = F.col("weights")[0], F.col("weights")[1]
-    return models.read().join(ends, SERIES).select(
-        *SERIES,
-        F.from_json("settings", "n_pairs bigint")["n_pairs"].alias("n_pairs"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-        "next_ts",
-        (intercept + slope * F.col("last")).alias("forecast"),
+    slope = F.col("weights")[0]
+    intercept = F.col("weights")[1]
+    return (
+        models.read()
+        .join(ends, SERIES)
+        .select(
+            *SERIES,
+            F.from_json("settings", "n_pairs bigint")["n_pairs"].alias("n_pairs"),
+            slope.alias("slope"),
+            intercept.alias("intercept"),
+            "next_ts",
+            (intercept + slope * F.col("last")).alias("forecast"),
+        )
     )
 
 
@@ -60,7 +67,8 @@ def rolling_backtest(
     The model is fitted on what precedes the first origin, with each series divided by 1 plus its mean
     magnitude there, and feeds its own forecasts back over the horizon.
     """
-    known, scale = horizon_training_length(series_length(), horizon, origins), F.col("scale")
+    known = horizon_training_length(series_length(), horizon, origins)
+    scale = F.col("scale")
 
     def divided(values: Column) -> Column:
         return F.transform(values, lambda value: value / scale)
@@ -74,12 +82,16 @@ def rolling_backtest(
     starts = rolling_origins(series, FREQ, window, horizon, origins).withColumn("context", divided(F.col("context")))
     errors = F.zip_with("forecast", "actuals", lambda predicted, actual: predicted * scale - actual)
     n_scored = F.array_size("errors")
-    return forecast_recursively(starts, model, horizon).withColumn("errors", F.array_compact(errors)).select(
-        *SERIES,
-        "origin",
-        n_scored.cast("bigint").alias("n_scored"),
-        F.try_divide(norm("errors"), F.sqrt(n_scored)).alias("rmse"),
-        mean_magnitude("errors").alias("mae"),
+    return (
+        forecast_recursively(starts, model, horizon)
+        .withColumn("errors", F.array_compact(errors))
+        .select(
+            *SERIES,
+            "origin",
+            n_scored.cast("bigint").alias("n_scored"),
+            F.try_divide(norm("errors"), F.sqrt(n_scored)).alias("rmse"),
+            mean_magnitude("errors").alias("mae"),
+        )
     )
 
 
@@ -92,8 +104,10 @@ def stored_lstm_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_lstm_sample_paths(spark: SparkSession, data_dir: str, num_samples: int = 100, seed: int = 0) -> DataFrame:
     """Draw one-week futures for every non-empty series from the stored ``path_lstm``, reproducibly."""
     model = stored_recurrent.load_path_model(read_table(spark, data_dir, "model_weights"))
-    contexts = read_series(spark, data_dir, spread=True).filter(series_length() > 0).select(
-        *SERIES, last_time(FREQ).alias("origin"), stored_recurrent.recent_context(WEEK_STEPS).alias("context")
+    contexts = (
+        read_series(spark, data_dir, spread=True)
+        .filter(series_length() > 0)
+        .select(*SERIES, last_time(FREQ).alias("origin"), stored_recurrent.recent_context(WEEK_STEPS).alias("context"))
     )
     paths = stored_recurrent.sample_paths(contexts, [*SERIES, "origin"], model, WEEK_STEPS, num_samples, seed)
     return paths.select(*SERIES, "sample_no", "origin", "first_mean", "first_deviation", "draws")
@@ -105,7 +119,8 @@ def stored_lstm_backtest(spark: SparkSession, data_dir: str, num_samples: int =
     The series and origins are those of ``rolling_backtest``, so the two models can be compared case by case.
     """
     model = stored_recurrent.load_path_model(read_table(spark, data_dir, "model_weights"))
-    known, case = horizon_training_length(series_length(), WEEK_STEPS, HELD_OUT_WEEKS), [*SERIES, "origin"]
+    known = horizon_training_length(series_length(), WEEK_STEPS, HELD_OUT_WEEKS)
+    case = [*SERIES, "origin"]
     series = read_series(spark, data_dir, spread=True).filter(known > WEEK_STEPS)
     origins = rolling_origins(series, FREQ, WEEK_STEPS, WEEK_STEPS, HELD_OUT_WEEKS)
     bands = stored_recurrent.forecast_quantiles(origins, case, model, WEEK_STEPS, BAND, num_samples, seed)

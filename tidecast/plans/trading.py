@@ -61,7 +61,8 @@ def select_series_slice(
     end: datetime | None = datetime(2021, 3, 5, 15),
 ) -> DataFrame:
     """One security's bars in a time range, both ends included. None leaves an end open."""
-    first_day, last_day = (start or datetime.min).date(), (end or datetime.max).date()
+    first_day = (start or datetime.min).date()
+    last_day = (end or datetime.max).date()
     days = read_bars(spark, data_dir).filter(F.col("trade_date").between(str(first_day), str(last_day)))
     return slice_time(select_series(days, {"mnemonic": security}, ["bar_id", "ts", *measures]), start, end)
 
@@ -106,7 +107,8 @@ def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | No
 
     Writes ``examples``, and ``ranges``: what is needed per security and day to unscale predictions.
     """
-    workspace, ranges = open_workspace(spark, output, "volume_supervised_table"), range_columns(["x", "y"])
+    workspace = open_workspace(spark, output, "volume_supervised_table")
+    ranges = range_columns(["x", "y"])
     grid = resample_sum(_of_securities(read_bars(spark, data_dir)), SECURITY_DAY, ["traded_volume"], MINUTE)
     pairs = change_examples(grid, MINUTES_OF_A_DAY, "traded_volume")
     scaled = minmax_fit_scale(pairs, SECURITY_DAY, ["x", "y"], F.col("split") == "train")
@@ -143,6 +145,7 @@ def _forecast_and_report(
         return F.struct(F.lit(measure).alias("measure"), actual.alias("actual"), predicted.alias("predicted"))
 
     predictions, models = forecast_changes(changes, series, measures, settings)
+    (workspace / "models").store(models.drop("train_loss", "validation_loss"))
     (workspace / "losses").store(loss_history(models, series.keys))
     predictions = (workspace / "predictions").store(predictions)
     cases = predictions.select(*series.keys, F.inline(F.array(*map(case, measures))))
@@ -155,7 +158,7 @@ def market_volume_forecast(
 ) -> DataFrame:
     """Forecast the market's volume a minute ahead, with one LSTM per day on its 100 minutes from 13:30.
 
-    Writes ``invalid_bars``, ``losses`` per day and epoch, ``predictions`` and ``errors`` per day.
+    Writes ``invalid_bars``, ``models``, ``losses`` per day and epoch, ``predictions`` and ``errors`` per day.
     """
     workspace = open_workspace(spark, output, "market_volume_forecast")
     bars = read_bars(spark, data_dir, workspace / "invalid_bars")
@@ -186,7 +189,7 @@ def price_volume_forecast(
 ) -> DataFrame:
     """Forecast price and volume a minute ahead from 13:00 to 15:00, with one LSTM per security and day.
 
-    Writes ``invalid_bars``, ``losses`` per model and epoch, ``predictions`` and ``errors`` per measure.
+    Writes ``invalid_bars``, ``models``, ``losses`` per model and epoch, ``predictions`` and ``errors`` per measure.
     """
     workspace = open_workspace(spark, output, "price_volume_forecast")
     changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)

@@ -10,20 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Series compress well and grow again after a scan or a shuffle, so even small inputs deserve all cores.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording where each expression was written takes several times as long as building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Series compress well and grow again after a scan or a shuffle, so even small inputs deserve all cores.
+_SQL_DEFAULTS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Under ``spark-submit``, leave ``master`` to the launcher."""
-    builder = SparkSession.builder.appName("tidecast").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tidecast").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _SQL_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -64,7 +64,8 @@ def read_lines(
     tasks and numbered by a running count, so a file may be of any size. If files are ``required``, a folder
     without any is an error.
     """
-    path, is_large = F.col("_metadata.file_path"), F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    path = F.col("_metadata.file_path")
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
     files = scan_files(spark, folder)
     if required and files.select("length").isEmpty():
         raise FileNotFoundError(f"There are no files with any content in {folder}")
@@ -80,7 +81,8 @@ def _number_lines(text: DataFrame) -> DataFrame:
     # A split is read from top to bottom, so its offset and a rising id give the order within the file.
     line = F.regexp_replace("value", r"\r\z", "").alias("line")
     raw = text.select("file_path", "block", F.monotonically_increasing_id().alias("place"), line)
-    is_row, placed = F.col("line") != "", F.struct("block", "place", "line")
+    is_row = F.col("line") != ""
+    placed = F.struct("block", "place", "line")
     scans = {
         "line_no": (SUM, F.lit(1)),
         "rows_so_far": (SUM, is_row.cast("int")),

@@ -41,7 +41,8 @@ def _checked(stored: pa.Table, model: str, shapes: Shapes) -> Tensors:
         tensor = f"{model}.{name}"
         if tensor not in places:
             raise ModelError(f"The tensor {tensor} is missing")
-        shape, weights = stored["shape"][places[tensor]].as_py(), stored["weights"][places[tensor]]
+        shape = stored["shape"][places[tensor]].as_py()
+        weights = stored["weights"][places[tensor]]
         fits = len(shape) == len(expected) and all(e in (s, ANY_LENGTH) for s, e in zip(shape, expected))
         if None in shape or not fits:
             raise ModelError(f"The tensor {tensor} has shape {shape}, but should have {list(expected)}")

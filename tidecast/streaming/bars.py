@@ -30,10 +30,14 @@ def start_bar_file_ingest(files: DataFrame, workspace: Location, interval: str |
         bars = cut_lineage(bars)
         IncrementalTable(workspace / "bars", BAR_SCHEMA).add(bars, batch_id)
         IncrementalTable(workspace / "rejected", REJECTED_SCHEMA).add(rejected, batch_id)
-        report = concat_tables([batch.select("file_id"), bars, rejected]).groupBy("file_id").agg(
-            (F.count("line_no") - F.count("reason")).alias("n_kept"),
-            F.count("reason").alias("n_rejected"),
-            F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
+        report = (
+            concat_tables([batch.select("file_id"), bars, rejected])
+            .groupBy("file_id")
+            .agg(
+                (F.count("line_no") - F.count("reason")).alias("n_kept"),
+                F.count("reason").alias("n_rejected"),
+                F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
+            )
         )
         load_report(workspace).add(report, batch_id)
 

@@ -68,7 +68,8 @@ def start_meter_forecast(
 
     Each meter's last week is also kept in one row of ``recent``, so a batch never has to read the history.
     """
-    history, forecasts = bucket_history(workspace), forecast_table(workspace)
+    history = bucket_history(workspace)
+    forecasts = forecast_table(workspace)
     schema = "meter_id bigint, open_bucket timestamp_ntz, powers array<double>"
     recent = IncrementalTable(workspace / "recent", schema, ["meter_id"])
 
@@ -98,8 +99,11 @@ def stream_meter_forecast(spark: SparkSession, data_dir: str, output: str | None
     workspace = open_workspace(spark, output, "stream_meter_forecast")
     model = load_path_model(read_table(spark, data_dir, "model_weights"))
     await_all([start_meter_forecast(read_table_stream(spark, data_dir, "meter_readings"), model, workspace)])
-    steps = forecast_table(workspace).read().select(
-        "meter_id", "open_bucket", F.posexplode("forecast").alias("position", "forecast")
+    steps = (
+        forecast_table(workspace)
+        .read()
+        .select("meter_id", "open_bucket", F.posexplode("forecast").alias("position", "forecast"))
     )
-    step, ts = F.col("position") + 1, shift("open_bucket", "position", TWO_HOURS)
+    step = F.col("position") + 1
+    ts = shift("open_bucket", "position", TWO_HOURS)
     return steps.select("meter_id", step.alias("step"), ts.alias("ts"), "forecast")

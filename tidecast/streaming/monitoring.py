@@ -35,7 +35,8 @@ def start_forecast_errors(
     own ``dropDuplicates``, that removes copies before the shuffle and holds nothing in memory. The draws are
     only summed per step, in the table ``steps``, where a draw of 0 for step 0 counts the paths.
     """
-    path_keys, schema = [*FORECAST, "sample_no"], f"{_FORECAST_FIELDS}, step int, n_draws bigint, total double"
+    path_keys = [*FORECAST, "sample_no"]
+    schema = f"{_FORECAST_FIELDS}, step int, n_draws bigint, total double"
     seen = IncrementalTable(workspace / "seen", f"{_FORECAST_FIELDS}, sample_no int")
     steps = IncrementalTable(workspace / "steps", schema, [*FORECAST, "step"], add_up)
 
@@ -46,10 +47,14 @@ def start_forecast_errors(
         steps.add(draws.groupBy(*steps.keys).agg(F.count("*").alias("n_draws"), F.sum("draw").alias("total")), batch_id)
         touched = steps.read(matching=fresh.select(*FORECAST)).withColumn("ts", shift("origin", "step", FREQ))
         actual = F.when(F.col("step") > 0, F.col("actual"))
-        errors = with_actuals(touched, records, SERIES, FREQ).groupBy(*FORECAST).agg(
-            F.max("n_draws").alias("n_paths"),
-            F.count(actual).alias("n_scored"),
-            rmse(actual, F.col("total") / F.col("n_draws")).alias("rmse"),
+        errors = (
+            with_actuals(touched, records, SERIES, FREQ)
+            .groupBy(*FORECAST)
+            .agg(
+                F.max("n_draws").alias("n_paths"),
+                F.count(actual).alias("n_scored"),
+                rmse(actual, F.col("total") / F.col("n_draws")).alias("rmse"),
+            )
         )
         error_table(workspace).add(errors, batch_id)
         # Last, so that the replay of an unfinished batch finds the same paths to be fresh.
