@@ -8,21 +8,10 @@ import pytest
 from tests.support import add_file, assert_matches_sql, assert_same_rows, read_input, sample_data
 from tidecast.models.one_step import OneStepSettings
 from tidecast.plans.trading import market_volume_forecast, price_volume_forecast
-from tidecast.plans.trading_sql import AFTERNOON_MINUTES, BARS
+from tidecast.plans.trading_sql import MARKET_TEST_MINUTES, SECURITY_TEST_MINUTES
 
 BRIEF = OneStepSettings(epochs=2)
 
-MARKET_TEST_MINUTES = f"""
-WITH {BARS}, volumes AS (SELECT date_trunc('minute', ts) AS ts, sum(traded_volume) AS total FROM bars GROUP BY 1)
-SELECT ts, CAST(coalesce(total, 0) AS BIGINT) AS actual, lag(actual) OVER (PARTITION BY day ORDER BY ts) AS previous
-FROM (
-    SELECT day, unnest(generate_series(day + TIME '14:39', day + TIME '15:09', INTERVAL 1 MINUTE)) AS ts
-    FROM (SELECT DISTINCT CAST(ts AS DATE) AS day FROM bars)
-) LEFT JOIN volumes USING (ts) QUALIFY previous IS NOT NULL"""
-
-SECURITY_TEST_MINUTES = f"""
-WITH {AFTERNOON_MINUTES} SELECT mnemonic, ts, price, volume FROM afternoons WHERE split = 'test'"""
-
 
 def rmse(errors):
     return np.sqrt(np.square(errors).mean())

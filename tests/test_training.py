@@ -57,6 +57,21 @@ def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
     assert train(65).state == pytest.approx([30])
 
 
+def test_losing_the_cached_shards_changes_nothing(spark, workspace):
+    def noisy_step(rows, state, rng):
+        return {"n_examples": len(rows), "state": state + rng.choice([row["x"] for row in rows]), "metrics": [0.0]}
+
+    def lose_cache(state):
+        spark.catalog.clearCache()
+        return {}
+
+    schedule = Schedule(epochs=3, min_shard_rows=5, max_shard_rows=100)
+    examples = numbers(spark, 100)
+    undisturbed = train_shared(examples, noisy_step, START, schedule, workspace, "first run")
+    disturbed = train_shared(examples.repartition(7), noisy_step, START, schedule, workspace, None, evaluate=lose_cache)
+    assert disturbed.state == undisturbed.state
+
+
 def test_early_stopping_keeps_the_best_epoch(spark, workspace):
     def scripted(rows, state, rng):
         return {"n_examples": len(rows), "state": state + 1, "metrics": [[3.0, 1.0, 1.0, 2.0, 0.0][int(state[0])]]}

@@ -89,3 +89,9 @@ FROM (
         PARTITION BY meter_id, ts ORDER BY received_at DESC, global_active_power DESC NULLS LAST
     ) = 1
 ) GROUP BY meter_id, bucket"""
+
+# The rows of the trained forecast, without its quantiles.
+HOUSEHOLD_ACTUALS = f"""
+SELECT meter_id, measure, CAST(start AS TIMESTAMP) + to_hours(2 * i) AS ts, target[i + 1] AS actual
+FROM (SELECT *, unnest(range(len(target) - 503, len(target) - 419)) AS i FROM ({HOUSEHOLD_POWER_EXPORT}))
+WHERE split = 'test' AND len(target) >= 588"""

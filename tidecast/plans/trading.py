@@ -16,12 +16,12 @@ from tidecast.operators.features import difference, lag_features, stack_lags
 from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_sum
 from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
-from tidecast.operators.prepare import fill_constant, keep_leading_value, select_series, slice_time
+from tidecast.operators.prepare import fill_constant, keep_leading_value, select_series, slice_time, with_computed
 from tidecast.operators.scaling import minmax_fit_scale, range_columns
 from tidecast.operators.splits import split_by_fraction, with_extent
 from tidecast.operators.supervised import TRAIN_FRACTION, change_examples
 from tidecast.session import cut_lineage
-from tidecast.sources.observations import bar_time, read_bars
+from tidecast.sources.observations import bar_time, read_bars, separate_bars
 from tidecast.sources.tables import read_table
 from tidecast.sources.workspace import Location, open_workspace
 
@@ -73,10 +73,16 @@ def first_bars_per_security(spark: SparkSession, data_dir: str, n: int = 5) -> D
     return first.select("mnemonic", "rank", "bar_id", "ts", "start_price", "traded_volume")
 
 
+def _market_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``n_bars`` and ``volume`` per valid time. Summing by the time's text first leaves little to be parsed."""
+    bars = read_table(spark, data_dir, "trade_bars").groupBy("trade_date", "trade_time")
+    totals = bars.agg(F.count("*").alias("n_bars"), F.sum("traded_volume").alias("volume"))
+    return with_computed(totals, "ts", bar_time()).filter(F.isnotnull("ts"))
+
+
 def market_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole market's bars and volume for every minute from the first bar to the last."""
-    grid = resample_sum(read_bars(spark, data_dir), [], ["traded_volume"], MINUTE)
-    return grid.select("ts", F.col("n_obs").alias("n_bars"), F.col("traded_volume").alias("volume"))
+    return resample_sum(_market_totals(spark, data_dir), [], ["n_bars", "volume"], MINUTE).drop("n_obs")
 
 
 def _filled_minutes(bars: DataFrame) -> DataFrame:
@@ -161,8 +167,10 @@ def market_volume_forecast(
     Writes ``invalid_bars``, ``models``, ``losses`` per day and epoch, ``predictions`` and ``errors`` per day.
     """
     workspace = open_workspace(spark, output, "market_volume_forecast")
-    bars = read_bars(spark, data_dir, workspace / "invalid_bars")
-    minutes = cut_lineage(aggregate_buckets(bars, ["trade_date"], MINUTE, {"volume": F.sum("traded_volume")}))
+    _, invalid = separate_bars(read_table(spark, data_dir, "trade_bars"))
+    (workspace / "invalid_bars").store(invalid)
+    totals = _market_totals(spark, data_dir)
+    minutes = cut_lineage(aggregate_buckets(totals, ["trade_date"], MINUTE, {"volume": F.sum("volume")}))
     first = MARKET_WINDOW_START // MINUTE
     window = F.explode(F.sequence(F.lit(first), F.lit(first + MARKET_WINDOW_MINUTES - 1)))
     days = minutes.select("trade_date").distinct().withColumn("minute", window)

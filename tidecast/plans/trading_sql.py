@@ -104,3 +104,15 @@ changes AS (
 )
 SELECT mnemonic, ts, split, [lag(y, 3, [0, 0]) OVER w, lag(y, 2, [0, 0]) OVER w, lag(y, 1, [0, 0]) OVER w] AS x, y
 FROM changes WINDOW w AS (PARTITION BY mnemonic, day ORDER BY ts)"""
+
+# The rows of the two trained forecasts, without their predictions.
+MARKET_TEST_MINUTES = f"""
+WITH {BARS}, volumes AS (SELECT date_trunc('minute', ts) AS ts, sum(traded_volume) AS total FROM bars GROUP BY 1)
+SELECT ts, CAST(coalesce(total, 0) AS BIGINT) AS actual, lag(actual) OVER (PARTITION BY day ORDER BY ts) AS previous
+FROM (
+    SELECT day, unnest(generate_series(day + TIME '14:39', day + TIME '15:09', INTERVAL 1 MINUTE)) AS ts
+    FROM (SELECT DISTINCT CAST(ts AS DATE) AS day FROM bars)
+) LEFT JOIN volumes USING (ts) QUALIFY previous IS NOT NULL"""
+
+SECURITY_TEST_MINUTES = f"""
+WITH {AFTERNOON_MINUTES} SELECT mnemonic, ts, price, volume FROM afternoons WHERE split = 'test'"""
