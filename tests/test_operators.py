@@ -104,6 +104,14 @@ def test_packing_and_unpacking_invert_each_other(spark):
     assert_same_rows(unpacked.select(*points.columns), points)
 
 
+def test_covariates_are_joined_from_the_start_through_the_horizon(spark):
+    packed = records.pack_series(panel(spark, [1, 2]), ["key"], ["value"])
+    weather = panel(spark, [9, 10, 12, 13], minutes=[-1, 0, 2, 3]).withColumn("closed", F.lit(1))
+    categories = frame(spark, [("a", 0)], "key string, cat int")
+    record = records.join_covariates(packed, ["key"], MINUTE, 1, categories, weather).first()
+    assert (record.target, record.cat, record.dynamic_feat) == ([1, 2], 0, [[10, None, 12], [1, None, 1]])
+
+
 def test_quantiles_of_a_span_sum_each_path_first(spark):
     rows = [(1, NINE, 0, [0, 10]), (1, NINE, 1, [10, 0])]
     sampled = frame(spark, rows, "key int, origin timestamp_ntz, sample_no int, draws array<double>")

@@ -58,12 +58,13 @@ def test_shuffled_batches_and_crashes_give_the_result_of_one_batch(
     assert list(Path(workspace.path).glob("progress/*/commits/2"))
 
 
-def test_a_running_stream_takes_late_bars_and_sets_invalid_ones_aside(spark, tmp_path, workspace):
+@pytest.mark.parametrize(("max_delay", "first_minute"), [(None, (2, 12)), ("3 days", (1, 5))])
+def test_a_running_stream_takes_late_bars_up_to_its_delay(spark, tmp_path, workspace, max_delay, first_minute):
     def bar(bar_id, date, volume):
         return bar_id, "file", "A", 1, date, "09:00", 1.0, volume
 
     stream = read_table_stream(spark, add_file(tmp_path, "trade_bars", [bar(1, "2021-03-03", 5)]), "trade_bars")
-    queries = bars.start_minute_volume(stream, workspace, interval="100 milliseconds")
+    queries = bars.start_minute_volume(stream, workspace, "100 milliseconds", max_delay)
     try:
         for arrival in ([bar(2, "2022-03-03", 1)], [bar(3, "2021-03-03", 7), bar(4, "n/a", 1)]):
             staged = Path(add_file(tmp_path / "staged", "trade_bars", arrival), "trade_bars.parquet")
@@ -73,7 +74,7 @@ def test_a_running_stream_takes_late_bars_and_sets_invalid_ones_aside(spark, tmp
     finally:
         for query in queries:
             query.stop()
-    assert_same_rows(bars.minute_table(workspace).read().select("n_bars", "volume"), [(2, 12), (1, 1)])
+    assert_same_rows(bars.minute_table(workspace).read().select("n_bars", "volume"), [first_minute, (1, 1)])
     assert [row.bar_id for row in (workspace / "invalid_bars").load().collect()] == [4]
 
 

@@ -49,6 +49,32 @@ def pack_series(grid: DataFrame, keys: Sequence[str], measures: Sequence[str], t
     return to_long(wide, [*keys, "start_ts"], measures, "target")
 
 
+def join_covariates(
+    records: DataFrame,
+    keys: Sequence[str],
+    freq: timedelta,
+    horizon: int,
+    categories: DataFrame | None = None,
+    features: DataFrame | None = None,
+) -> DataFrame:
+    """Give records their ``cat`` and ``dynamic_feat`` from tables.
+
+    ``categories`` has the keys and ``cat``. ``features`` has one row per keys and ``ts``, and each of its other
+    columns becomes a feature series from the record's start through ``horizon`` steps past its end.
+    """
+    if categories is not None:
+        records = records.join(categories.select(*keys, "cat"), list(keys), "left")
+    if features is None:
+        return records
+    names = [column for column in features.columns if column not in (*keys, "ts")]
+    steps = records.select(*keys, "start_ts", F.explode(positions(series_length() + horizon)).alias("position"))
+    times = steps.select(*keys, shift("start_ts", "position", freq).alias("ts"))
+    points = F.sort_array(F.collect_list(F.struct("ts", *names))).alias("points")
+    packed = times.join(features, [*keys, "ts"], "left").groupBy(*keys).agg(points)
+    lists = F.array(*(F.col("points")[name].cast("array<double>") for name in names))
+    return records.join(packed.select(*keys, lists.alias("dynamic_feat")), list(keys), "left")
+
+
 def unpack_series(records: DataFrame, freq: timedelta, lags: Mapping[str, int] | None = None) -> DataFrame:
     """One row per point: ``position``, ``length``, ``ts``, ``value`` and the values ``lags`` steps back."""
     position = F.col("position")

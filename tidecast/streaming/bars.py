@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.timestamps import MINUTE
-from tidecast.operators.grid import aggregate_buckets
+from tidecast.functions.timestamps import MINUTE, SECOND, bucket_start, since_epoch
 from tidecast.operators.prepare import concat_tables
 from tidecast.session import cut_lineage
 from tidecast.sources.delimited import BAR_SCHEMA, REJECTED_SCHEMA, parse_bars
@@ -58,18 +57,27 @@ def minute_table(workspace: Location) -> IncrementalTable:
     return IncrementalTable(workspace / "minutes", schema, ["mnemonic", "ts"])
 
 
-def start_minute_volume(bars: DataFrame, workspace: Location, interval: str | None = None) -> list[StreamingQuery]:
+def start_minute_volume(
+    bars: DataFrame, workspace: Location, interval: str | None = None, max_delay: str | None = None
+) -> list[StreamingQuery]:
     """Keep ``minutes`` up to date from a stream of bars, and append the untimed ones to ``invalid_bars``.
 
-    A bar updates its minute however late it is, so there is no watermark and the state holds every minute.
+    By default a bar updates its minute however late it is, so the state holds every minute. With a
+    ``max_delay`` such as '3 days', minutes that far behind the newest are closed and leave the state.
     """
     valid, invalid = separate_bars(bars)
-    totals = {
-        "n_bars": F.count("*"),
-        "volume": F.coalesce(F.sum("traded_volume"), F.lit(0)),
-        "mean_price": F.avg("start_price"),
-    }
-    minutes = aggregate_buckets(valid.filter(F.isnotnull("mnemonic")), ["mnemonic"], MINUTE, totals)
+    placed = valid.filter(F.isnotnull("mnemonic")).withColumn("ts", bucket_start("ts", MINUTE))
+    keys = ["mnemonic", "ts"]
+    if max_delay:
+        # A watermark needs a timestamp with a zone.
+        clock = F.timestamp_seconds(since_epoch("ts", SECOND))
+        placed = placed.withColumn("clock", clock).withWatermark("clock", max_delay)
+        keys.append("clock")
+    minutes = placed.groupBy(*keys).agg(
+        F.count("*").alias("n_bars"),
+        F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
+        F.avg("start_price").alias("mean_price"),
+    )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         if not minute_table(workspace).add(changed, batch_id):
