@@ -6,11 +6,10 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.support import add_file, assert_matches_sql, assert_same_rows, read_input, sample_data
-from tidecast.models.one_step import OneStepSettings
 from tidecast.plans.trading import market_volume_forecast, price_volume_forecast
 from tidecast.plans.trading_sql import MARKET_TEST_MINUTES, SECURITY_TEST_MINUTES
 
-BRIEF = OneStepSettings(epochs=2)
+BRIEF = {"epochs": "2"}
 
 
 def rmse(errors):
@@ -41,8 +40,8 @@ def test_security_volume_forecasts_beat_repeating_the_last_minute(spark):
 
 
 def test_awkward_series_get_finite_forecasts(spark, awkward):
-    market = market_volume_forecast(spark, awkward, settings=BRIEF)
-    securities = price_volume_forecast(spark, awkward, settings=BRIEF)
+    market = market_volume_forecast(spark, awkward, hyperparameters=BRIEF)
+    securities = price_volume_forecast(spark, awkward, hyperparameters=BRIEF)
     assert_matches_sql(market.drop("predicted"), MARKET_TEST_MINUTES, awkward)
     assert np.isfinite(market.toArrow()["predicted"]).all()
     assert_matches_sql(securities.drop("predicted_price", "predicted_volume"), SECURITY_TEST_MINUTES, awkward)
@@ -58,7 +57,7 @@ def test_no_prediction_depends_on_its_own_or_a_later_minute(spark, tmp_path, job
     add_file(tmp_path, "trade_bars", bars.drop_columns("traded_volume").append_column("traded_volume", changed))
 
     def early_predictions(data_dir):
-        rows = job(spark, data_dir, settings=BRIEF).toArrow().to_pandas()
+        rows = job(spark, data_dir, hyperparameters=BRIEF).toArrow().to_pandas()
         early = rows[rows.ts.dt.strftime("%H:%M") <= "14:50"].filter(regex="mnemonic|ts|predicted")
         return pa.Table.from_pandas(early, preserve_index=False)
 

@@ -51,7 +51,7 @@ def dropout_mask(shape: tuple[int, ...], rate: float, rng: np.random.Generator |
     """Factors that zero a share ``rate`` of the values and keep their mean; 1 outside training."""
     if rng is None or not rate:
         return 1.0
-    return (rng.random(shape, np.float32) >= rate).astype(np.float32) / (1 - rate)
+    return (rng.integers(1 << 16, size=shape, dtype=np.uint16) >= round(rate * (1 << 16))) * np.float32(1 / (1 - rate))
 
 
 def dense(tensors: Tensors, name: str, x: np.ndarray, is_first: bool = False) -> tuple[np.ndarray, Backward]:

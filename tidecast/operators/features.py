@@ -37,9 +37,7 @@ def lag_features(df: DataFrame, series: SeriesOrder, columns: Sequence[str], loo
 
 def stack_lags(lagged: DataFrame, columns: Sequence[str], look_back: int = 1) -> DataFrame:
     """Shape ``lag_features`` for a recurrent model: ``x`` is time by channel, oldest first; ``y`` is now."""
-    *earlier, now = (
-        F.array(*(lag_name(column, lag) for column in columns)) for lag in range(look_back, -1, -1)
-    )
+    *earlier, now = (F.array(*(lag_name(column, lag) for column in columns)) for lag in range(look_back, -1, -1))
     return lagged.withColumns({"x": F.array(*earlier), "y": now})
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidecast.functions.values import finite, weighted_mean
 from tidecast.operators.ordered import MAX, MIN, SUM, SeriesOrder, running
 from tidecast.operators.skew import hot_keys, salted_join
-from tidecast.session import cut_lineage
 
 BATCH_KEYS = ("run_id", "epoch", "split", "batch_no")
 BATCH_VALUES = ("n_examples", "loss", "accuracy", "seconds")
@@ -40,14 +39,8 @@ def summarize_epochs(batches: DataFrame) -> DataFrame:
     )
 
 
-def training_losses(batches: DataFrame) -> DataFrame:
-    """The training ``loss`` of each run and epoch, computed now: its consumers read it more than once."""
-    epochs = summarize_epochs(batches.filter(F.col("split") == "train"))
-    return cut_lineage(epochs.select("run_id", "epoch", "loss"))
-
-
 def mark_early_stopping(losses: DataFrame, patience: int) -> DataFrame:
-    """Replay early stopping: per epoch reached, ``improved``, the ``best_epoch`` so far and ``stop``."""
+    """Replay early stopping on a ``loss`` per run and epoch. Gives ``improved``, ``best_epoch`` and ``stop``."""
     runs = SeriesOrder.measured(losses, ["run_id"], ["epoch"])
     loss, improved, position = F.col("loss"), F.col("improved"), F.col("position")
     earlier = running(losses, runs, {"lowest": (MIN, loss), "position": (SUM, F.lit(1))}, inclusive=False)

@@ -104,9 +104,7 @@ def edge_means(images: DataFrame) -> DataFrame:
     return map_rows(_pixels_only(images), means, ["image_id", "height", "width"], added)
 
 
-def score_photos(
-    photos: DataFrame, network: Callable[[np.ndarray], np.ndarray], batch_size: int = 16
-) -> DataFrame:
+def score_photos(photos: DataFrame, network: Callable[[np.ndarray], np.ndarray], batch_size: int = 16) -> DataFrame:
     """Resize, crop and normalise sound colour photos and give ``network`` batches of them for ``logits``.
 
     The steps share one task, so the enlarged pixels are never serialised. A batch is (n, 3, 224, 224).

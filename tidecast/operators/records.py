@@ -127,9 +127,7 @@ def future_index(records: DataFrame, keys: Sequence[str], freq: timedelta, horiz
     return steps.select(*keys, "step", "origin", shift("origin", "step", freq).alias("ts"))
 
 
-def unpack_with_features(
-    records: DataFrame, keys: Sequence[str], freq: timedelta, horizon: int = 0
-) -> DataFrame:
+def unpack_with_features(records: DataFrame, keys: Sequence[str], freq: timedelta, horizon: int = 0) -> DataFrame:
     """One row per point and per step of the ``future`` horizon: ``ts``, ``value``, ``cat``, ``features``."""
     # Points are assembled before they are exploded, so that no row carries its whole series.
     by_position = F.transform(
@@ -157,9 +155,7 @@ def short_features(records: DataFrame, keys: Sequence[str], horizon: int) -> Dat
     return report.filter(F.col("shortest") < F.col("needed"))
 
 
-def sliding_examples(
-    records: DataFrame, keys: Sequence[str], freq: timedelta, window: int, horizon: int
-) -> DataFrame:
+def sliding_examples(records: DataFrame, keys: Sequence[str], freq: timedelta, window: int, horizon: int) -> DataFrame:
     """Every run of ``window`` values as ``inputs``, with the ``target`` ``horizon`` steps past its end."""
     reach = window + horizon - 1
     cleaned = records.withColumn("target", finite_elements("target"))

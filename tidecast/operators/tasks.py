@@ -104,9 +104,7 @@ def map_rows(df: DataFrame, compute: Callable[[Row], Columns], keep: Sequence[st
     return map_chunks(df, lambda rows: map(compute, rows), keep, added, chunk_rows=256)
 
 
-def reduce_groups(
-    df: DataFrame, keys: Sequence[str], compute: Callable[[list[Row]], Row], added: str
-) -> DataFrame:
+def reduce_groups(df: DataFrame, keys: Sequence[str], compute: Callable[[list[Row]], Row], added: str) -> DataFrame:
     """Reduce every group to one row of ``added`` columns. The caller must have bounded the groups' size."""
     ship_package(df.sparkSession)
     schema, new = _schemas(df, keys, added)

@@ -1,8 +1,10 @@
 """Jobs on the batch logs of many training runs. Of a batch logged more than once, the latest row counts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidecast.operators.history import latest_batches, mark_early_stopping, summarize_epochs, training_losses
+from tidecast.operators.history import latest_batches, mark_early_stopping, summarize_epochs
+from tidecast.session import cut_lineage
 from tidecast.sources.tables import read_table
 
 
@@ -13,5 +15,6 @@ def epoch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_epoch(spark: SparkSession, data_dir: str, patience: int = 10) -> DataFrame:
     """Each run's improving epochs, its best checkpoint, and where early stopping would end it."""
-    batches = latest_batches(read_table(spark, data_dir, "training_history"))
-    return mark_early_stopping(training_losses(batches), patience)
+    log = read_table(spark, data_dir, "training_history").filter(F.col("split") == "train")
+    losses = summarize_epochs(latest_batches(log)).select("run_id", "epoch", "loss")
+    return mark_early_stopping(cut_lineage(losses), patience)

@@ -116,7 +116,7 @@ def stored_lstm_sample_paths(spark: SparkSession, data_dir: str, num_samples: in
 def stored_lstm_backtest(spark: SparkSession, data_dir: str, num_samples: int = 100, seed: int = 0) -> DataFrame:
     """Backtest the stored ``path_lstm`` from six weekly origins: how good were its median and its 80% band?
 
-    The series and origins are those of ``rolling_backtest``, so the two models can be compared case by case.
+    The origins are those of ``rolling_backtest``, so the two models can be compared case by case.
     """
     model = stored_recurrent.load_path_model(read_table(spark, data_dir, "model_weights"))
     known = horizon_training_length(series_length(), WEEK_STEPS, HELD_OUT_WEEKS)

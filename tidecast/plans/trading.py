@@ -4,7 +4,7 @@ A bar counts if its date and time are valid, even if it was sent twice. Securiti
 exact mnemonic, and jobs per security leave out the bars that have none.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.timestamps import HOUR, MINUTE, SECOND, shift
 from tidecast.models.one_step import OneStepSettings, forecast_changes, loss_history
+from tidecast.models.settings import parse_settings
 from tidecast.operators.features import difference, lag_features, stack_lags
 from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_sum
 from tidecast.operators.metrics import point_errors
@@ -160,12 +161,13 @@ def _forecast_and_report(
 
 
 def market_volume_forecast(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: OneStepSettings = OneStepSettings()
+    spark: SparkSession, data_dir: str, output: str | None = None, hyperparameters: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Forecast the market's volume a minute ahead, with one LSTM per day on its 100 minutes from 13:30.
 
     Writes ``invalid_bars``, ``models``, ``losses`` per day and epoch, ``predictions`` and ``errors`` per day.
     """
+    settings = parse_settings(OneStepSettings(), hyperparameters)
     workspace = open_workspace(spark, output, "market_volume_forecast")
     _, invalid = separate_bars(read_table(spark, data_dir, "trade_bars"))
     (workspace / "invalid_bars").store(invalid)
@@ -192,13 +194,14 @@ def price_volume_forecast(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    settings: OneStepSettings = OneStepSettings(),
+    hyperparameters: Mapping[str, str] | None = None,
     min_minutes: int = 10,
 ) -> DataFrame:
     """Forecast price and volume a minute ahead from 13:00 to 15:00, with one LSTM per security and day.
 
     Writes ``invalid_bars``, ``models``, ``losses`` per model and epoch, ``predictions`` and ``errors`` per measure.
     """
+    settings = parse_settings(OneStepSettings(), hyperparameters)
     workspace = open_workspace(spark, output, "price_volume_forecast")
     changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)
     predictions = _forecast_and_report(changes, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, settings, workspace)

@@ -23,9 +23,7 @@ DEFAULT_QUANTILES = ("0.1", "0.5", "0.9")
 
 REQUEST_SCHEMA = f"instances array<struct<{RECORD_FIELDS}>>"
 _INSTANCES = "instances: array<struct<start: string, target: array<variant>>>"
-_CONFIGURATION = (
-    "configuration: struct<num_samples: variant, output_types: array<string>, quantiles: array<string>>"
-)
+_CONFIGURATION = "configuration: struct<num_samples: variant, output_types: array<string>, quantiles: array<string>>"
 _PREDICTIONS = "predictions: array<struct<quantiles: map<string, array<variant>>, samples: array<array<variant>>>>"
 _EXCHANGE_SCHEMA = f"struct<request: struct<{_INSTANCES}, {_CONFIGURATION}>, response: struct<{_PREDICTIONS}>>"
 
@@ -47,9 +45,7 @@ def encode_requests(
     )
     instances = F.array(F.struct("start", "target", "cat", features))
     request = F.struct(instances.alias("instances"), configuration.alias("configuration"))
-    return with_computed(to_file_layout(records), "request", F.to_json(request, JSON_OPTIONS)).select(
-        *keys, "request"
-    )
+    return with_computed(to_file_layout(records), "request", F.to_json(request, JSON_OPTIONS)).select(*keys, "request")
 
 
 def parse_exchanges(files: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from tidecast.streaming.sinks import append_to_table, await_all, for_each_batch
 
 
 def load_report(workspace: Location) -> IncrementalTable:
-    """The table with one row per loaded file."""
+    """The table with one row per loaded file. Its ``volume`` is NULL if the sum does not fit 64 bits."""
     return IncrementalTable(workspace / "report", "file_id bigint, n_kept bigint, n_rejected bigint, volume bigint")
 
 
@@ -35,7 +35,7 @@ def start_bar_file_ingest(files: DataFrame, workspace: Location, interval: str |
             .agg(
                 (F.count("line_no") - F.count("reason")).alias("n_kept"),
                 F.count("reason").alias("n_rejected"),
-                F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
+                F.try_sum(F.coalesce("traded_volume", F.lit(0))).alias("volume"),
             )
         )
         load_report(workspace).add(report, batch_id)

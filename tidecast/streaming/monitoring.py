@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidecast.functions.timestamps import shift
 from tidecast.functions.values import is_finite
-from tidecast.operators.history import BATCH_KEYS, latest_batches, run_status, training_losses
+from tidecast.operators.history import BATCH_KEYS, latest_batches, run_status, summarize_epochs
 from tidecast.operators.metrics import rmse
 from tidecast.operators.records import with_actuals
 from tidecast.plans.series import FREQ, SERIES, read_series
@@ -17,6 +17,7 @@ from tidecast.sources.workspace import Location, open_workspace
 from tidecast.streaming.sinks import await_all, for_each_batch
 
 FORECAST = [*SERIES, "origin"]
+EPOCH = ["run_id", "epoch"]
 _FORECAST_FIELDS = "series_id bigint, origin timestamp_ntz"
 
 
@@ -84,20 +85,24 @@ def read_run_status(workspace: Location) -> DataFrame:
 def start_training_monitor(log: DataFrame, workspace: Location, interval: str | None = None) -> StreamingQuery:
     """Keep ``status`` up to date from a stream of batch logs.
 
-    A restarted run replaces batches of any age, so the latest version of each is kept in ``batches``.
+    A restarted run replaces batches of any age, so the latest version of each is kept in ``batches``. Only the
+    epochs that a micro-batch touches are summed again, into ``epochs``.
     """
     schema = (
         "run_id bigint, epoch int, split string, batch_no int, logged_at timestamp_ntz, n_examples int, "
         "loss double, accuracy double, seconds double"
     )
     batches = IncrementalTable(workspace / "batches", schema, BATCH_KEYS, keep_greatest)
+    epochs = IncrementalTable(workspace / "epochs", "run_id bigint, epoch int, n_batches bigint, loss double", EPOCH)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest = cut_lineage(latest_batches(batch))
         batches.add(latest, batch_id)
+        # An epoch or run whose batches have all been replaced by empty ones gets a blank row, hiding its old one.
+        touched = latest.select(*EPOCH).distinct()
+        epochs.add(touched.join(summarize_epochs(batches.read(matching=touched)), EPOCH, "left"), batch_id)
         runs = latest.select("run_id").distinct()
-        status = run_status(training_losses(batches.read(matching=runs)))
-        # A run whose batches have all been replaced by empty ones gets a blank row, which hides its old one.
+        status = run_status(epochs.read(matching=runs).filter(F.isnotnull("n_batches")))
         _status_table(workspace).add(runs.join(status, "run_id", "left"), batch_id)
 
     return for_each_batch(log.filter(F.col("split") == "train"), update, workspace, "status", interval)
