@@ -17,16 +17,16 @@ class Limit(NamedTuple):
 
 
 # A key with fewer rows is never split over several tasks.
-HOT_KEY_ROWS = Limit("tidecast.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Limit("spark.tidecast.hotKeyRows", 100_000)
 # The quantiles of a group with more values are found by ranking across tasks, not in memory.
-GROUP_VALUES = Limit("tidecast.maxGroupValues", 250_000)
+GROUP_VALUES = Limit("spark.tidecast.maxGroupValues", 250_000)
 # The same for a forecast with more sampled paths.
-FORECAST_PATHS = Limit("tidecast.maxForecastPaths", 2000)
+FORECAST_PATHS = Limit("spark.tidecast.maxForecastPaths", 2000)
 # A larger lookup table is joined by a shuffle, not broadcast.
-BROADCAST_BYTES = Limit("tidecast.maxBroadcastBytes", 32 << 20)
+BROADCAST_BYTES = Limit("spark.tidecast.maxBroadcastBytes", 32 << 20)
 # A larger text file is read in splits, not whole.
-WHOLE_FILE_BYTES = Limit("tidecast.wholeFileBytes", 16 << 20)
+WHOLE_FILE_BYTES = Limit("spark.tidecast.wholeFileBytes", 16 << 20)
 # An archived feed with more files is read from the archive, not restored to a folder first.
-RESTORED_FILES = Limit("tidecast.maxRestoredFiles", 1000)
+RESTORED_FILES = Limit("spark.tidecast.maxRestoredFiles", 1000)
 # The most input that a stream takes in one micro-batch, per core.
-STREAM_BYTES_PER_CORE = Limit("tidecast.streamBytesPerCore", 512 << 20)
+STREAM_BYTES_PER_CORE = Limit("spark.tidecast.streamBytesPerCore", 512 << 20)
