@@ -89,15 +89,13 @@ def _lengths(words: Words) -> np.ndarray:
 
 
 def _tally_cues(chunk: pa.RecordBatch) -> list:
-    """Per cue: its toxic examples, its damped counts in both classes, and its clean strength at each dilution."""
-    words = Words.of(chunk["text"])
+    """Per cue: its number of toxic examples, and its counts in both classes, damped within each example."""
     tallies = []
-    for rows, cues, counts in _cue_counts(words):
-        toxic = chunk["toxic"].to_numpy()[rows]
-        strengths = (counts * (1 - toxic) / (_lengths(words) ** dilution)[rows] for dilution in _DILUTIONS)
-        values = [toxic, np.sqrt(counts) * toxic, np.sqrt(counts) * (1 - toxic), *strengths]
+    for rows, cues, counts in _cue_counts(Words.of(chunk["text"])):
+        toxic, damped = chunk["toxic"].to_numpy()[rows], np.ceil(np.sqrt(counts))
+        values = (toxic, damped * toxic, damped * (1 - toxic))
         sums = (np.bincount(cues.indices.to_numpy(), value, len(cues.dictionary)) for value in values)
-        tallies.append([cues.dictionary, *(pa.array(total, pa.float64()) for total in sums)])
+        tallies.append([cues.dictionary, *(pa.array(total.astype(np.int64)) for total in sums)])
     return [pa.concat_arrays(column) for column in zip(*tallies)]
 
 
@@ -110,19 +108,17 @@ def _list_cues(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
     return [pa.concat_arrays(column) for column in zip(*parts)]
 
 
-def _candidates(examples: DataFrame, max_cues: int) -> pa.Table:
-    """The cues that lean most clearly to the toxic examples, then their strength in the clean ones per dilution."""
-    strengths = [f"strength{i}" for i in range(len(_DILUTIONS))]
-    names = ["n_toxic", "toxic", "clean", *strengths]
-    tallies = map_texts(examples, _tally_cues, ", ".join(["cue string", *(f"{name} double" for name in names)]))
-    sums = tallies.groupBy("cue").agg(*(F.round(F.sum(name), 8).alias(name) for name in names))
+def _candidates(examples: DataFrame, max_cues: int) -> pa.Array:
+    """The cues that lean most clearly to the toxic examples."""
+    tallies = map_texts(examples, _tally_cues, "cue string, n_toxic bigint, toxic bigint, clean bigint")
+    sums = tallies.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic", "clean")))
     size = F.octet_length("text") + 1
     prior = examples.select((F.sum(size * F.col("toxic")) + 1) / (F.sum(size) + 2)).first()[0] or 0.5
     toxic, clean = F.col("toxic"), F.col("clean") + 0.5
     share = toxic / (toxic + clean)
     likelihood_ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     leaning = sums.filter((F.col("n_toxic") >= 2) & (share > prior))
-    return leaning.orderBy(likelihood_ratio.desc(), "cue").limit(max_cues).select("cue", *strengths).toArrow()
+    return leaning.orderBy(likelihood_ratio.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
 
 
 def _odds_clean(evidence: np.ndarray) -> np.ndarray:
@@ -169,11 +165,16 @@ def _fit_weights(
 
 def _fit_lexicon(examples: DataFrame, max_cues: int, penalty: float) -> Lexicon:
     """Fit weights at each dilution, and keep those that explain the examples best."""
-    names, *clean_strengths = (column.combine_chunks() for column in _candidates(examples, max_cues).columns)
-    toxic = examples.filter(F.col("toxic") == 1).withColumn("example", F.xxhash64("text"))
-    found = map_texts(toxic, partial(_list_cues, candidates=names), "example bigint, cue int, n int, length double")
-    found = found.toArrow().sort_by([("cue", "ascending"), ("example", "ascending")])
-    hashes, cues, counts, lengths = (column.to_numpy() for column in found.columns)
+    names = _candidates(examples, max_cues)
+
+    def cues_of(label: int) -> DataFrame:
+        chosen = examples.filter(F.col("toxic") == label).withColumn("example", F.xxhash64("text"))
+        return map_texts(chosen, partial(_list_cues, candidates=names), "example bigint, cue int, n int, length double")
+
+    strengths = (F.round(F.sum(F.col("n") / F.col("length") ** dilution), 8) for dilution in _DILUTIONS)
+    clean_cues, *clean_strengths = map(np.asarray, cues_of(0).groupBy("cue").agg(*strengths).toArrow().columns)
+    found = cues_of(1).toArrow().sort_by([("cue", "ascending"), ("example", "ascending")])
+    hashes, cues, counts, lengths = map(np.asarray, found.columns)
     _, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
     n_clean, n_toxic = examples.select(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
 
@@ -186,7 +187,7 @@ def _fit_lexicon(examples: DataFrame, max_cues: int, penalty: float) -> Lexicon:
             np.append(numbers, np.arange(n_toxic)),
             np.append(cues, np.full(n_toxic, len(names))),
             np.append(unit * counts / lengths**dilution, np.ones(n_toxic)),
-            np.append(unit * clean.to_numpy(), n_clean),
+            np.append(unit * np.bincount(clean_cues, clean, len(names)), n_clean),
             penalty,
         )
         if loss < lowest * (1 - _WORTHWHILE_GAIN):
