@@ -4,11 +4,15 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import documents, odd_rows
+from tidecast.llm import token_files
 from tidecast.llm.rans import FrequencyTable
 from tidecast.llm.token_files import read_token_files, write_token_files
 from tidecast.sources.workspace import Location
@@ -56,6 +60,19 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, workspace, name, by_word)
         read_token_files(workspace).collect()
 
 
+def test_encoding_word_by_word_gives_the_tokenizers_ids():
+    definition = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text()
+    tokenizer = Tokenizer.from_str(definition)
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.lists(st.text("aZs'.,!1 \nİé\u0301\xa0") | st.text(), max_size=4))
+    def check(texts):
+        encoded = token_files._encoder(definition, True)(pa.array(texts, pa.string()))
+        assert encoded.lists().to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+    check()
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_word_by_word(spark, workspace):
     definition = Location(spark, os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.json"
     with pytest.raises(PythonException, match="white space"):

@@ -1,7 +1,7 @@
 """Vectorised steps on the texts of one Arrow batch: splitting them into words, hashing and merging ranges."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import pairwise, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -138,15 +138,20 @@ class WordTranslator:
     remembered: the first that were seen, among which the frequent ones are.
     """
 
-    def __init__(self, translate: Callable[[pa.Array], Words], capacity: int = 1 << 19):
+    def __init__(self, translate: Callable[[pa.Array], Words], capacity: int):
         self._translate = translate
         self._capacity = capacity
-        self._known = pa.array([], pa.string())
-        self._results = translate(self._known).lists()
+        self._places: dict[bytes, int] = {}
+        self._results = translate(pa.array([], pa.string())).lists()
 
     def __call__(self, words: Words) -> Words:
-        coded = pa.concat_arrays([self._known, words.values]).dictionary_encode()
-        results = pa.concat_arrays([self._results, self._translate(coded.dictionary[len(self._known) :]).lists()])
-        lists = results.take(coded.indices[len(self._known) :])
-        self._known, self._results = coded.dictionary[: self._capacity], results[: self._capacity]
+        coded = words.values.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
+        places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int32, len(distinct))
+        unseen = np.flatnonzero(places < 0)
+        places[unseen] = len(self._results) + np.arange(len(unseen))
+        results = pa.concat_arrays([self._results, self._translate(coded.dictionary.take(unseen)).lists()])
+        self._places.update(zip(distinct[unseen], range(len(self._results), self._capacity)))
+        self._results = results[: self._capacity]
+        lists = results.take(places).take(coded.indices)
         return Words(lists.values, lists.offsets.to_numpy()[words.offsets].astype(np.int64))

@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tidecast.llm.corpus import Corpus, map_batches, settle
 from tidecast.llm.rans import FrequencyTable
 from tidecast.llm.shard_files import ShardFile, open_shard, read_manifest, write_manifest
-from tidecast.llm.texts import Words, WordTranslator, chunks, offsets_of, slices
+from tidecast.llm.texts import Words, WordTranslator, byte_lengths, chunks, offsets_of, slices
 from tidecast.operators.skew import task_count
 from tidecast.sources.workspace import Location
 
@@ -40,6 +40,7 @@ _FREQUENCIES = "frequencies.bin"
 _TEXT_BYTES_PER_FILE = 64 << 20
 _BLOCKS_PER_READER = 16
 _WORDS_PER_CALL = 512
+_REMEMBERED_WORDS = 690_000
 
 Encoder = Callable[[pa.Array], Words]
 
@@ -59,6 +60,17 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Words:
     return Words(pa.array(np.concatenate(ids)), offsets_of(np.concatenate(lengths)))
 
 
+def _part_final_marks(words: Words) -> Words:
+    """Make a word of a final full stop or comma after an ASCII letter, so that a word is new once and not thrice."""
+    ends = offsets_of(byte_lengths(words.values))
+    buffer = words.values.buffers()[2]
+    last, before = (np.frombuffer(buffer, np.uint8)[ends[1:] - back] for back in (1, 2))
+    parted = (np.diff(ends) > 1) & ((last == ord(".")) | (last == ord(","))) & np.strings.isalpha(before.view("S1"))
+    ends = np.insert(ends, np.flatnonzero(parted) + 1, ends[1:][parted] - 1).astype(np.int32)
+    values = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), buffer)
+    return Words(values, words.offsets + offsets_of(parted)[words.offsets])
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Encoder:
     """One tokenizer, and one memory of words, for all tasks of a Python worker."""
@@ -68,11 +80,15 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     tokenizer.no_padding()
     if not by_word:
         return partial(_encode_texts, tokenizer)
-    translate = WordTranslator(partial(_encode_words, tokenizer))
-    probe = pa.array([" One  word, it's\ttwo\r\nwords 12 34 "])
-    if translate(Words.of(probe)).values != _encode_texts(tokenizer, probe).values:
-        raise ValueError("This tokenizer encodes white space, so it cannot be applied word by word.")
-    return lambda texts: translate(Words.of(texts))
+    translate = WordTranslator(partial(_encode_words, tokenizer), _REMEMBERED_WORDS)
+
+    def encode(texts: pa.Array) -> Words:
+        return translate(_part_final_marks(Words.of(texts)))
+
+    probe = pa.array([" One  word, it's\ttwo\r\nwords 12 34 etc. "])
+    if encode(probe).values != _encode_texts(tokenizer, probe).values:
+        raise ValueError("This tokenizer encodes white space or merges across words; it cannot go word by word.")
+    return encode
 
 
 def _tokenize(
@@ -150,9 +166,9 @@ def write_token_files(
     """Publish each text's token ids, followed by ``end_id``, in ascending ``doc_id`` order. Returns the manifest.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; no special tokens are added. If the tokenizer
-    drops white space and never merges across it, ``by_word`` gives the same ids several times faster by encoding each
-    distinct word once. Texts are shuffled once and tokenized once; their ids wait in the shared folder until the
-    whole corpus's frequencies are known.
+    drops white space and merges neither across it nor from a letter into punctuation, ``by_word`` gives the same ids
+    several times faster by encoding each distinct word once. Texts are shuffled once and tokenized once; their ids
+    wait in the shared folder until the whole corpus's frequencies are known.
 
     A NULL or empty text gives ``end_id`` alone. A text is never split, so a long one makes a long block. Rows with
     the same id, as a mix that repeats documents has them, are all written, ordered by text. Rows without an id have
