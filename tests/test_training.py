@@ -20,7 +20,7 @@ def numbers(spark, count):
 def step_toward_mean():
     """One step of gradient descent per shard, which halves the distance to its mean."""
 
-    def train(rows, state, rng):
+    def train(rows, state, steps, rng):
         errors = state - [row["x"] for row in rows]
         return {"n_examples": len(rows), "state": state - errors.mean() / 2, "metrics": [np.square(errors).mean()]}
 
@@ -28,15 +28,14 @@ def step_toward_mean():
 
 
 def test_one_local_step_equals_the_step_over_all_shards(spark, workspace):
-    schedule = Schedule(epochs=2, min_shard_rows=1, max_shard_rows=15)
-    assert schedule.shards(1001) == 67
+    schedule = Schedule(epochs=2, batch_size=1001, shards=67, local_steps=1)
     state, history = train_shared(numbers(spark, 1001), step_toward_mean(), START, schedule, workspace, None)
     assert state == pytest.approx([375])
     assert [entry["n_examples"] for entry in history] == [1001, 1001]
 
 
 def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
-    schedule = Schedule(epochs=4, min_shard_rows=5, max_shard_rows=100)
+    schedule = Schedule(epochs=4, batch_size=100, shards=6, local_steps=1)
     evaluated = []
 
     def stop_in_third_epoch(state):
@@ -58,14 +57,14 @@ def test_training_resumes_after_a_stop_but_not_on_other_data(spark, workspace):
 
 
 def test_losing_the_cached_shards_changes_nothing(spark, workspace):
-    def noisy_step(rows, state, rng):
+    def noisy_step(rows, state, steps, rng):
         return {"n_examples": len(rows), "state": state + rng.choice([row["x"] for row in rows]), "metrics": [0.0]}
 
     def lose_cache(state):
         spark.catalog.clearCache()
         return {}
 
-    schedule = Schedule(epochs=3, min_shard_rows=5, max_shard_rows=100)
+    schedule = Schedule(epochs=3, batch_size=50, shards=6, local_steps=1)
     examples = numbers(spark, 100)
     undisturbed = train_shared(examples, noisy_step, START, schedule, workspace, "first run")
     disturbed = train_shared(examples.repartition(7), noisy_step, START, schedule, workspace, None, evaluate=lose_cache)
@@ -73,15 +72,37 @@ def test_losing_the_cached_shards_changes_nothing(spark, workspace):
 
 
 def test_early_stopping_keeps_the_best_epoch(spark, workspace):
-    def scripted(rows, state, rng):
+    def scripted(rows, state, steps, rng):
         return {"n_examples": len(rows), "state": state + 1, "metrics": [[3.0, 1.0, 1.0, 2.0, 0.0][int(state[0])]]}
 
-    schedule = Schedule(epochs=5, min_shard_rows=100, max_shard_rows=100, patience=2)
+    schedule = Schedule(epochs=5, batch_size=100, shards=1, local_steps=1, patience=2)
     for _ in range(2):
         state, history = train_shared(numbers(spark, 3), scripted, START, schedule, workspace, None)
         assert state == [2] and [entry["loss"] for entry in history] == [3, 1, 1, 2]
 
 
+@pytest.mark.parametrize("shards", [1, 12])
+def test_an_epoch_takes_every_example_and_as_many_steps_on_any_number_of_shards(spark, workspace, shards):
+    def count_steps(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state + steps, "metrics": [np.mean([row["x"] for row in rows])]}
+
+    schedule = Schedule(epochs=1, batch_size=100, shards=shards, local_steps=4)
+    state, (epoch,) = train_shared(numbers(spark, 1001), count_steps, START, schedule, workspace, None)
+    assert state == pytest.approx([11]) and (epoch["n_examples"], epoch["loss"]) == (1001, pytest.approx(500))
+
+
+def test_the_kept_epoch_is_chosen_by_the_loss_of_its_merged_weights(spark, workspace):
+    def ever_better(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state + 1, "metrics": -state}
+
+    def evaluate(state):
+        return {"loss": abs(float(state[0]) - 2)}
+
+    schedule = Schedule(epochs=9, batch_size=3, shards=1, local_steps=1, patience=1)
+    trained = train_shared(numbers(spark, 3), ever_better, START, schedule, workspace, None, evaluate=evaluate)
+    assert trained.state == [2]
+
+
 def test_hyperparameters_may_be_given_as_text():
     settings = parse_settings(ClassifierSettings(), {"epochs": "3", "learning_rate": "1e-2", "hidden": "32,16"})
     assert (settings.epochs, settings.learning_rate, settings.hidden) == (3, 0.01, (32, 16))

@@ -5,6 +5,7 @@ The defaults are the layout of LeCun et al. (1998). Without convolutions it is a
 
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -22,13 +23,14 @@ from tidecast.sources.workspace import Location
 HISTORY_METRICS = ("loss", "accuracy", "test_accuracy")
 _NAME = "image_classifier"
 _IMAGES_AT_ONCE = 32
-_MIN_SHARD_BATCHES = 8
-_MAX_SHARD_IMAGES = 100_000
 
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """Architecture and hyperparameters. Inputs are ``(pixel/255 - mean) / deviation``."""
+    """Architecture and hyperparameters. Inputs are ``(pixel/255 - mean) / deviation``.
+
+    For ``shards`` and ``local_steps`` see ``models.training.Schedule``.
+    """
 
     side: int = 28
     filters: tuple[int, ...] = (6, 16)
@@ -41,10 +43,13 @@ class ClassifierSettings:
     momentum: float = 0.0
     batch_size: int = 256
     epochs: int = 10
+    shards: int = 8
+    local_steps: int = 7
     seed: int = 0
 
     def __post_init__(self) -> None:
         require_positive(self, "side", "classes", "deviation", "learning_rate", "batch_size", "epochs")
+        require_positive(self, "shards", "local_steps")
         require_fraction(self, "momentum")
         if len(self.filters) != len(self.kernels):
             raise ValueError("Every convolution needs both a number of filters and a kernel size")
@@ -175,17 +180,18 @@ def _network(settings: ClassifierSettings, state: np.ndarray) -> ImageClassifier
     return ImageClassifier(settings, unflatten(state[: len(state) // 2], settings.shapes()))
 
 
-def _train_shard(settings: ClassifierSettings, images: list[Row], state: np.ndarray, rng: np.random.Generator) -> Row:
+def _train_shard(
+    settings: ClassifierSettings, images: list[Row], state: np.ndarray, steps: int, rng: np.random.Generator
+) -> Row:
     pixels, labels = (np.array([image[column] for image in images]) for column in ("pixels", "label"))
     state = state.copy()
     totals = np.zeros(2)
     weights, velocity = np.split(state, 2)
-    for batch in mini_batches(len(images), settings.batch_size, rng):
+    for batch in mini_batches(len(images), steps, rng):
         scores, gradient = _loss_and_gradient(_network(settings, state), pixels[batch], labels[batch])
         totals += scores
         velocity *= settings.momentum
-        # A short last batch takes a shorter step, so that its few images don't count for a whole batch.
-        velocity -= settings.learning_rate * len(batch) / min(settings.batch_size, len(images)) * gradient
+        velocity -= settings.learning_rate * gradient
         weights += velocity
     return {"n_examples": len(images), "state": state, "metrics": totals / len(images)}
 
@@ -214,9 +220,9 @@ def fit_image_classifier(
 
     state, history = train_shared(
         with_known_label(images, settings).select(F.col("image_id").alias("example_id"), "pixels", "label"),
-        lambda shard, state, rng: _train_shard(settings, shard, state, rng),
+        partial(_train_shard, settings),
         np.concatenate([weights, np.zeros_like(weights)]),
-        Schedule(settings.epochs, _MIN_SHARD_BATCHES * settings.batch_size, _MAX_SHARD_IMAGES, seed=settings.seed),
+        Schedule(settings.epochs, settings.batch_size, settings.shards, settings.local_steps, seed=settings.seed),
         checkpoints,
         settings,
         HISTORY_METRICS,

@@ -1,9 +1,9 @@
-"""Training one model on data of any size, by local steps and averaging (McDonald et al., 2010).
+"""Training one model on data of any size, by local steps and averaging (Stich, 2019).
 
-The examples are dealt into shards of bounded size and cached. Every epoch is one Spark job: each shard
-starts from the same weights and takes mini-batch steps over its own examples, and the results are averaged
-by example count. Only weights travel after the first shuffle. Shards are logical, so the outcome does not
-depend on the cluster, and a lost one is recomputed from its source.
+An epoch has as many steps as it has mini-batches, however many shards there are: each shard takes its part of every
+batch. After a few such steps the shards' weights are averaged, which is one round and one Spark job. Examples are
+dealt to rounds and shards anew in every epoch. More data only means more rounds, so the procedure is the same at every
+size and on every cluster, and a lost shard is recomputed from its source.
 """
 
 import hashlib
@@ -15,18 +15,19 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.values import quotient
 from tidecast.operators.tasks import Row, merge_all, reduce_groups
-from tidecast.session import small_table
+from tidecast.session import session_setting, small_table
 from tidecast.sources.model_store import load_description, load_model, save_model
 from tidecast.sources.workspace import Location
 
 logger = logging.getLogger(__name__)
 
 STATE_FIELDS = "n_examples bigint, state array<float>, metrics array<double>"
-_PREFERRED_SHARDS = 8
+_CACHE_BATCH_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
 # Adam's usual constants.
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
@@ -65,9 +66,9 @@ class AdamState:
         adam_update(self.weights, self._moments, np.clip(gradient, -clip, clip), float(self.vector[-1]), rate)
 
 
-def mini_batches(count: int, size: int, rng: np.random.Generator) -> list[np.ndarray]:
-    """The numbers below ``count`` in a new random order, in batches of ``size`` and a shorter last one."""
-    return np.split(rng.permutation(count), range(size, count, size))
+def mini_batches(count: int, steps: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The numbers below ``count`` in a new random order, in ``steps`` even batches, or fewer if they run out."""
+    return np.array_split(rng.permutation(count), min(steps, count))
 
 
 def average_states(results: list[Row]) -> Row:
@@ -93,22 +94,28 @@ def fingerprint(df: DataFrame) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long to train and how to shard.
+    """How long to train and how to share the work.
 
-    With ``patience``, only epochs that lower the loss are kept, and training stops after that many in a row
-    that don't. A shard holds at most about ``max_shard_rows`` rows, which must fit in a task's memory. Small
-    inputs use fewer shards, of at least ``min_shard_rows``, as each shard's steps are what makes progress.
+    Each batch of ``batch_size`` examples is split over ``shards`` tasks, which take up to ``local_steps`` steps
+    between merges. With one shard, or one local step of plain gradient descent, that is sequential training.
+    With ``patience``, only epochs that lower the loss are kept, and training stops after that many in a row that
+    don't lower it by more than ``min_improvement``.
     """
 
     epochs: int
-    min_shard_rows: int
-    max_shard_rows: int
+    batch_size: int
+    shards: int
+    local_steps: int
     patience: int | None = None
+    min_improvement: float = 0.0
     seed: int = 0
 
-    def shards(self, rows: int) -> int:
-        """The number of shards for that many rows."""
-        return max(1, min(_PREFERRED_SHARDS, rows // self.min_shard_rows), -(-rows // self.max_shard_rows))
+    def steps(self, examples: int) -> int:
+        """The steps in an epoch."""
+        return -(-examples // self.batch_size)
+
+
+TrainShard = Callable[[list[Row], np.ndarray, int, np.random.Generator], Row]
 
 
 class Trained(NamedTuple):
@@ -120,47 +127,43 @@ class Trained(NamedTuple):
 
 def train_shared(
     examples: DataFrame,
-    train_shard: Callable[[list[Row], np.ndarray, np.random.Generator], Row],
+    train_shard: TrainShard,
     start: np.ndarray,
     schedule: Schedule,
     checkpoints: Location,
     settings: object,
     metric_names: Sequence[str] = ("loss",),
     evaluate: Callable[[np.ndarray], Mapping[str, float]] = lambda state: {},
+    examples_per_row: Column | int = 1,
 ) -> Trained:
     """Train from ``start``, or from the last checkpoint of a run with the same examples and ``settings``.
 
-    ``examples`` has a column ``example_id``. ``train_shard(rows, state, rng)`` runs one epoch over a shard
-    and returns ``STATE_FIELDS``. What ``evaluate`` reports after an epoch is added to the history. Without
-    examples the result is ``start``.
+    ``examples`` has a column ``example_id``. ``train_shard(rows, state, steps, rng)`` goes through some rows in so
+    many steps and returns ``STATE_FIELDS``. What ``evaluate`` reports of an epoch's merged weights enters the
+    history, in place of any metric of that name. Without examples the result is ``start``.
     """
     rows, digest = fingerprint(examples)
     if not rows:
         return Trained(start, [])
     run = checkpoints / run_identity(rows, digest, schedule, settings, hashlib.sha256(start).hexdigest())
     kept, history = _resume(run, start)
-    shards = schedule.shards(rows)
-    slot = F.pmod(F.xxhash64("example_id"), F.lit(shards)).cast("int")
-    cached = examples.withColumn("slot", slot).repartitionById(shards, "slot").persist()
-    try:
-        state = kept
-        while not _is_finished(history, schedule):
-            epoch = len(history)
-            began = time.monotonic()
-            merged = _train_epoch(cached, shards, train_shard, state, [schedule.seed, epoch])
-            state = merged["state"]
-            metrics = dict(zip(metric_names, map(float, merged["metrics"])))
-            if not np.isfinite(state).all():
-                raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
-            progress = {"epoch": epoch, "n_examples": merged["n_examples"], "seconds": time.monotonic() - began}
-            history.append(progress | metrics | dict(evaluate(state)))
-            logger.info("Finished %s", history[-1])
-            if schedule.patience is None or _epochs_since_best(history) == 0:
-                kept = state
-            if kept is state or _is_finished(history, schedule):
-                save_model(run, "checkpoint", {"state": kept}, {"history": history})
-    finally:
-        cached.unpersist()
+    steps = schedule.steps(examples.select(F.sum(F.lit(examples_per_row))).first()[0])
+    state = kept
+    while not _is_finished(history, schedule):
+        epoch = len(history)
+        began = time.monotonic()
+        merged = _train_epoch(examples, rows, steps, train_shard, state, schedule, epoch)
+        state = merged["state"]
+        metrics = dict(zip(metric_names, map(float, merged["metrics"])))
+        if not np.isfinite(state).all():
+            raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
+        progress = {"epoch": epoch, "n_examples": merged["n_examples"], "seconds": time.monotonic() - began}
+        history.append(progress | metrics | dict(evaluate(state)))
+        logger.info("Finished %s", history[-1])
+        if schedule.patience is None or _epochs_since_gain(history, 0.0) == 0:
+            kept = state
+        if kept is state or _is_finished(history, schedule):
+            save_model(run, "checkpoint", {"state": kept}, {"history": history})
     return Trained(kept, history)
 
 
@@ -172,27 +175,55 @@ def _resume(run: Location, start: np.ndarray) -> Trained:
 
 
 def _train_epoch(
-    cached: DataFrame,
-    shards: int,
-    train_shard: Callable[[list[Row], np.ndarray, np.random.Generator], Row],
-    state: np.ndarray,
-    seed: list[int],
+    examples: DataFrame, rows: int, steps: int, train: TrainShard, state: np.ndarray, schedule: Schedule, epoch: int
 ) -> Row:
+    """Deal each row to a step and a shard with one shuffle, and then run the rounds one after another."""
+    draw = F.pmod(F.xxhash64(F.lit(schedule.seed), F.lit(epoch), "example_id"), F.lit(steps * schedule.shards))
+    places = {"slot": (draw % schedule.shards).cast("int"), "step": quotient(draw, schedule.shards)}
+    dealt = examples.withColumns(places).repartitionById(schedule.shards, "slot")
+    firsts = range(0, steps, schedule.local_steps)
+    if len(firsts) > 1:
+        # Cached in batches of about a round, so that a round skips the others' rows without decoding them.
+        with session_setting(examples.sparkSession, _CACHE_BATCH_ROWS, rows // (len(firsts) * schedule.shards) + 1):
+            dealt = dealt.sortWithinPartitions("step").persist()
+    seen, totals = 0, 0.0
+    try:
+        for first in firsts:
+            count = min(schedule.local_steps, steps - first)
+            own = dealt.filter(F.col("step").between(first, first + count - 1))
+            if merged := _train_round(own, schedule.shards, train, state, count, [schedule.seed, epoch, first]):
+                state = merged["state"]
+                seen += merged["n_examples"]
+                totals += merged["n_examples"] * merged["metrics"]
+    finally:
+        dealt.unpersist()
+    return {"n_examples": seen, "state": state, "metrics": totals / seen}
+
+
+def _train_round(
+    dealt: DataFrame, shards: int, train_shard: TrainShard, state: np.ndarray, steps: int, seed: list[int]
+) -> Row | None:
     def train(rows: list[Row]) -> Row:
         in_order = sorted(rows, key=lambda row: row["example_id"])
-        return train_shard(in_order, state, np.random.default_rng([*seed, rows[0]["slot"]]))
+        return train_shard(in_order, state, steps, np.random.default_rng([*seed, rows[0]["slot"]]))
 
-    return merge_all(reduce_groups(cached, ["slot"], train, STATE_FIELDS), shards, average_states, STATE_FIELDS)
+    return merge_all(reduce_groups(dealt, ["slot"], train, STATE_FIELDS), shards, average_states, STATE_FIELDS)
 
 
-def _epochs_since_best(history: list[dict[str, float]]) -> int:
-    return history[-1]["epoch"] - min(history, key=lambda entry: entry["loss"])["epoch"]
+def _epochs_since_gain(history: list[dict[str, float]], margin: float) -> int:
+    best = history[0]
+    for entry in history:
+        if entry["loss"] < best["loss"] - margin:
+            best = entry
+    return history[-1]["epoch"] - best["epoch"]
 
 
 def _is_finished(history: list[dict[str, float]], schedule: Schedule) -> bool:
     if len(history) >= schedule.epochs:
         return True
-    return bool(history) and schedule.patience is not None and _epochs_since_best(history) >= schedule.patience
+    if not history or schedule.patience is None:
+        return False
+    return _epochs_since_gain(history, schedule.min_improvement) >= schedule.patience
 
 
 def store_history(history: list[dict[str, float]], metric_names: Sequence[str], output: Location) -> DataFrame:

@@ -26,7 +26,7 @@ from tidecast.sources.workspace import Location, open_workspace
 
 GARMENT_NETWORK = ClassifierSettings()
 DIGIT_NETWORK = ClassifierSettings(
-    filters=(), kernels=(), hidden=(128, 64), deviation=1.0, momentum=0.9, batch_size=100
+    filters=(), kernels=(), hidden=(128, 64), deviation=1.0, momentum=0.9, batch_size=100, shards=4
 )
 
 
