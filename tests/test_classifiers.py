@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests import plain
 from tests.support import add_file, assert_same_rows, frame, read_input, sample_data
+from tidecast import limits
 from tidecast.models.image_classifier import ImageClassifier
 from tidecast.models.tree import Tree, fit_tree, parse_leaf_cap, score_tree
 from tidecast.plans.image_models import (
@@ -30,6 +31,8 @@ def test_the_garment_network_learns(spark, workspace):
     assert labelled.filter("predicted = 4").first().predicted_name == "rain cape"
     history = (workspace / "history").load().orderBy("epoch").collect()
     assert len(history) == 10 and history[-1].test_accuracy == pytest.approx(accuracy(labelled), abs=0.005)
+    sequential = garment_classifier_training(spark, sample_data("sf0.1"), None, {"shards": "1", "local_steps": "99"})
+    assert accuracy(labelled) == pytest.approx(accuracy(sequential.filter("label BETWEEN 0 AND 9")), abs=0.03)
 
 
 def test_the_digit_network_learns(spark):
@@ -109,6 +112,30 @@ def test_a_tree_stays_a_leaf_when_no_split_helps(spark, cap, labels):
     assert len(tree.nodes) == 1 and score_tree(rows, tree).first().predicted == "a"
 
 
+def test_a_tree_takes_any_number_of_labels_and_grows_to_any_depth(spark):
+    rows = frame(spark, [(f"kind {i}", [float(i)]) for i in range(150)], "label string, features array<double>")
+    tree = fit_tree(rows, 1)
+    depths = {0: 0}
+    for node, (*_, left, right, _) in enumerate(tree.nodes):
+        depths |= dict.fromkeys({left, right} - {-1}, depths[node] + 1)
+    assert len(tree.leaf_classes) == 150 and max(depths.values()) > 30
+    scored = score_tree(rows, tree)
+    assert accuracy(scored) == 1 and scored.filter(tree.expression(F.col("features")) != F.col("class_no")).isEmpty()
+
+
+def test_a_tree_is_the_same_wherever_its_nodes_are_split(spark, set_limit):
+    rng = np.random.default_rng(0)
+    points = rng.integers(0, 20, (200, 2)).astype(float)
+    labels = np.where(points.sum(1) + rng.normal(0, 4, 200) > 19, "high", "low")
+    rows = frame(spark, zip(labels.tolist(), points), "label string, features array<double>")
+    in_one_task = fit_tree(rows, 2)
+    set_limit(limits.SUBTREE_ROWS, 60)
+    shared_out = fit_tree(rows, 2)
+    anywhere = rng.uniform(0, 20, (1000, 2))
+    assert len(shared_out.nodes) == len(in_one_task.nodes) > 30
+    np.testing.assert_array_equal(shared_out.descend(anywhere), in_one_task.descend(anywhere))
+
+
 @pytest.mark.parametrize("text", ["1", "0", "-2", "2.0", "two", "", " 4", "٤"])
 def test_a_leaf_cap_must_be_an_integer_above_one(text):
     with pytest.raises(ValueError, match="integer above 1"):

@@ -1,4 +1,4 @@
-"""The sizes at which the library changes its method. Each can be set in the session; none changes a result."""
+"""The sizes at which the library changes its plan. Each can be set in the session; none changes a result."""
 
 from typing import NamedTuple
 
@@ -26,7 +26,7 @@ FORECAST_PATHS = Limit("spark.tidecast.maxForecastPaths", 2000)
 BROADCAST_BYTES = Limit("spark.tidecast.maxBroadcastBytes", 32 << 20)
 # A larger text file is read in splits, not whole.
 WHOLE_FILE_BYTES = Limit("spark.tidecast.wholeFileBytes", 16 << 20)
-# An archived feed with more files is read from the archive, not restored to a folder first.
-RESTORED_FILES = Limit("spark.tidecast.maxRestoredFiles", 1000)
+# A tree's node with more rows is split by an aggregation over all tasks, not inside one.
+SUBTREE_ROWS = Limit("spark.tidecast.maxSubtreeRows", 1_000_000)
 # The most input that a stream takes in one micro-batch, per core.
 STREAM_BYTES_PER_CORE = Limit("spark.tidecast.streamBytesPerCore", 512 << 20)

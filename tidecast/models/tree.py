@@ -1,32 +1,38 @@
-"""Classification trees on an array column ``features``, grown by Gini impurity."""
+"""Classification trees on an array column ``features``, grown by Gini impurity.
+
+Rows are counted once by class and by each feature's quantile bin, whose edges are the candidate thresholds. Trees are
+grown from those counts, with any number of labels and to any depth.
+"""
 
 import heapq
+import json
+from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.arrays import all_finite
-from tidecast.session import cut_lineage, new_run_folder
+from tidecast.limits import SUBTREE_ROWS
+from tidecast.operators.skew import broadcast_if_small
+from tidecast.operators.tasks import rows_of
+from tidecast.session import cut_lineage, small_table
 from tidecast.shipping import ship_package
 from tidecast.sources.model_store import ANY_LENGTH, ModelError, load_description, load_model, load_tensors, save_model
 from tidecast.sources.workspace import Location
 
 LEAF = -1
-MAX_CLASSES = 100
 _SHAPES = {"nodes": (ANY_LENGTH, 5)}
 _BINS = 256
 _MAX_EXPRESSION_NODES = 63
 _NODES_PER_PASS = 256
-_DEEPEST_MLLIB_TREE = 30
-_SMALLEST_LEAF_SHARE = 2.0**-20
+_HISTOGRAM_CELLS_PER_PASS = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -72,12 +78,26 @@ class Tree:
         """The class of every leaf."""
         return self.nodes[self.nodes[:, 0] == LEAF, 4].astype(int)
 
-    def expression(self, features: Column, node: int = 0) -> Column:
-        """The predicted class as nested CASE expressions, which suits small trees."""
+    def expression(self, features: Column) -> Column:
+        """The predicted class: nested CASE expressions for a small tree, else a walk through its table of nodes."""
+        if len(self.nodes) <= _MAX_EXPRESSION_NODES:
+            return self._cases(features, 0)
+        table = F.from_json(F.lit(json.dumps(self.nodes.tolist())), "array<array<double>>")
+        depth, level = 0, self.nodes[:1]
+        while len(level := self.nodes[level[level[:, 0] != LEAF, 2:4].astype(int).ravel()]):
+            depth += 1
+
+        def step(node: Column, _: Column) -> Column:
+            child = F.when(features[node[0].cast("int") - 1] <= node[1], node[2]).otherwise(node[3])
+            return F.when(node[0] == LEAF, node).otherwise(table[child.cast("int")])
+
+        return F.aggregate(F.array_repeat(F.lit(0), depth), table[0], step)[4].cast("int")
+
+    def _cases(self, features: Column, node: int) -> Column:
         feature, threshold, left, right, class_no = self.nodes[node].tolist()
         if feature == LEAF:
             return F.lit(int(class_no))
-        below, above = (self.expression(features, int(child)) for child in (left, right))
+        below, above = (self._cases(features, int(child)) for child in (left, right))
         return F.when(features[int(feature) - 1] <= threshold, below).otherwise(above)
 
     def descend(self, features: np.ndarray) -> np.ndarray:
@@ -117,40 +137,31 @@ def parse_leaf_cap(text: str | int) -> int:
     return int(digits)
 
 
-def _with_class_numbers(rows: DataFrame) -> tuple[DataFrame, list[str]]:
-    labels = sorted(row.label for row in rows.select("label").distinct().limit(MAX_CLASSES + 1).collect())
-    if not labels:
-        raise ValueError("There are no labelled rows to train on")
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"A tree can tell at most {MAX_CLASSES} labels apart")
-    return rows.select("features", (F.array_position(F.lit(labels), F.col("label")) - 1).alias("class_no")), labels
+class _Binned(NamedTuple):
+    """The ``count`` of rows per combination of ``bins`` and ``class_no``, and what those numbers stand for."""
 
+    cells: DataFrame
+    bins: list[str]
+    thresholds: list[np.ndarray]
+    labels: list[str]
+    class_counts: np.ndarray
 
-def fit_tree(rows: DataFrame, n_features: int, max_leaf_nodes: int | None = None) -> Tree:
-    """Grow a tree on rows that have a ``label`` and finite ``features``. They are read several times."""
-    if max_leaf_nodes is not None:
-        return fit_capped_trees(rows, n_features, [max_leaf_nodes])[0].tree
-    numbered, labels = _with_class_numbers(rows)
-    # The share only matters beyond a million rows, where it keeps the tree small enough to hold in memory.
-    learner = DecisionTreeClassifier(
-        labelCol="class_no",
-        maxDepth=_DEEPEST_MLLIB_TREE,
-        maxBins=_BINS,
-        minWeightFractionPerNode=_SMALLEST_LEAF_SHARE,
-        seed=0,
-    )
-    folder = new_run_folder(rows.sparkSession, "tree")
-    learner.fit(numbered.withColumn("features", array_to_vector("features"))).save(folder)
-    is_leaf = F.col("leftChild") == LEAF
-    nodes = rows.sparkSession.read.parquet(f"{folder}/data").select(
-        "id",
-        F.when(is_leaf, LEAF).otherwise(F.col("split.featureIndex") + 1).alias("feature"),
-        F.when(is_leaf, 0.0).otherwise(F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
-        "leftChild",
-        "rightChild",
-        "prediction",
-    )
-    return Tree(np.column_stack(nodes.toArrow().sort_by("id").columns[1:]), n_features, labels)
+
+def _count_by_bins(rows: DataFrame, n_features: int) -> _Binned:
+    per_label = sorted(rows.groupBy("label").count().collect())
+    if not per_label:
+        raise ValueError("There are no labelled rows to train on")
+    labels, class_counts = map(list, zip(*per_label))
+    numbers = [{"label": label, "class_no": number} for number, label in enumerate(labels)]
+    classes = broadcast_if_small(small_table(rows.sparkSession, numbers, "label string, class_no int"))
+    values, bins = ([f"{name}{i}" for i in range(n_features)] for name in ("x", "bin"))
+    flat = rows.select("label", *(F.col("features")[i].alias(name) for i, name in enumerate(values)))
+    levels = [i / _BINS for i in range(1, _BINS)]
+    thresholds = [np.unique(found) for found in flat.approxQuantile(values, levels, 0.1 / _BINS)]
+    edges = [[-np.inf, *np.nextafter(found, np.inf).tolist(), np.inf] for found in thresholds]
+    binned = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins).transform(flat)
+    cells = cut_lineage(binned.groupBy(*bins, "label").count().join(classes, "label").drop("label"))
+    return _Binned(cells, bins, thresholds, labels, np.array(class_counts, float))
 
 
 @dataclass(eq=False)
@@ -171,17 +182,23 @@ class _Region:
 
     def choose_split(self, histogram: np.ndarray) -> None:
         """Find the best threshold from the rows per feature, bin and class."""
-        left = histogram.cumsum(axis=1)
-        gains = _impurity(self.counts) - _impurity(left) - _impurity(self.counts - left)
-        best = self.feature, self.last_left_bin = np.unravel_index(gains.argmax(), gains.shape)
+        self.gain, self.feature, self.last_left_bin, left = _best_split(histogram)
         self.is_measured = True
-        self.gain = float(gains[best])
         self.children = [
             _Region(f"{self.condition} AND bin{self.feature} {side} {self.last_left_bin}", counts)
-            for side, counts in (("<=", left[best]), (">", self.counts - left[best]))
+            for side, counts in (("<=", left), (">", self.counts - left))
         ]
 
 
+def _best_split(histogram: np.ndarray) -> tuple[float, int, int, np.ndarray]:
+    """The gain (0 if it is only rounding), feature and last left bin of the best split, and the rows that go left."""
+    left = histogram.cumsum(axis=1)
+    counts = left[0, -1]
+    gains = _impurity(counts) - _impurity(left) - _impurity(counts - left)
+    best = np.unravel_index(gains.argmax(), gains.shape)
+    return float(gains[best] * (gains[best] > 1e-12 * counts.sum())), *best, left[best]
+
+
 def _impurity(counts: np.ndarray) -> np.ndarray:
     """Gini impurity times the number of rows."""
     rows = counts.sum(-1)
@@ -206,10 +223,17 @@ def _best_first(root: _Region, cap: int) -> tuple[list[_Region], list[_Region]]:
     return splits, wanted
 
 
-def _measure(cells: DataFrame, regions: list[_Region], bins: list[str]) -> None:
-    """Choose splits for disjoint regions in one aggregation, of at most regions x bins x classes rows."""
+def _placed(cells: DataFrame, regions: list[_Region]) -> DataFrame:
+    """The cells that lie in one of some disjoint regions, with its number as ``region``."""
     cases = " ".join(f"WHEN {region.condition} THEN {number}" for number, region in enumerate(regions))
-    placed = cells.withColumn("region", F.expr(f"CASE {cases} END")).dropna(subset=["region"])
+    return cells.withColumn("region", F.expr(f"CASE {cases} END")).dropna(subset=["region"])
+
+
+def _measure(cells: DataFrame, regions: list[_Region], bins: list[str]) -> None:
+    """Choose splits for as many of some disjoint regions as one aggregation of bounded size can serve."""
+    fitting = _HISTOGRAM_CELLS_PER_PASS // (len(bins) * _BINS * len(regions[0].counts))
+    regions = regions[: min(max(fitting, 1), _NODES_PER_PASS)]
+    placed = _placed(cells, regions)
     by_feature = placed.select("region", F.posexplode(F.array(*bins)).alias("feature", "bin"), "class_no", "count")
     totals = by_feature.groupBy("region", "feature", "bin", "class_no").agg(F.sum("count")).toArrow()
     *place, counts = (column.to_numpy().astype(np.int64) for column in totals.columns)
@@ -230,23 +254,13 @@ class CappedTree(NamedTuple):
 def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> list[CappedTree]:
     """A tree per cap on leaves, always splitting the leaf that lowers the impurity most.
 
-    MLlib has no such cap. Here the rows are counted once by quantile bins, and every pass over those counts
-    measures just the leaves that could be split next. Each tree is a prefix of the largest.
+    Every pass over the counts measures just the leaves that could be split next. Each tree is a prefix of the largest.
     """
-    numbered, labels = _with_class_numbers(rows)
-    values, bins = ([f"{name}{i}" for i in range(n_features)] for name in ("x", "bin"))
-    flat = numbered.select("class_no", *(F.col("features")[i].alias(name) for i, name in enumerate(values)))
-    levels = [i / _BINS for i in range(1, _BINS)]
-    thresholds = [np.unique(found) for found in flat.approxQuantile(values, levels, 0.1 / _BINS)]
-    edges = [[-np.inf, *np.nextafter(found, np.inf).tolist(), np.inf] for found in thresholds]
-    binned = Bucketizer(splitsArray=edges, inputCols=values, outputCols=bins).transform(flat)
-    cells = cut_lineage(binned.groupBy(*bins, "class_no").count())
-
-    per_class = dict(cells.groupBy("class_no").agg(F.sum("count")).collect())
-    root = _Region("TRUE", np.array([per_class[number] for number in range(len(labels))], float))
+    cells, bins, thresholds, labels, class_counts = _count_by_bins(rows, n_features)
+    root = _Region("TRUE", class_counts)
     splits, wanted = _best_first(root, max(caps))
     while wanted:
-        _measure(cells, wanted[:_NODES_PER_PASS], bins)
+        _measure(cells, wanted, bins)
         splits, wanted = _best_first(root, max(caps))
 
     def tree(chosen: list[_Region]) -> CappedTree:
@@ -260,3 +274,78 @@ def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> l
         return CappedTree(Tree(np.array(list(nodes.values()), float), n_features, labels), n_rows, n_right / n_rows)
 
     return [tree(splits[: cap - 1]) for cap in caps]
+
+
+def _grow_in_task(cells: pa.Table, bins: list[str]) -> np.ndarray:
+    """The whole subtree of some cells as a table of nodes, with bins for thresholds."""
+    binned = np.column_stack([cells[name] for name in bins]).astype(np.int64) + _BINS * np.arange(len(bins))
+    classes, counts = cells["class_no"].to_numpy(), cells["count"].to_numpy()
+    waiting = deque([np.arange(len(classes))])
+    nodes = []
+    while waiting:
+        own = waiting.popleft()
+        present, numbers = np.unique(classes[own], return_inverse=True)
+        places = (binned[own] * len(present) + numbers[:, None]).ravel()
+        histogram = np.bincount(places, counts[own].repeat(len(bins)), len(bins) * _BINS * len(present))
+        gain, feature, last_left_bin, _ = _best_split(histogram.reshape(len(bins), _BINS, -1))
+        if gain:
+            left = len(nodes) + len(waiting) + 1
+            nodes.append([feature + 1, last_left_bin, left, left + 1, LEAF])
+            goes_left = binned[own, feature] % _BINS <= last_left_bin
+            waiting += [own[goes_left], own[~goes_left]]
+        else:
+            nodes.append([LEAF, 0, LEAF, LEAF, present[np.bincount(numbers, counts[own]).argmax()]])
+    return np.array(nodes, np.int32)
+
+
+def _subtrees(cells: DataFrame, regions: list[_Region], bins: list[str]) -> dict[_Region, np.ndarray]:
+    def grow(group: pa.Table) -> pa.Table:
+        return pa.table({"region": group["region"][:1], "nodes": [_grow_in_task(group, bins).ravel()]})
+
+    ship_package(cells.sparkSession)
+    grown = _placed(cells, regions).groupBy("region").applyInArrow(grow, "region int, nodes array<int>")
+    return {regions[row["region"]]: row["nodes"].reshape(-1, 5) for row in rows_of(grown.toArrow())}
+
+
+def _assemble(root: _Region, subtrees: dict[_Region, np.ndarray], thresholds: list[np.ndarray]) -> np.ndarray:
+    """One table of nodes from the regions that were split by aggregation and the subtrees below them."""
+    order, starts, size = [root], {}, 0
+    for region in order:
+        starts[region] = size
+        size += len(subtrees[region]) if region in subtrees else 1
+        order += region.children if region.gain else []
+    parts = []
+    for region in order:
+        if region in subtrees:
+            parts.append(subtrees[region] + np.outer(subtrees[region][:, 0] != LEAF, [0, 0, 1, 1, 0]) * starts[region])
+        elif region.gain:
+            parts.append([[region.feature + 1, region.last_left_bin, *map(starts.get, region.children), LEAF]])
+        else:
+            parts.append([[LEAF, 0, LEAF, LEAF, region.counts.argmax()]])
+    nodes = np.concatenate(parts, dtype=float)
+    for feature, candidates in enumerate(thresholds, 1):
+        nodes[nodes[:, 0] == feature, 1] = candidates[nodes[nodes[:, 0] == feature, 1].astype(int)]
+    return nodes
+
+
+def fit_tree(rows: DataFrame, n_features: int, max_leaf_nodes: int | None = None) -> Tree:
+    """Grow a tree on all rows, which have a ``label`` and finite ``features``. They are read several times.
+
+    Without a cap it grows until no split helps, so on noisy labels its size follows theirs. Large nodes are split by
+    aggregations, and each node that fits a task is finished there by the same rule.
+    """
+    if max_leaf_nodes is not None:
+        return fit_capped_trees(rows, n_features, [max_leaf_nodes])[0].tree
+    cells, bins, thresholds, labels, class_counts = _count_by_bins(rows, n_features)
+    most_rows = SUBTREE_ROWS.of(rows.sparkSession)
+    root = _Region("TRUE", class_counts)
+    small, frontier = [], [root]
+    while frontier := [region for region in frontier if region.promise() > 0]:
+        small += [region for region in frontier if region.counts.sum() <= most_rows]
+        if large := [region for region in frontier if region.counts.sum() > most_rows]:
+            _measure(cells, large, bins)
+        frontier = [part for region in large for part in (region.children if region.gain else [region])]
+    subtrees = {}
+    for regions in batched(small, _NODES_PER_PASS):
+        subtrees |= _subtrees(cells, list(regions), bins)
+    return Tree(_assemble(root, subtrees, thresholds), n_features, labels)

@@ -113,7 +113,7 @@ def tree_training_from_files(
 ) -> DataFrame:
     """Fit a tree to the labelled files as ``train_tree`` does, and score every complete feature row."""
     workspace = open_workspace(spark, output, "tree_training_from_files")
-    lines = read_landed_feed(spark, data_dir, "labeled", workspace / "files", required=True)
+    lines = read_landed_feed(spark, data_dir, "labeled", required=True)
     tree = train_tree(lines, workspace, hyperparameter_file)
     return score_tree(_complete_rows(spark, data_dir), tree).select("row_id", "label", "predicted")
 

@@ -19,6 +19,8 @@ from tidecast.operators.prepare import with_computed
 from tidecast.session import session_setting
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def lines_of(content: Column) -> Column:
@@ -52,6 +54,14 @@ def scan_files(spark: SparkSession, folder: str, file_format: str = "binaryFile"
         return spark.read.format(file_format).options(recursiveFileLookup="true", **options).load(folder)
 
 
+def _file_text() -> Column:
+    content = F.col("content")
+    mark = _BYTE_ORDER_MARK.encode()
+    start = F.when(F.startswith(content, F.lit(mark)), len(mark)).otherwise(0)
+    end = F.length(content) - F.endswith(content, F.lit(b"\r")).cast("int")
+    return F.substring(content, start + 1, end - start).cast("string")
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,
@@ -60,16 +70,17 @@ def read_lines(
 ) -> DataFrame:
     """The lines of all files below a folder, with their ``file_path`` and what ``describe`` derives from it.
 
-    Small files are read whole, one per row, and need no shuffle. Large ones are read in splits by many
-    tasks and numbered by a running count, so a file may be of any size. If files are ``required``, a folder
-    without any is an error.
+    Small files are read whole, one per row, and need no shuffle. Large and compressed ones are read line by line
+    and numbered by a running count, so a file may be of any size. Both ways give the same lines: a byte order mark
+    at a file's start and a CR at its very end belong to none. If files are ``required``, a folder without any is
+    an error.
     """
     path = F.col("_metadata.file_path")
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)
+    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)) | path.rlike(_COMPRESSED)
     files = scan_files(spark, folder)
     if required and files.select("length").isEmpty():
         raise FileNotFoundError(f"There are no files with any content in {folder}")
-    small = split_lines(describe(files.filter(~is_large).select(path, F.col("content").cast("string"))))
+    small = split_lines(describe(files.filter(~is_large).select(path, _file_text().alias("content"))))
     if files.filter(is_large).select("length").isEmpty():
         return small
     text = scan_files(spark, folder, "text", lineSep="\n").filter(is_large)

@@ -25,7 +25,6 @@ Shapes = Mapping[str, tuple[int, ...]]
 Tensors = dict[str, np.ndarray]
 
 ANY_LENGTH = -1
-MAX_TENSOR_SIZE = 1 << 24
 _WEIGHTS_FILE = "model_weights.parquet"
 _DESCRIPTION_FILE = "description.json"
 
@@ -57,8 +56,7 @@ def _checked(stored: pa.Table, model: str, shapes: Shapes) -> Tensors:
 def load_tensors(table: DataFrame, model: str, shapes: Shapes) -> Tensors:
     """Fetch a model from a table of tensors, and fail if one is missing, misshapen or has missing weights."""
     wanted = table.filter(F.col("tensor").isin([f"{model}.{name}" for name in shapes]))
-    bounded = F.when(F.array_size("weights") <= MAX_TENSOR_SIZE, F.col("weights"))
-    return _checked(wanted.withColumn("weights", bounded).toArrow(), model, shapes)
+    return _checked(wanted.toArrow(), model, shapes)
 
 
 def save_model(output: Location, model: str, tensors: Tensors, description: Mapping[str, Any]) -> None:
