@@ -13,13 +13,19 @@ from pyspark.sql import functions as F
 from tidecast.functions.timestamps import EPOCH, bucket_start, periods_between, shift
 from tidecast.operators.ordered import SeriesOrder, looking_back
 from tidecast.operators.prepare import fill_constant
+from tidecast.session import shuffle_partitions
 
 _RANGE_CHUNK = 4096
 
 
-def explode_range(df: DataFrame, name: str, count: Column) -> DataFrame:
-    """Repeat each row ``count`` times (at least 1), numbered from 0, without building one huge array."""
+def explode_range(df: DataFrame, name: str, count: Column, spread: bool = False) -> DataFrame:
+    """Repeat each row ``count`` times (at least 1), numbered from 0, without building one huge array.
+
+    With ``spread``, chunks of the repeats are first dealt over all tasks, so that one long range is not one task's.
+    """
     chunks = df.withColumn("_first", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_RANGE_CHUNK))))
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(df.sparkSession))
     last = F.least(F.col("_first") + _RANGE_CHUNK, count) - 1
     return chunks.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 
@@ -38,14 +44,17 @@ def aggregate_buckets(
 
 
 def fill_gaps(buckets: DataFrame, series: SeriesOrder, freq: timedelta) -> DataFrame:
-    """Add a row of NULLs for every bucket missing between a series' first and last."""
+    """Add a row of NULLs for every bucket missing between a series' first and last.
+
+    Keyed series stay partitioned by key for the windows that follow. The gaps of a single series are spread.
+    """
     (time,) = series.order
     spaced = looking_back(buckets, series, 1, lambda window: {"_previous": F.lag(time).over(window)})
     spaced = spaced.withColumn("_periods", F.coalesce(periods_between("_previous", time, freq), F.lit(1)))
     back = F.col("_back")
     is_observed = back == 0
     values = [column for column in buckets.columns if column not in (*series.keys, time)]
-    return explode_range(spaced, "_back", F.col("_periods")).select(
+    return explode_range(spaced, "_back", F.col("_periods"), spread=not series.keys).select(
         *series.keys,
         shift(time, -back, freq).alias(time),
         *(F.when(is_observed, F.col(column)).alias(column) for column in values),

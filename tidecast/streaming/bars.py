@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidecast.functions.timestamps import MINUTE, SECOND, bucket_start, since_epoch
+from tidecast.functions.timestamps import MINUTE, bucket_start, timestamp_literal
 from tidecast.operators.prepare import concat_tables
 from tidecast.session import cut_lineage
 from tidecast.sources.delimited import BAR_SCHEMA, REJECTED_SCHEMA, parse_bars
-from tidecast.sources.incremental import IncrementalTable
+from tidecast.sources.incremental import IncrementalTable, add_up
 from tidecast.sources.lines import split_lines
 from tidecast.sources.observations import separate_bars
 from tidecast.sources.tables import read_table_stream
@@ -52,9 +52,9 @@ def stream_bar_file_ingest(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def minute_table(workspace: Location) -> IncrementalTable:
-    """The table with one row per security and minute."""
-    schema = "mnemonic string, ts timestamp_ntz, n_bars bigint, volume bigint, mean_price double"
-    return IncrementalTable(workspace / "minutes", schema, ["mnemonic", "ts"])
+    """The table of sums per security and minute. A batch adds its own, so the stream needs no state."""
+    schema = "mnemonic string, ts timestamp_ntz, n_bars bigint, volume bigint, price_sum double, n_prices bigint"
+    return IncrementalTable(workspace / "minutes", schema, ["mnemonic", "ts"], add_up)
 
 
 def start_minute_volume(
@@ -62,30 +62,29 @@ def start_minute_volume(
 ) -> list[StreamingQuery]:
     """Keep ``minutes`` up to date from a stream of bars, and append the untimed ones to ``invalid_bars``.
 
-    By default a bar updates its minute however late it is, so the state holds every minute. With a
-    ``max_delay`` such as '3 days', minutes that far behind the newest are closed and leave the state.
+    By default a bar updates its minute however late it is. With a ``max_delay`` such as '3 days', minutes that far
+    behind the newest of the earlier batches are closed.
     """
     valid, invalid = separate_bars(bars)
     placed = valid.filter(F.isnotnull("mnemonic")).withColumn("ts", bucket_start("ts", MINUTE))
-    keys = ["mnemonic", "ts"]
-    if max_delay:
-        # A watermark needs a timestamp with a zone.
-        clock = F.timestamp_seconds(since_epoch("ts", SECOND))
-        placed = placed.withColumn("clock", clock).withWatermark("clock", max_delay)
-        keys.append("clock")
-    minutes = placed.groupBy(*keys).agg(
-        F.count("*").alias("n_bars"),
-        F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
-        F.avg("start_price").alias("mean_price"),
-    )
-
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        if not minute_table(workspace).add(changed, batch_id):
-            # The table has this batch already, but only computing it again commits the stream's state.
-            changed.write.format("noop").mode("append").save()
+    minutes = minute_table(workspace)
+    clock = IncrementalTable(workspace / "clock", "newest timestamp_ntz")
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if max_delay and (newest := clock.read().select(F.max("newest")).first()[0]):
+            batch = batch.filter(F.col("ts") > timestamp_literal(newest) - F.lit(max_delay).cast("interval"))
+        sums = batch.groupBy(*minutes.keys).agg(
+            F.count("*").alias("n_bars"),
+            F.coalesce(F.sum("traded_volume"), F.lit(0)).alias("volume"),
+            F.sum("start_price").alias("price_sum"),
+            F.count("start_price").alias("n_prices"),
+        )
+        minutes.add(sums, batch_id)
+        if max_delay:
+            clock.add(batch.select(F.max("ts").alias("newest")))
 
     return [
-        for_each_batch(minutes, upsert, workspace, "minutes", interval),
+        for_each_batch(placed, upsert, workspace, "minutes", interval),
         append_to_table(invalid, workspace, "invalid_bars", interval),
     ]
 
@@ -94,4 +93,5 @@ def stream_minute_volume(spark: SparkSession, data_dir: str, output: str | None
     """Keep each security's volume and mean price per minute up to date, late bars included."""
     workspace = open_workspace(spark, output, "stream_minute_volume")
     await_all(start_minute_volume(read_table_stream(spark, data_dir, "trade_bars"), workspace))
-    return minute_table(workspace).read()
+    mean_price = F.try_divide("price_sum", "n_prices").alias("mean_price")
+    return minute_table(workspace).read().select("mnemonic", "ts", "n_bars", "volume", mean_price)

@@ -11,7 +11,7 @@ from tidecast.operators.metrics import rmse
 from tidecast.operators.records import with_actuals
 from tidecast.plans.series import FREQ, SERIES, read_series
 from tidecast.session import cut_lineage
-from tidecast.sources.incremental import IncrementalTable, add_up, keep_greatest
+from tidecast.sources.incremental import IncrementalTable, add_up, keep_greatest, within_bounds_of
 from tidecast.sources.tables import read_table_stream
 from tidecast.sources.workspace import Location, open_workspace
 from tidecast.streaming.sinks import await_all, for_each_batch
@@ -48,8 +48,10 @@ def start_forecast_errors(
         steps.add(draws.groupBy(*steps.keys).agg(F.count("*").alias("n_draws"), F.sum("draw").alias("total")), batch_id)
         touched = steps.read(matching=fresh.select(*FORECAST)).withColumn("ts", shift("origin", "step", FREQ))
         actual = F.when(F.col("step") > 0, F.col("actual"))
+        wanted = fresh.select(*SERIES).distinct()
+        known = within_bounds_of(wanted, records).join(wanted, SERIES, "left_semi")
         errors = (
-            with_actuals(touched, records, SERIES, FREQ)
+            with_actuals(touched, known, SERIES, FREQ)
             .groupBy(*FORECAST)
             .agg(
                 F.max("n_draws").alias("n_paths"),

@@ -9,12 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidecast.session import session_setting
 from tidecast.sources.workspace import Location
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _writer(stream: DataFrame, workspace: Location, name: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", (workspace / "progress" / name).path)
@@ -29,14 +25,11 @@ def append_to_table(stream: DataFrame, workspace: Location, name: str, interval:
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], workspace: Location, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Pass each micro-batch's new or changed rows to ``handle`` with the batch's id.
+    """Pass each micro-batch's rows to ``handle`` with the batch's id.
 
     After a failure Spark replays a batch under the same id, which an ``IncrementalTable`` takes only once.
-    Unless the session says otherwise, state is kept in RocksDB, where it need not fit the executors' heaps.
     """
-    spark = stream.sparkSession
-    with session_setting(spark, _STATE_STORE, spark.conf.get(_STATE_STORE, _ROCKSDB)):
-        return _writer(stream, workspace, name, interval).outputMode("update").foreachBatch(handle).start()
+    return _writer(stream, workspace, name, interval).foreachBatch(handle).start()
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
