@@ -268,6 +268,12 @@ def _embeddings() -> list[tuple]:
     return [(number, vector, 0) for number, vector in enumerate(vectors)]
 
 
+def _order_lines() -> list[tuple]:
+    first, last = datetime(2021, 3, 1, 23, 59), datetime(2021, 3, 29)
+    usual = [(1, 1, 2.0, first), (1, 1, 2.0, first), (2, 1, NAN, last), (2, 1, 5.0, None), (77, 1, 1.5, last)]
+    return [*usual, (3, 2, None, first), (2, 3, 4.0, last), (1, None, 8.0, first), (1, 4, 3.0, None)]
+
+
 def write_awkward_tables(folder: Path) -> str:
     """Write every input table, each in two files and in no particular order, and return their folder."""
     rng = np.random.default_rng(0)
@@ -282,6 +288,9 @@ def write_awkward_tables(folder: Path) -> str:
         "class_scores": _class_scores(),
         "training_history": _training_history(),
         "landed_files": _landed_files(),
+        "lineitem": _order_lines(),
+        "orders": [(1, datetime(2021, 2, 26, 9)), (2, datetime(2021, 3, 3)), (3, None), (4, datetime(2021, 3, 3, 23))],
+        "supplier": [(1, 0), (2, None), (9, 4)],
         "events": _events(rng),
         "embeddings": _embeddings(),
     }

@@ -1,5 +1,7 @@
 """Output folders, incremental tables, text files and stored models."""
 
+import gzip
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,8 +9,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_same_rows, frame
+from tests.support import NAN, add_file, assert_same_rows, frame
 from tidecast import limits
+from tidecast.plans.meters import meter_grid_upsert
 from tidecast.session import session_setting, shared_folder
 from tidecast.sources import incremental
 from tidecast.sources.feeds import read_feed_folder, read_landed_feed
@@ -17,6 +20,7 @@ from tidecast.sources.labels import read_dictionary_file
 from tidecast.sources.lines import read_lines
 from tidecast.sources.matrix_files import read_matrices, write_matrices
 from tidecast.sources.model_store import ModelError, load_model, load_tensors, save_model
+from tidecast.sources.record_files import read_record_folder
 from tidecast.sources.tables import SCHEMAS, read_table
 
 PAIRS = "key int, value bigint"
@@ -79,19 +83,37 @@ def test_lines_keep_their_order_in_a_file_that_many_tasks_read(spark, tmp_path,
         assert_same_rows(read_lines(spark, str(tmp_path)).drop("file_path"), expected)
 
 
-def test_a_feed_reads_the_same_from_its_archive_as_from_restored_files(spark, awkward, workspace, set_limit):
-    restored = read_landed_feed(spark, awkward, "bars", workspace / "few")
-    set_limit(limits.RESTORED_FILES, 1)
-    assert_same_rows(read_landed_feed(spark, awkward, "bars", workspace / "many"), restored)
-    assert workspace.children() == ["few"]
+@pytest.mark.parametrize("whole_file_bytes", [1, 1000])
+def test_compression_marks_and_line_ends_read_alike_at_any_size(spark, tmp_path, set_limit, whole_file_bytes):
+    content = "\ufeffMnemonic,Volume\r\nA\r,4\nA,5\r".encode()
+    (tmp_path / "plain.csv").write_bytes(content)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(content))
+    set_limit(limits.WHOLE_FILE_BYTES, whole_file_bytes)
+    lines = read_lines(spark, str(tmp_path)).select("line_no", "line")
+    assert_same_rows(lines, [(1, "Mnemonic,Volume"), (2, "A\r,4"), (3, "A,5")] * 2)
 
 
-def test_a_feed_without_files_is_a_clear_error(spark, awkward, workspace, tmp_path):
+def test_a_record_may_repeat_an_unknown_field(spark, tmp_path):
+    (tmp_path / "records.json").write_text('{"start": "2021-01-01 00:00:00", "note": 1, "note": 2, "target": [3]}')
+    assert [row.target for row in read_record_folder(spark, str(tmp_path)).rows.collect()] == [[3.0]]
+
+
+def test_one_new_reading_writes_one_reading(spark, tmp_path, workspace):
+    def reading(minute, received_day):
+        return 1, "4/1/2021", f"10:{minute:02d}:00", *[1.0] * 7, datetime(2021, 1, received_day)
+
+    meter_grid_upsert(spark, add_file(tmp_path, "meter_readings", [reading(i, 9) for i in range(20)]), workspace.path)
+    grid = meter_grid_upsert(spark, add_file(tmp_path, "meter_readings", [reading(30, 5)]), workspace.path)
+    assert [row.n_readings for row in grid.collect()] == [21]
+    assert spark.read.option("recursiveFileLookup", True).parquet((workspace / "grid/readings").path).count() == 21
+
+
+def test_a_feed_without_files_is_a_clear_error(spark, awkward, tmp_path):
     for folder in (tmp_path, tmp_path / "absent"):
         with pytest.raises(FileNotFoundError, match="There are no files"):
             read_feed_folder(spark, str(folder))
     with pytest.raises(FileNotFoundError, match="There are no files"):
-        read_landed_feed(spark, awkward, "unknown", workspace, required=True)
+        read_landed_feed(spark, awkward, "unknown", required=True)
 
 
 def test_a_long_matrix_continues_in_further_files_without_losing_blank_lines(spark, tmp_path):

@@ -21,9 +21,14 @@ from tidecast.plans.images import tag_photos_with_model_file
 from tidecast.plans.load_networks import train_load_networks
 from tidecast.plans.plants import score_files, train_tree
 from tidecast.plans.probabilistic import forecast_with_saved_model
+from tidecast.plans.record_folders import train_from_folders
+from tidecast.plans.requested_dates import forecast_at_origins
+from tidecast.plans.series import read_series
+from tidecast.plans.trading import score_bars
 from tidecast.session import build_session
 from tidecast.sources.feeds import read_feed_folder
 from tidecast.sources.labels import read_dictionary_file
+from tidecast.sources.observations import read_bars
 from tidecast.sources.workspace import Location
 
 logger = logging.getLogger(__name__)
@@ -85,6 +90,26 @@ def _forecast(arguments: argparse.Namespace, workspace: Location) -> None:
     (workspace / "result").store(paths)
 
 
+def _train_records(arguments: argparse.Namespace, workspace: Location) -> None:
+    train_from_folders(arguments.train, arguments.test, workspace, dict(arguments.set))
+
+
+def _forecast_dates(arguments: argparse.Namespace, workspace: Location) -> None:
+    spark = workspace.spark
+    inputs = Location(spark, arguments.model), read_series(spark, arguments.data), spark.read.parquet(arguments.origins)
+    forecast = forecast_at_origins(*inputs, workspace, arguments.samples, arguments.confidence, arguments.write_paths)
+    (workspace / "result").store(forecast)
+
+
+def _score_bars(arguments: argparse.Namespace, workspace: Location) -> None:
+    bars = read_bars(workspace.spark, arguments.data, workspace / "invalid_bars")
+    score_bars(bars, Location(workspace.spark, arguments.models), workspace)
+
+
+def _locate(_: argparse.Namespace, workspace: Location) -> None:
+    print(workspace.current().path)
+
+
 def _tag_photos(arguments: argparse.Namespace, workspace: Location) -> None:
     dictionary = read_dictionary_file(workspace.spark, arguments.labels) if arguments.labels else None
     tags = tag_photos_with_model_file(workspace.spark, arguments.data, arguments.model, workspace.path, dictionary)
@@ -138,6 +163,24 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--model", required=True, help="the model folder that a training job wrote")
     forecast.add_argument("--samples", type=int, default=100, help="the number of paths per series")
 
+    records = command("train-records", _train_records, "fit a probabilistic model to a folder of records", tunable=True)
+    records.add_argument("--train", required=True, help="JSON Lines, gzipped JSON Lines or Parquet records")
+    records.add_argument("--test", help="records whose last horizon is forecast and scored")
+
+    dates = command("forecast-dates", _forecast_dates, "forecast from chosen dates with a saved probabilistic model")
+    dates.add_argument("--data", required=True, help="the folder of input tables")
+    dates.add_argument("--model", required=True, help="the model folder that a training job wrote")
+    dates.add_argument("--origins", required=True, help="a Parquet table of series_id and origin")
+    dates.add_argument("--samples", type=int, default=100, help="the number of paths per forecast")
+    dates.add_argument("--confidence", type=float, default=80, help="the interval's confidence in percent")
+    dates.add_argument("--write-paths", action="store_true", help="also store the sampled paths")
+
+    bars = command("score-bars", _score_bars, "forecast new trade bars with saved models per security")
+    bars.add_argument("--data", required=True, help="the folder of input tables")
+    bars.add_argument("--models", required=True, help="the models folder that saved_model_bar_scoring wrote")
+
+    command("locate", _locate, "print the folder that holds an output's current version")
+
     tag = command("tag-photos", _tag_photos, "name each photo's five likeliest classes by an ONNX network")
     tag.add_argument("--data", required=True, help="the folder of input tables")
     tag.add_argument("--model", required=True, help="the ONNX file")

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.arrays import section
@@ -24,8 +24,8 @@ from tidecast.models.layers import (
 from tidecast.models.settings import require_fraction, require_positive
 from tidecast.models.training import adam_update
 from tidecast.operators.features import lag_features, lag_name
-from tidecast.operators.ordered import SeriesOrder
-from tidecast.operators.scaling import minmax_fit_scale, range_columns, unscaled
+from tidecast.operators.ordered import SeriesOrder, with_position
+from tidecast.operators.scaling import minmax_fit_scale, range_columns, scaled, unscaled
 from tidecast.operators.skew import task_count
 from tidecast.operators.splits import share_of
 from tidecast.operators.tasks import Columns, Row, map_chunks
@@ -38,32 +38,37 @@ _MODEL_FIELDS = "weights array<float>, train_loss array<double>, validation_loss
 
 @dataclass(frozen=True)
 class OneStepSettings:
-    """Hyperparameters. ``validation`` is the last share of the training rows, which is only scored."""
+    """Hyperparameters. ``validation`` is the last share of the training rows, which is only scored.
+
+    A model's input is the changes of the ``look_back`` steps before, oldest first.
+    """
 
     units: int = 4
     epochs: int = 30
     learning_rate: float = 0.001
     validation: float = 0.2
+    look_back: int = 1
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require_positive(self, "units", "epochs", "learning_rate")
+        require_positive(self, "units", "epochs", "learning_rate", "look_back")
         require_fraction(self, "validation")
 
 
 class _Lockstep:
     """The weights and recurrent states of many models. A step may involve only the first few of them."""
 
-    def __init__(self, weights: np.ndarray, channels: int, units: int) -> None:
+    def __init__(self, weights: np.ndarray, channels: int, units: int, look_back: int = 1) -> None:
         self.weights = weights
-        self.tensors = unflatten(weights, self.layout(channels, units))
+        self.tensors = unflatten(weights, self.layout(channels, units, look_back))
         self.hidden, self.cell = self.state = np.zeros((2, units, weights.shape[1]), weights.dtype)
 
     @staticmethod
-    def layout(channels: int, units: int) -> dict[str, tuple[int, ...]]:
+    def layout(channels: int, units: int, look_back: int = 1) -> dict[str, tuple[int, ...]]:
         """The gates' weights ``w`` apply to the input followed by the hidden state."""
         gates = 4 * units
-        return {"w": (gates, channels + units), "b": (gates,), "out_w": (channels, units), "out_b": (channels,)}
+        inputs = look_back * channels
+        return {"w": (gates, inputs + units), "b": (gates,), "out_w": (channels, units), "out_b": (channels,)}
 
     def step(self, x: np.ndarray, target: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Predict from one input per model; with a target, also give the squared loss's gradient."""
@@ -97,7 +102,7 @@ def _side_by_side(series: list[Row], column: str, channels: int) -> np.ndarray:
 
 def _first_weights(channels: int, settings: OneStepSettings) -> np.ndarray:
     """Xavier weights, with a bias of 1 on the forget gate so that the state is remembered from the start."""
-    shapes = _Lockstep.layout(channels, settings.units)
+    shapes = _Lockstep.layout(channels, settings.units, settings.look_back)
     tensors = initial_tensors(shapes, np.random.default_rng(settings.seed))
     tensors["b"][settings.units : 2 * settings.units] = 1
     return flatten(tensors, shapes)
@@ -107,10 +112,11 @@ def _fit(series: list[Row], channels: int, settings: OneStepSettings) -> list[Co
     """Train the series longest first, so that those that still have a step to take are the first ``n``."""
     longest_first = np.argsort([-row["n_fit"] for row in series], kind="stable")
     series = [series[i] for i in longest_first]
-    x, y = (_side_by_side(series, column, channels) for column in "xy")
+    x, y = _side_by_side(series, "x", settings.look_back * channels), _side_by_side(series, "y", channels)
     n_fit, n_train = (np.array([row[column] for row in series]) for column in ("n_fit", "n_train"))
 
-    models = _Lockstep(np.tile(_first_weights(channels, settings)[:, None], len(series)), channels, settings.units)
+    first_weights = np.tile(_first_weights(channels, settings)[:, None], len(series))
+    models = _Lockstep(first_weights, channels, settings.units, settings.look_back)
     moments = np.zeros((2, *models.weights.shape), np.float32)
     fit_loss, held_loss = np.zeros((2, settings.epochs, len(series)))
     everyone = np.arange(len(series))
@@ -144,16 +150,17 @@ def fit_series_models(sequences: DataFrame, keep: Sequence[str], channels: int,
     return map_chunks(sized, lambda rows: _fit(rows, channels, settings), keep, _MODEL_FIELDS, _MODELS_PER_CHUNK)
 
 
-def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, units: int) -> DataFrame:
+def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, settings: OneStepSettings) -> DataFrame:
     """Run each row's ``weights`` over all of its inputs ``x`` from zero state, giving ``predicted``.
 
     The training steps come first and so warm the state for the later ones.
     """
 
     def predict(rows: list[Row]) -> list[Columns]:
-        lockstep = _Lockstep(np.stack([row["weights"] for row in rows], axis=1), channels, units)
-        outputs = np.concatenate([lockstep.step(x)[0] for x in _side_by_side(rows, "x", channels)])
-        return [{"predicted": outputs[None, : len(row["x"]), i]} for i, row in enumerate(rows)]
+        look_back = settings.look_back
+        lockstep = _Lockstep(np.stack([row["weights"] for row in rows], axis=1), channels, settings.units, look_back)
+        outputs = np.concatenate([lockstep.step(x)[0] for x in _side_by_side(rows, "x", look_back * channels)])
+        return [{"predicted": outputs[None, : len(row["x"]) // look_back, i]} for i, row in enumerate(rows)]
 
     return map_chunks(models, predict, keep, "predicted array<double>", _MODELS_PER_CHUNK)
 
@@ -165,6 +172,57 @@ class OneStepForecast(NamedTuple):
     models: DataFrame
 
 
+def _columns(measures: Sequence[str], look_back: int) -> tuple[list[str], list[str]]:
+    """The names of a model's inputs, oldest first, and of its targets."""
+    targets = [f"{measure}_change" for measure in measures]
+    return [lag_name(target, lag) for lag in range(look_back, 0, -1) for target in targets], targets
+
+
+def _scaled_sequence(order: Sequence[str], columns: Sequence[str]) -> Column:
+    """Aggregate: the columns' scaled values, time by column, as one flat list."""
+    values = F.array(*map(scaled, columns)).alias("values")
+    return F.flatten(F.sort_array(F.collect_list(F.struct(*order, values)))["values"])
+
+
+def fit_change_models(
+    changes: DataFrame, series: SeriesOrder, keys: Sequence[str], measures: Sequence[str], settings: OneStepSettings
+) -> DataFrame:
+    """Fit a model per ``keys`` on all its series in time order. No example reaches from one series into another.
+
+    A row holds all that ``apply_change_models`` needs: ``units``, ``look_back``, the scaling and the ``weights``.
+    """
+    inputs, targets = _columns(measures, settings.look_back)
+    ranges = range_columns(inputs + targets)
+    lagged = lag_features(changes, series, targets, settings.look_back)
+    x, y = (_scaled_sequence(series.order, columns) for columns in (inputs, targets))
+    examples = minmax_fit_scale(lagged, keys, inputs + targets, F.lit(True)).groupBy(*keys, *ranges)
+    packed = cut_lineage(examples.agg(F.count("*").alias("n_train"), x.alias("x"), y.alias("y")))
+    balanced = packed.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
+    models = fit_series_models(balanced, [*keys, *ranges], len(measures), settings)
+    return models.withColumns({"units": F.lit(settings.units), "look_back": F.lit(settings.look_back)})
+
+
+def apply_change_models(
+    changes: DataFrame, series: SeriesOrder, keys: Sequence[str], measures: Sequence[str], models: DataFrame
+) -> DataFrame:
+    """Add ``has_model`` and ``<measure>_predicted`` by the models of one ``fit_change_models``, from zero state."""
+    sizes = models.select("units", "look_back").first()
+    settings = OneStepSettings(**sizes.asDict()) if sizes else OneStepSettings()
+    inputs, targets = _columns(measures, settings.look_back)
+    lagged = with_position(lag_features(changes, series, targets, settings.look_back), series, "_place")
+    rows = cut_lineage(lagged.join(models.select(*keys, *range_columns(inputs + targets)), list(keys), "left"))
+    sequences = rows.groupBy(*series.keys).agg(_scaled_sequence(series.order, inputs).alias("x"))
+    runnable = sequences.join(models.select(*keys, "weights"), list(keys))
+    predicted = predict_one_step(runnable, series.keys, len(measures), settings)
+    first = (F.col("_place") * len(measures)).cast("int")
+    levels = (
+        (F.col(f"{measure}_previous") + unscaled(F.get("predicted", first + i), target)).alias(f"{measure}_predicted")
+        for i, (measure, target) in enumerate(zip(measures, targets))
+    )
+    joined = rows.join(predicted, list(series.keys), "left")
+    return joined.select(*changes.columns, F.isnotnull("predicted").alias("has_model"), *levels)
+
+
 def forecast_changes(
     changes: DataFrame, series: SeriesOrder, measures: Sequence[str], settings: OneStepSettings
 ) -> OneStepForecast:
@@ -175,23 +233,23 @@ def forecast_changes(
     """
     keys = list(series.keys)
     channels = len(measures)
-    targets = [f"{measure}_change" for measure in measures]
-    inputs = [lag_name(target, 1) for target in targets]
+    inputs, targets = _columns(measures, settings.look_back)
     ranges = range_columns(inputs + targets)
     is_training = F.col("split") == "train"
-    scaled = minmax_fit_scale(lag_features(changes, series, targets), keys, inputs + targets, is_training)
+    lagged = lag_features(changes, series, targets, settings.look_back)
+    examples = minmax_fit_scale(lagged, keys, inputs + targets, is_training)
 
     shown = [*series.order, *measures, *(f"{measure}_previous" for measure in measures)]
     x, y = (F.array(*(f"{column}_scaled" for column in columns)) for columns in (inputs, targets))
     points = F.sort_array(F.collect_list(F.struct(F.struct(*shown).alias("row"), x.alias("x"), y.alias("y"))))
-    packed = scaled.groupBy(*keys, *ranges).agg(F.count_if(is_training).alias("n_train"), points.alias("points"))
+    packed = examples.groupBy(*keys, *ranges).agg(F.count_if(is_training).alias("n_train"), points.alias("points"))
     packed = cut_lineage(packed.filter(F.col("n_train") > 0))
     sequences = packed.withColumns({name: F.flatten(f"points.{name}") for name in "xy"}).drop("points")
     balanced = sequences.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
     models = cut_lineage(fit_series_models(balanced, [*keys, *ranges, "x"], channels, settings))
 
     later = F.posexplode(section("points.row", F.col("n_train"), F.array_size("points"))).alias("position", "row")
-    tested = packed.join(predict_one_step(models, keys, channels, settings.units), keys).select("*", later)
+    tested = packed.join(predict_one_step(models, keys, channels, settings), keys).select("*", later)
     first = ((F.col("n_train") + F.col("position")) * channels).cast("int")
     levels = {
         f"{measure}_predicted": F.col(f"row.{measure}_previous") + unscaled(F.get("predicted", first + i), target)

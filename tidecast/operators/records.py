@@ -43,10 +43,10 @@ def features_at(position: Column) -> Column:
 
 def pack_series(grid: DataFrame, keys: Sequence[str], measures: Sequence[str], time: str = "ts") -> DataFrame:
     """Collapse a gap-free grid to one record per key and ``measure`` column."""
-    points = F.sort_array(F.collect_list(F.struct(time, *measures))).alias("points")
-    packed = grid.groupBy(*keys).agg(F.min(time).alias("start_ts"), points)
-    wide = packed.select(*keys, "start_ts", *(f"points.{measure}" for measure in measures))
-    return to_long(wide, [*keys, "start_ts"], measures, "target")
+    points = to_long(grid, [*keys, time], measures, "value")
+    target = F.sort_array(F.collect_list(F.struct(time, "value")))["value"].alias("target")
+    packed = points.groupBy(*keys, "measure").agg(F.min(time).alias("start_ts"), target)
+    return packed.select(*keys, "start_ts", "measure", "target")
 
 
 def join_covariates(
@@ -55,23 +55,26 @@ def join_covariates(
     freq: timedelta,
     horizon: int,
     categories: DataFrame | None = None,
-    features: DataFrame | None = None,
+    *features: DataFrame,
+    fill: float | None = None,
 ) -> DataFrame:
     """Give records their ``cat`` and ``dynamic_feat`` from tables.
 
-    ``categories`` has the keys and ``cat``. ``features`` has one row per keys and ``ts``, and each of its other
-    columns becomes a feature series from the record's start through ``horizon`` steps past its end.
+    ``categories`` has the keys and ``cat``. Each of ``features`` has one row per keys and ``ts``, or per ``ts`` alone
+    if all series share it. Each of its other columns becomes a feature series from the record's start through
+    ``horizon`` steps past its end, with ``fill`` where it has no value.
     """
     if categories is not None:
         records = records.join(categories.select(*keys, "cat"), list(keys), "left")
-    if features is None:
+    if not features:
         return records
-    names = [column for column in features.columns if column not in (*keys, "ts")]
     steps = records.select(*keys, "start_ts", F.explode(positions(series_length() + horizon)).alias("position"))
     times = steps.select(*keys, shift("start_ts", "position", freq).alias("ts"))
-    points = F.sort_array(F.collect_list(F.struct("ts", *names))).alias("points")
-    packed = times.join(features, [*keys, "ts"], "left").groupBy(*keys).agg(points)
-    lists = F.array(*(F.col("points")[name].cast("array<double>") for name in names))
+    for table in features:
+        times = times.join(table, [column for column in (*keys, "ts") if column in table.columns], "left")
+    names = [column for column in times.columns if column not in (*keys, "ts")]
+    packed = times.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ts", *names))).alias("points"))
+    lists = F.array(*(finite_elements(F.col("points")[name].cast("array<double>"), fill) for name in names))
     return records.join(packed.select(*keys, lists.alias("dynamic_feat")), list(keys), "left")
 
 

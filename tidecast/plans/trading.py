@@ -7,11 +7,17 @@ exact mnemonic, and jobs per security leave out the bars that have none.
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.timestamps import HOUR, MINUTE, SECOND, shift
-from tidecast.models.one_step import OneStepSettings, forecast_changes, loss_history
+from tidecast.models.one_step import (
+    OneStepSettings,
+    apply_change_models,
+    fit_change_models,
+    forecast_changes,
+    loss_history,
+)
 from tidecast.models.settings import parse_settings
 from tidecast.operators.features import difference, lag_features, stack_lags
 from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_sum
@@ -144,22 +150,30 @@ def price_volume_sequences(spark: SparkSession, data_dir: str, look_back: int =
     return examples.select("mnemonic", "ts", "split", "x", "y")
 
 
-def _forecast_and_report(
-    changes: DataFrame, series: SeriesOrder, measures: Sequence[str], settings: OneStepSettings, workspace: Location
-) -> DataFrame:
+def _report(predictions: DataFrame, keys: Sequence[str], measures: Sequence[str], workspace: Location) -> DataFrame:
     def case(measure: str) -> Column:
         actual, predicted = F.col(measure), F.col(f"{measure}_predicted")
         return F.struct(F.lit(measure).alias("measure"), actual.alias("actual"), predicted.alias("predicted"))
 
-    predictions, models = forecast_changes(changes, series, measures, settings)
-    (workspace / "models").store(models.drop("train_loss", "validation_loss"))
-    (workspace / "losses").store(loss_history(models, series.keys))
     predictions = (workspace / "predictions").store(predictions)
-    cases = predictions.select(*series.keys, F.inline(F.array(*map(case, measures))))
-    (workspace / "errors").store(point_errors(cases, [*series.keys, "measure"], bounded=True))
+    cases = predictions.select(*keys, F.inline(F.array(*map(case, measures))))
+    (workspace / "errors").store(point_errors(cases, [*keys, "measure"], bounded=True))
     return predictions
 
 
+def _save_models(models: DataFrame, keys: Sequence[str], workspace: Location) -> None:
+    (workspace / "models").store(models.drop("train_loss", "validation_loss"))
+    (workspace / "losses").store(loss_history(models, keys))
+
+
+def _forecast_and_report(
+    changes: DataFrame, series: SeriesOrder, measures: Sequence[str], settings: OneStepSettings, workspace: Location
+) -> DataFrame:
+    predictions, models = forecast_changes(changes, series, measures, settings)
+    _save_models(models, series.keys, workspace)
+    return _report(predictions, series.keys, measures, workspace)
+
+
 def market_volume_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, hyperparameters: Mapping[str, str] | None = None
 ) -> DataFrame:
@@ -207,3 +221,42 @@ def price_volume_forecast(
     predictions = _forecast_and_report(changes, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, settings, workspace)
     predicted = (F.col(f"{measure}_predicted").alias(f"predicted_{measure}") for measure in PRICE_AND_VOLUME)
     return predictions.select("mnemonic", "ts", *PRICE_AND_VOLUME, *predicted)
+
+
+def _score_changes(changes: DataFrame, models: Location, workspace: Location) -> DataFrame:
+    scored = apply_change_models(changes, MINUTES_OF_A_DAY, ["mnemonic"], PRICE_AND_VOLUME, models.load())
+    predictions = _report(scored.filter(F.col("position") > 0), SECURITY_DAY, PRICE_AND_VOLUME, workspace)
+    (workspace / "without_model").store(predictions.filter(~F.col("has_model")).select("mnemonic").distinct())
+    predicted = (F.col(f"{measure}_predicted").alias(f"predicted_{measure}") for measure in PRICE_AND_VOLUME)
+    return predictions.select("mnemonic", "ts", *PRICE_AND_VOLUME, "has_model", *predicted)
+
+
+def score_bars(bars: DataFrame, models: Location, workspace: Location, min_minutes: int = 10) -> DataFrame:
+    """Scoring entry point: forecast the afternoon minutes of valid new bars, but each day's first, by saved models.
+
+    Writes ``predictions``, ``errors`` per security, day and measure, and the securities ``without_model``.
+    """
+    return _score_changes(_security_changes(bars, min_minutes), models, workspace)
+
+
+def saved_model_bar_scoring(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hyperparameters: Mapping[str, str] | None = None,
+    look_back: int = 3,
+    min_minutes: int = 10,
+) -> DataFrame:
+    """Train and save an LSTM per security on its earlier afternoons, and forecast its latest from the saved models.
+
+    Writes ``invalid_bars``, ``models`` with their look-back and scaling, ``losses``, and what ``score_bars`` does.
+    """
+    settings = parse_settings(OneStepSettings(look_back=look_back), hyperparameters)
+    workspace = open_workspace(spark, output, "saved_model_bar_scoring")
+    changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)
+    is_new = F.col("trade_date") == F.max("trade_date").over(Window.partitionBy("mnemonic"))
+    changes = cut_lineage(changes.withColumn("split", F.when(is_new, "test").otherwise("train")))
+    earlier, new = (changes.filter(F.col("split") == split) for split in ("train", "test"))
+    models = fit_change_models(earlier, MINUTES_OF_A_DAY, ["mnemonic"], PRICE_AND_VOLUME, settings)
+    _save_models(cut_lineage(models), ["mnemonic"], workspace)
+    return _score_changes(new, workspace / "models", workspace)

@@ -52,6 +52,9 @@ SCHEMAS = {
     "model_weights": "tensor string, shape array<int>, weights array<double>",
     "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "lineitem": "l_orderkey bigint, l_suppkey bigint, l_quantity double, l_shipdate timestamp_ntz",
+    "orders": "o_orderkey bigint, o_orderdate timestamp_ntz",
+    "supplier": "s_suppkey bigint, s_nationkey int",
 }
 
 
