@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tidecast.llm.texts import chunks
+from tidecast.llm.texts import CHUNK_BYTES, chunks
 from tidecast.operators.skew import broadcast_if_small
 from tidecast.session import cut_lineage, session_setting, shuffle_partitions
 from tidecast.shipping import ship_package
@@ -20,6 +20,7 @@ SCHEMAS = {
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,27 +30,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Corpus:
-    """Rows of text that are spread over at least as many tasks as there are cores, with their size."""
+    """The ``given`` rows with a column of ``text``, and the same ``rows`` spread over the cores."""
 
     rows: DataFrame
-    n_bytes: int
+    given: DataFrame
+    text: str
 
     @classmethod
     def of(cls, df: DataFrame, key: str = "doc_id", text: str = "text") -> "Corpus":
-        """Measure the rows as they are. Only an input with too few splits is shuffled."""
-        per_split = df.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length(text)).alias("n_bytes"))
-        splits, n_bytes = per_split.select(F.count("*"), F.sum("n_bytes")).first()
+        """The rows as they are. Only an input with too few splits, as a pass over the ids shows, is shuffled."""
+        splits = df.select(F.spark_partition_id()).distinct().count()
         cores = df.sparkSession.sparkContext.defaultParallelism
-        return cls(df.repartition(cores, key) if 2 * splits <= cores else df, n_bytes or 0)
+        return cls(df.repartition(cores, key) if 2 * splits <= cores else df, df, text)
 
     @classmethod
     def by_id(cls, df: DataFrame, key: str = "doc_id", text: str = "text") -> "Corpus":
-        """Measure the rows that ``one_row_per_id`` leaves."""
+        """The rows that ``one_row_per_id`` leaves."""
         return cls.of(one_row_per_id(df, key, text), key, text)
 
     def tasks(self, bytes_per_task: int) -> int:
         """How many tasks it takes for each to answer for at most about this much text."""
-        return max(shuffle_partitions(self.rows.sparkSession), -(-self.n_bytes // bytes_per_task))
+        n_bytes = self.given.select(F.sum(F.octet_length(self.text))).first()[0] or 0
+        return max(shuffle_partitions(self.given.sparkSession), -(-n_bytes // bytes_per_task))
 
 
 def one_row_per_id(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -81,8 +83,14 @@ def settle(df: DataFrame) -> DataFrame:
 def map_batches(
     df: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
-    """Run ``compute`` over each task's Arrow batches. It yields the columns of ``schema``, batch by batch."""
-    ship_package(df.sparkSession)
+    """Run ``compute`` over each task's Arrow batches. It yields the columns of ``schema``, batch by batch.
+
+    Unless the session has its own limit, Arrow batches are from now on kept to the size of a chunk. Each task holds
+    several copies of one outside the heap, and Spark's default of 10,000 rows is tens of megabytes of text.
+    """
+    spark = df.sparkSession
+    spark.conf.set(_ARROW_BATCH_BYTES, spark.conf.get(_ARROW_BATCH_BYTES, str(CHUNK_BYTES)))
+    ship_package(spark)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

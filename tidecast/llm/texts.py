@@ -13,6 +13,7 @@ SPANS = "array<struct<start: int, stop: int>>"
 
 # The base of the rolling hash: odd, so that it has an inverse modulo 2^64.
 _BASE = 0x9E3779B97F4A7C15
+_WORDS_AT_ONCE = 1 << 15
 
 
 def slices(weights: np.ndarray, size: int) -> Iterator[slice]:
@@ -122,6 +123,16 @@ class Words(NamedTuple):
         """For every ``width`` consecutive words of one text: the text, and the first word's place in it."""
         return enumerate_within(np.maximum(np.diff(self.offsets) - width + 1, 0))
 
+    def with_final_marks_apart(self) -> "Words":
+        """Make a word of a final full stop or comma after an ASCII letter, which leaves far fewer distinct words."""
+        ends = offsets_of(byte_lengths(self.values))
+        buffer = pa.concat_arrays([self.values]).buffers()[2]
+        last, before = (np.frombuffer(buffer, np.uint8)[ends[1:] - back] for back in (1, 2))
+        parted = (np.diff(ends) > 1) & ((last == ord(".")) | (last == ord(","))) & ((before | 0x20) - ord("a") < 26)
+        ends = np.insert(ends, np.flatnonzero(parted) + 1, ends[1:][parted] - 1).astype(np.int32)
+        values = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), buffer)
+        return Words(values, self.offsets + offsets_of(parted)[self.offsets])
+
     def lists(self) -> pa.Array:
         """Each text's words as a list."""
         return pa.ListArray.from_arrays(self.offsets, self.values)
@@ -150,7 +161,9 @@ class WordTranslator:
         places = np.fromiter(map(self._places.get, distinct, repeat(-1)), np.int32, len(distinct))
         unseen = np.flatnonzero(places < 0)
         places[unseen] = len(self._results) + np.arange(len(unseen))
-        results = pa.concat_arrays([self._results, self._translate(coded.dictionary.take(unseen)).lists()])
+        groups = np.split(unseen, range(_WORDS_AT_ONCE, len(unseen), _WORDS_AT_ONCE))
+        fresh = (self._translate(coded.dictionary.take(group)).lists() for group in groups)
+        results = pa.concat_arrays([self._results, *fresh])
         self._places.update(zip(distinct[unseen], range(len(self._results), self._capacity)))
         self._results = results[: self._capacity]
         lists = results.take(places).take(coded.indices)

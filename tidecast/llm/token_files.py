@@ -29,7 +29,7 @@ from tokenizers import Tokenizer
 from tidecast.llm.corpus import Corpus, map_batches, settle
 from tidecast.llm.rans import FrequencyTable
 from tidecast.llm.shard_files import ShardFile, open_shard, read_manifest, write_manifest
-from tidecast.llm.texts import Words, WordTranslator, byte_lengths, chunks, offsets_of, slices
+from tidecast.llm.texts import Words, WordTranslator, chunks, offsets_of, slices
 from tidecast.operators.skew import task_count
 from tidecast.sources.workspace import Location
 
@@ -60,17 +60,6 @@ def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Words:
     return Words(pa.array(np.concatenate(ids)), offsets_of(np.concatenate(lengths)))
 
 
-def _part_final_marks(words: Words) -> Words:
-    """Make a word of a final full stop or comma after an ASCII letter, so that a word is new once and not thrice."""
-    ends = offsets_of(byte_lengths(words.values))
-    buffer = words.values.buffers()[2]
-    last, before = (np.frombuffer(buffer, np.uint8)[ends[1:] - back] for back in (1, 2))
-    parted = (np.diff(ends) > 1) & ((last == ord(".")) | (last == ord(","))) & np.strings.isalpha(before.view("S1"))
-    ends = np.insert(ends, np.flatnonzero(parted) + 1, ends[1:][parted] - 1).astype(np.int32)
-    values = pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), buffer)
-    return Words(values, words.offsets + offsets_of(parted)[words.offsets])
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Encoder:
     """One tokenizer, and one memory of words, for all tasks of a Python worker."""
@@ -83,7 +72,7 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     translate = WordTranslator(partial(_encode_words, tokenizer), _REMEMBERED_WORDS)
 
     def encode(texts: pa.Array) -> Words:
-        return translate(_part_final_marks(Words.of(texts)))
+        return translate(Words.of(texts).with_final_marks_apart())
 
     probe = pa.array([" One  word, it's\ttwo\r\nwords 12 34 etc. "])
     if encode(probe).values != _encode_texts(tokenizer, probe).values:
