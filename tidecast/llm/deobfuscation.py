@@ -47,6 +47,8 @@ _NOTHING = 0
 # A longer word is decoded in parts of this length, so that it cannot hold up its batch.
 _LATTICE_LENGTH = 128
 _LATTICES_AT_ONCE = 1 << 13
+_TEXT_BYTES_AT_ONCE = 1 << 19
+_GRAMS_IN_MEMORY = 1 << 19
 
 
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -66,23 +68,44 @@ def _last(grams: np.ndarray, n_symbols: int | np.ndarray) -> np.ndarray:
     return grams & ((1 << _SYMBOL_BITS * n_symbols) - 1)
 
 
+def _is_letter(character: str) -> bool:
+    """Combining marks count as letters."""
+    return unicodedata.category(character)[0] in "LM"
+
+
+def _grams(texts: pa.Array) -> np.ndarray:
+    """Each letter, and each word's end, with those before it in the word, packed into one number.
+
+    A digit breaks a word, or the model would learn the corpus's own leetspeak as ordinary spelling.
+    """
+    codes, _ = _code_points(pc.binary_join_element_wise("", pc.utf8_lower(texts.fill_null("")), "", " "))
+    table = np.bincount(codes)
+    present = np.flatnonzero(table)
+    table[present] = np.where([_is_letter(chr(code)) for code in present], _symbols(present), _BREAK)
+    symbols = table[codes]
+    grams = symbols.copy()
+    inside = symbols != _BREAK
+    for _ in range(_ORDER - 1):
+        grams[1:] = np.where(inside, grams, _BREAK)[:-1] << _SYMBOL_BITS | symbols[1:]
+    return grams[1:][inside[1:] | inside[:-1]]
+
+
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """Count each character with those before it in its word. A gram is its symbols packed into one number."""
+    """Count within a task, and pass the counts on whenever they outgrow its memory."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by("gram", use_threads=False)
+        return groups.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
+
     counted = []
-    for chunk in chunks(batches):
-        written, counts = pc.value_counts(Words.of(chunk["text"]).values).flatten()
-        words = Words.of(pc.replace_substring_regex(pc.utf8_lower(written), r"[^\pL\pN\pM]+", " "))
-        codes, lengths = _code_points(pc.binary_join_element_wise("", words.values, "", " "))
-        owners, places = enumerate_within(lengths)
-        symbols = _symbols(codes)
-        grams = sum(np.roll(symbols, back) << _SYMBOL_BITS * back for back in range(_ORDER))
-        grams = _last(grams, np.minimum(places + 1, _ORDER))
-        weights = np.repeat(counts.to_numpy(), np.diff(words.offsets))[owners]
-        both = pa.concat_tables([*counted, pa.table({"gram": grams[places > 0], "n": weights[places > 0]})])
-        counted = [both.group_by("gram", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})]
-        if counted[0].num_rows > 1 << 20:
-            yield from (batch.columns for batch in counted.pop().to_batches())
-    yield from (batch.columns for table in counted for batch in table.to_batches())
+    for chunk in chunks(batches, size=_TEXT_BYTES_AT_ONCE):
+        counted.append(pa.table(list(np.unique(_grams(chunk["text"]), return_counts=True)), ["gram", "n"]))
+        if sum(map(len, counted)) > 3 * _GRAMS_IN_MEMORY:
+            counted = [summed(counted)]
+            if len(counted[0]) > _GRAMS_IN_MEMORY:
+                yield from (batch.columns for batch in counted.pop().to_batches())
+    if counted:
+        yield from (batch.columns for batch in summed(counted).to_batches())
 
 
 class CharacterModel(NamedTuple):
@@ -131,7 +154,7 @@ def readings(character: str, repeats: int, final: bool) -> tuple[tuple[int, floa
     ``repeats`` is 0 for the first of a run of equal characters, 1 for the second of two, and 2 further on in a longer
     run. ``final`` says that the run ends its word, where an exclamation mark is seldom a letter.
     """
-    is_plain = unicodedata.category(character)[0] in "LNM"
+    is_plain = _is_letter(character) or character.isnumeric()
     options = [(ord(character) if is_plain else _BREAK, 0.0)]
     if not is_plain:
         options.append((_NOTHING, _SPACING_COST))
@@ -221,7 +244,7 @@ class Restorer:
         self._translate = WordTranslator(self._decode, capacity=1 << 18)
 
     def __call__(self, texts: pa.Array) -> Words:
-        return self._translate(_join_spaced_letters(Words.of(texts)))
+        return self._translate(_join_spaced_letters(Words.of(pc.ascii_lower(texts))).with_final_marks_apart())
 
     def _decode(self, written: pa.Array) -> Words:
         words = pc.utf8_trim(pc.utf8_lower(written), PUNCTUATION)

@@ -46,10 +46,8 @@ class Lexicon(NamedTuple):
 
     def alarms(self, words: Words) -> np.ndarray:
         """How surely at least one cue marks each text as toxic."""
-        weights = np.array(list(self.cues.values()))
-        evidence = np.zeros(len(words.offsets) - 1)
-        for rows, cues, counts in _cue_counts(words, pa.array(list(self.cues), pa.string())):
-            evidence += np.bincount(rows, weights[cues.indices.to_numpy()] * counts, len(evidence))
+        rows, cues, counts = _cue_counts(words, pa.array(list(self.cues), pa.string()))
+        evidence = np.bincount(rows, np.array(list(self.cues.values()))[cues] * counts, len(words.offsets) - 1)
         return -np.expm1(-self.base - evidence / _lengths(words) ** self.dilution)
 
 
@@ -62,20 +60,27 @@ class ToxicityModel(NamedTuple):
     intercept: float
 
 
-def _cue_counts(words: Words, only: pa.Array | None = None) -> Iterator[tuple[np.ndarray, pa.Array, np.ndarray]]:
-    """For words and then each length of stem: the texts that hold a cue, the cue (coded) and its count there."""
+def _counts_per_text(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Given a number per word, or -1: the texts that hold a number, that number, and how often they hold it."""
+    places = np.flatnonzero(numbers >= 0)
+    rows = np.searchsorted(words.offsets, places, side="right") - 1
+    pairs, counts = np.unique(rows << 32 | numbers[places], return_counts=True)
+    return pairs >> 32, pairs.astype(np.int32), counts
+
+
+def _cue_counts(words: Words, cues: pa.Array) -> tuple[np.ndarray, ...]:
+    """The texts that hold a cue, the cue's place in ``cues``, and how often they hold it."""
+    shortest = min(_STEM_LENGTHS)
+    beginnings = (pc.binary_slice(strings.cast(pa.binary()), 0, shortest) for strings in (words.values, cues))
+    possible = pc.is_in(*beginnings).to_numpy(zero_copy_only=False)
+    words = Words(words.values.filter(possible), offsets_of(possible)[words.offsets])
     coded = words.values.dictionary_encode()
-    rows = np.repeat(np.arange(len(words.offsets) - 1), np.diff(words.offsets))
-    lengths = pc.utf8_length(coded.dictionary)
-    kinds = [coded.dictionary]
+    forms = [coded.dictionary]
     for length in _STEM_LENGTHS:
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(coded.dictionary, 0, length), "", "*")
-        kinds.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
-    for cues in kinds:
-        names = pc.unique(cues).drop_null() if only is None else only
-        numbers = pc.index_in(cues, names).fill_null(-1).to_numpy()[coded.indices.to_numpy()]
-        pairs, counts = np.unique((rows << 32 | numbers)[numbers >= 0], return_counts=True)
-        yield pairs >> 32, pa.DictionaryArray.from_arrays(pairs.astype(np.int32), names), counts
+        forms.append(pc.if_else(pc.greater(pc.utf8_length(stems), length), stems, None))
+    numbers = (pc.index_in(form, cues).fill_null(-1).take(coded.indices).to_numpy() for form in forms)
+    return tuple(map(np.concatenate, zip(*(_counts_per_text(words, own) for own in numbers))))
 
 
 def _restore_examples(batches: Iterator[pa.RecordBatch], characters: Broadcast) -> Iterator[list]:
@@ -88,36 +93,34 @@ def _lengths(words: Words) -> np.ndarray:
     return np.diff(words.offsets) + float(_LENGTH_PADDING)
 
 
-def _tally_cues(chunk: pa.RecordBatch) -> list:
-    """Per cue: its number of toxic examples, and its counts in both classes, damped within each example."""
-    tallies = []
-    for rows, cues, counts in _cue_counts(Words.of(chunk["text"])):
-        toxic, damped = chunk["toxic"].to_numpy()[rows], np.ceil(np.sqrt(counts))
-        values = (toxic, damped * toxic, damped * (1 - toxic))
-        sums = (np.bincount(cues.indices.to_numpy(), value, len(cues.dictionary)) for value in values)
-        tallies.append([cues.dictionary, *(pa.array(total.astype(np.int64)) for total in sums)])
-    return [pa.concat_arrays(column) for column in zip(*tallies)]
+def _tally_words(chunk: pa.RecordBatch) -> list:
+    """Per word, how many toxic and how many clean examples hold it."""
+    words = Words.of(chunk["text"])
+    coded = words.values.dictionary_encode()
+    rows, numbers, _ = _counts_per_text(words, coded.indices.to_numpy())
+    labels = chunk["toxic"].to_numpy()[rows]
+    tallies = (np.bincount(numbers[labels == label], minlength=len(coded.dictionary)) for label in (1, 0))
+    return [coded.dictionary, *tallies]
 
 
 def _list_cues(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
     words = Words.of(chunk["text"])
-    parts = [
-        (chunk["example"].take(rows), cues.indices, pa.array(counts), pa.array(_lengths(words)[rows]))
-        for rows, cues, counts in _cue_counts(words, candidates)
-    ]
-    return [pa.concat_arrays(column) for column in zip(*parts)]
+    rows, cues, counts = _cue_counts(words, candidates)
+    return [chunk["example"].take(rows), cues, counts, _lengths(words)[rows]]
 
 
 def _candidates(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The cues that lean most clearly to the toxic examples."""
-    tallies = map_texts(examples, _tally_cues, "cue string, n_toxic bigint, toxic bigint, clean bigint")
-    sums = tallies.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("n_toxic", "toxic", "clean")))
+    """The cues that lean most clearly to the toxic examples. A stem has the tallies of all its words."""
+    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
+    words = map_texts(examples, _tally_words, "word string, toxic bigint, clean bigint").groupBy("word").agg(*totals)
+    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+    sums = words.withColumn("cue", F.explode(F.array("word", *stems))).dropna().groupBy("cue").agg(*totals)
     size = F.octet_length("text") + 1
     prior = examples.select((F.sum(size * F.col("toxic")) + 1) / (F.sum(size) + 2)).first()[0] or 0.5
     toxic, clean = F.col("toxic"), F.col("clean") + 0.5
     share = toxic / (toxic + clean)
     likelihood_ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
-    leaning = sums.filter((F.col("n_toxic") >= 2) & (share > prior))
+    leaning = sums.filter((toxic >= 2) & (share > prior))
     return leaning.orderBy(likelihood_ratio.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
 
 
@@ -216,7 +219,8 @@ def _calibrate(examples: DataFrame, lexicon: Lexicon) -> list[float]:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return Corpus.of(docs.select(docs["doc_id"].cast("bigint"), F.make_valid_utf8("text").alias("text"))).rows
+    spread = Corpus.of(docs.select(docs["doc_id"].cast("bigint"), "text")).rows
+    return spread.withColumn("text", F.make_valid_utf8("text"))
 
 
 def fit_toxicity(
