@@ -34,6 +34,8 @@ _DILUTIONS = (0.0, 0.5, 1.0)
 _LENGTH_PADDING = 30
 # A text is diluted more only if that lowers the loss by at least this share.
 _WORTHWHILE_GAIN = 0.1
+# With many examples, even a slight lean of a common word is significant, but it is no cue.
+_LEAST_ODDS_RATIO = 2
 _MAX_SWEEPS = 100
 
 
@@ -103,10 +105,22 @@ def _tally_words(chunk: pa.RecordBatch) -> list:
     return [coded.dictionary, *tallies]
 
 
+def _sum_strengths(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
+    """Per candidate, its total strength in these texts at each dilution."""
+    words = Words.of(chunk["text"])
+    rows, cues, counts = _cue_counts(words, candidates)
+    strengths = (counts / _lengths(words)[rows] ** dilution for dilution in _DILUTIONS)
+    present, places = np.unique(cues, return_inverse=True)
+    return [present, *(np.bincount(places, own) for own in strengths)]
+
+
 def _list_cues(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
+    """Per text, its length and the candidates that it holds, with their counts."""
     words = Words.of(chunk["text"])
     rows, cues, counts = _cue_counts(words, candidates)
-    return [chunk["example"].take(rows), cues, counts, _lengths(words)[rows]]
+    order, offsets = np.argsort(rows), offsets_of(np.bincount(rows, minlength=chunk.num_rows))
+    lists = (pa.ListArray.from_arrays(offsets, values[order].astype(np.int32)) for values in (cues, counts))
+    return [chunk["digest"], _lengths(words), *lists]
 
 
 def _candidates(examples: DataFrame, max_cues: int) -> pa.Array:
@@ -120,7 +134,7 @@ def _candidates(examples: DataFrame, max_cues: int) -> pa.Array:
     toxic, clean = F.col("toxic"), F.col("clean") + 0.5
     share = toxic / (toxic + clean)
     likelihood_ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
-    leaning = sums.filter((toxic >= 2) & (share > prior))
+    leaning = sums.filter((toxic >= 2) & (toxic / clean > _LEAST_ODDS_RATIO * prior / (1 - prior)))
     return leaning.orderBy(likelihood_ratio.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
 
 
@@ -169,28 +183,29 @@ def _fit_weights(
 def _fit_lexicon(examples: DataFrame, max_cues: int, penalty: float) -> Lexicon:
     """Fit weights at each dilution, and keep those that explain the examples best."""
     names = _candidates(examples, max_cues)
-
-    def cues_of(label: int) -> DataFrame:
-        chosen = examples.filter(F.col("toxic") == label).withColumn("example", F.xxhash64("text"))
-        return map_texts(chosen, partial(_list_cues, candidates=names), "example bigint, cue int, n int, length double")
-
-    strengths = (F.round(F.sum(F.col("n") / F.col("length") ** dilution), 8) for dilution in _DILUTIONS)
-    clean_cues, *clean_strengths = map(np.asarray, cues_of(0).groupBy("cue").agg(*strengths).toArrow().columns)
-    found = cues_of(1).toArrow().sort_by([("cue", "ascending"), ("example", "ascending")])
-    hashes, cues, counts, lengths = map(np.asarray, found.columns)
-    _, firsts, numbers = np.unique(hashes, return_index=True, return_inverse=True)
-    n_clean, n_toxic = examples.select(*(F.count_if(F.col("toxic") == label) for label in (0, 1))).first()
+    clean, toxic = (examples.filter(F.col("toxic") == label) for label in (0, 1))
+    columns = [f"strength{i}" for i in range(len(_DILUTIONS))]
+    sums = map_texts(clean, partial(_sum_strengths, candidates=names), f"cue int, {' double, '.join(columns)} double")
+    totals = sums.groupBy("cue").agg(*(F.round(F.sum(column), 8) for column in columns))
+    clean_cues, *clean_strengths = map(np.asarray, totals.toArrow().columns)
+
+    schema = "digest bigint, length double, cues array<int>, counts array<int>"
+    listed = map_texts(toxic.withColumn("digest", F.xxhash64("text")), partial(_list_cues, candidates=names), schema)
+    found = listed.toArrow().sort_by("digest")
+    entries = [pc.list_parent_indices(found["cues"]), pc.list_flatten(found["cues"]), pc.list_flatten(found["counts"])]
+    numbers, cues, counts = map(np.asarray, pa.table(entries, ["example", "cue", "n"]).sort_by("cue").columns)
+    lengths, n_toxic, n_clean = found["length"].to_numpy(), len(found), clean.count()
 
     lowest = np.inf
-    for dilution, clean in zip(_DILUTIONS, clean_strengths):
+    for dilution, in_clean in zip(_DILUTIONS, clean_strengths):
         # In a toxic text of the usual length a cue is equally strong at every dilution, so losses can be compared.
-        unit = float(np.median(lengths[firsts]) ** dilution) if len(firsts) else 1.0
+        unit = float(np.median(lengths) ** dilution) if n_toxic else 1.0
         # The base weight is that of one more cue, which every example has once.
         weights, loss = _fit_weights(
             np.append(numbers, np.arange(n_toxic)),
             np.append(cues, np.full(n_toxic, len(names))),
-            np.append(unit * counts / lengths**dilution, np.ones(n_toxic)),
-            np.append(unit * np.bincount(clean_cues, clean, len(names)), n_clean),
+            np.append(unit * counts / lengths[numbers] ** dilution, np.ones(n_toxic)),
+            np.append(unit * np.bincount(clean_cues, in_clean, len(names)), n_clean),
             penalty,
         )
         if loss < lowest * (1 - _WORTHWHILE_GAIN):
