@@ -194,7 +194,7 @@ def test_the_power_grid_survives_a_stop_and_replayed_deliveries(spark, awkward,
     with pytest.raises(KeyboardInterrupt):
         meters.meter_grid_upsert(spark, awkward, workspace.path)
     assert_same_rows(meters.meter_grid_upsert(spark, awkward, workspace.path), in_one_load)
-    assert len(calls) == 4 + 4
+    assert sum("/grid/" in table.folder.path for table in calls) == 4 + 4
     grid = meters.PowerGrid(workspace / "grid")
     grid.merge(read_readings(spark, awkward).filter("global_active_power IN (1, 5)"))
     assert_same_rows(grid.read(), in_one_load)

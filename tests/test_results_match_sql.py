@@ -5,6 +5,7 @@ import pytest
 from tests.support import assert_matches_sql
 from tidecast.cli import find_jobs
 from tidecast.plans import (
+    demand_sql,
     events_sql,
     forecasts_sql,
     images_sql,
@@ -22,7 +23,7 @@ from tidecast.streaming import results_sql
 
 JOBS = find_jobs()
 MODULES = [
-    *(events_sql, forecasts_sql, images_sql, ingest_sql, loads_sql, meters_sql, plants_sql),
+    *(demand_sql, events_sql, forecasts_sql, images_sql, ingest_sql, loads_sql, meters_sql, plants_sql),
     *(runs_sql, scores_sql, series_sql, serving_sql, trading_sql, results_sql),
 ]
 SQL = {name.lower(): sql for module in MODULES for name, sql in vars(module).items() if name.lower() in JOBS}
