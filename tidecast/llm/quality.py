@@ -21,19 +21,27 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 def _with_repeat_words(df: DataFrame) -> DataFrame:
     """Count the ``words`` that lie in a window which occurs twice or more in the same text."""
-    words, windows, ordered, starts = map(F.col, ("words", "windows", "ordered", "starts"))
+    words, hashes, ordered, starts = map(F.col, ("words", "hashes", "ordered", "starts"))
     firsts = F.when(F.size(words) >= REPEAT_WINDOW, F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW))
-    placed = F.transform(windows, lambda window, i: F.struct(window.alias("window"), i.alias("start")))
 
-    def has_twin(entry: Column, i: Column) -> Column:
-        return entry["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+    def window(start: Column) -> list[Column]:
+        return [words[start + k] for k in range(REPEAT_WINDOW)]
 
+    def with_twins(entries: Column) -> Column:
+        """The starts of those of the sorted entries whose key a neighbour has too."""
+        twins = F.filter(entries, lambda own, i: own["key"].isin(*(F.get(entries, i + k)["key"] for k in (-1, 1))))
+        return twins["start"]
+
+    by_hash = F.transform(hashes, lambda value, i: F.struct(value.alias("key"), i.alias("start")))
+    by_words = F.transform("suspects", lambda i: F.struct(F.concat_ws(" ", *window(i)).alias("key"), i.alias("start")))
     newly_covered = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
     steps = {
-        "windows": F.transform(firsts, lambda i: F.concat_ws(" ", *(words[i + k] for k in range(REPEAT_WINDOW)))),
-        # Most texts repeat no window, and hashing finds that out more cheaply than sorting.
-        "ordered": F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(placed)),
-        "starts": F.sort_array(F.filter(ordered, has_twin)["start"]),
+        "hashes": F.transform(firsts, lambda i: F.xxhash64(*window(i))),
+        # Most texts repeat no window and need no sorting. In the others, only windows with equal hashes are built.
+        "ordered": F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), F.sort_array(by_hash)),
+        "suspects": with_twins(ordered),
+        "compared": F.sort_array(by_words),
+        "starts": F.sort_array(with_twins(F.col("compared"))),
         "n_repeat_words": F.coalesce(F.aggregate(newly_covered, F.lit(0), lambda total, n: total + n), F.lit(0)),
     }
     for name, column in steps.items():
@@ -54,10 +62,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "source",
         F.array_remove(F.split(text, r"\s+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
-        F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
-        F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
+        F.concat_ws("", F.regexp_extract_all(text, F.lit(rf"[\p{{Lu}}{SYMBOLS}]+"), 0)).alias("marks"),
     )
+    n_capitals = F.length(F.translate("marks", SYMBOLS, ""))
     counts = {
+        "n_capitals": n_capitals,
+        "n_symbols": F.length("marks") - n_capitals,
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
         "n_lines": F.size("lines"),
