@@ -48,7 +48,8 @@ def forecast_response_parsing(spark: SparkSession, data_dir: str, output: str |
 def forecast_request_serving(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer the logged requests with the stored ``path_lstm``; one row per requested quantile and time.
 
-    Writes ``rejected`` requests, and ``responses`` with one JSON response per request.
+    Writes ``rejected`` requests, and ``responses`` with one JSON response per request; one of over 32 MiB
+    continues in rows of rising ``part_no``.
     """
     workspace = open_workspace(spark, output, "forecast_request_serving")
     model = load_path_model(read_table(spark, data_dir, "model_weights"))

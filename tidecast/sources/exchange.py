@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tidecast.functions.arrays import section
 from tidecast.functions.json_values import json_int, json_number, json_numbers, parse_json_as
 from tidecast.functions.timestamps import parse_datetime, shift
-from tidecast.functions.values import parse_number
+from tidecast.functions.values import parse_number, quotient
+from tidecast.operators.ordered import SUM, SeriesOrder, running
 from tidecast.operators.prepare import with_computed
+from tidecast.operators.skew import hot_keys
 from tidecast.sources.record_files import JSON_OPTIONS, RECORD_FIELDS, to_file_layout
 
 DEFAULT_SAMPLES = 100
 DEFAULT_QUANTILES = ("0.1", "0.5", "0.9")
+RESPONSE_PART_BYTES = 32 << 20
 
 REQUEST_SCHEMA = f"instances array<struct<{RECORD_FIELDS}>>"
 _INSTANCES = "instances: array<struct<start: string, target: array<variant>>>"
@@ -116,24 +119,45 @@ def requested_series(exchanges: DataFrame) -> DataFrame:
     )
 
 
-def encode_responses(exchanges: DataFrame, answers: DataFrame, horizon: int) -> DataFrame:
-    """One JSON ``response`` per readable request. An instance that was not answered gives ``null``.
-
-    ``answers`` has a row per instance, with the levels in ``quantiles``, and ``values`` and ``samples``
-    that hold one run of ``horizon`` numbers per level and per path.
-    """
+def _prediction_text(horizon: int) -> Column:
+    """The stretch of its instance's JSON prediction that a row of answers holds."""
 
     def runs(flat: str) -> Column:
         starts = F.when(F.array_size(flat) > 0, F.sequence(F.lit(0), F.array_size(flat) - 1, F.lit(horizon)))
         return F.transform(starts, lambda start: section(flat, start, horizon))
 
-    quantiles = F.map_from_arrays("quantiles", F.coalesce(runs("values"), F.array()))
-    prediction = F.to_json(F.struct(quantiles.alias("quantiles"), runs("samples").alias("samples")), JSON_OPTIONS)
-    answered = answers.select("file_id", "instance_no", prediction.alias("prediction"))
-    readable = exchanges.filter(F.isnotnull("instances"))
-    asked = readable.select("file_id", F.posexplode_outer("instances").alias("instance_no", "instance"))
-    text = F.when(F.isnotnull("instance_no"), F.coalesce("prediction", F.lit("null"))).alias("text")
-    in_order = F.sort_array(F.collect_list(F.struct("instance_no", text)))["text"]
-    response = F.concat(F.lit('{"predictions":['), F.array_join(in_order, ","), F.lit("]}"))
-    joined = asked.join(answered, ["file_id", "instance_no"], "left")
-    return joined.groupBy("file_id").agg(response.alias("response"))
+    has_samples = F.array_size("samples") > 0
+    quantiles = F.to_json(F.map_from_arrays("quantiles", F.coalesce(runs("values"), F.array())), JSON_OPTIONS)
+    opening = F.concat_ws("", F.lit('{"quantiles":'), quantiles, F.when(has_samples, ',"samples":['))
+    paths = F.array_join(F.transform(runs("samples"), lambda path: F.to_json(path, JSON_OPTIONS)), ",")
+    closing = F.when(F.col("is_last"), F.when(has_samples, "]}").otherwise("}"))
+    return F.concat_ws("", F.when(F.col("block") == 0, opening).otherwise(","), paths, closing)
+
+
+def encode_responses(
+    exchanges: DataFrame, answers: DataFrame, horizon: int, part_bytes: int = RESPONSE_PART_BYTES
+) -> DataFrame:
+    """One JSON ``response`` per readable request. An instance that was not answered gives ``null``.
+
+    ``answers`` are those of ``models.stored_recurrent.answer_requests``. No row can hold gigabytes, so a response
+    of more than about ``part_bytes`` continues in further rows, to be joined in the order of ``part_no``.
+    """
+    instance = ["file_id", "instance_no"]
+    answered = answers.select(*instance, "block", "is_last", _prediction_text(horizon).alias("text"))
+    asked = exchanges.filter(F.isnotnull("instances")).select(
+        "file_id", F.array_size("instances").alias("count"), F.posexplode_outer("instances").alias("instance_no", "_")
+    )
+    joined = asked.join(answered, instance, "left").fillna({"block": 0, "is_last": True})
+
+    number = F.coalesce("instance_no", F.lit(0))
+    before = F.when(F.col("block") == 0, F.when(number == 0, '{"predictions":[').otherwise(","))
+    prediction = F.when(F.isnotnull("instance_no"), F.coalesce("text", F.lit("null")))
+    after = F.when(F.col("is_last") & (number >= F.col("count") - 1), "]}")
+    stretches = joined.select(*instance, "block", F.concat_ws("", before, prediction, after).alias("text"))
+
+    long = hot_keys(answers, ["file_id"], F.array_size("samples") + horizon)
+    order = SeriesOrder(["file_id"], ["instance_no", "block"], long)
+    placed = running(stretches, order, {"offset": (SUM, F.octet_length("text"))}, inclusive=False)
+    part_no = quotient(F.coalesce("offset", F.lit(0)), part_bytes).alias("part_no")
+    in_order = F.sort_array(F.collect_list(F.struct(*order.order, "text")))["text"]
+    return placed.groupBy("file_id", part_no).agg(F.array_join(in_order, "").alias("response"))
