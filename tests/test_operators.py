@@ -42,6 +42,12 @@ def test_a_gap_longer_than_one_array_is_filled_exactly(spark):
     assert filled.select(F.count("*"), F.count_distinct("ts"), F.sum("value")).first() == (10_001, 10_001, 3)
 
 
+def test_a_long_gap_of_one_key_is_filled_by_many_tasks(spark):
+    filled = grid.resample_sum(panel(spark, [1, 2], minutes=[0, 2_000_000]), ["key"], ["value"], MINUTE)
+    per_task = [rows for _, rows in filled.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2_000_001 and max(per_task) < 400_000
+
+
 def test_differences_become_lagged_sequences(spark):
     changes = features.difference(panel(spark, [140, 60, 0, 30, 0]), IN_TIME, ["value"], missing="drop")
     lagged = features.lag_features(changes, IN_TIME, ["value_change", "value"], look_back=2)

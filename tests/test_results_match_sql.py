@@ -33,11 +33,14 @@ SIZE_DEPENDENT = [
     "bar_lag_features",
     "best_epoch",
     "context_windows",
+    "forecast_anchor_comparison",
     "forecast_beside_actuals",
+    "hourly_event_forecast_errors",
     "keep_first_date",
     "load_matrix_export",
     "matrix_file_ingest",
     "max_normalize_on_training",
+    "meter_day_ahead_examples",
     "meter_forward_fill",
     "meter_frequency_check",
     "named_confusion_counts",

@@ -43,10 +43,11 @@ def aggregate_buckets(
     return bucketed.groupBy(*keys, time).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
-def fill_gaps(buckets: DataFrame, series: SeriesOrder, freq: timedelta) -> DataFrame:
+def fill_gaps(buckets: DataFrame, series: SeriesOrder, freq: timedelta, bounded: bool = False) -> DataFrame:
     """Add a row of NULLs for every bucket missing between a series' first and last.
 
-    Keyed series stay partitioned by key for the windows that follow. The gaps of a single series are spread.
+    One stray date can open a gap of millions of buckets, so gaps are filled in chunks by all tasks. Pass ``bounded``
+    when the keys limit a series' time span, as a day does; the rows then stay partitioned by key.
     """
     (time,) = series.order
     spaced = looking_back(buckets, series, 1, lambda window: {"_previous": F.lag(time).over(window)})
@@ -54,7 +55,7 @@ def fill_gaps(buckets: DataFrame, series: SeriesOrder, freq: timedelta) -> DataF
     back = F.col("_back")
     is_observed = back == 0
     values = [column for column in buckets.columns if column not in (*series.keys, time)]
-    return explode_range(spaced, "_back", F.col("_periods"), spread=not series.keys).select(
+    return explode_range(spaced, "_back", F.col("_periods"), spread=not bounded).select(
         *series.keys,
         shift(time, -back, freq).alias(time),
         *(F.when(is_observed, F.col(column)).alias(column) for column in values),
@@ -68,10 +69,11 @@ def resample(
     aggregates: Mapping[str, Column],
     time: str = "ts",
     origin: datetime = EPOCH,
+    bounded: bool = False,
 ) -> DataFrame:
     """Aggregate each series onto a grid from its first to its last bucket; ``n_obs`` counts the rows."""
     buckets = aggregate_buckets(df, keys, freq, {"n_obs": F.count("*"), **aggregates}, time, origin)
-    return fill_constant(fill_gaps(buckets, SeriesOrder(keys, [time]), freq), ["n_obs"])
+    return fill_constant(fill_gaps(buckets, SeriesOrder(keys, [time]), freq, bounded), ["n_obs"])
 
 
 def resample_sum(
@@ -81,10 +83,11 @@ def resample_sum(
     freq: timedelta,
     time: str = "ts",
     origin: datetime = EPOCH,
+    bounded: bool = False,
 ) -> DataFrame:
     """Sum onto a grid. A bucket with nothing to sum gives 0."""
     sums = {column: F.sum(column) for column in columns}
-    return fill_constant(resample(df, keys, freq, sums, time, origin), columns)
+    return fill_constant(resample(df, keys, freq, sums, time, origin, bounded), columns)
 
 
 def resample_mean(
@@ -94,6 +97,7 @@ def resample_mean(
     freq: timedelta,
     time: str = "ts",
     origin: datetime = EPOCH,
+    bounded: bool = False,
 ) -> DataFrame:
     """Average onto a grid. A bucket with nothing to average stays NULL."""
-    return resample(df, keys, freq, {column: F.avg(column) for column in columns}, time, origin)
+    return resample(df, keys, freq, {column: F.avg(column) for column in columns}, time, origin, bounded)

@@ -19,11 +19,16 @@ HOURLY = SeriesOrder(["event_type"], ["ts"])
 ANCHORS = ("previous", "current", "stale")
 
 
-def _predicted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly totals with the ``fitted`` change: one line through all types' scaled training changes."""
+def _hourly_totals(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesOrder]:
+    """Each event type's totals on an hourly grid, which is measured since a stray date can make it very long."""
     events = read_table(spark, data_dir, "events").filter(F.isnotnull("event_type"))
-    grid = resample_sum(cast_measures(events, ["value"]), HOURLY.keys, ["value"], HOUR)
-    examples = cut_lineage(change_examples(grid, HOURLY, "value"))
+    grid = cut_lineage(resample_sum(cast_measures(events, ["value"]), HOURLY.keys, ["value"], HOUR))
+    return grid, SeriesOrder.measured(grid, HOURLY.keys, HOURLY.order)
+
+
+def _predicted_changes(grid: DataFrame, series: SeriesOrder) -> DataFrame:
+    """Hourly totals with the ``fitted`` change: one line through all types' scaled training changes."""
+    examples = cut_lineage(change_examples(grid, series, "value"))
     is_training = F.col("split") == "train"
     ranges = minmax_fit(examples, HOURLY.keys, ["x", "y"], is_training)
     scaled = minmax_scale(examples, ranges, HOURLY.keys, ["x", "y"])
@@ -33,16 +38,18 @@ def _predicted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_event_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each event type's next hourly total can be forecast from its last change."""
-    predicted = undifference(_predicted_changes(spark, data_dir), HOURLY, "value", "fitted")
-    errors = point_errors(predicted.filter(F.col("split") == "test"), HOURLY.keys, "value", bounded=True)
+    grid, series = _hourly_totals(spark, data_dir)
+    predicted = undifference(_predicted_changes(grid, series), series, "value", "fitted")
+    errors = point_errors(predicted.filter(F.col("split") == "test"), HOURLY.keys, "value", bounded=series.hot is None)
     return errors.select("event_type", F.col("n_cases").alias("n_test"), "rmse", "nrmse", "mad", "nmad")
 
 
 def forecast_anchor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same forecast scored under each ``anchor`` of ``undifference``: how much does leakage flatter it?"""
-    predicted = _predicted_changes(spark, data_dir)
+    grid, series = _hourly_totals(spark, data_dir)
+    predicted = _predicted_changes(grid, series)
     for anchor in ANCHORS:
-        predicted = undifference(predicted, HOURLY, "value", "fitted", anchor, anchor)
+        predicted = undifference(predicted, series, "value", "fitted", anchor, anchor)
     cases = to_long(predicted.filter(F.col("split") == "test"), ["event_type", "value"], ANCHORS, "predicted")
-    errors = point_errors(cases, ["event_type", "measure"], "value", bounded=True)
+    errors = point_errors(cases, ["event_type", "measure"], "value", bounded=series.hot is None)
     return errors.withColumnsRenamed({"measure": "anchor", "n_cases": "n_test"})

@@ -95,7 +95,7 @@ def market_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def _filled_minutes(bars: DataFrame) -> DataFrame:
     """Each security's daily minute grid of means, with ``price`` carried forward and ``volume`` zeroed."""
     means = bars.withColumnsRenamed({"start_price": "mean_price", "traded_volume": "mean_volume"})
-    grid = resample_mean(_of_securities(means), SECURITY_DAY, ["mean_price", "mean_volume"], MINUTE)
+    grid = resample_mean(_of_securities(means), SECURITY_DAY, ["mean_price", "mean_volume"], MINUTE, bounded=True)
     both = grid.withColumns({"price": F.col("mean_price"), "volume": F.col("mean_volume")})
     return fill_constant(forward_fill(both, MINUTES_OF_A_DAY, ["price"]), ["volume"])
 
@@ -122,7 +122,8 @@ def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | No
     """
     workspace = open_workspace(spark, output, "volume_supervised_table")
     ranges = range_columns(["x", "y"])
-    grid = resample_sum(_of_securities(read_bars(spark, data_dir)), SECURITY_DAY, ["traded_volume"], MINUTE)
+    bars = _of_securities(read_bars(spark, data_dir))
+    grid = resample_sum(bars, SECURITY_DAY, ["traded_volume"], MINUTE, bounded=True)
     pairs = change_examples(grid, MINUTES_OF_A_DAY, "traded_volume")
     scaled = minmax_fit_scale(pairs, SECURITY_DAY, ["x", "y"], F.col("split") == "train")
     columns = ["mnemonic", "ts", "split", "x", "y", "x_scaled", "y_scaled"]
