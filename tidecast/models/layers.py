@@ -6,7 +6,9 @@ that output and gives the gradients of the input and of the weights.
 """
 
 import math
-from collections.abc import Callable
+from collections import ChainMap, deque
+from collections.abc import Callable, Sequence
+from itertools import cycle
 
 import numpy as np
 
@@ -15,6 +17,9 @@ from tidecast.sources.model_store import Shapes, Tensors
 Backward = Callable[[np.ndarray], tuple[np.ndarray | None, Tensors]]
 State = tuple[np.ndarray, np.ndarray]
 
+# The weights' gradient is summed over this many steps by one matrix product, whose factors still fit in the cache.
+_WAVES_PER_PRODUCT = 16
+
 
 def initial_tensors(shapes: Shapes, rng: np.random.Generator) -> Tensors:
     """Zero biases and Xavier-uniform weights (Glorot and Bengio, 2010)."""
@@ -128,9 +133,9 @@ class Lstm:
 
     def __init__(self, tensors: Tensors, prefix: str = "") -> None:
         self._names = [prefix + name for name in "wub"]
-        self._matrix = np.column_stack([tensors[name] for name in self._names])
-        self._halved = halve_logistic_gates(self._matrix)
-        self.units = len(self._matrix) // 4
+        self.matrix = np.column_stack([tensors[name] for name in self._names])
+        self._halved = halve_logistic_gates(self.matrix)
+        self.units = len(self.matrix) // 4
 
     def step(self, x: np.ndarray, state: State) -> State:
         """Advance the hidden and cell state by one input."""
@@ -139,33 +144,69 @@ class Lstm:
         seen[-1] = 1
         return lstm_cell(self._halved @ seen, cell)
 
-    def run(self, x: np.ndarray) -> tuple[np.ndarray, State, Backward]:
-        """The hidden states over a sequence from zero state, the final states and the backward function.
-
-        Given the gradient of only the last few hidden states, that function goes only so far back.
-        """
-        tape, hidden = _tape(x, self.units, self._matrix.dtype)
-        gates, cells = [], [hidden[0]]
-        for t in range(len(x)):
-            gates.append(self._halved @ tape[t])
-            hidden[t + 1], cell = lstm_cell(gates[t], cells[t])
-            cells.append(cell)
-
-        def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
-            inputs = x.shape[1]
-            d_matrix = np.zeros_like(self._matrix)
-            d_hidden = 0.0
-            d_cell = 0.0
-            d_x = np.empty((len(d_out), *x.shape[1:]), d_matrix.dtype)
-            for t in range(-1, -len(d_out) - 1, -1):
-                d_gates, d_cell = lstm_cell_gradient(gates[t], cells[t - 1], cells[t], d_out[t] + d_hidden, d_cell)
-                d_matrix += d_gates @ tape[t - 1].T
-                d_tape = self._matrix.T @ d_gates
-                d_x[t] = d_tape[:inputs]
-                d_hidden = d_tape[inputs:-1]
-            return d_x, dict(zip(self._names, (d_matrix[:, :inputs], d_matrix[:, inputs:-1], d_matrix[:, -1])))
-
-        return hidden[1:], (hidden[-1], cells[-1]), backward
+    def tensors_in(self, padded: np.ndarray) -> Tensors:
+        """Name the parts of an array whose last columns are laid out like ``matrix``."""
+        w, u, b = np.split(padded[:, -self.matrix.shape[1] :], [-1 - self.units, -1], axis=1)
+        return dict(zip(self._names, (w, u, b[:, 0])))
+
+
+def run_stacked(
+    layers: Sequence[Lstm], x: np.ndarray, masks: Sequence[np.ndarray | float] = (), is_training: bool = False
+) -> tuple[np.ndarray, list[State], Backward | None]:
+    """Run equally wide LSTMs on top of each other from zero state, multiplying each one's output by its mask.
+
+    Returns the top layer's outputs, every layer's final state and, in training, the backward function. In wave ``w``
+    layer ``k`` takes its step ``w - k``, so one array operation advances all layers. With a shard's few windows per
+    batch it is the number of such operations, not their size, that takes the time.
+    """
+    steps, inputs, batch = x.shape
+    depth, units, precision = len(layers), layers[0].units, layers[0].matrix.dtype
+    width, waves = max(inputs, units), steps + depth - 1
+    given, below, own = slice(width - inputs, width), slice(width - units, width), slice(width, -1)
+    matrices = np.zeros((depth, 4 * units, width + units + 1), precision)
+    for matrix, layer in zip(matrices, layers):
+        matrix[:, -layer.matrix.shape[1] :] = layer.matrix
+    halved = np.array([halve_logistic_gates(matrix).T for matrix in matrices]).mT
+    mask = np.ones((units, depth, batch), precision)
+    for number, factors in enumerate(masks):
+        mask[:, number] = factors
+
+    # One allocation, which the allocator keeps for the next batch; several would be paged in anew each time.
+    memory = np.zeros((waves + 1, width + units + 1 + 4 * units * is_training, depth, batch), precision)
+    tape, kept_gates = np.split(memory, [width + units + 1], axis=1)
+    tape[:steps, given, 0] = x
+    # A layer that is still waiting for its first step gets no bias either, which keeps its state at 0.
+    tape[:, -1] = np.tri(waves + 1, depth)[:, :, None]
+    gates = kept_gates if is_training else np.empty((1, 4 * units, depth, batch), precision)
+    cells = deque([np.zeros_like(mask)], maxlen=None if is_training else depth)
+    for seen, upcoming, current in zip(tape, tape[1:], cycle(gates)):
+        np.matmul(halved, seen.swapaxes(0, 1), out=current.swapaxes(0, 1))
+        hidden, cell = lstm_cell(current, cells[-1])
+        upcoming[own] = hidden
+        upcoming[below, 1:] = (hidden * mask)[:, :-1]
+        cells.append(cell)
+
+    def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
+        transposed = np.ascontiguousarray(matrices.mT)
+        d_x = np.empty((waves, inputs, batch), precision)
+        d_matrices = np.zeros_like(matrices)
+        pending = np.zeros((depth, 4 * units, _WAVES_PER_PRODUCT, batch), precision)
+        d_seen, d_passed, d_cell = np.zeros_like(tape[0]), np.zeros_like(mask), 0.0
+        for wave in reversed(range(waves)):
+            d_passed[:, :-1] = d_seen[below, 1:]
+            d_passed[:, -1] = d_out[wave - depth + 1] if wave >= depth - 1 else 0
+            d_hidden = d_passed * mask + d_seen[own]
+            d_gates, d_cell = lstm_cell_gradient(gates[wave], cells[wave], cells[wave + 1], d_hidden, d_cell)
+            pending[:, :, wave % _WAVES_PER_PRODUCT] = by_layer = d_gates.swapaxes(0, 1)
+            np.matmul(transposed, by_layer, out=d_seen.swapaxes(0, 1))
+            d_x[wave] = d_seen[given, 0]
+            if wave % _WAVES_PER_PRODUCT == 0:
+                stretch = tape[wave : wave + _WAVES_PER_PRODUCT].transpose(2, 1, 0, 3).reshape(depth, len(d_seen), -1)
+                d_matrices += pending.reshape(depth, 4 * units, -1)[:, :, : stretch.shape[2]] @ stretch.mT
+        return d_x[:steps], dict(ChainMap(*map(Lstm.tensors_in, layers, d_matrices)))
+
+    states = [(tape[steps + k, own, k], cells[k - depth][:, k]) for k in range(depth)]
+    return tape[depth:, own, -1] * mask[:, -1], states, backward if is_training else None
 
 
 def gru(tensors: Tensors, name: str, x: np.ndarray) -> tuple[np.ndarray, Backward]:
