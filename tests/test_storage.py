@@ -22,6 +22,7 @@ from tidecast.sources.matrix_files import read_matrices, write_matrices
 from tidecast.sources.model_store import ModelError, load_model, load_tensors, save_model
 from tidecast.sources.record_files import read_record_folder
 from tidecast.sources.tables import SCHEMAS, read_table
+from tidecast.sources.workspace import Location
 
 PAIRS = "key int, value bigint"
 
@@ -59,6 +60,32 @@ def test_batches_merge_by_key_once_each_and_through_compaction(spark, workspace,
         table.add(frame(spark, [], PAIRS), 7)
 
 
+def test_a_lookup_opens_only_its_own_partitions_of_the_history(spark, workspace, monkeypatch):
+    monkeypatch.setattr(incremental, "BATCHES_PER_COMPACTION", 2)
+    table = IncrementalTable(workspace, PAIRS, ["key"], add_up, partition_by=F.col("key"))
+    for _ in range(2):
+        table.add(frame(spark, [(key, 1) for key in range(10)], PAIRS))
+    ends = frame(spark, [(0,), (9,), (-1,)], "key int")
+    found, absent = table.read(matching=ends), table.lacking(ends, ["key"])
+    assert_same_rows(found, [(0, 2), (9, 2)])
+    assert_same_rows(absent, [(-1,)])
+    # Two of the ten keys share a partition.
+    assert [len(rows.inputFiles()) for rows in (found, absent, table.read())] == [2, 2, 9]
+    assert table.read(matching=ends.filter("key < 0")).isEmpty()
+
+
+def test_batches_are_counted_without_listing_them(workspace, monkeypatch):
+    listed = []
+    children = Location.children
+    monkeypatch.setattr(Location, "children", lambda folder: listed.append(folder.path) or children(folder))
+    for count in range(35):
+        listed.clear()
+        assert IncrementalTable(workspace, PAIRS).n_batches() == count
+        assert workspace.path not in listed and len(listed) <= 2 * count.bit_length() + 1
+        with (workspace / f"batch-{count:012d}").new_version():
+            pass
+
+
 def test_a_failed_batch_leaves_nothing_and_can_be_retried(spark, workspace):
     table = IncrementalTable(workspace, PAIRS)
     rows = frame(spark, [(1, 1), (2, 2)], PAIRS)

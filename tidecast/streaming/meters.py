@@ -40,7 +40,7 @@ def set_aside(workspace: Location) -> IncrementalTable:
 def forecast_table(workspace: Location) -> IncrementalTable:
     """The table of each meter's current forecast, which starts at its ``open_bucket``."""
     schema = "meter_id bigint, open_bucket timestamp_ntz, context array<double>, forecast array<double>"
-    return IncrementalTable(workspace / "forecasts", schema, ["meter_id"])
+    return IncrementalTable(workspace / "forecasts", schema, ["meter_id"], partition_by=F.col("meter_id"))
 
 
 def _last_week(buckets: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def start_meter_forecast(
     history = bucket_history(workspace)
     forecasts = forecast_table(workspace)
     schema = "meter_id bigint, open_bucket timestamp_ntz, powers array<double>"
-    recent = IncrementalTable(workspace / "recent", schema, ["meter_id"])
+    recent = IncrementalTable(workspace / "recent", schema, ["meter_id"], partition_by=F.col("meter_id"))
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         timed = with_computed(batch, "ts", reading_time())

@@ -38,8 +38,9 @@ def start_forecast_errors(
     """
     path_keys = [*FORECAST, "sample_no"]
     schema = f"{_FORECAST_FIELDS}, step int, n_draws bigint, total double"
-    seen = IncrementalTable(workspace / "seen", f"{_FORECAST_FIELDS}, sample_no int")
-    steps = IncrementalTable(workspace / "steps", schema, [*FORECAST, "step"], add_up)
+    day = F.to_date("origin")
+    seen = IncrementalTable(workspace / "seen", f"{_FORECAST_FIELDS}, sample_no int", partition_by=day)
+    steps = IncrementalTable(workspace / "steps", schema, [*FORECAST, "step"], add_up, partition_by=day)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = cut_lineage(seen.lacking(batch.dropDuplicates(path_keys), path_keys))
@@ -94,8 +95,9 @@ def start_training_monitor(log: DataFrame, workspace: Location, interval: str |
         "run_id bigint, epoch int, split string, batch_no int, logged_at timestamp_ntz, n_examples int, "
         "loss double, accuracy double, seconds double"
     )
-    batches = IncrementalTable(workspace / "batches", schema, BATCH_KEYS, keep_greatest)
-    epochs = IncrementalTable(workspace / "epochs", "run_id bigint, epoch int, n_batches bigint, loss double", EPOCH)
+    epoch_schema = "run_id bigint, epoch int, n_batches bigint, loss double"
+    batches = IncrementalTable(workspace / "batches", schema, BATCH_KEYS, keep_greatest, partition_by=F.col("run_id"))
+    epochs = IncrementalTable(workspace / "epochs", epoch_schema, EPOCH, partition_by=F.col("run_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         latest = cut_lineage(latest_batches(batch))
