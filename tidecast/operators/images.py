@@ -1,14 +1,17 @@
 """Decoded images: ``height``, ``width``, ``channels`` and ``pixels`` by row, then column, then channel."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidecast.functions.arrays import positions, section
 from tidecast.functions.values import quotient
 from tidecast.operators.tasks import Columns, Row, map_chunks, map_rows
+from tidecast.shipping import ship_package
 
 Statistics = tuple[Sequence[float], Sequence[float]]
 
@@ -20,6 +23,7 @@ STATISTICS_BY_CHANNELS = {1: GREY, 3: COLOUR}
 SHORT_SIDE = 256
 CROP_SIDE = 224
 _SHAPE = ("height", "width", "channels")
+_PIXELS_AT_ONCE = 1 << 18
 
 
 def pixel_fault() -> Column:
@@ -68,15 +72,20 @@ def center_crop(images: DataFrame, height: int = CROP_SIDE, width: int = CROP_SI
 
 def normalize(images: DataFrame, statistics: Mapping[int, Statistics] = STATISTICS_BY_CHANNELS) -> DataFrame:
     """One row per sound image and ``channel``, with the ``plane`` of ``(pixel/255 - mean) / deviation``."""
+    keep = ["image_id", "height", "width"]
+    schema = StructType([*images.select(*keep).schema, *StructType.fromDDL("channel int, plane array<float>")])
 
-    def planes(image: Row) -> Columns:
-        channels = image["channels"]
-        values = standardize(_channel_first(image), statistics[channels]).astype(np.float32)
-        return {"channel": np.arange(channels), "plane": values.reshape(channels, -1)}
+    def planes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for alike, pixels in _stacks(batches):
+            count, channels, height, width = pixels.shape
+            values = standardize(pixels, statistics[channels]).astype(np.float32).ravel()
+            rows, channel = np.indices((count, channels), np.int32).reshape(2, -1)
+            plane = pa.ListArray.from_arrays(np.arange(0, len(values) + 1, height * width, np.int32), values)
+            yield pa.record_batch([*alike.select(keep).take(rows).columns, channel, plane], names=schema.names)
 
+    ship_package(images.sparkSession)
     sound = images.filter(F.col("channels").isin(list(statistics)) & pixel_fault().isNull())
-    keep = ["image_id", "height", "width"]
-    return map_rows(_pixels_only(sound), planes, keep, "channel int, plane array<float>")
+    return _pixels_only(sound).mapInArrow(planes, schema)
 
 
 def resize(images: DataFrame, short_side: int = SHORT_SIDE) -> DataFrame:
@@ -127,6 +136,17 @@ def _pixels_only(images: DataFrame) -> DataFrame:
     return images.select("image_id", *_SHAPE, "pixels")
 
 
+def _stacks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Bounded groups of images of one shape, each with its pixels as (image, channel, row, column)."""
+    for batch in batches:
+        shapes, groups = np.unique(np.column_stack(batch.select(_SHAPE).columns), axis=0, return_inverse=True)
+        for group, shape in enumerate(shapes):
+            rows = np.flatnonzero(groups == group)
+            at_once = max(1, _PIXELS_AT_ONCE // shape.prod())
+            for alike in map(batch.take, np.split(rows, range(at_once, len(rows), at_once))):
+                yield alike, alike["pixels"].flatten().to_numpy().reshape(-1, *shape).transpose(0, 3, 1, 2)
+
+
 def _channel_first(image: Row) -> np.ndarray:
     return image["pixels"].reshape([image[side] for side in _SHAPE]).transpose(2, 0, 1)
 
