@@ -5,9 +5,11 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose
-from tests.support import frame
+from tests.support import assert_same_rows, frame
+from tidecast import limits
 from tidecast.llm.deobfuscation import CharacterModel, Restorer, readings
 from tidecast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
@@ -68,3 +70,30 @@ def test_disguised_abuse_is_caught_and_odd_rows_are_scored(spark, model):
 def test_the_lexicon_holds_only_the_insults(model):
     assert model.lexicon.cues
     assert all(any(insult.startswith(cue.rstrip("*")) for insult in INSULTS) for cue in model.lexicon.cues)
+
+
+def test_a_rare_insult_is_still_restored_after_much_unrelated_text_is_added(spark):
+    insult = frame(spark, [("you quizzlewig",)], "text string")
+    unrelated = spark.range(400).select(F.lit(prose(0, 1000)).alias("text"))
+    for texts in (insult, insult.union(unrelated)):
+        restored = Restorer(CharacterModel.fit(texts))(pa.array(["qu1zz13w1g"]))
+        assert restored.joined().to_pylist() == ["quizzlewig"]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 6000])
+def test_grams_that_outgrow_a_broadcast_give_the_same_results(spark, model, set_limit, broadcast_bytes):
+    # The disguises are made up for the test.
+    leet = str.maketrans("aeiol", "43101")
+    rows = [(i, f"{prose(i, 60)} {prose(i, 5).translate(leet)} idiot") for i in range(40)]
+    rows += [(40, "quizzlewig"), (41, "qu1zz13w1g"), (41, "1d10t"), (None, "q u i z z l e w i g"), (42, None), (43, "")]
+    docs = documents(spark, [*rows, rows[0], (44, "ab1" * 100)])
+    whole = CharacterModel.fit(docs)
+    expected = score_toxicity(docs, model._replace(characters=whole), with_text=True).collect()
+    assert {row.restored for row in expected if row.doc_id == 41} == {"quizzlewig", "idiot"}
+
+    set_limit(limits.BROADCAST_BYTES, broadcast_bytes)
+    parted = CharacterModel.fit(docs)
+    assert parted.grams[1:].nbytes + parted.costs[1:].nbytes <= broadcast_bytes
+    assert len(parted.grams) + parted.rare.count() == len(whole.grams)
+    np.testing.assert_array_equal(parted.including(parted.rare.toArrow()).costs, whole.costs)
+    assert_same_rows(score_toxicity(docs, model._replace(characters=parted), with_text=True), expected)

@@ -4,22 +4,28 @@ The disguise is treated as a noisy channel. Each written character may stand for
 between words or nothing, each at a cost, which makes a lattice. The Viterbi algorithm finds the path through it that
 is cheapest together with its cost under a character language model of the corpus. All words of a batch advance
 through their lattices together, a character at a time.
+
+The model keeps every gram of the corpus. If they are too many to broadcast, the rarer ones stay in a table, which is
+joined to the lattices of the distinct ambiguous words. The restored text is the same either way.
 """
 
 import math
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.corpus import map_batches
+from tidecast.limits import BROADCAST_BYTES
+from tidecast.llm.corpus import map_batches, map_texts, settle
 from tidecast.llm.texts import Words, WordTranslator, chunks, enumerate_within, offsets_of, run_starts
+from tidecast.operators.skew import lookup_join, task_count
 from tidecast.session import cut_lineage
 
 # Characters of leetspeak, and the letters that each may stand for.
@@ -49,6 +55,13 @@ _LATTICE_LENGTH = 128
 _LATTICES_AT_ONCE = 1 << 13
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _GRAMS_IN_MEMORY = 1 << 19
+# A gram and its cost, as they are broadcast.
+_GRAM_BYTES = 12
+# Words ask for rare grams in buckets of about this size, so that a gram that many of them share is asked for once.
+_BUCKET_BYTES = 1 << 16
+_BUCKETS_PER_TASK = 32
+
+_Cost = Callable[[np.ndarray], np.ndarray]
 
 
 def _code_points(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,32 +121,67 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield from (batch.columns for batch in summed(counted).to_batches())
 
 
+def _costs(counts: np.ndarray, context_counts: np.ndarray) -> np.ndarray:
+    return np.log(context_counts / counts).astype(np.float32)
+
+
+def _least_broadcast_count(counted: DataFrame) -> int:
+    """The least power of two such that the grams which are at least so frequent fit a broadcast."""
+    room = BROADCAST_BYTES.of(counted.sparkSession) // _GRAM_BYTES
+    for bits, n_grams in sorted(counted.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
+        room -= n_grams
+        if room < 0:
+            return 1 << bits
+    return 1
+
+
 class CharacterModel(NamedTuple):
-    """A character 5-gram model of lower-case words with stupid backoff (Brants et al., 2007)."""
+    """A character 5-gram model of lower-case words with stupid backoff (Brants et al., 2007).
+
+    ``grams`` and ``costs`` are held in memory. ``rare`` has all others, if there are any: each ``gram`` with its
+    count ``n`` and that of its context, ``n_context``.
+    """
 
     grams: np.ndarray
     costs: np.ndarray
+    rare: DataFrame | None = None
 
     @classmethod
-    def fit(cls, texts: DataFrame, min_share: float = 1e-6) -> "CharacterModel":
-        """Count the grams of every ``text``, and keep those that make up ``min_share`` of their order.
-
-        So at most ``1 / min_share`` grams per order are collected, whatever the size of the corpus.
-        """
+    def fit(cls, texts: DataFrame) -> "CharacterModel":
+        """Count the grams of every ``text`` and keep them all. No more are collected than fit a broadcast."""
         longest = map_batches(texts.select("text"), _count_grams, "gram bigint, n bigint")
         longest = cut_lineage(longest.groupBy("gram").agg(F.sum("n").alias("n")))
         total = longest.select(F.sum("n")).first()[0] or 1
         endings = (F.col("gram").bitwiseAND((1 << _SYMBOL_BITS * order) - 1) for order in range(1, _ORDER + 1))
         every = longest.withColumn("gram", F.explode(F.array_distinct(F.array(*endings))))
-        kept = every.groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= total * min_share)
-        table = kept.toArrow().sort_by("gram")
+        counted = cut_lineage(every.groupBy("gram").agg(F.sum("n").alias("n")))
+        least = _least_broadcast_count(counted)
+        table = counted.filter(F.col("n") >= least).toArrow().sort_by("gram")
         # The empty gram, 0, is the context of single characters. A context is never rarer than its grams.
         grams, counts = np.append(0, table["gram"].to_numpy()), np.append(total, table["n"].to_numpy())
-        contexts = counts[np.searchsorted(grams, grams >> _SYMBOL_BITS)]
-        return cls(grams, np.log(contexts / counts).astype(np.float32))
+        costs = _costs(counts, counts[np.searchsorted(grams, grams >> _SYMBOL_BITS)])
+        if least == 1:
+            return cls(grams, costs)
+        contexts = counted.select(F.col("gram").alias("context"), F.col("n").alias("n_context"))
+        rare = counted.filter(F.col("n") < least).withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+        rare = rare.join(contexts, "context", "left").withColumn("n_context", F.coalesce("n_context", F.lit(total)))
+        return cls(grams, costs, settle(rare.drop("context")))
+
+    def in_memory(self) -> "CharacterModel":
+        """The part that can be broadcast."""
+        return self._replace(rare=None)
+
+    def including(self, rare: pa.Table) -> "CharacterModel":
+        """The grams in memory together with some rows of the rare ones."""
+        grams = np.append(self.grams, rare["gram"].to_numpy())
+        costs = np.append(self.costs, _costs(rare["n"].to_numpy(), rare["n_context"].to_numpy()))
+        order = np.argsort(grams, kind="stable")
+        return CharacterModel(grams[order], costs[order])
 
     def cost(self, grams: np.ndarray) -> np.ndarray:
         """The negative log-score of each gram's last symbol after the others."""
+        if self.rare is not None:
+            raise ValueError("Part of this model is a table; restore texts with map_restored.")
         distinct, inverse = np.unique(grams, return_inverse=True)
         costs = np.zeros(len(distinct))
         unknown = np.arange(len(distinct))
@@ -188,9 +236,7 @@ class _Lattices(NamedTuple):
         return cls(offsets_of(n_arcs)[indices], n_arcs[indices], outputs.astype(np.int64), costs)
 
 
-def _viterbi(
-    lattices: _Lattices, starts: np.ndarray, lengths: np.ndarray, model: CharacterModel, decoded: np.ndarray
-) -> None:
+def _viterbi(lattices: _Lattices, starts: np.ndarray, lengths: np.ndarray, cost: _Cost, decoded: np.ndarray) -> None:
     """Write the cheapest outputs of some stretches of characters into ``decoded``.
 
     A state is a stretch's number with the last symbols put out, and only the cheapest path into each is kept.
@@ -210,7 +256,7 @@ def _viterbi(
 
         speaks = (outputs != _NOTHING) & ((outputs != _BREAK) | (_last(contexts, 1) != _BREAK))
         grams = contexts[speaks] << _SYMBOL_BITS | _symbols(outputs[speaks])
-        costs[speaks] += model.cost(grams)
+        costs[speaks] += cost(grams)
         contexts[speaks] = np.where(outputs[speaks] == _BREAK, _BREAK, _last(grams, _ORDER - 1))
 
         states = owners << _CONTEXT_BITS | contexts
@@ -236,33 +282,122 @@ def _join_spaced_letters(words: Words) -> Words:
     return Words(Words(words.values, starts).joined(), np.searchsorted(starts, words.offsets))
 
 
+def _written_words(texts: pa.Array) -> Words:
+    return _join_spaced_letters(Words.of(pc.ascii_lower(texts))).with_final_marks_apart()
+
+
+def _word_lattices(written: pa.Array) -> tuple[_Lattices, np.ndarray, np.ndarray]:
+    """The lattices of some words, the words' offsets in them, and which words are ambiguous."""
+    words = pc.utf8_trim(pc.utf8_lower(written), PUNCTUATION)
+    codes, lengths = _code_points(words)
+    offsets = offsets_of(lengths)
+    lattices = _Lattices.of(codes, lengths)
+    # A lattice with a single path needs no search, and a word without any letter is a number or a sign.
+    ambiguous = np.diff(offsets_of(lattices.n_arcs > 1)[offsets]) > 0
+    ambiguous &= pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+    return lattices, offsets, ambiguous
+
+
+def _decode(written: pa.Array, cost: _Cost) -> pa.Array:
+    """What each written word most likely stands for, given the ``cost`` of grams."""
+    lattices, offsets, ambiguous = _word_lattices(written)
+    decoded = lattices.outputs[lattices.first_arc]
+    owners, parts = enumerate_within(np.where(ambiguous, -(-np.diff(offsets) // _LATTICE_LENGTH), 0))
+    starts = offsets[owners] + parts * _LATTICE_LENGTH
+    sizes = np.minimum(offsets[owners + 1] - starts, _LATTICE_LENGTH)
+    for begin in range(0, len(starts), _LATTICES_AT_ONCE):
+        batch = slice(begin, begin + _LATTICES_AT_ONCE)
+        _viterbi(lattices, starts[batch], sizes[batch], cost, decoded)
+
+    lines = np.insert(decoded, offsets[1:], ord("\n"))
+    text = lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")
+    return pc.split_pattern(pa.array([text]), "\n").values[:-1]
+
+
 class Restorer:
     """Turns texts into the lower-case words that they most likely stand for, without punctuation."""
 
     def __init__(self, model: CharacterModel):
         self._model = model
-        self._translate = WordTranslator(self._decode, capacity=1 << 18)
-
-    def __call__(self, texts: pa.Array) -> Words:
-        return self._translate(_join_spaced_letters(Words.of(pc.ascii_lower(texts))).with_final_marks_apart())
-
-    def _decode(self, written: pa.Array) -> Words:
-        words = pc.utf8_trim(pc.utf8_lower(written), PUNCTUATION)
-        codes, lengths = _code_points(words)
-        offsets = offsets_of(lengths)
-        lattices = _Lattices.of(codes, lengths)
-        decoded = lattices.outputs[lattices.first_arc]
-
-        # A lattice with a single path needs no search, and a word without any letter is a number or a sign.
-        ambiguous = np.diff(offsets_of(lattices.n_arcs > 1)[offsets]) > 0
-        ambiguous &= pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
-        owners, parts = enumerate_within(np.where(ambiguous, -(-lengths // _LATTICE_LENGTH), 0))
-        starts = offsets[owners] + parts * _LATTICE_LENGTH
-        sizes = np.minimum(offsets[owners + 1] - starts, _LATTICE_LENGTH)
-        for begin in range(0, len(starts), _LATTICES_AT_ONCE):
-            batch = slice(begin, begin + _LATTICES_AT_ONCE)
-            _viterbi(lattices, starts[batch], sizes[batch], self._model, decoded)
-
-        lines = np.insert(decoded, offsets[1:], ord("\n"))
-        text = lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")
-        return Words.of(pc.split_pattern(pa.array([text]), "\n").values[:-1])
+        self._corrections = None
+        self._translate = WordTranslator(self._restore, capacity=1 << 18)
+
+    def __call__(self, texts: pa.Array, corrections: pa.Array | None = None) -> Words:
+        """``corrections`` lists, per text, each word that the rare grams restore differently, and how."""
+        self._corrections = corrections
+        return self._translate(_written_words(texts))
+
+    def _restore(self, written: pa.Array) -> Words:
+        restored = _decode(written, self._model.cost)
+        if self._corrections is not None:
+            words, corrected = self._corrections.flatten().flatten()
+            restored = pc.coalesce(corrected.take(pc.index_in(written, words)), restored)
+        return Words.of(restored)
+
+
+def _list_ambiguous(chunk: pa.RecordBatch) -> list:
+    """Each text's key with each of its distinct ambiguous words."""
+    words = _written_words(chunk["text"])
+    coded = words.values.dictionary_encode()
+    numbers = coded.indices.to_numpy()
+    places = np.flatnonzero(_word_lattices(coded.dictionary)[2][numbers])
+    pairs = np.unique((np.searchsorted(words.offsets, places, side="right") - 1) << 32 | numbers[places])
+    return [chunk["text_key"].take(pairs >> 32), coded.dictionary.take(pairs.astype(np.int32))]
+
+
+def _lattice_grams(written: pa.Array) -> np.ndarray:
+    """The grams on all paths through some words, with their endings. The search meets them whatever they cost."""
+    met = [np.empty(0, np.int64)]
+
+    def record(grams: np.ndarray) -> np.ndarray:
+        met.append(pc.unique(grams).to_numpy())
+        return np.zeros(len(grams))
+
+    _decode(written, record)
+    return pc.unique(_last(np.concatenate(met)[:, None], np.arange(1, _ORDER + 1)).ravel()).to_numpy()
+
+
+def _corrections(words: DataFrame, common: Broadcast, rare: DataFrame) -> DataFrame:
+    """Each distinct ``word`` that is ``restored`` otherwise by all grams than by the ``common`` ones alone."""
+
+    def ask(bucket: pa.Table) -> pa.Table:
+        grams, known = _lattice_grams(bucket["word"].combine_chunks()), common.value.grams
+        grams = grams[known[np.searchsorted(known, grams, side="right") - 1] != grams]
+        return pa.table({"bucket": pa.repeat(bucket["bucket"][0], len(grams)), "gram": grams})
+
+    def correct(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        written = bucket["word"].combine_chunks()
+        rough, exact = (_decode(written, model.cost) for model in (common.value, common.value.including(answers)))
+        return pa.table({"word": written, "restored": exact}).filter(pc.not_equal(rough, exact))
+
+    words = settle(words.select("word").distinct())
+    n_buckets = (words.select(F.sum(F.octet_length("word"))).first()[0] or 0) // _BUCKET_BYTES + 1
+    tasks = task_count(words, n_buckets, _BUCKETS_PER_TASK)
+    words = words.withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(n_buckets)))
+    buckets = words.repartition(tasks, "bucket").groupBy("bucket")
+    found = buckets.applyInArrow(ask, "bucket bigint, gram bigint").join(rare, "gram").repartition(tasks, "bucket")
+    return buckets.cogroup(found.groupBy("bucket")).applyInArrow(correct, "word string, restored string")
+
+
+def _with_corrections(texts: DataFrame, common: Broadcast, rare: DataFrame) -> DataFrame:
+    """Add each text's ``corrections``. They name their words, so texts whose keys collide only get spare ones."""
+    keyed = texts.withColumn("text_key", F.xxhash64("doc_id", "text"))
+    uses = settle(map_texts(keyed.select("text_key", "text"), _list_ambiguous, "text_key bigint, word string"))
+    corrected = lookup_join(uses, _corrections(uses, common, rare), ["word"], ["text_key"])
+    per_text = corrected.groupBy("text_key").agg(F.collect_set(F.struct("word", "restored")).alias("corrections"))
+    return lookup_join(keyed, per_text, ["text_key"], ["doc_id"], "left")
+
+
+def map_restored(
+    texts: DataFrame, model: CharacterModel, compute: Callable[[pa.RecordBatch, Words], Sequence], schema: str
+) -> DataFrame:
+    """Turn chunks of rows with ``doc_id`` and ``text``, and their restored words, into the columns of ``schema``."""
+    common = texts.sparkSession.sparkContext.broadcast(model.in_memory())
+    has_rare = model.rare is not None
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        restore = Restorer(common.value)
+        for chunk in chunks(batches):
+            yield compute(chunk, restore(chunk["text"], chunk["corrections"] if has_rare else None))
+
+    return map_batches(_with_corrections(texts, common, model.rare) if has_rare else texts, run, schema)

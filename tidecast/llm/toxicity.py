@@ -10,20 +10,18 @@ are non-negative and carry an elastic-net penalty, which makes the model a short
 penalty also holds the alarm down, so a logistic curve turns it into the score, a probability (Platt, 1999).
 """
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.llm.corpus import Corpus, map_batches, map_texts, settle, without_ids
-from tidecast.llm.deobfuscation import CharacterModel, Restorer
-from tidecast.llm.texts import Words, chunks, offsets_of
+from tidecast.llm.corpus import Corpus, map_texts, settle, without_ids
+from tidecast.llm.deobfuscation import CharacterModel, map_restored
+from tidecast.llm.texts import Words, offsets_of
 from tidecast.models.layers import sigmoid
 
 THRESHOLD = 0.7
@@ -85,10 +83,8 @@ def _cue_counts(words: Words, cues: pa.Array) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*(_counts_per_text(words, own) for own in numbers))))
 
 
-def _restore_examples(batches: Iterator[pa.RecordBatch], characters: Broadcast) -> Iterator[list]:
-    restore = Restorer(characters.value)
-    for chunk in chunks(batches):
-        yield [restore(chunk["text"]).joined(), chunk["toxic"]]
+def _list_examples(chunk: pa.RecordBatch, words: Words) -> list:
+    return [words.joined(), chunk["toxic"]]
 
 
 def _lengths(words: Words) -> np.ndarray:
@@ -255,19 +251,16 @@ def fit_toxicity(
     known = labels.select("doc_id", labels["toxic"].cast("int")).filter(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = texts.join(F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
-    restore = partial(_restore_examples, characters=docs.sparkSession.sparkContext.broadcast(characters))
-    examples = settle(map_batches(labelled, restore, "text string, toxic int").distinct())
+    examples = settle(map_restored(labelled, characters, _list_examples, "text string, toxic int").distinct())
     lexicon = _fit_lexicon(examples, max_cues, penalty)
     return ToxicityModel(characters, lexicon, *_calibrate(examples, lexicon))
 
 
-def _score_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast, with_text: bool) -> Iterator[list]:
-    model = shared.value
-    restore = Restorer(model.characters)
-    for chunk in chunks(batches):
-        words = restore(chunk["text"])
-        scores = sigmoid(model.slope * model.lexicon.alarms(words) + model.intercept)
-        yield [chunk["doc_id"], scores, *([words.joined()] if with_text else [])]
+def _score_texts(
+    chunk: pa.RecordBatch, words: Words, lexicon: Lexicon, slope: float, intercept: float, with_text: bool
+) -> list:
+    scores = sigmoid(slope * lexicon.alarms(words) + intercept)
+    return [chunk["doc_id"], scores, *([words.joined()] if with_text else [])]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = False) -> DataFrame:
@@ -276,8 +269,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
     Only the text counts, and all of it, however long. A NULL or empty one gets the lowest score.
     Every row is scored by itself, also if its id is NULL or repeated.
     """
-    score = partial(_score_texts, shared=docs.sparkSession.sparkContext.broadcast(model), with_text=with_text)
-    return map_batches(_texts(docs), score, "doc_id bigint, score double" + (", restored string" if with_text else ""))
+    characters, lexicon, slope, intercept = model
+    score = partial(_score_texts, lexicon=lexicon, slope=slope, intercept=intercept, with_text=with_text)
+    schema = "doc_id bigint, score double" + (", restored string" if with_text else "")
+    return map_restored(_texts(docs), characters, score, schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
