@@ -81,6 +81,18 @@ def test_early_stopping_keeps_the_best_epoch(spark, workspace):
         assert state == [2] and [entry["loss"] for entry in history] == [3, 1, 1, 2]
 
 
+@pytest.mark.parametrize(("given", "epochs"), [({}, 13), ({"min_improvement": "0.05"}, 11)])
+def test_a_slowly_falling_loss_stops_training_only_if_a_margin_is_asked_for(spark, workspace, given, epochs):
+    def slowly_better(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state + 1, "metrics": 1 - state / 1000}
+
+    settings = parse_settings(ProbabilisticSettings(), given)
+    stopping = {"patience": settings.patience, "min_improvement": settings.min_improvement}
+    schedule = Schedule(epochs=13, batch_size=3, shards=1, local_steps=1, **stopping)
+    state, history = train_shared(numbers(spark, 3), slowly_better, START, schedule, workspace, None)
+    assert state == [epochs] and len(history) == epochs
+
+
 @pytest.mark.parametrize("shards", [1, 12])
 def test_an_epoch_takes_every_example_and_as_many_steps_on_any_number_of_shards(spark, workspace, shards):
     def count_steps(rows, state, steps, rng):
