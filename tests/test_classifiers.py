@@ -9,7 +9,7 @@ from tests import plain
 from tests.support import add_file, assert_same_rows, frame, read_input, sample_data
 from tidecast import limits
 from tidecast.models.image_classifier import ImageClassifier
-from tidecast.models.tree import Tree, fit_tree, parse_leaf_cap, score_tree
+from tidecast.models.tree import PartedTree, Tree, fit_parted_tree, fit_tree, open_tree, parse_leaf_cap, score_tree
 from tidecast.plans.image_models import (
     classifier_fine_tuning,
     digit_classifier_training,
@@ -128,7 +128,7 @@ def test_a_tree_is_the_same_wherever_its_nodes_are_split(spark, set_limit):
     points = rng.integers(0, 20, (200, 2)).astype(float)
     labels = np.where(points.sum(1) + rng.normal(0, 4, 200) > 19, "high", "low")
     rows = frame(spark, zip(labels.tolist(), points), "label string, features array<double>")
-    in_one_task = fit_tree(rows, 2)
+    in_one_task = fit_parted_tree(rows, 2, min_regions=1).collect()
     set_limit(limits.SUBTREE_ROWS, 60)
     shared_out = fit_tree(rows, 2)
     anywhere = rng.uniform(0, 20, (1000, 2))
@@ -136,6 +136,24 @@ def test_a_tree_is_the_same_wherever_its_nodes_are_split(spark, set_limit):
     np.testing.assert_array_equal(shared_out.descend(anywhere), in_one_task.descend(anywhere))
 
 
+def test_a_tree_from_files_has_a_region_per_core_and_is_never_collected(spark, workspace, monkeypatch):
+    monkeypatch.delattr(PartedTree, "collect")
+    assert accuracy(tree_training_from_files(spark, sample_data(), workspace.path)) >= 0.85
+    assert open_tree(workspace / "model").subtrees.count() >= spark.sparkContext.defaultParallelism
+
+
+def test_scoring_by_region_equals_scoring_by_the_whole_tree(spark, workspace):
+    rng = np.random.default_rng(0)
+    points = rng.integers(0, 20, (300, 2)).astype(float)
+    labels = np.where(points[:, 0] < 5, "pure", rng.choice(["high", "low"], 300))
+    rows = frame(spark, zip(labels.tolist(), points), "label string, features array<double>")
+    fit_parted_tree(rows, 2, min_regions=4).save(workspace)
+    grid = spark.range(90_000).select("id", F.array(F.col("id") % 300 / 15, F.col("id") / 4500).alias("features"))
+    odd = frame(spark, [(-1, None), (-2, [1.0]), (-3, [None, 1.0])], "id bigint, features array<double>")
+    whole = fit_parted_tree(rows, 2, min_regions=1).collect()
+    assert_same_rows(*(score_tree(grid.union(odd), tree) for tree in (open_tree(workspace), whole)))
+
+
 @pytest.mark.parametrize("text", ["1", "0", "-2", "2.0", "two", "", " 4", "٤"])
 def test_a_leaf_cap_must_be_an_integer_above_one(text):
     with pytest.raises(ValueError, match="integer above 1"):

@@ -9,6 +9,7 @@ import json
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,10 +18,11 @@ import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidecast.functions.arrays import all_finite
 from tidecast.limits import SUBTREE_ROWS
-from tidecast.operators.skew import broadcast_if_small
+from tidecast.operators.skew import broadcast_if_small, lookup_join, task_count
 from tidecast.operators.tasks import rows_of
 from tidecast.session import cut_lineage, small_table
 from tidecast.shipping import ship_package
@@ -33,6 +35,10 @@ _BINS = 256
 _MAX_EXPRESSION_NODES = 63
 _NODES_PER_PASS = 256
 _HISTOGRAM_CELLS_PER_PASS = 1 << 22
+_SCORED_ROWS_AT_ONCE = 1 << 14
+_GROUPS_PER_TASK = 64
+_SUBTREES = "subtrees"
+_SUBTREE_FIELDS = "region int, nodes array<double>"
 
 
 @dataclass(frozen=True)
@@ -70,8 +76,9 @@ class Tree:
 
     @classmethod
     def load(cls, folder: Location) -> "Tree":
-        """Read a saved tree."""
-        return cls(load_model(folder, "tree", _SHAPES)["nodes"], **load_description(folder))
+        """Read all of a saved tree into memory. Scoring needs only ``open_tree``."""
+        tree = open_tree(folder)
+        return tree.collect() if isinstance(tree, PartedTree) else tree
 
     @property
     def leaf_classes(self) -> np.ndarray:
@@ -111,8 +118,44 @@ class Tree:
         return class_no[places].astype(np.int32)
 
 
-def score_tree(df: DataFrame, tree: Tree) -> DataFrame:
-    """Add ``class_no``, and its label ``predicted`` if the tree has labels; NULL if a feature is missing."""
+@dataclass(frozen=True)
+class PartedTree:
+    """A tree of any size. The leaves of its small ``top`` give a ``region``, whose ``nodes`` are in ``subtrees``."""
+
+    top: Tree
+    subtrees: DataFrame
+    labels: Sequence[str]
+
+    def save(self, output: Location) -> None:
+        """Publish the tree, without collecting its subtrees."""
+        description = {"n_features": self.top.n_features, "labels": list(self.labels)}
+        save_model(output, "top", {"nodes": self.top.nodes}, description, {_SUBTREES: self.subtrees})
+
+    def collect(self) -> Tree:
+        """The same tree as one table of nodes in memory."""
+        subtrees = {row["region"]: row["nodes"].reshape(-1, 5) for row in rows_of(self.subtrees.toArrow())}
+        top, below, size = self.top.nodes.copy(), [], len(self.top.nodes)
+        for leaf in np.flatnonzero(top[:, 0] == LEAF):
+            nodes = subtrees[int(top[leaf, 4])]
+            nodes = nodes + np.outer(nodes[:, 0] != LEAF, [0, 0, 1, 1, 0]) * (size - 1)
+            top[leaf] = nodes[0]
+            below.append(nodes[1:])
+            size += len(nodes) - 1
+        return Tree(np.concatenate([top, *below]), self.top.n_features, self.labels)
+
+
+def open_tree(folder: Location) -> Tree | PartedTree:
+    """A saved tree, in the form in which it was saved."""
+    version = folder.current()
+    description = load_description(version)
+    if not (version / _SUBTREES).exists():
+        return Tree(load_model(version, "tree", _SHAPES)["nodes"], **description)
+    top = Tree(load_model(version, "top", _SHAPES)["nodes"], description["n_features"])
+    subtrees = folder.spark.read.schema(_SUBTREE_FIELDS).parquet((version / _SUBTREES).path)
+    return PartedTree(top, subtrees, description["labels"])
+
+
+def _class_of(df: DataFrame, tree: Tree) -> Column:
     features = F.col("features")
     is_complete = (F.array_size(features) == tree.n_features) & all_finite(features)
 
@@ -125,7 +168,40 @@ def score_tree(df: DataFrame, tree: Tree) -> DataFrame:
     else:
         ship_package(df.sparkSession)
         class_no = descend(F.when(is_complete, features).otherwise(F.lit([0.0] * tree.n_features)))
-    scored = df.withColumn("class_no", F.when(is_complete, class_no))
+    return F.when(is_complete, class_no)
+
+
+def _with_class_by_region(df: DataFrame, tree: PartedTree) -> DataFrame:
+    """Route rows through the top, and join them to their region's subtree in groups of bounded size."""
+    columns, n_features = df.columns, tree.top.n_features
+
+    def descend(rows: pa.Table, subtree: pa.Table) -> pa.Table:
+        classes = pa.nulls(len(rows), pa.int32())
+        if len(rows) and rows["_region"][0].as_py() != LEAF:
+            if not len(subtree):
+                raise ModelError(f"The subtree of region {rows['_region'][0]} is missing")
+            lists = (subtree["nodes"], rows["features"])
+            nodes, features = (column.combine_chunks().flatten().to_numpy() for column in lists)
+            classes = pa.array(Tree(nodes.reshape(-1, 5), n_features).descend(features.reshape(-1, n_features)))
+        return rows.select(columns).append_column("class_no", classes)
+
+    routed = df.withColumn("_region", F.coalesce(_class_of(df, tree.top), F.lit(LEAF)))
+    parts = cut_lineage(routed.groupBy("_region").agg(F.ceil(F.count("*") / _SCORED_ROWS_AT_ONCE).alias("_n_parts")))
+    rows = lookup_join(routed, parts, ["_region"], columns)
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(*columns), F.col("_n_parts")))
+    copies = tree.subtrees.withColumnRenamed("region", "_region").join(broadcast_if_small(parts), "_region")
+    copies = copies.withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_n_parts") - 1)))
+    tasks = task_count(df, parts.select(F.sum("_n_parts")).first()[0] or 0, _GROUPS_PER_TASK)
+    rows, copies = (side.repartition(tasks, "_region", "_part").groupBy("_region", "_part") for side in (rows, copies))
+    return rows.cogroup(copies).applyInArrow(descend, StructType([*df.schema, *StructType.fromDDL("class_no int")]))
+
+
+def score_tree(df: DataFrame, tree: Tree | PartedTree) -> DataFrame:
+    """Add ``class_no``, and its label ``predicted`` if the tree has labels; NULL if a feature is missing."""
+    if isinstance(tree, PartedTree):
+        scored = _with_class_by_region(df.drop("class_no"), tree)
+    else:
+        scored = df.withColumn("class_no", _class_of(df, tree))
     return scored.withColumn("predicted", F.get(F.lit(list(tree.labels)), "class_no")) if tree.labels else scored
 
 
@@ -298,54 +374,67 @@ def _grow_in_task(cells: pa.Table, bins: list[str]) -> np.ndarray:
     return np.array(nodes, np.int32)
 
 
-def _subtrees(cells: DataFrame, regions: list[_Region], bins: list[str]) -> dict[_Region, np.ndarray]:
+def _subtrees(binned: _Binned, regions: list[_Region], first: int) -> DataFrame:
+    """The subtrees of some regions, which are numbered from ``first``. Each grows in a task of its own."""
+    cells, bins, thresholds, *_ = binned
+
     def grow(group: pa.Table) -> pa.Table:
-        return pa.table({"region": group["region"][:1], "nodes": [_grow_in_task(group, bins).ravel()]})
+        nodes = _grow_in_task(group, bins).astype(float)
+        for feature, candidates in enumerate(thresholds, 1):
+            nodes[nodes[:, 0] == feature, 1] = candidates[nodes[nodes[:, 0] == feature, 1].astype(int)]
+        return pa.table({"region": group["region"][:1], "nodes": [nodes.ravel()]})
 
     ship_package(cells.sparkSession)
-    grown = _placed(cells, regions).groupBy("region").applyInArrow(grow, "region int, nodes array<int>")
-    return {regions[row["region"]]: row["nodes"].reshape(-1, 5) for row in rows_of(grown.toArrow())}
+    groups = _placed(cells, regions).repartitionById(len(regions), "region").groupBy("region")
+    return groups.applyInArrow(grow, _SUBTREE_FIELDS).withColumn("region", F.col("region") + first)
+
+
+def _split_top(binned: _Binned, min_regions: int) -> _Region:
+    """Split by aggregations until every region fits a task and, if the tree has so many, there are ``min_regions``."""
+    limit = SUBTREE_ROWS.of(binned.cells.sparkSession)
+    root = _Region("TRUE", binned.class_counts)
+    frontier, passes = [root], 0
+    while True:
+        # Each pass adds a region, so a lopsided tree need not be followed down until its regions are even.
+        most_rows = min(limit, root.counts.sum() / min_regions) if passes < min_regions else limit
+        large = [region for region in frontier if region.promise() > 0 and region.counts.sum() > most_rows]
+        if not large:
+            return root
+        _measure(binned.cells, large, binned.bins)
+        frontier = [part for region in large for part in (region.children if region.gain else [region])]
+        passes += 1
 
 
-def _assemble(root: _Region, subtrees: dict[_Region, np.ndarray], thresholds: list[np.ndarray]) -> np.ndarray:
-    """One table of nodes from the regions that were split by aggregation and the subtrees below them."""
-    order, starts, size = [root], {}, 0
-    for region in order:
-        starts[region] = size
-        size += len(subtrees[region]) if region in subtrees else 1
-        order += region.children if region.gain else []
-    parts = []
+def fit_parted_tree(rows: DataFrame, n_features: int, min_regions: int | None = None) -> PartedTree:
+    """Grow a tree on all rows, which have a ``label`` and finite ``features``. They are read several times.
+
+    It grows until no split helps, so on noisy labels its size follows theirs. Aggregations split its top into
+    ``min_regions`` or more, by default one per core, and each region is finished in a task by the same rule.
+    """
+    spark = rows.sparkSession
+    binned = _count_by_bins(rows, n_features)
+    order = [_split_top(binned, min_regions or spark.sparkContext.defaultParallelism)]
+    nodes = {}
     for region in order:
-        if region in subtrees:
-            parts.append(subtrees[region] + np.outer(subtrees[region][:, 0] != LEAF, [0, 0, 1, 1, 0]) * starts[region])
-        elif region.gain:
-            parts.append([[region.feature + 1, region.last_left_bin, *map(starts.get, region.children), LEAF]])
-        else:
-            parts.append([[LEAF, 0, LEAF, LEAF, region.counts.argmax()]])
-    nodes = np.concatenate(parts, dtype=float)
-    for feature, candidates in enumerate(thresholds, 1):
-        nodes[nodes[:, 0] == feature, 1] = candidates[nodes[nodes[:, 0] == feature, 1].astype(int)]
-    return nodes
+        if region.gain:
+            threshold = binned.thresholds[region.feature][region.last_left_bin]
+            nodes[region] = [region.feature + 1, threshold, len(order), len(order) + 1, LEAF]
+            order += region.children
+    growing = [region for region in order if not region.gain and region.promise() > 0]
+    finished = [region for region in order if not region.gain and region.promise() <= 0]
+    nodes |= {region: [LEAF, 0, LEAF, LEAF, number] for number, region in enumerate(growing + finished)}
+    leaves = [
+        {"region": number, "nodes": np.array([LEAF, 0, LEAF, LEAF, region.counts.argmax()], float)}
+        for number, region in enumerate(finished, len(growing))
+    ]
+    batches = enumerate(batched(growing, _NODES_PER_PASS))
+    grown = (_subtrees(binned, list(regions), number * _NODES_PER_PASS) for number, regions in batches)
+    subtrees = cut_lineage(reduce(DataFrame.union, grown, small_table(spark, leaves, _SUBTREE_FIELDS)))
+    return PartedTree(Tree(np.array([nodes[region] for region in order], float), n_features), subtrees, binned.labels)
 
 
 def fit_tree(rows: DataFrame, n_features: int, max_leaf_nodes: int | None = None) -> Tree:
-    """Grow a tree on all rows, which have a ``label`` and finite ``features``. They are read several times.
-
-    Without a cap it grows until no split helps, so on noisy labels its size follows theirs. Large nodes are split by
-    aggregations, and each node that fits a task is finished there by the same rule.
-    """
+    """A tree in memory: the best under a cap on its leaves, or else all of that of ``fit_parted_tree``."""
     if max_leaf_nodes is not None:
         return fit_capped_trees(rows, n_features, [max_leaf_nodes])[0].tree
-    cells, bins, thresholds, labels, class_counts = _count_by_bins(rows, n_features)
-    most_rows = SUBTREE_ROWS.of(rows.sparkSession)
-    root = _Region("TRUE", class_counts)
-    small, frontier = [], [root]
-    while frontier := [region for region in frontier if region.promise() > 0]:
-        small += [region for region in frontier if region.counts.sum() <= most_rows]
-        if large := [region for region in frontier if region.counts.sum() > most_rows]:
-            _measure(cells, large, bins)
-        frontier = [part for region in large for part in (region.children if region.gain else [region])]
-    subtrees = {}
-    for regions in batched(small, _NODES_PER_PASS):
-        subtrees |= _subtrees(cells, list(regions), bins)
-    return Tree(_assemble(root, subtrees, thresholds), n_features, labels)
+    return fit_parted_tree(rows, n_features).collect()

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from tidecast.functions.arrays import all_finite
 from tidecast.functions.values import finite, is_finite, parse_number
 from tidecast.models.dense_classifier import fit_dense_classifier, score_rows
-from tidecast.models.tree import Tree, fit_capped_trees, fit_tree, parse_leaf_cap, score_tree
+from tidecast.models.tree import (
+    PartedTree,
+    Tree,
+    fit_capped_trees,
+    fit_parted_tree,
+    fit_tree,
+    open_tree,
+    parse_leaf_cap,
+    score_tree,
+)
 from tidecast.operators.prepare import with_computed
 from tidecast.operators.skew import spread_scan
 from tidecast.operators.splits import sample_blocks
@@ -89,7 +98,7 @@ def payload_scoring(spark: SparkSession, data_dir: str, output: str | None = Non
     return answered.withColumn("response", F.concat("response", F.lit("\n")))
 
 
-def train_tree(lines: DataFrame, workspace: Location, hyperparameter_file: str | None = None) -> Tree:
+def train_tree(lines: DataFrame, workspace: Location, hyperparameter_file: str | None = None) -> Tree | PartedTree:
     """Training entry point: fit a tree to the lines of labelled CSV files, and return it as reloaded.
 
     The JSON file may give ``max_leaf_nodes`` as text. Writes ``malformed`` lines and the ``model``.
@@ -98,13 +107,15 @@ def train_tree(lines: DataFrame, workspace: Location, hyperparameter_file: str |
     cap = None if given.get("max_leaf_nodes") is None else parse_leaf_cap(given["max_leaf_nodes"])
     rows, malformed = parse_labeled(lines, len(FEATURES), complete=True)
     (workspace / "malformed").store(malformed)
-    fit_tree(cut_lineage(rows.select("label", "features")), len(FEATURES), cap).save(workspace / "model")
-    return Tree.load(workspace / "model")
+    rows = cut_lineage(rows.select("label", "features"))
+    tree = fit_parted_tree(rows, len(FEATURES)) if cap is None else fit_tree(rows, len(FEATURES), cap)
+    tree.save(workspace / "model")
+    return open_tree(workspace / "model")
 
 
 def score_files(lines: DataFrame, model: Location, workspace: Location) -> None:
     """Write ``predictions`` by a saved tree: a line per line of the unlabelled files, blank if it is unusable."""
-    scored = score_tree(parse_unlabeled(lines), Tree.load(model)).drop("features")
+    scored = score_tree(parse_unlabeled(lines), open_tree(model)).drop("features")
     write_predictions(cut_lineage(scored), ["file_path", "line_no"], "predicted", workspace / "predictions")
 
 

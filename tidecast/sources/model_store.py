@@ -59,8 +59,14 @@ def load_tensors(table: DataFrame, model: str, shapes: Shapes) -> Tensors:
     return _checked(wanted.toArrow(), model, shapes)
 
 
-def save_model(output: Location, model: str, tensors: Tensors, description: Mapping[str, Any]) -> None:
-    """Publish a model's tensors and the JSON description that is needed to rebuild it."""
+def save_model(
+    output: Location,
+    model: str,
+    tensors: Tensors,
+    description: Mapping[str, Any],
+    tables: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Publish a model's tensors, the JSON description that is needed to rebuild it, and any ``tables`` it has."""
     flat = [np.asarray(tensor, np.float64).ravel() for tensor in tensors.values()]
     offsets = pa.array(np.cumsum([0, *map(len, flat)]), pa.int32())
     table = pa.table(
@@ -75,6 +81,8 @@ def save_model(output: Location, model: str, tensors: Tensors, description: Mapp
     with output.new_version() as version:
         (version / _WEIGHTS_FILE).write_bytes(buffer.getvalue().to_pybytes())
         (version / _DESCRIPTION_FILE).write_bytes(json.dumps(description, indent=2).encode())
+        for name, rows in (tables or {}).items():
+            rows.write.parquet((version / name).path)
 
 
 def load_description(folder: Location) -> dict[str, Any]:
