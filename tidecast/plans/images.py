@@ -4,10 +4,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.functions.values import quotient
 from tidecast.models.model_file import distribute_network
 from tidecast.operators import images, splits
 from tidecast.operators.classification import decode_labels, top_k_classes
 from tidecast.operators.skew import spread_scan
+from tidecast.session import cut_lineage
 from tidecast.sources.labels import read_dictionary
 from tidecast.sources.model_store import load_tensors
 from tidecast.sources.tables import read_table
@@ -79,20 +81,52 @@ def _top_five_names(logits: DataFrame, dictionary: DataFrame) -> DataFrame:
     return decode_labels(top_k_classes(logits, "image_id", 5), dictionary, {"class_no": "class_name"})
 
 
+def _block_means(batch: np.ndarray) -> np.ndarray:
+    blocks = (images.CROP_SIDE // PHOTO_NET_BLOCK, PHOTO_NET_BLOCK)
+    return batch.reshape(len(batch), -1, *blocks, *blocks).mean(axis=(3, 5)).reshape(len(batch), -1)
+
+
 def photo_top_five_tagging(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Name the five likeliest classes of every photo by the stored ``photo_net``. Writes ``malformed``."""
     workspace = open_workspace(spark, output, "photo_top_five_tagging")
     model = load_tensors(read_table(spark, data_dir, "model_weights"), "photo_net", PHOTO_NET_SHAPES)
 
     def network(batch: np.ndarray) -> np.ndarray:
-        blocks = (images.CROP_SIDE // PHOTO_NET_BLOCK, PHOTO_NET_BLOCK)
-        features = batch.reshape(len(batch), -1, *blocks, *blocks).mean(axis=(3, 5))
-        return features.reshape(len(batch), -1) @ model["out_w"].T + model["out_b"]
+        return _block_means(batch) @ model["out_w"].T + model["out_b"]
 
     photos = read_usable(spark, data_dir, "photo", workspace / "malformed", channels=3)
     return _top_five_names(images.score_photos(photos, network), read_dictionary(spark, data_dir, "photo"))
 
 
+def tag_photos_with_weights_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Name the five likeliest classes of every photo by joining its block means to the weights of ``photo_net``.
+
+    Writes ``malformed``.
+    """
+    workspace = open_workspace(spark, output, "photo_tagging")
+    tensors = read_table(spark, data_dir, "model_weights")
+    _, n_blocks = load_tensors(tensors, "photo_net", PHOTO_NET_SHAPES)["out_w"].shape
+
+    def entries(name: str, place: str, value: str) -> DataFrame:
+        tensor = tensors.filter(F.col("tensor") == f"photo_net.{name}").dropDuplicates(["tensor"])
+        return tensor.select(F.posexplode("weights").alias(place, value))
+
+    places = {"class_no": quotient(F.col("place"), n_blocks).cast("int"), "block": F.col("place") % n_blocks}
+    weights = F.broadcast(entries("out_w", "place", "weight").withColumns(places))
+    biases = F.broadcast(entries("out_b", "class_no", "bias"))
+
+    photos = read_usable(spark, data_dir, "photo", workspace / "malformed", channels=3)
+    means = images.score_photos(photos, _block_means).withColumnRenamed("logits", "means")
+    # Photos are numbered, so that two with one id do not add up.
+    means = cut_lineage(means.withColumn("photo", F.monotonically_increasing_id()))
+    terms = means.select("photo", "image_id", F.posexplode("means").alias("block", "mean")).join(weights, "block")
+    sums = terms.groupBy("photo", "image_id", "class_no").agg(F.sum(F.col("mean") * F.col("weight")).alias("total"))
+    entry = F.struct("class_no", (F.col("total") + F.col("bias")).alias("logit"))
+    in_order = F.sort_array(F.collect_list(entry))["logit"].alias("logits")
+    logits = sums.join(biases, "class_no").groupBy("photo", "image_id").agg(in_order)
+    return _top_five_names(logits, read_dictionary(spark, data_dir, "photo"))
+
+
 def tag_photos_with_model_file(
     spark: SparkSession, data_dir: str, model_path: str, output: str | None = None, dictionary: DataFrame | None = None
 ) -> DataFrame:
