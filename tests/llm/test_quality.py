@@ -62,3 +62,11 @@ def test_each_source_is_its_own_yardstick_and_small_ones_borrow_one(spark):
     rejected = judge_quality(documents(spark, usual + junk)).filter("NOT kept").collect()
     assert sorted(row.doc_id for row in rejected) == [row[0] for row in junk]
     assert not any(row.base_failed for row in rejected)
+
+
+def test_each_verdict_names_its_yardstick(spark):
+    rows = [(i, prose(i, 80), "en", "news") for i in range(50)]
+    rows += [(50, prose(50, 80), "en", "rare"), (51, prose(51, 80), "de", "news"), (52, "too short", "en", "news")]
+    expected = ["source"] * 50 + ["language", "corpus", "base_rules"]
+    assert_same_rows(judge_quality(documents(spark, rows)).select("doc_id", "yardstick"), list(enumerate(expected)))
+    assert {row.yardstick for row in judge_quality(documents(spark, rows[:49])).collect()} == {"base_rules"}

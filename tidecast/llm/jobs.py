@@ -51,7 +51,8 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each document by base rules, and then against the other documents of its language and source."""
     judged = judge_quality(read_table(spark, data_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.round("distance", 6).alias("distance"))
+    distance = F.round("distance", 6).alias("distance")
+    return judged.select("doc_id", *counts, "base_failed", "kept", distance, "yardstick")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -109,12 +109,16 @@ def _yardsticks(points: DataFrame, min_group: int) -> DataFrame:
     pairs = cut_lineage(points.groupBy("pair", "language").count())
     languages = pairs.groupBy("language").agg(F.sum("count").alias("in_language"))
     in_corpus = pairs.select(F.sum("count")).first()[0] or 0
-    group = (
-        F.when(F.col("count") >= min_group, F.col("pair"))
-        .when(F.col("in_language") >= min_group, F.col("language"))
-        .when(F.lit(in_corpus >= min_group), _group())
+
+    def named(yardstick: str, group: Column) -> Column:
+        return F.struct(F.lit(yardstick).alias("yardstick"), group.alias("group"))
+
+    chosen = (
+        F.when(F.col("count") >= min_group, named("source", F.col("pair")))
+        .when(F.col("in_language") >= min_group, named("language", F.col("language")))
+        .when(F.lit(in_corpus >= min_group), named("corpus", _group()))
     )
-    return pairs.join(languages, "language").select("pair", group.alias("group"))
+    return pairs.join(languages, "language").withColumn("chosen", chosen).select("pair", "chosen.*")
 
 
 def judge_quality(
@@ -133,6 +137,7 @@ def judge_quality(
 
     A language and source with fewer than ``min_group`` such texts is judged by its whole language, or failing that
     by the corpus. If even that is too small, only the base rules apply. NULL is a language or source like any other.
+    ``yardstick`` says what judged each text: 'source', 'language', 'corpus', or 'base_rules' if they alone did.
     Every row is judged by itself, also if its id is NULL or repeated.
     """
     statistics = text_statistics(Corpus.of(docs.select("doc_id", "text", "lang", "source")).rows)
@@ -152,4 +157,6 @@ def judge_quality(
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(len(coordinates))))
     within = F.col("distance") ** 2 <= chi_square_quantile(1 - false_alarm_rate, len(coordinates))
     kept = F.coalesce(within, ~F.col("base_failed")).alias("kept")
-    return scored.withColumn("distance", distance).select("doc_id", *STATISTICS, "base_failed", "distance", kept)
+    yardstick = F.when(F.isnull("distance"), "base_rules").otherwise(F.col("yardstick")).alias("yardstick")
+    measured = scored.withColumn("distance", distance)
+    return measured.select("doc_id", *STATISTICS, "base_failed", "distance", kept, yardstick)
