@@ -33,7 +33,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its target. A repeat keeps its ``doc_id``."""
+    """Drop or repeat whole documents until each source is nearest its target. A repeat keeps its ``doc_id``."""
     return mixed_documents(docs, standard_mix(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -84,3 +84,10 @@ def mix_targets(sizes: dict[str | None, int]) -> dict[str | None, float]:
 def passes_luhn(number: str) -> bool:
     digits = [int(character) for character in reversed(number) if character.isdigit()]
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
+
+
+def whole_copies(size: int, taken: int, target: float) -> int:
+    """How many copies of a document bring its source nearest to ``target``, if an exact mix has ``taken`` words."""
+    others = int(target + 0.5) - taken
+    candidates = (-(-taken // size), taken // size) if size else (0,)
+    return min(candidates, key=lambda copies: abs(others + copies * size - target))

@@ -138,6 +138,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, workspace):
     assert polite - distinct == {None, 9, 10, 1 << 40, *range(101, 130), 2002}
     assert distinct - clean == {2003}
     assert mixed <= clean
-    before, after = (sum(len(words_of(row.text)) for row in result) for result in results[3:5])
-    assert abs(after - 1.5 * before) <= 1.5
+    texts = {row.doc_id: row.text for row in results[3]}
+    plan = jobs.standard_mix((workspace / "benchmark_decontamination").load()).documents.collect()
+    assert abs(sum(row.taken for row in plan) - 1.5 * sum(len(words_of(row.text)) for row in results[3])) <= 1.5
+    copies = (row.doc_id for row in plan for _ in range(brute_force.whole_copies(row.size, row.taken, row.target)))
+    assert sorted((row.doc_id, row.text) for row in results[4]) == sorted((i, texts[i]) for i in copies)
     assert sorted(results[5]) == token_report([(row.doc_id, row.text) for row in results[4]])

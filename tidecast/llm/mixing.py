@@ -171,12 +171,12 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, with all their columns, once for each time that the mix takes them.
 
-    Where a source's target ends inside a document, that copy's ``text`` ends there too.
+    No text is cut. Where a source's target ends inside a document, that copy is taken whole or left out, whichever
+    is nearer the target; on a tie it is taken.
     """
     rows = one_row_per_id(docs).select("doc_id", F.struct("*").alias("row"))
     copies = mix.pieces.groupBy("doc_id", "epoch").agg(F.sum("n_words").alias("n_words"))
-    joined = rows.join(copies.join(mix.documents.select("doc_id", "size"), "doc_id"), "doc_id")
-    text = F.col("row.text")
-    rest = F.try_element_at(F.split(text, F.lit(r"(?<=\S)(?=\s)"), (F.col("n_words") + 1).cast("int")), F.lit(-1))
-    cut = F.when(F.col("n_words") < F.col("size"), F.left(text, F.length(text) - F.length(rest))).otherwise(text)
-    return joined.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
+    copies = copies.join(mix.documents.select("doc_id", "size", "target"), "doc_id")
+    # The pieces end at the rounded target, but nearness is to the exact one.
+    wanted = F.col("n_words") + (F.col("target") - F.round("target"))
+    return rows.join(copies.filter(2 * wanted >= F.col("size")), "doc_id").select("row.*")
