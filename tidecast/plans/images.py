@@ -98,11 +98,8 @@ def photo_top_five_tagging(spark: SparkSession, data_dir: str, output: str | Non
     return _top_five_names(images.score_photos(photos, network), read_dictionary(spark, data_dir, "photo"))
 
 
-def tag_photos_with_weights_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Name the five likeliest classes of every photo by joining its block means to the weights of ``photo_net``.
-
-    Writes ``malformed``.
-    """
+def _tag_photos_with_weights_table(spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
+    """Join each photo's block means to the weights of ``photo_net``."""
     workspace = open_workspace(spark, output, "photo_tagging")
     tensors = read_table(spark, data_dir, "model_weights")
     _, n_blocks = load_tensors(tensors, "photo_net", PHOTO_NET_SHAPES)["out_w"].shape
@@ -140,3 +137,15 @@ def tag_photos_with_model_file(
     photos = read_usable(spark, data_dir, "photo", workspace / "malformed", channels=3)
     names = read_dictionary(spark, data_dir, "photo") if dictionary is None else dictionary
     return _top_five_names(images.score_photos(photos, network), names)
+
+
+def pretrained_network_tagging(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Name every photo's five likeliest classes by an ONNX file or, without one, by a join to the stored weights.
+
+    Writes ``malformed``.
+    """
+    if model_path:
+        return tag_photos_with_model_file(spark, data_dir, model_path, output)
+    return _tag_photos_with_weights_table(spark, data_dir, output)
