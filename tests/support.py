@@ -1,7 +1,9 @@
 """Building small tables and comparing results."""
 
 import os
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -111,3 +113,29 @@ def assert_same_rows(
 def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Assert that a result equals that of DuckDB SQL over the same tables."""
     assert_same_rows(actual, run_sql(sql, data_dir))
+
+
+@contextmanager
+def counting_jobs(spark: SparkSession) -> Iterator[Callable[[], int]]:
+    """Yields a function that tells how many Spark jobs have run in the ``with`` block so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: len(context.statusTracker().getJobIdsForGroup(group))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def shuffles_of(df: DataFrame) -> list[tuple[list[str], int]]:
+    """Run a query, and give the columns and the number of rows of each shuffle in its final plan."""
+    df.toArrow()
+    shuffles, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            shuffles.append((list(node.schema().fieldNames()), node.metrics().apply("shuffleRecordsWritten").value()))
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return shuffles

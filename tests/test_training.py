@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import counting_jobs
 from tidecast.models.image_classifier import ClassifierSettings
 from tidecast.models.multivariate import MultivariateSettings
 from tidecast.models.probabilistic import ProbabilisticSettings
@@ -115,6 +116,88 @@ def test_the_kept_epoch_is_chosen_by_the_loss_of_its_merged_weights(spark, works
     assert trained.state == [2]
 
 
+@pytest.mark.parametrize("settings", [ProbabilisticSettings(), ClassifierSettings()])
+def test_more_data_adds_shards_but_neither_rounds_nor_steps(settings):
+    schedule = settings.schedule()
+    large, larger = schedule.layout(2**24), schedule.layout(2**34)
+    assert larger.shards == 1024 * large.shards and larger.steps == large.steps
+    assert larger.rounds == large.rounds == settings.merges
+
+
+def test_the_jobs_of_an_epoch_do_not_grow_with_its_rows(spark, workspace):
+    def add_up(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state, "metrics": [np.mean([row["x"] for row in rows])]}
+
+    def jobs_of_second_epoch(count):
+        with counting_jobs(spark) as jobs:
+            note = {"evaluate": lambda _: {"jobs": jobs()}}
+            _, (first, second) = train_shared(numbers(spark, count), add_up, START, schedule, workspace, None, **note)
+        assert (second["n_examples"], second["loss"]) == (count, pytest.approx((count - 1) / 2))
+        return second["jobs"] - first["jobs"]
+
+    schedule = Schedule(epochs=2, batch_size=10, shards=2, local_steps=2, merges=2, longest_round=20)
+    assert schedule.layout(4000).shards == 20
+    assert jobs_of_second_epoch(40) == jobs_of_second_epoch(4000) > 0
+
+
+def test_a_long_round_streams_through_its_task_and_rounds_are_drawn_anew_every_epoch(spark, workspace):
+    def note_sizes(rows, state, steps, rng):
+        first = state[2] or rows[0]["x"] + 1
+        return {"n_examples": len(rows), "state": [state[0] + steps, max(state[1], len(rows)), first], "metrics": [0.0]}
+
+    def forget_first(state):
+        first, state[2] = float(state[2]), 0
+        return {"first": first}
+
+    schedule = Schedule(epochs=3, batch_size=2, shards=1, local_steps=1, merges=2, longest_round=None)
+    start = np.zeros(3, np.float32)
+    state, history = train_shared(numbers(spark, 2001), note_sizes, start, schedule, workspace, None, (), forget_first)
+    assert list(state[:2]) == [3 * 1001, 256]
+    assert [entry["n_examples"] for entry in history] == [2001] * 3 and len({entry["first"] for entry in history}) == 3
+
+
+def test_momentum_lets_shards_with_whole_batches_go_as_far_as_one_and_survives_a_stop(spark, workspace):
+    def walk(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state + steps, "metrics": [0.0]}
+
+    reached = []
+
+    def stop_once(state):
+        reached.append(state.copy())
+        if len(reached) == 3:
+            raise KeyboardInterrupt
+        return {}
+
+    def train():
+        schedule = Schedule(epochs=8, batch_size=5, shards=2, local_steps=10, whole_batches=True)
+        start = np.zeros(2, np.float32)
+        train_shared(numbers(spark, 100), walk, start, schedule, workspace, None, (), stop_once, n_weights=1)
+
+    with pytest.raises(KeyboardInterrupt):
+        train()
+    train()
+    weight, own_steps = np.diff(reached[:2] + reached[3:], axis=0, prepend=0).T
+    assert list(weight) == [20 - 10 / 2**epoch for epoch in range(8)] and list(own_steps) == [10] * 8
+
+
+def test_training_ahead_of_the_scoring_changes_nothing_and_wastes_no_epoch(spark, workspace):
+    def step(rows, state, steps, rng):
+        return {"n_examples": len(rows), "state": state + 1, "metrics": [0.0]}
+
+    def distance_from_two(rows, state):
+        return abs(state[0] - 2) * len(rows), len(rows)
+
+    def outcome(lead):
+        schedule = Schedule(epochs=9, batch_size=3, shards=1, local_steps=1, patience=2)
+        options = {"score_shard": distance_from_two, "epochs_ahead": lead}
+        with counting_jobs(spark) as jobs:
+            state, history = train_shared(numbers(spark, 3), step, START, schedule, workspace, lead, **options)
+            return list(state), [entry["loss"] for entry in history], jobs()
+
+    in_turn = outcome(0)
+    assert outcome(2) == in_turn and in_turn[:2] == ([2], [1, 0, 1, 2])
+
+
 def test_hyperparameters_may_be_given_as_text():
     settings = parse_settings(ClassifierSettings(), {"epochs": "3", "learning_rate": "1e-2", "hidden": "32,16"})
     assert (settings.epochs, settings.learning_rate, settings.hidden) == (3, 0.01, (32, 16))

@@ -29,7 +29,7 @@ _IMAGES_AT_ONCE = 32
 class ClassifierSettings:
     """Architecture and hyperparameters. Inputs are ``(pixel/255 - mean) / deviation``.
 
-    For ``shards`` and ``local_steps`` see ``models.training.Schedule``.
+    For ``shards``, ``local_steps``, ``merges`` and ``longest_round`` see ``models.training.Schedule``.
     """
 
     side: int = 28
@@ -44,18 +44,25 @@ class ClassifierSettings:
     batch_size: int = 256
     epochs: int = 10
     shards: int = 8
-    local_steps: int = 7
+    local_steps: int = 10
+    merges: int = 4
+    longest_round: int = 128
     seed: int = 0
 
     def __post_init__(self) -> None:
         require_positive(self, "side", "classes", "deviation", "learning_rate", "batch_size", "epochs")
-        require_positive(self, "shards", "local_steps")
+        require_positive(self, "shards", "local_steps", "merges", "longest_round")
         require_fraction(self, "momentum")
         if len(self.filters) != len(self.kernels):
             raise ValueError("Every convolution needs both a number of filters and a kernel size")
         if min(min(shape) for shape in self.shapes().values()) < 1:
             raise ValueError(f"The layers do not fit images of {self.side} by {self.side} pixels")
 
+    def schedule(self) -> Schedule:
+        """How training is shared out."""
+        lengths = self.epochs, self.batch_size, self.shards, self.local_steps
+        return Schedule(*lengths, seed=self.seed, merges=self.merges, longest_round=self.longest_round)
+
     def shapes(self) -> Shapes:
         """The network's tensors, from input to output."""
         shapes = {}
@@ -222,11 +229,13 @@ def fit_image_classifier(
         with_known_label(images, settings).select(F.col("image_id").alias("example_id"), "pixels", "label"),
         partial(_train_shard, settings),
         np.concatenate([weights, np.zeros_like(weights)]),
-        Schedule(settings.epochs, settings.batch_size, settings.shards, settings.local_steps, seed=settings.seed),
+        settings.schedule(),
         checkpoints,
         settings,
         HISTORY_METRICS,
         evaluate,
+        n_weights=len(weights),
+        epochs_ahead=2,
     )
     return _network(settings, state), history
 

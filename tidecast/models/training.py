@@ -1,33 +1,50 @@
 """Training one model on data of any size, by local steps and averaging (Stich, 2019).
 
-An epoch has as many steps as it has mini-batches, however many shards there are: each shard takes its part of every
-batch. After a few such steps the shards' weights are averaged, which is one round and one Spark job. Examples are
-dealt to rounds and shards anew in every epoch. More data only means more rounds, so the procedure is the same at every
-size and on every cluster, and a lost shard is recomputed from its source.
+The examples are dealt evenly to shards once and stay there. In a round, which is one Spark job, every shard takes some
+steps from the same weights, and the results are averaged. An epoch has a bounded number of rounds: more data first
+makes them longer and then adds shards, so its time depends on the cluster and not on a chain of jobs. How the work is
+laid out follows from the data's size alone, which makes the model the same on any cluster. Shards are ordinary tasks:
+they queue for cores, and a lost one is recomputed from its source.
+
+Shards that take different batches side by side each take fewer steps than a lone one would. Momentum between rounds
+makes up for that (Chen and Huo, 2016): it carries the weights on where successive rounds agree.
 """
 
 import hashlib
 import json
 import logging
+import math
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections import deque
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import batched, count, groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.values import quotient
-from tidecast.operators.tasks import Row, merge_all, reduce_groups
-from tidecast.session import session_setting, small_table
+from tidecast.operators.ordered import SeriesOrder, with_position
+from tidecast.operators.tasks import Row, merge_all, reduce_runs
+from tidecast.session import small_table
 from tidecast.sources.model_store import load_description, load_model, save_model
 from tidecast.sources.workspace import Location
 
 logger = logging.getLogger(__name__)
 
 STATE_FIELDS = "n_examples bigint, state array<float>, metrics array<double>"
-_CACHE_BATCH_ROWS = "spark.sql.inMemoryColumnarStorage.batchSize"
+# A task holds the examples of so many steps at a time, however long its round is.
+_STEPS_IN_MEMORY = 128
+_SCORED_ROWS_AT_ONCE = 256
+# A shard with fewer whole batches would spend more time starting than training.
+_LEAST_STEPS = 4
+# Beyond this the momentum would take longer to settle than early stopping waits.
+_MOST_MOMENTUM = 0.9
 # Adam's usual constants.
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
@@ -60,15 +77,21 @@ class AdamState:
         """The state before the first step."""
         return cls(np.concatenate([weights, np.zeros(2 * len(weights) + 1, weights.dtype)]))
 
-    def step(self, gradient: np.ndarray, rate: float, clip: float) -> None:
+    def step(self, gradient: np.ndarray, rate: float, clip: float = math.inf) -> None:
         """Move the weights against a gradient whose components are clipped to ``[-clip, clip]``."""
         self.vector[-1] += 1
         adam_update(self.weights, self._moments, np.clip(gradient, -clip, clip), float(self.vector[-1]), rate)
 
 
-def mini_batches(count: int, steps: int, rng: np.random.Generator) -> list[np.ndarray]:
-    """The numbers below ``count`` in a new random order, in ``steps`` even batches, or fewer if they run out."""
-    return np.array_split(rng.permutation(count), min(steps, count))
+def shortened(gradient: np.ndarray, longest: float) -> np.ndarray:
+    """The gradient, scaled down if its length exceeds ``longest`` (Pascanu et al., 2013)."""
+    length = math.sqrt(np.square(gradient, dtype=np.float64).sum())
+    return gradient * (longest / length) if length > longest else gradient
+
+
+def mini_batches(examples: int, steps: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The numbers below ``examples`` in a new random order, in ``steps`` even batches, or fewer if they run out."""
+    return np.array_split(rng.permutation(examples), min(steps, examples))
 
 
 def average_states(results: list[Row]) -> Row:
@@ -88,16 +111,32 @@ def run_identity(*parts: Any) -> str:
 
 def fingerprint(df: DataFrame) -> tuple[int, int]:
     """The number of rows and a hash of their content that ignores their order."""
-    count, digest = df.select(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
-    return count, int(digest or 0)
+    rows, digest = df.select(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38)"))).first()
+    return rows, int(digest or 0)
+
+
+class Layout(NamedTuple):
+    """An epoch's work: ``shards`` tasks take ``at_once`` batches side by side, in ``steps`` steps and ``rounds``."""
+
+    shards: int
+    at_once: int
+    steps: int
+    rounds: int
 
 
 @dataclass(frozen=True)
 class Schedule:
     """How long to train and how to share the work.
 
-    Each batch of ``batch_size`` examples is split over ``shards`` tasks, which take up to ``local_steps`` steps
-    between merges. With one shard, or one local step of plain gradient descent, that is sequential training.
+    Each batch of ``batch_size`` examples is split over ``shards`` tasks, or with ``whole_batches`` each task takes
+    batches of its own, and tasks that would get very few are not started. The tasks merge after ``local_steps``
+    steps, but at most ``merges`` times per epoch. Where a round would then exceed ``longest_round`` steps, more tasks
+    join in; None fixes their number at ``shards``. With one shard, or with split batches and one local step of plain
+    gradient descent, this is sequential training.
+
+    ``outer_momentum`` is the share of a round's movement that is repeated before the next. By default it is what
+    lets an epoch go as far as it would sequentially.
+
     With ``patience``, only epochs that lower the loss are kept, and training stops after that many in a row that
     don't lower it by more than ``min_improvement``.
     """
@@ -109,20 +148,105 @@ class Schedule:
     patience: int | None = None
     min_improvement: float = 0.0
     seed: int = 0
-
-    def steps(self, examples: int) -> int:
-        """The steps in an epoch."""
-        return -(-examples // self.batch_size)
+    merges: int = 8
+    longest_round: int | None = 128
+    whole_batches: bool = False
+    outer_momentum: float | None = None
+
+    def layout(self, examples: int) -> Layout:
+        """How an epoch over so many examples is shared out."""
+        batches = -(-examples // self.batch_size)
+        at_once = self.shards if self.whole_batches else 1
+        if self.longest_round is not None:
+            needed = -(-batches // (self.merges * max(self.longest_round, self.local_steps)))
+            at_once = max(min(at_once, batches // _LEAST_STEPS), needed)
+        steps = -(-batches // at_once)
+        shards = at_once if self.whole_batches else at_once * self.shards
+        return Layout(shards, at_once, steps, min(self.merges, -(-steps // self.local_steps)))
+
+    def momentum(self, layout: Layout) -> float:
+        """A momentum of 1 - 1/n multiplies a steady movement by n."""
+        return min(1 - 1 / layout.at_once, _MOST_MOMENTUM) if self.outer_momentum is None else self.outer_momentum
 
 
 TrainShard = Callable[[list[Row], np.ndarray, int, np.random.Generator], Row]
+ScoreShard = Callable[[Sequence[Row], np.ndarray], Sequence[float]]
+
+
+@dataclass(frozen=True)
+class _Shards:
+    """Cached ``rows``, one task per ``slot``, each numbered by ``place`` below ``size``."""
+
+    rows: DataFrame
+    layout: Layout
+    size: int
+    rows_per_step: float
+
+    def _merged(self, rows: DataFrame, visit: Callable[[int, Iterator[Row]], Row]) -> Row | None:
+        results = reduce_runs(rows.sortWithinPartitions("slot", "place"), "slot", visit, STATE_FIELDS)
+        return merge_all(results, self.layout.shards, average_states, STATE_FIELDS)
+
+    def rounds(self, rng: np.random.Generator) -> Iterator[tuple[DataFrame, int]]:
+        """An epoch's rounds, as rows and steps. Places were dealt at random, so a random stride reshuffles them."""
+        offset, least = rng.integers(self.size, size=2).tolist()
+        stride = next(stride for stride in count(least) if math.gcd(stride, self.size) == 1)
+        place = (F.col("place") * stride + offset) % self.size
+        _, _, steps, rounds = self.layout
+        for first, stop in pairwise(steps * number // rounds for number in range(rounds + 1)):
+            low = round(first * self.rows_per_step)
+            high = round(stop * self.rows_per_step) if stop < steps else self.size
+            yield self.rows.filter(place.between(low, high - 1)).withColumn("place", place - low), stop - first
+
+    def train(self, rows: DataFrame, steps: int, train: TrainShard, start: np.ndarray, seed: list[int]) -> Row | None:
+        """The average of the states that the shards reach from ``start`` in a round; None if it has no rows."""
+        in_memory = math.ceil(_STEPS_IN_MEMORY * self.rows_per_step)
+        last_part = (steps - 1) // _STEPS_IN_MEMORY
+
+        def visit(slot: int, own: Iterator[Row]) -> Row:
+            rng = np.random.default_rng([*seed, slot])
+            state, seen, totals = start, 0, 0.0
+            for part, held in groupby(own, lambda row: min(row["place"] // in_memory, last_part)):
+                result = train(list(held), state, min(_STEPS_IN_MEMORY, steps - part * _STEPS_IN_MEMORY), rng)
+                state = result["state"]
+                seen += result["n_examples"]
+                totals += result["n_examples"] * np.asarray(result["metrics"], np.float64)
+            return {"n_examples": seen, "state": state, "metrics": totals / seen}
+
+        return self._merged(rows, visit)
+
+    def mean_loss(self, score: ScoreShard, state: np.ndarray) -> float:
+        """The loss per target over all rows. It is summed in a fixed order, so its last digits are reproducible."""
+
+        def visit(_: int, own: Iterator[Row]) -> Row:
+            parts = batched(own, _SCORED_ROWS_AT_ONCE)
+            seen, *totals = sum(np.array([len(held), *score(held, state)]) for held in parts)
+            return {"n_examples": int(seen), "state": [0.0], "metrics": np.divide(totals, seen)}
+
+        loss, targets = self._merged(self.rows, visit)["metrics"]
+        return float(loss / targets) if targets else 0.0
+
+
+@contextmanager
+def _deal(examples: DataFrame, n_rows: int, n_examples: int, schedule: Schedule) -> Iterator[_Shards]:
+    """Shuffle the rows and deal them out in turn, so that no shard has more than one beyond any other."""
+    layout = schedule.layout(n_examples)
+    drawn = examples.withColumn("draw", F.xxhash64(F.lit(schedule.seed), "example_id"))
+    position = F.col("position")
+    places = {"slot": (position % layout.shards).cast("int"), "place": quotient(position, layout.shards)}
+    numbered = with_position(drawn, SeriesOrder([], ["draw", "example_id"])).withColumns(places)
+    dealt = numbered.drop("draw", "position").repartitionById(layout.shards, "slot").persist()
+    rows_per_step = schedule.batch_size * layout.at_once * n_rows / (layout.shards * n_examples)
+    try:
+        yield _Shards(dealt, layout, -(-n_rows // layout.shards), rows_per_step)
+    finally:
+        dealt.unpersist()
 
 
 class Trained(NamedTuple):
     """The state that was kept, and one entry per epoch with ``epoch``, ``n_examples`` and ``seconds``."""
 
     state: np.ndarray
-    history: list[dict[str, float]]
+    history: list[dict[str, Any]]
 
 
 def train_shared(
@@ -133,81 +257,94 @@ def train_shared(
     checkpoints: Location,
     settings: object,
     metric_names: Sequence[str] = ("loss",),
-    evaluate: Callable[[np.ndarray], Mapping[str, float]] = lambda state: {},
-    examples_per_row: Column | int = 1,
+    evaluate: Callable[[np.ndarray], Mapping[str, Any]] = lambda state: {},
+    examples_per_row: Column | None = None,
+    score_shard: ScoreShard | None = None,
+    n_weights: int | None = None,
+    epochs_ahead: int = 0,
 ) -> Trained:
     """Train from ``start``, or from the last checkpoint of a run with the same examples and ``settings``.
 
     ``examples`` has a column ``example_id``. ``train_shard(rows, state, steps, rng)`` goes through some rows in so
-    many steps and returns ``STATE_FIELDS``. What ``evaluate`` reports of an epoch's merged weights enters the
-    history, in place of any metric of that name. Without examples the result is ``start``.
+    many steps and returns ``STATE_FIELDS``. A state's first ``n_weights`` numbers are the weights, and the rest is
+    the optimiser's. If ``score_shard(rows, state)`` gives some rows' summed loss and number of targets, an epoch's
+    ``loss`` is that of its merged weights over all examples. What ``evaluate`` reports of those weights enters the
+    history too, in place of any metric of that name. While an epoch is scored, up to ``epochs_ahead`` later ones
+    are trained, which keeps the cores busy and changes no result. Without examples the result is ``start``.
     """
-    rows, digest = fingerprint(examples)
-    if not rows:
+    n_rows, digest = fingerprint(examples)
+    if not n_rows:
         return Trained(start, [])
-    run = checkpoints / run_identity(rows, digest, schedule, settings, hashlib.sha256(start).hexdigest())
-    kept, history = _resume(run, start)
-    steps = schedule.steps(examples.select(F.sum(F.lit(examples_per_row))).first()[0])
-    state = kept
-    while not _is_finished(history, schedule):
-        epoch = len(history)
-        began = time.monotonic()
-        merged = _train_epoch(examples, rows, steps, train_shard, state, schedule, epoch)
-        state = merged["state"]
-        metrics = dict(zip(metric_names, map(float, merged["metrics"])))
-        if not np.isfinite(state).all():
-            raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
-        progress = {"epoch": epoch, "n_examples": merged["n_examples"], "seconds": time.monotonic() - began}
-        history.append(progress | metrics | dict(evaluate(state)))
-        logger.info("Finished %s", history[-1])
-        if schedule.patience is None or _epochs_since_gain(history, 0.0) == 0:
-            kept = state
-        if kept is state or _is_finished(history, schedule):
-            save_model(run, "checkpoint", {"state": kept}, {"history": history})
+    run = checkpoints / run_identity(n_rows, digest, schedule, settings, hashlib.sha256(start).hexdigest())
+    state, movement, history = _resume(run, start, np.zeros_like(start[:n_weights]))
+    if not _epochs_to_go(history, schedule):
+        return Trained(state, history)
+    n_examples = n_rows if examples_per_row is None else examples.select(F.sum(examples_per_row)).first()[0]
+    kept = state
+    with _deal(examples, n_rows, n_examples, schedule) as shards:
+        epochs = _train_epochs(shards, train_shard, state, movement, schedule, len(history))
+        with closing(_running_ahead(epochs, examples.sparkSession, history, schedule, epochs_ahead)) as trained:
+            for state, movement, entry, means in trained:
+                entry |= zip(metric_names, map(float, means))
+                if score_shard:
+                    entry["loss"] = shards.mean_loss(score_shard, state)
+                history.append(entry | dict(evaluate(state)))
+                logger.info("Finished %s", {name: value for name, value in history[-1].items() if np.isscalar(value)})
+                if schedule.patience is None or _epochs_since_gain(history, 0.0) == 0:
+                    kept = state
+                if kept is state or not _epochs_to_go(history, schedule):
+                    save_model(run, "checkpoint", {"state": kept, "movement": movement}, {"history": history})
     return Trained(kept, history)
 
 
-def _resume(run: Location, start: np.ndarray) -> Trained:
+def _resume(run: Location, start: np.ndarray, at_rest: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
     if not run.published():
-        return Trained(start, [])
-    state = load_model(run, "checkpoint", {"state": start.shape})["state"]
-    return Trained(state.astype(start.dtype), load_description(run)["history"])
-
-
-def _train_epoch(
-    examples: DataFrame, rows: int, steps: int, train: TrainShard, state: np.ndarray, schedule: Schedule, epoch: int
-) -> Row:
-    """Deal each row to a step and a shard with one shuffle, and then run the rounds one after another."""
-    draw = F.pmod(F.xxhash64(F.lit(schedule.seed), F.lit(epoch), "example_id"), F.lit(steps * schedule.shards))
-    places = {"slot": (draw % schedule.shards).cast("int"), "step": quotient(draw, schedule.shards)}
-    dealt = examples.withColumns(places).repartitionById(schedule.shards, "slot")
-    firsts = range(0, steps, schedule.local_steps)
-    if len(firsts) > 1:
-        # Cached in batches of about a round, so that a round skips the others' rows without decoding them.
-        with session_setting(examples.sparkSession, _CACHE_BATCH_ROWS, rows // (len(firsts) * schedule.shards) + 1):
-            dealt = dealt.sortWithinPartitions("step").persist()
-    seen, totals = 0, 0.0
-    try:
-        for first in firsts:
-            count = min(schedule.local_steps, steps - first)
-            own = dealt.filter(F.col("step").between(first, first + count - 1))
-            if merged := _train_round(own, schedule.shards, train, state, count, [schedule.seed, epoch, first]):
-                state = merged["state"]
+        return start, at_rest, []
+    saved = load_model(run, "checkpoint", {"state": start.shape, "movement": at_rest.shape})
+    return *(vector.astype(start.dtype) for vector in saved.values()), load_description(run)["history"]
+
+
+class _Epoch(NamedTuple):
+    """The state after an epoch, its weights' ``movement`` in the last round, its history entry and its metrics."""
+
+    state: np.ndarray
+    movement: np.ndarray
+    entry: dict[str, Any]
+    means: np.ndarray
+
+
+def _train_epochs(
+    shards: _Shards, train: TrainShard, state: np.ndarray, movement: np.ndarray, schedule: Schedule, first: int
+) -> Iterator[_Epoch]:
+    weights = slice(len(movement))
+    for epoch in count(first):
+        began, seen, totals = time.monotonic(), 0, 0.0
+        for number, (rows, steps) in enumerate(shards.rounds(np.random.default_rng([schedule.seed, epoch])), 1):
+            ahead = state.copy()
+            ahead[weights] += schedule.momentum(shards.layout) * movement
+            if merged := shards.train(rows, steps, train, ahead, [schedule.seed, epoch, number]):
+                state, movement = merged["state"], merged["state"][weights] - state[weights]
                 seen += merged["n_examples"]
                 totals += merged["n_examples"] * merged["metrics"]
-    finally:
-        dealt.unpersist()
-    return {"n_examples": seen, "state": state, "metrics": totals / seen}
-
+        if not np.isfinite(state).all():
+            raise FloatingPointError(f"Training diverged in epoch {epoch}; lower the learning rate")
+        entry = {"epoch": epoch, "n_examples": seen, "seconds": time.monotonic() - began}
+        yield _Epoch(state, movement, entry, totals / seen)
 
-def _train_round(
-    dealt: DataFrame, shards: int, train_shard: TrainShard, state: np.ndarray, steps: int, seed: list[int]
-) -> Row | None:
-    def train(rows: list[Row]) -> Row:
-        in_order = sorted(rows, key=lambda row: row["example_id"])
-        return train_shard(in_order, state, steps, np.random.default_rng([*seed, rows[0]["slot"]]))
 
-    return merge_all(reduce_groups(dealt, ["slot"], train, STATE_FIELDS), shards, average_states, STATE_FIELDS)
+def _running_ahead(
+    epochs: Iterator[_Epoch], spark: SparkSession, history: list, schedule: Schedule, lead: int
+) -> Iterator[_Epoch]:
+    """The epochs that a growing ``history`` calls for. Up to ``lead`` of those that are sure to follow start early."""
+    pending = deque()
+    pool = ThreadPoolExecutor(1)
+    try:
+        while to_go := _epochs_to_go(history, schedule):
+            while len(pending) < min(to_go, lead + 1):
+                pending.append(pool.submit(inheritable_thread_target(spark)(next), epochs))
+            yield pending.popleft().result()
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def _epochs_since_gain(history: list[dict[str, float]], margin: float) -> int:
@@ -218,12 +355,13 @@ def _epochs_since_gain(history: list[dict[str, float]], margin: float) -> int:
     return history[-1]["epoch"] - best["epoch"]
 
 
-def _is_finished(history: list[dict[str, float]], schedule: Schedule) -> bool:
-    if len(history) >= schedule.epochs:
-        return True
-    if not history or schedule.patience is None:
-        return False
-    return _epochs_since_gain(history, schedule.min_improvement) >= schedule.patience
+def _epochs_to_go(history: list[dict[str, float]], schedule: Schedule) -> int:
+    """How many more epochs there will be, even if none of them lowers the loss."""
+    remaining = schedule.epochs - len(history)
+    if schedule.patience is None:
+        return remaining
+    waited = _epochs_since_gain(history, schedule.min_improvement) if history else -1
+    return min(remaining, schedule.patience - waited)
 
 
 def store_history(history: list[dict[str, float]], metric_names: Sequence[str], output: Location) -> DataFrame:

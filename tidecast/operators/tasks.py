@@ -4,6 +4,8 @@ Rows travel in Arrow batches, and their arrays become NumPy views without being
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -118,6 +120,24 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], compute: Callable[[list[Ro
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
+def reduce_runs(df: DataFrame, key: str, compute: Callable[[Any, Iterator[Row]], Row], added: str) -> DataFrame:
+    """Reduce each task's consecutive rows of one ``key`` to a row of ``added`` columns, without a shuffle.
+
+    ``compute`` gets the key's value and the rows as they stream by, so a run may be of any length.
+    """
+    ship_package(df.sparkSession)
+    schema, new = _schemas(df, [key], added)
+    key_field = to_arrow_schema(StructType([df.schema[key]]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for value, rows in groupby((row for batch in batches for row in rows_of(batch)), itemgetter(key)):
+            result = compute(value, rows)
+            columns = [np.asarray(result[name])[None] for name in new.names]
+            yield _assemble(pa.record_batch([[value]], schema=key_field), [columns], new)
+
+    return df.mapInArrow(run, schema)
+
+
 def merge_slots(
     partials: DataFrame,
     keys: Sequence[str],
