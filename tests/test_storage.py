@@ -14,13 +14,13 @@ from tidecast import limits
 from tidecast.plans.meters import meter_grid_upsert
 from tidecast.session import session_setting, shared_folder
 from tidecast.sources import incremental
+from tidecast.sources.deliveries import read_record_folder
 from tidecast.sources.feeds import read_feed_folder, read_landed_feed
 from tidecast.sources.incremental import IncrementalTable, add_up, keep_greatest, keep_latest
 from tidecast.sources.labels import read_dictionary_file
 from tidecast.sources.lines import read_lines
 from tidecast.sources.matrix_files import read_matrices, write_matrices
 from tidecast.sources.model_store import ModelError, load_model, load_tensors, save_model
-from tidecast.sources.record_files import read_record_folder
 from tidecast.sources.tables import SCHEMAS, read_table
 from tidecast.sources.workspace import Location
 

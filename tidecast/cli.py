@@ -72,6 +72,10 @@ def _ingest(arguments: argparse.Namespace, workspace: Location) -> None:
     LOADERS[arguments.feed](read_feed_folder(workspace.spark, arguments.input), workspace)
 
 
+def _load_records(arguments: argparse.Namespace, workspace: Location) -> None:
+    ingest.load_delivery(arguments.input, workspace)
+
+
 def _train_tree(arguments: argparse.Namespace, workspace: Location) -> None:
     train_tree(read_feed_folder(workspace.spark, arguments.input), workspace, arguments.hyperparameters)
 
@@ -146,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("feed", choices=LOADERS)
     load.add_argument("--input", required=True, help="the folder of files")
 
+    delivery = command("load-records", _load_records, "consolidate series records of mixed formats into one table")
+    delivery.add_argument("--input", required=True, help="a folder of JSON Lines, gzipped JSON Lines and Parquet")
+
     tree = command("train-tree", _train_tree, "fit a decision tree to a folder of labelled CSV files")
     tree.add_argument("--input", required=True, help="the folder of files")
     tree.add_argument("--hyperparameters", help="a JSON file that may give max_leaf_nodes")

@@ -18,8 +18,9 @@ from tidecast.operators.ordered import MIN, SUM, SeriesOrder, running
 from tidecast.operators.prepare import with_computed
 from tidecast.session import session_setting
 
+# The endings by which Spark knows a compressed text file.
+COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_COMPRESSED = r"\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -47,8 +48,10 @@ def split_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def scan_files(spark: SparkSession, folder: str, file_format: str = "binaryFile", **options: str) -> DataFrame:
-    """Read all files below a folder; by default one row per file, with ``path``, ``length``, ``content``."""
+def scan_files(
+    spark: SparkSession, folder: str | list[str], file_format: str = "binaryFile", **options: str
+) -> DataFrame:
+    """Read all files below a folder, or those listed; by default a row each, with ``path``, ``length``, ``content``."""
     # Spark would otherwise list each subfolder in a task of its own.
     with session_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
         return spark.read.format(file_format).options(recursiveFileLookup="true", **options).load(folder)
@@ -76,7 +79,7 @@ def read_lines(
     an error.
     """
     path = F.col("_metadata.file_path")
-    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)) | path.rlike(_COMPRESSED)
+    is_large = (F.col("_metadata.file_size") > WHOLE_FILE_BYTES.of(spark)) | path.rlike(COMPRESSED)
     files = scan_files(spark, folder)
     if required and files.select("length").isEmpty():
         raise FileNotFoundError(f"There are no files with any content in {folder}")
@@ -84,11 +87,12 @@ def read_lines(
     if files.filter(is_large).select("length").isEmpty():
         return small
     text = scan_files(spark, folder, "text", lineSep="\n").filter(is_large)
-    large = _number_lines(text.select(path, F.col("_metadata.file_block_start").alias("block"), "value"))
-    return small.unionByName(describe(large))
+    return small.unionByName(describe(number_lines(text)))
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
+def number_lines(scan: DataFrame) -> DataFrame:
+    """The table of lines, with their ``file_path``, from a scan of text files in splits."""
+    text = scan.select("_metadata.file_path", F.col("_metadata.file_block_start").alias("block"), "value")
     # A split is read from top to bottom, so its offset and a rising id give the order within the file.
     line = F.regexp_replace("value", r"\r\z", "").alias("line")
     raw = text.select("file_path", "block", F.monotonically_increasing_id().alias("place"), line)

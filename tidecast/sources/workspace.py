@@ -50,11 +50,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def read_bytes(self) -> bytes:
-        """The content of a small file, such as settings or one model."""
+    def read_bytes(self, limit: int | None = None) -> bytes:
+        """The content of a small file, such as settings or one model, or the first ``limit`` bytes of any."""
         file_system, path = self._resolve()
         with closing(file_system.open(path)) as stream:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 
     def write_bytes(self, content: bytes) -> None:
         """Create a small file, which must not exist yet."""
