@@ -106,12 +106,12 @@ def test_the_cut_point_of_a_horizon_split_still_trains(spark):
 
 def test_packing_and_unpacking_invert_each_other(spark):
     points = panel(spark, [1, None, 3])
-    unpacked = records.unpack_series(records.pack_series(points.repartition(3), ["key"], ["value"]), MINUTE)
+    unpacked = records.unpack_series(records.pack_series(points.repartition(3), ["key"], ["value"], MINUTE), MINUTE)
     assert_same_rows(unpacked.select(*points.columns), points)
 
 
 def test_covariates_are_joined_from_the_start_through_the_horizon(spark):
-    packed = records.pack_series(panel(spark, [1, 2]), ["key"], ["value"])
+    packed = records.pack_series(panel(spark, [1, 2]), ["key"], ["value"], MINUTE)
     weather = panel(spark, [9, 10, 12, 13], minutes=[-1, 0, 2, 3]).withColumn("closed", F.lit(1))
     categories = frame(spark, [("a", 0)], "key string, cat int")
     record = records.join_covariates(packed, ["key"], MINUTE, 1, categories, weather).first()

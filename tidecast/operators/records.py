@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from tidecast.functions.arrays import finite_elements, last_before, positions, section
 from tidecast.functions.timestamps import MICROSECOND, periods_between, shift, since_epoch
 from tidecast.functions.values import finite, quotient
-from tidecast.operators.prepare import to_long
-from tidecast.operators.skew import hot_keys, salted_join
+from tidecast.operators.prepare import to_long, with_computed
+from tidecast.operators.skew import hot_keys, lookup_join, salted_join
 from tidecast.operators.splits import horizon_training_length
 
 _LOOKUP_CHUNK = 128
+_SHARED_CHUNK = 1024
 
 
 def series_length() -> Column:
@@ -41,12 +42,54 @@ def features_at(position: Column) -> Column:
     return F.transform("dynamic_feat", lambda feature: finite(F.get(feature, position)))
 
 
-def pack_series(grid: DataFrame, keys: Sequence[str], measures: Sequence[str], time: str = "ts") -> DataFrame:
-    """Collapse a gap-free grid to one record per key and ``measure`` column."""
-    points = to_long(grid, [*keys, time], measures, "value")
-    target = F.sort_array(F.collect_list(F.struct(time, "value")))["value"].alias("target")
-    packed = points.groupBy(*keys, "measure").agg(F.min(time).alias("start_ts"), target)
-    return packed.select(*keys, "start_ts", "measure", "target")
+def _spread_out(places: Column, values: Column, length: Column, fill: float | None) -> Column:
+    """An array of ``length`` with the finite ``values`` at their ascending ``places``, and ``fill`` elsewhere."""
+
+    def gap(before: Column, after: Column) -> Column:
+        return F.array_repeat(F.lit(fill).cast("double"), (after - F.coalesce(before, F.lit(-1)) - 1).cast("int"))
+
+    def run(value: Column, i: Column) -> Column:
+        return F.concat(gap(F.get(places, i - 1), places[i]), F.array(finite(value.cast("double"), fill)))
+
+    return F.concat(F.flatten(F.transform(values, run)), gap(F.try_element_at(places, F.lit(-1)), length))
+
+
+def _in_time_order(time: str, columns: Sequence[str]) -> Column:
+    return F.sort_array(F.collect_list(F.struct(time, *columns)))
+
+
+def pack_series(
+    buckets: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    freq: timedelta,
+    fill: float | None = None,
+    time: str = "ts",
+) -> DataFrame:
+    """Collapse buckets of ``freq`` to one record per key and ``measure`` column, from its first bucket to its last.
+
+    Empty buckets need no rows, and get ``fill`` as missing values do. Only occupied ones are shuffled, and the gaps
+    between them exist nowhere but in the finished record, so a stray date costs no more than any other row.
+    """
+    packed = buckets.groupBy(*keys).agg(F.min(time).alias("start_ts"), _in_time_order(time, measures).alias("points"))
+    places = F.transform(F.col("points")[time], lambda ts: periods_between("start_ts", ts, freq)).alias("places")
+    sparse = packed.select(*keys, "start_ts", places, *(F.col("points")[name].alias(name) for name in measures))
+    target = _spread_out(F.col("places"), F.col("values"), F.element_at("places", -1) + 1, fill)
+    series = to_long(sparse, [*keys, "start_ts", "places"], measures, "values")
+    return series.select(*keys, "start_ts", "measure", target.alias("target"))
+
+
+def _shared_points(spans: DataFrame, keys: Sequence[str], table: DataFrame, freq: timedelta) -> DataFrame:
+    """Per key, the ``_points`` of a table without keys that lie near the time from ``start_ts`` to ``end_ts``.
+
+    The table travels in chunks of a fixed calendar, and a span joins only those that hold anything.
+    """
+    chunk = _SHARED_CHUNK * freq
+    points = _in_time_order("ts", [column for column in table.columns if column != "ts"]).alias("_points")
+    chunks = table.groupBy(since_epoch("ts", chunk).alias("_chunk")).agg(points)
+    covered = F.explode(F.sequence(since_epoch("start_ts", chunk), since_epoch("end_ts", chunk))).alias("_chunk")
+    found = lookup_join(spans.select(*keys, covered), chunks, ["_chunk"], keys)
+    return found.groupBy(*keys).agg(F.flatten(_in_time_order("_chunk", ["_points"])["_points"]).alias("_points"))
 
 
 def join_covariates(
@@ -62,20 +105,33 @@ def join_covariates(
 
     ``categories`` has the keys and ``cat``. Each of ``features`` has one row per keys and ``ts``, or per ``ts`` alone
     if all series share it. Each of its other columns becomes a feature series from the record's start through
-    ``horizon`` steps past its end, with ``fill`` where it has no value.
+    ``horizon`` steps past its end, with ``fill`` where it has no value. Steps without one are never rows.
     """
+    length = series_length() + horizon
+    spans = records.select(*keys, "start_ts", shift("start_ts", length, freq).alias("end_ts"))
+
+    def place(point: Column) -> Column:
+        return periods_between("start_ts", point["ts"], freq)
+
+    def is_step(point: Column) -> Column:
+        return (shift("start_ts", place(point), freq) == point["ts"]) & place(point).between(0, length - 1)
+
     if categories is not None:
         records = records.join(categories.select(*keys, "cat"), list(keys), "left")
-    if not features:
-        return records
-    steps = records.select(*keys, "start_ts", F.explode(positions(series_length() + horizon)).alias("position"))
-    times = steps.select(*keys, shift("start_ts", "position", freq).alias("ts"))
-    for table in features:
-        times = times.join(table, [column for column in (*keys, "ts") if column in table.columns], "left")
-    names = [column for column in times.columns if column not in (*keys, "ts")]
-    packed = times.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ts", *names))).alias("points"))
-    lists = F.array(*(finite_elements(F.col("points")[name].cast("array<double>"), fill) for name in names))
-    return records.join(packed.select(*keys, lists.alias("dynamic_feat")), list(keys), "left")
+    lists, helpers = [], []
+    for number, table in enumerate(features):
+        names = [column for column in table.columns if column not in (*keys, "ts")]
+        if own_keys := [key for key in keys if key in table.columns]:
+            sparse = table.groupBy(*own_keys).agg(_in_time_order("ts", names).alias("_points"))
+        else:
+            sparse = _shared_points(spans, keys, table, freq)
+        points, places = f"_points{number}", f"_places{number}"
+        records = records.join(sparse, own_keys or list(keys), "left")
+        records = with_computed(records, points, F.coalesce(F.filter("_points", is_step), F.array())).drop("_points")
+        records = with_computed(records, places, F.transform(points, place))
+        lists += [_spread_out(F.col(places), F.col(points)[name], length, fill) for name in names]
+        helpers += [points, places]
+    return records.withColumn("dynamic_feat", F.array(*lists)).drop(*helpers) if features else records
 
 
 def unpack_series(records: DataFrame, freq: timedelta, lags: Mapping[str, int] | None = None) -> DataFrame:

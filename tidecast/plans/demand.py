@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.timestamps import DAY, shift
 from tidecast.functions.values import finite
-from tidecast.operators.grid import aggregate_buckets, resample_sum
+from tidecast.operators.grid import aggregate_buckets
 from tidecast.operators.records import join_covariates, pack_series
 from tidecast.sources.record_files import read_records, write_records
 from tidecast.sources.tables import read_table
@@ -32,7 +32,8 @@ def supplier_demand_records(
         F.col("l_shipdate").alias("ts"),
         finite("l_quantity").alias("quantity"),
     )
-    demand = pack_series(resample_sum(lines, SUPPLIER, ["quantity"], DAY), SUPPLIER, ["quantity"]).drop("measure")
+    shipped = aggregate_buckets(lines, SUPPLIER, DAY, {"quantity": F.sum("quantity")})
+    demand = pack_series(shipped, SUPPLIER, ["quantity"], DAY, fill=0.0).drop("measure")
 
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", shift("o_orderdate", horizon, DAY).alias("ts"))
     dated = lines.drop("ts").join(orders, "o_orderkey")
