@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import plain
-from tests.support import add_file, assert_same_rows, frame, read_input, sample_data
+from tests.support import add_file, assert_same_rows, frame, read_input, sample_data, shuffles_of
 from tidecast import limits
+from tidecast.models import tree as tree_models
 from tidecast.models.image_classifier import ImageClassifier
 from tidecast.models.tree import PartedTree, Tree, fit_parted_tree, fit_tree, open_tree, parse_leaf_cap, score_tree
 from tidecast.plans.image_models import (
@@ -136,6 +137,33 @@ def test_a_tree_is_the_same_wherever_its_nodes_are_split(spark, set_limit):
     np.testing.assert_array_equal(shared_out.descend(anywhere), in_one_task.descend(anywhere))
 
 
+def test_a_level_of_any_width_takes_one_pass_and_all_subtrees_one_shuffle(spark, set_limit, monkeypatch):
+    # A point has a label for each bit of its coordinates, so the best splits halve every node.
+    x, y = F.col("id") % 64, F.floor(F.col("id") / 64)
+    weights = [(x, y)[bit % 2].bitwiseAND(32 >> bit // 2) > 0 for bit in range(12)]
+    labels = F.array(*(F.concat(F.lit(f"{bit}"), is_set.cast("string")) for bit, is_set in enumerate(weights)))
+    features = F.array(x, y).cast("array<double>").alias("features")
+    rows = spark.range(4096).select(F.explode(labels).alias("label"), features)
+    in_one_task = fit_parted_tree(rows, 2, min_regions=1).collect()
+    split, subtrees, widths, shuffles = tree_models._Growth.split, tree_models._subtrees, [], []
+
+    def watch_split(growth, regions):
+        widths.append(len(regions))
+        split(growth, regions)
+
+    def watch_subtrees(cells, n_regions, *bins):
+        grown = subtrees(cells, 8, *bins)
+        shuffles.extend(shuffles_of(grown))
+        return grown
+
+    monkeypatch.setattr(tree_models._Growth, "split", watch_split)
+    monkeypatch.setattr(tree_models, "_subtrees", watch_subtrees)
+    set_limit(limits.SUBTREE_ROWS, 48)
+    shared_out = fit_tree(rows, 2)
+    assert widths == [2**level for level in range(10)] and len(shuffles) == 1
+    assert sorted(shared_out.nodes[:, [0, 1, 4]].tolist()) == sorted(in_one_task.nodes[:, [0, 1, 4]].tolist())
+
+
 def test_a_tree_from_files_has_a_region_per_core_and_is_never_collected(spark, workspace, monkeypatch):
     monkeypatch.delattr(PartedTree, "collect")
     assert accuracy(tree_training_from_files(spark, sample_data(), workspace.path)) >= 0.85

@@ -9,8 +9,7 @@ import json
 from collections import deque
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import reduce
-from itertools import batched
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidecast.functions.arrays import all_finite
-from tidecast.limits import SUBTREE_ROWS
+from tidecast.limits import BROADCAST_BYTES, SUBTREE_ROWS
 from tidecast.operators.skew import broadcast_if_small, lookup_join, task_count
 from tidecast.operators.tasks import rows_of
 from tidecast.session import cut_lineage, small_table
@@ -33,12 +32,13 @@ LEAF = -1
 _SHAPES = {"nodes": (ANY_LENGTH, 5)}
 _BINS = 256
 _MAX_EXPRESSION_NODES = 63
-_NODES_PER_PASS = 256
-_HISTOGRAM_CELLS_PER_PASS = 1 << 22
+# Until the cells are stored again, each pass repeats the joins of the levels before it.
+_LEVELS_PER_CHECKPOINT = 3
 _SCORED_ROWS_AT_ONCE = 1 << 14
 _GROUPS_PER_TASK = 64
 _SUBTREES = "subtrees"
 _SUBTREE_FIELDS = "region int, nodes array<double>"
+_SPLIT_FIELDS = "node int, gain double, feature bigint, last_left_bin bigint, sides array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -242,10 +242,13 @@ def _count_by_bins(rows: DataFrame, n_features: int) -> _Binned:
 
 @dataclass(eq=False)
 class _Region:
-    """A node of a growing tree: its condition on the binned features and its rows per class."""
+    """A node of a growing tree: its rows, their impurity, their commonest class and how many are of it."""
 
-    condition: str
-    counts: np.ndarray
+    node: int
+    n_rows: float
+    impurity: float
+    class_no: float
+    n_right: float
     is_measured: bool = False
     gain: float = 0.0
     feature: int = 0
@@ -254,16 +257,12 @@ class _Region:
 
     def promise(self) -> float:
         """The gain of its best split or, until that is measured, the most it could be."""
-        return self.gain if self.is_measured else float(_impurity(self.counts))
+        return self.gain if self.is_measured else self.impurity
 
-    def choose_split(self, histogram: np.ndarray) -> None:
-        """Find the best threshold from the rows per feature, bin and class."""
-        self.gain, self.feature, self.last_left_bin, left = _best_split(histogram)
-        self.is_measured = True
-        self.children = [
-            _Region(f"{self.condition} AND bin{self.feature} {side} {self.last_left_bin}", counts)
-            for side, counts in (("<=", left), (">", self.counts - left))
-        ]
+
+def _summary(counts: np.ndarray, classes: Sequence[int]) -> list[float]:
+    """What a ``_Region`` keeps of its rows per class."""
+    return [float(value) for value in (counts.sum(), _impurity(counts), classes[counts.argmax()], counts.max())]
 
 
 def _best_split(histogram: np.ndarray) -> tuple[float, int, int, np.ndarray]:
@@ -288,7 +287,7 @@ def _best_first(root: _Region, cap: int) -> tuple[list[_Region], list[_Region]]:
     leaves = [(-root.promise(), 0, root)]
     while leaves and len(splits) + 1 < cap:
         _, _, region = heapq.heappop(leaves)
-        if region.promise() <= 1e-12 * region.counts.sum():
+        if region.promise() <= 1e-12 * region.n_rows:
             continue
         if not region.is_measured:
             wanted.append(region)
@@ -299,24 +298,64 @@ def _best_first(root: _Region, cap: int) -> tuple[list[_Region], list[_Region]]:
     return splits, wanted
 
 
-def _placed(cells: DataFrame, regions: list[_Region]) -> DataFrame:
-    """The cells that lie in one of some disjoint regions, with its number as ``region``."""
-    cases = " ".join(f"WHEN {region.condition} THEN {number}" for number, region in enumerate(regions))
-    return cells.withColumn("region", F.expr(f"CASE {cases} END")).dropna(subset=["region"])
+def _choose_split(totals: pa.Table) -> pa.Table:
+    """A node's best split, from its rows per feature, bin and class."""
+    features, bins, counts = (totals[name].to_numpy().astype(np.int64) for name in ("feature", "bin", "count"))
+    classes, numbers = np.unique(totals["class_no"], return_inverse=True)
+    histogram = np.zeros((features.max() + 1, _BINS, len(classes)))
+    histogram[features, bins, numbers] = counts
+    gain, feature, last_left_bin, left = _best_split(histogram)
+    sides = [_summary(side, classes) for side in (left, histogram[0].sum(0) - left)]
+    split = {"gain": [gain], "feature": [feature], "last_left_bin": [last_left_bin], "sides": [sides]}
+    return pa.table({"node": totals["node"][:1], **split})
+
+
+class _Growth:
+    """A growing tree and the cells, each with the number of the ``node`` that it has reached.
 
+    However many nodes a level has, one aggregation measures them all, tasks choose their splits, and a join to those
+    moves the cells on. Only a row per split is collected.
+    """
 
-def _measure(cells: DataFrame, regions: list[_Region], bins: list[str]) -> None:
-    """Choose splits for as many of some disjoint regions as one aggregation of bounded size can serve."""
-    fitting = _HISTOGRAM_CELLS_PER_PASS // (len(bins) * _BINS * len(regions[0].counts))
-    regions = regions[: min(max(fitting, 1), _NODES_PER_PASS)]
-    placed = _placed(cells, regions)
-    by_feature = placed.select("region", F.posexplode(F.array(*bins)).alias("feature", "bin"), "class_no", "count")
-    totals = by_feature.groupBy("region", "feature", "bin", "class_no").agg(F.sum("count")).toArrow()
-    *place, counts = (column.to_numpy().astype(np.int64) for column in totals.columns)
-    histograms = np.zeros((len(regions), len(bins), _BINS, len(regions[0].counts)))
-    histograms[tuple(place)] = counts
-    for region, histogram in zip(regions, histograms):
-        region.choose_split(histogram)
+    def __init__(self, binned: _Binned) -> None:
+        self.root = _Region(0, *_summary(binned.class_counts, range(len(binned.labels))))
+        self._bins = binned.bins
+        self._cells = binned.cells.withColumn("node", F.lit(0))
+        self._n_nodes = 1
+        self._n_levels = 0
+        ship_package(binned.cells.sparkSession)
+
+    def _joined(self, rows: list[dict], schema: str, how: str) -> DataFrame:
+        spark = self._cells.sparkSession
+        table = small_table(spark, rows, f"node int, {schema}")
+        is_small = len(rows) * len(table.columns) * 8 <= BROADCAST_BYTES.of(spark)
+        return self._cells.join(F.broadcast(table) if is_small else table, "node", how)
+
+    def cells_in(self, regions: list[_Region]) -> DataFrame:
+        """The cells of some leaves, with their leaf's place in the list as ``region``."""
+        return self._joined([{"node": own.node, "region": i} for i, own in enumerate(regions)], "region int", "inner")
+
+    def split(self, regions: list[_Region]) -> None:
+        """Find the best split of some leaves and, where it gains anything, move their cells to its two sides."""
+        if self._n_levels and self._n_levels % _LEVELS_PER_CHECKPOINT == 0:
+            self._cells = cut_lineage(self._cells)
+        self._n_levels += 1
+        bins = F.array(*self._bins)
+        by_feature = self.cells_in(regions).select("*", F.posexplode(bins).alias("feature", "bin"))
+        totals = by_feature.groupBy("node", "feature", "bin", "class_no").agg(F.sum("count").alias("count"))
+        splits = {row.node: row for row in totals.groupBy("node").applyInArrow(_choose_split, _SPLIT_FIELDS).collect()}
+        moves = []
+        for region in regions:
+            _, region.gain, region.feature, region.last_left_bin, sides = splits[region.node]
+            region.is_measured = True
+            if region.gain:
+                region.children = [_Region(node, *side) for node, side in enumerate(sides, self._n_nodes)]
+                moves.append(splits[region.node].asDict() | {"left": self._n_nodes})
+                self._n_nodes += 2
+        goes_right = bins[F.col("feature")] > F.col("last_left_bin")
+        reached = F.coalesce(F.col("left") + goes_right.cast("int"), "node")
+        joined = self._joined(moves, "feature int, last_left_bin int, left int", "left")
+        self._cells = joined.withColumn("node", reached).select(self._cells.columns)
 
 
 class CappedTree(NamedTuple):
@@ -332,22 +371,23 @@ def fit_capped_trees(rows: DataFrame, n_features: int, caps: Sequence[int]) -> l
 
     Every pass over the counts measures just the leaves that could be split next. Each tree is a prefix of the largest.
     """
-    cells, bins, thresholds, labels, class_counts = _count_by_bins(rows, n_features)
-    root = _Region("TRUE", class_counts)
+    binned = _count_by_bins(rows, n_features)
+    growth = _Growth(binned)
+    root = growth.root
     splits, wanted = _best_first(root, max(caps))
     while wanted:
-        _measure(cells, wanted, bins)
+        growth.split(wanted)
         splits, wanted = _best_first(root, max(caps))
 
     def tree(chosen: list[_Region]) -> CappedTree:
         regions = [root, *(child for region in chosen for child in region.children)]
-        nodes = {region: [LEAF, 0, LEAF, LEAF, region.counts.argmax()] for region in regions}
+        nodes = {region: [LEAF, 0, LEAF, LEAF, region.class_no] for region in regions}
         for number, region in enumerate(chosen):
-            threshold = thresholds[region.feature][region.last_left_bin]
+            threshold = binned.thresholds[region.feature][region.last_left_bin]
             nodes[region] = [region.feature + 1, threshold, 2 * number + 1, 2 * number + 2, LEAF]
-        n_rows = int(root.counts.sum())
-        n_right = sum(leaf.counts.max() for leaf in set(regions) - set(chosen))
-        return CappedTree(Tree(np.array(list(nodes.values()), float), n_features, labels), n_rows, n_right / n_rows)
+        n_right = sum(leaf.n_right for leaf in set(regions) - set(chosen))
+        grown = Tree(np.array(list(nodes.values()), float), n_features, binned.labels)
+        return CappedTree(grown, int(root.n_rows), n_right / root.n_rows)
 
     return [tree(splits[: cap - 1]) for cap in caps]
 
@@ -374,9 +414,8 @@ def _grow_in_task(cells: pa.Table, bins: list[str]) -> np.ndarray:
     return np.array(nodes, np.int32)
 
 
-def _subtrees(binned: _Binned, regions: list[_Region], first: int) -> DataFrame:
-    """The subtrees of some regions, which are numbered from ``first``. Each grows in a task of its own."""
-    cells, bins, thresholds, *_ = binned
+def _subtrees(cells: DataFrame, n_regions: int, bins: list[str], thresholds: list[np.ndarray]) -> DataFrame:
+    """The subtree of every ``region``. One shuffle brings each its cells, and it grows in a task of its own."""
 
     def grow(group: pa.Table) -> pa.Table:
         nodes = _grow_in_task(group, bins).astype(float)
@@ -384,25 +423,20 @@ def _subtrees(binned: _Binned, regions: list[_Region], first: int) -> DataFrame:
             nodes[nodes[:, 0] == feature, 1] = candidates[nodes[nodes[:, 0] == feature, 1].astype(int)]
         return pa.table({"region": group["region"][:1], "nodes": [nodes.ravel()]})
 
-    ship_package(cells.sparkSession)
-    groups = _placed(cells, regions).repartitionById(len(regions), "region").groupBy("region")
-    return groups.applyInArrow(grow, _SUBTREE_FIELDS).withColumn("region", F.col("region") + first)
+    return cells.repartitionById(max(n_regions, 1), "region").groupBy("region").applyInArrow(grow, _SUBTREE_FIELDS)
 
 
-def _split_top(binned: _Binned, min_regions: int) -> _Region:
-    """Split by aggregations until every region fits a task and, if the tree has so many, there are ``min_regions``."""
-    limit = SUBTREE_ROWS.of(binned.cells.sparkSession)
-    root = _Region("TRUE", binned.class_counts)
-    frontier, passes = [root], 0
-    while True:
-        # Each pass adds a region, so a lopsided tree need not be followed down until its regions are even.
-        most_rows = min(limit, root.counts.sum() / min_regions) if passes < min_regions else limit
-        large = [region for region in frontier if region.promise() > 0 and region.counts.sum() > most_rows]
+def _split_top(growth: _Growth, limit: int, min_regions: int) -> None:
+    """Split level by level until no region has over ``limit`` rows and, if the tree has so many, ``min_regions``."""
+    frontier = [growth.root]
+    for level in count():
+        # Each level adds a region, so a lopsided tree need not be followed down until its regions are even.
+        most_rows = min(limit, growth.root.n_rows / min_regions) if level < min_regions else limit
+        large = [region for region in frontier if region.promise() > 0 and region.n_rows > most_rows]
         if not large:
-            return root
-        _measure(binned.cells, large, binned.bins)
-        frontier = [part for region in large for part in (region.children if region.gain else [region])]
-        passes += 1
+            return
+        growth.split(large)
+        frontier = [child for region in large for child in region.children]
 
 
 def fit_parted_tree(rows: DataFrame, n_features: int, min_regions: int | None = None) -> PartedTree:
@@ -413,7 +447,9 @@ def fit_parted_tree(rows: DataFrame, n_features: int, min_regions: int | None =
     """
     spark = rows.sparkSession
     binned = _count_by_bins(rows, n_features)
-    order = [_split_top(binned, min_regions or spark.sparkContext.defaultParallelism)]
+    growth = _Growth(binned)
+    _split_top(growth, SUBTREE_ROWS.of(spark), min_regions or spark.sparkContext.defaultParallelism)
+    order = [growth.root]
     nodes = {}
     for region in order:
         if region.gain:
@@ -424,12 +460,11 @@ def fit_parted_tree(rows: DataFrame, n_features: int, min_regions: int | None =
     finished = [region for region in order if not region.gain and region.promise() <= 0]
     nodes |= {region: [LEAF, 0, LEAF, LEAF, number] for number, region in enumerate(growing + finished)}
     leaves = [
-        {"region": number, "nodes": np.array([LEAF, 0, LEAF, LEAF, region.counts.argmax()], float)}
+        {"region": number, "nodes": np.array([LEAF, 0, LEAF, LEAF, region.class_no], float)}
         for number, region in enumerate(finished, len(growing))
     ]
-    batches = enumerate(batched(growing, _NODES_PER_PASS))
-    grown = (_subtrees(binned, list(regions), number * _NODES_PER_PASS) for number, regions in batches)
-    subtrees = cut_lineage(reduce(DataFrame.union, grown, small_table(spark, leaves, _SUBTREE_FIELDS)))
+    grown = _subtrees(growth.cells_in(growing), len(growing), binned.bins, binned.thresholds)
+    subtrees = cut_lineage(grown.union(small_table(spark, leaves, _SUBTREE_FIELDS)))
     return PartedTree(Tree(np.array([nodes[region] for region in order], float), n_features), subtrees, binned.labels)
 
 
