@@ -26,14 +26,14 @@ def with_nan(values: list) -> np.ndarray:
 
 
 class Lstm:
-    """A stored LSTM with one input, which remembers its state."""
+    """A stored LSTM, which remembers its state."""
 
     def __init__(self, model: dict) -> None:
         self.model = model
         self.hidden = self.cell = np.zeros(model["u"].shape[1])
 
-    def feed(self, value: float) -> np.ndarray:
-        i, f, g, o = np.split(self.model["w"][:, 0] * value + self.model["u"] @ self.hidden + self.model["b"], 4)
+    def feed(self, value: float | np.ndarray) -> np.ndarray:
+        i, f, g, o = np.split(self.model["w"] @ np.ravel(value) + self.model["u"] @ self.hidden + self.model["b"], 4)
         self.cell = sigmoid(f) * self.cell + sigmoid(i) * np.tanh(g)
         self.hidden = sigmoid(o) * np.tanh(self.cell)
         return self.hidden

@@ -1,11 +1,17 @@
 """One small stateful LSTM per series, to forecast its next change.
 
-With a batch size of 1 every model must take its steps one after another. A task therefore trains hundreds
-of models in lockstep: each array has one column per model, and no value ever crosses between columns.
+An example is the changes of the ``look_back`` steps before, which the LSTM reads one after another, oldest first. Its
+state carries on from example to example, and the gradient flows back through the example's own steps.
+
+With a batch size of 1 every model must take its examples one after another. A task therefore trains hundreds of models
+of similar length in lockstep: each array has one column per model, and no value ever crosses between columns. The
+series lie end to end without padding, and a model drops out when its own ends, so a long one costs the others nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -30,18 +36,18 @@ from tidecast.operators.skew import task_count
 from tidecast.operators.splits import share_of
 from tidecast.operators.tasks import Columns, Row, map_chunks
 from tidecast.session import cut_lineage
+from tidecast.sources.model_store import Shapes
 
 _MODELS_PER_CHUNK = 512
 _MODELS_PER_TASK = 20_000
+_CHUNK_BYTES = 16 << 20
+_SMALLEST_RANGE = 1e-9
 _MODEL_FIELDS = "weights array<float>, train_loss array<double>, validation_loss array<double>"
 
 
 @dataclass(frozen=True)
 class OneStepSettings:
-    """Hyperparameters. ``validation`` is the last share of the training rows, which is only scored.
-
-    A model's input is the changes of the ``look_back`` steps before, oldest first.
-    """
+    """Hyperparameters. ``validation`` is the last share of the training rows, which is only scored."""
 
     units: int = 4
     epochs: int = 30
@@ -58,111 +64,157 @@ class OneStepSettings:
 class _Lockstep:
     """The weights and recurrent states of many models. A step may involve only the first few of them."""
 
-    def __init__(self, weights: np.ndarray, channels: int, units: int, look_back: int = 1) -> None:
+    def __init__(self, weights: np.ndarray, channels: int, units: int) -> None:
         self.weights = weights
-        self.tensors = unflatten(weights, self.layout(channels, units, look_back))
-        self.hidden, self.cell = self.state = np.zeros((2, units, weights.shape[1]), weights.dtype)
+        self.tensors = unflatten(weights, self.layout(channels, units))
+        self.state = np.zeros((2, units, weights.shape[1]), weights.dtype)
 
     @staticmethod
-    def layout(channels: int, units: int, look_back: int = 1) -> dict[str, tuple[int, ...]]:
-        """The gates' weights ``w`` apply to the input followed by the hidden state."""
+    def layout(channels: int, units: int) -> Shapes:
+        """A model's tensors, which are the same for any look-back."""
         gates = 4 * units
-        inputs = look_back * channels
-        return {"w": (gates, inputs + units), "b": (gates,), "out_w": (channels, units), "out_b": (channels,)}
+        lstm = {"w": (gates, channels), "u": (gates, units), "b": (gates,)}
+        return lstm | {"out_w": (channels, units), "out_b": (channels,)}
 
     def step(self, x: np.ndarray, target: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
-        """Predict from one input per model; with a target, also give the squared loss's gradient."""
-        n = x.shape[1]
-        w, b, out_w, out_b = (tensor[..., :n] for tensor in self.tensors.values())
-        seen = np.concatenate([x, self.hidden[:, :n]])
-        previous = self.cell[:, :n].copy()
-        gates = halve_logistic_gates(_mix(w, seen) + b)
-        self.hidden[:, :n], self.cell[:, :n] = hidden, cell = lstm_cell(gates, previous)
-        predicted = _mix(out_w, hidden) + out_b
+        """Predict from an example (time, channel, model); with a target, also give the squared loss's gradient."""
+        n = x.shape[-1]
+        w, u, b, out_w, out_b = (tensor[..., :n] for tensor in self.tensors.values())
+        hidden, cell = self.state[..., :n].copy()
+        tape = []
+        for inputs in x:
+            gates = halve_logistic_gates(_mix(u, hidden, _mix(w, inputs, b)))
+            before = hidden, cell
+            hidden, cell = lstm_cell(gates, cell)
+            tape.append((inputs, gates, *before, cell))
+        self.state[..., :n] = hidden, cell
+        predicted = _mix(out_w, hidden, out_b)
         if target is None:
             return predicted, None
+
         d_out = (predicted - target) * (2 / len(target))
-        d_gates, _ = lstm_cell_gradient(gates, previous, cell, _mix(out_w.swapaxes(0, 1), d_out), 0.0)
-        parts = (d_gates[:, None] * seen, d_gates, d_out[:, None] * hidden, d_out)
+        d_w, d_u, d_b = (np.zeros(tensor.shape, tensor.dtype) for tensor in (w, u, b))
+        reader, d_read, d_cell = out_w, d_out, 0.0
+        for inputs, gates, hidden_before, cell_before, cell in reversed(tape):
+            d_hidden = _mix(reader.swapaxes(0, 1), d_read, 0)
+            d_gates, d_cell = lstm_cell_gradient(gates, cell_before, cell, d_hidden, d_cell)
+            d_w += d_gates[:, None] * inputs
+            d_u += d_gates[:, None] * hidden_before
+            d_b += d_gates
+            reader, d_read = u, d_gates
+        parts = (d_w, d_u, d_b, d_out[:, None] * hidden, d_out)
         return predicted, np.concatenate([part.reshape(-1, n) for part in parts])
 
 
-def _mix(matrices: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Each model's matrix times its vector, summed in an order that doesn't depend on their number."""
-    return sum(matrices[:, i] * row for i, row in enumerate(vectors))
+def _mix(matrices: np.ndarray, vectors: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
+    """Each model's matrix times its vector plus its offset, summed in an order that doesn't depend on their number."""
+    return sum(matrices.swapaxes(0, 1) * vectors[:, None], offsets)
 
 
-def _side_by_side(series: list[Row], column: str, channels: int) -> np.ndarray:
-    """The series' values as (time, channel, model), padded with zeros."""
-    stacked = np.zeros((max(len(row[column]) for row in series), len(series)), np.float32)
-    for model, row in enumerate(series):
-        stacked[: len(row[column]), model] = row[column]
-    return stacked.reshape(-1, channels, len(series))
+class _Examples:
+    """The examples of series with one look-back, end to end. The series must come longest first."""
+
+    def __init__(self, series: list[Row], channels: int, precision: type) -> None:
+        self._x = np.concatenate([row["x"] for row in series], dtype=precision)
+        self._x = self._x.reshape(-1, series[0]["look_back"], channels)
+        self.lengths = np.array([len(row["x"]) for row in series]) // (series[0]["look_back"] * channels)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def walk(self, first: np.ndarray | int, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Step by step from each series' ``first`` example: the places and inputs of those still before ``stop``."""
+        places, remaining = self.starts + first, stop - first
+        for ahead in range(remaining[0]):
+            active = places[: np.count_nonzero(remaining > ahead)] + ahead
+            yield active, np.ascontiguousarray(self._x[active].transpose(1, 2, 0))
 
 
 def _first_weights(channels: int, settings: OneStepSettings) -> np.ndarray:
     """Xavier weights, with a bias of 1 on the forget gate so that the state is remembered from the start."""
-    shapes = _Lockstep.layout(channels, settings.units, settings.look_back)
-    tensors = initial_tensors(shapes, np.random.default_rng(settings.seed))
-    tensors["b"][settings.units : 2 * settings.units] = 1
+    units = settings.units
+    shapes = _Lockstep.layout(channels, units)
+    # A gate sums the input and the state, so both count toward its fan-in.
+    joint = {"w": (4 * units, channels + units)} | {name: shapes[name] for name in ("b", "out_w", "out_b")}
+    tensors = initial_tensors(joint, np.random.default_rng(settings.seed))
+    tensors["w"], tensors["u"] = np.split(tensors["w"], [channels], axis=1)
+    tensors["b"][units : 2 * units] = 1
     return flatten(tensors, shapes)
 
 
 def _fit(series: list[Row], channels: int, settings: OneStepSettings) -> list[Columns]:
-    """Train the series longest first, so that those that still have a step to take are the first ``n``."""
-    longest_first = np.argsort([-row["n_fit"] for row in series], kind="stable")
-    series = [series[i] for i in longest_first]
-    x, y = _side_by_side(series, "x", settings.look_back * channels), _side_by_side(series, "y", channels)
+    examples = _Examples(series, channels, np.float32)
+    y = np.concatenate([row["y"] for row in series], dtype=np.float32).reshape(-1, channels).T.copy()
     n_fit, n_train = (np.array([row[column] for row in series]) for column in ("n_fit", "n_train"))
 
-    first_weights = np.tile(_first_weights(channels, settings)[:, None], len(series))
-    models = _Lockstep(first_weights, channels, settings.units, settings.look_back)
+    models = _Lockstep(np.tile(_first_weights(channels, settings)[:, None], len(series)), channels, settings.units)
     moments = np.zeros((2, *models.weights.shape), np.float32)
     fit_loss, held_loss = np.zeros((2, settings.epochs, len(series)))
-    everyone = np.arange(len(series))
     for epoch in range(settings.epochs):
         models.state[:] = 0
-        steps_before = (epoch * n_fit).astype(np.float32)
-        for t in range(n_fit[0]):
-            n = np.count_nonzero(n_fit > t)
-            predicted, gradient = models.step(x[t, :, :n], y[t, :, :n])
-            fit_loss[epoch, :n] += np.square(predicted - y[t, :, :n]).mean(0)
-            step = steps_before[:n] + (t + 1)
-            adam_update(models.weights[:, :n], moments[..., :n], gradient, step, settings.learning_rate)
-        for ahead in range((n_train - n_fit).max()):
-            t = np.minimum(n_fit + ahead, len(x) - 1)
-            predicted, _ = models.step(x[t, :, everyone].T)
-            held_loss[epoch] += np.square(predicted - y[t, :, everyone].T).mean(0) * (n_fit + ahead < n_train)
+        steps = (epoch * n_fit).astype(np.float32)
+        for places, x in examples.walk(0, n_fit):
+            n, target = len(places), y.take(places, axis=1)
+            predicted, gradient = models.step(x, target)
+            fit_loss[epoch, :n] += np.square(predicted - target).mean(0)
+            steps[:n] += 1
+            adam_update(models.weights[:, :n], moments[..., :n], gradient, steps[:n], settings.learning_rate)
+        for places, x in examples.walk(n_fit, n_train):
+            held_loss[epoch, : len(places)] += np.square(models.step(x)[0] - y.take(places, axis=1)).mean(0)
 
     fit_loss /= np.where(n_fit > 0, n_fit, np.nan)
     held_loss /= np.where(n_train > n_fit, n_train - n_fit, np.nan)
     results = {"weights": models.weights, "train_loss": fit_loss, "validation_loss": held_loss}
-    return [{name: values[None, :, i] for name, values in results.items()} for i in np.argsort(longest_first)]
+    return [{name: values[None, :, i] for name, values in results.items()} for i in range(len(series))]
+
+
+def _predict(series: list[Row], channels: int, units: int) -> list[np.ndarray]:
+    """Each series' predictions as (example, channel), in double precision and from zero state."""
+    examples = _Examples(series, channels, np.float64)
+    models = _Lockstep(np.stack([row["weights"] for row in series], axis=1, dtype=np.float64), channels, units)
+    predicted = np.empty((examples.lengths.sum(), channels))
+    for places, x in examples.walk(0, examples.lengths):
+        predicted[places] = models.step(x)[0].T
+    return np.split(predicted, examples.starts[1:])
+
+
+def _in_lockstep(
+    series: DataFrame,
+    compute: Callable[[list[Row]], Iterable[Columns]],
+    length: Column,
+    keep: Sequence[str],
+    added: str,
+) -> DataFrame:
+    """Call ``compute`` on series of one ``look_back`` and similar ``length``, longest first, within a byte budget."""
+
+    def in_groups(rows: list[Row]) -> Iterator[Columns]:
+        parts = np.cumsum([row["x"].nbytes for row in rows]) // _CHUNK_BYTES
+        for _, group in groupby((((row["look_back"], part), row) for row, part in zip(rows, parts)), itemgetter(0)):
+            yield from compute([row for _, row in group])
+
+    by_length = series.sortWithinPartitions("look_back", length.desc())
+    return map_chunks(by_length, in_groups, keep, added, _MODELS_PER_CHUNK)
 
 
 def fit_series_models(sequences: DataFrame, keep: Sequence[str], channels: int, settings: OneStepSettings) -> DataFrame:
-    """Fit a model to each row of ``x`` and ``y`` (time by channel, flat), on its first ``n_train`` steps.
+    """Fit a model to the first ``n_train`` examples of each row. ``x`` is example by ``look_back`` by channel, flat.
 
-    Gives the ``keep`` columns, ``weights``, and ``train_loss`` and ``validation_loss`` per epoch. Training
-    runs in time order, and the state is carried from step to step and reset between epochs.
+    ``y`` is example by channel. Gives the ``keep`` columns, ``weights``, and ``train_loss`` and ``validation_loss`` per
+    epoch. Training runs in time order, and the state is reset between epochs.
     """
     sized = sequences.withColumn("n_fit", share_of("n_train", 1 - settings.validation))
-    return map_chunks(sized, lambda rows: _fit(rows, channels, settings), keep, _MODEL_FIELDS, _MODELS_PER_CHUNK)
+    balanced = sized.repartition(task_count(sized, sized.count(), _MODELS_PER_TASK))
+    return _in_lockstep(balanced, lambda rows: _fit(rows, channels, settings), F.col("n_train"), keep, _MODEL_FIELDS)
 
 
-def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, settings: OneStepSettings) -> DataFrame:
+def predict_one_step(models: DataFrame, keep: Sequence[str], channels: int, units: int) -> DataFrame:
     """Run each row's ``weights`` over all of its inputs ``x`` from zero state, giving ``predicted``.
 
-    The training steps come first and so warm the state for the later ones.
+    The training examples come first and so warm the state for the later ones.
     """
 
     def predict(rows: list[Row]) -> list[Columns]:
-        look_back = settings.look_back
-        lockstep = _Lockstep(np.stack([row["weights"] for row in rows], axis=1), channels, settings.units, look_back)
-        outputs = np.concatenate([lockstep.step(x)[0] for x in _side_by_side(rows, "x", look_back * channels)])
-        return [{"predicted": outputs[None, : len(row["x"]) // look_back, i]} for i, row in enumerate(rows)]
+        return [{"predicted": own.reshape(1, -1)} for own in _predict(rows, channels, units)]
 
-    return map_chunks(models, predict, keep, "predicted array<double>", _MODELS_PER_CHUNK)
+    return _in_lockstep(models, predict, F.array_size("x"), keep, "predicted array<double>")
 
 
 class OneStepForecast(NamedTuple):
@@ -178,10 +230,40 @@ def _columns(measures: Sequence[str], look_back: int) -> tuple[list[str], list[s
     return [lag_name(target, lag) for lag in range(look_back, 0, -1) for target in targets], targets
 
 
-def _scaled_sequence(order: Sequence[str], columns: Sequence[str]) -> Column:
-    """Aggregate: the columns' scaled values, time by column, as one flat list."""
-    values = F.array(*map(scaled, columns)).alias("values")
-    return F.flatten(F.sort_array(F.collect_list(F.struct(*order, values)))["values"])
+def _scaled_examples(shown: Sequence[str], inputs: Sequence[str], targets: Sequence[str]) -> Column:
+    """Aggregate: ordered by the ``shown`` columns, each example's ``row`` of them and its scaled ``x`` and ``y``."""
+    x, y = (F.array(*map(scaled, columns)).alias(name) for name, columns in (("x", inputs), ("y", targets)))
+    return F.sort_array(F.collect_list(F.struct(F.struct(*shown).alias("row"), x, y))).alias("examples")
+
+
+def _pack(
+    changes: DataFrame,
+    series: SeriesOrder,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    look_back: int,
+    is_training: Column,
+    shown: Sequence[str] = (),
+) -> DataFrame:
+    """A row per ``keys`` with its ``examples``, the scaling of every lag and target, and ``n_train``."""
+    inputs, targets = _columns(measures, look_back)
+    lagged = lag_features(changes, series, targets, look_back)
+    rows = minmax_fit_scale(lagged, keys, inputs + targets, is_training, least_range=_SMALLEST_RANGE)
+    packed = rows.groupBy(*keys, *range_columns(inputs + targets)).agg(
+        F.count_if(is_training).alias("n_train"), _scaled_examples([*series.order, *shown], inputs, targets)
+    )
+    return cut_lineage(packed.filter(F.col("n_train") > 0))
+
+
+def _as_sequences(packed: DataFrame, channels: int) -> DataFrame:
+    """Replace the ``examples`` by flat ``x`` and ``y``. Of each one's inputs, the last ``look_back`` steps are kept."""
+    width = F.col("look_back") * channels
+    x = F.flatten(F.transform("examples.x", lambda inputs: F.slice(inputs, -width, width)))
+    return packed.withColumns({"x": x, "y": F.flatten("examples.y")}).drop("examples")
+
+
+def _with_sizes(packed: DataFrame, settings: OneStepSettings) -> DataFrame:
+    return packed.withColumns({"units": F.lit(settings.units), "look_back": F.lit(settings.look_back)})
 
 
 def fit_change_models(
@@ -191,29 +273,22 @@ def fit_change_models(
 
     A row holds all that ``apply_change_models`` needs: ``units``, ``look_back``, the scaling and the ``weights``.
     """
-    inputs, targets = _columns(measures, settings.look_back)
-    ranges = range_columns(inputs + targets)
-    lagged = lag_features(changes, series, targets, settings.look_back)
-    x, y = (_scaled_sequence(series.order, columns) for columns in (inputs, targets))
-    examples = minmax_fit_scale(lagged, keys, inputs + targets, F.lit(True)).groupBy(*keys, *ranges)
-    packed = cut_lineage(examples.agg(F.count("*").alias("n_train"), x.alias("x"), y.alias("y")))
-    balanced = packed.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
-    models = fit_series_models(balanced, [*keys, *ranges], len(measures), settings)
-    return models.withColumns({"units": F.lit(settings.units), "look_back": F.lit(settings.look_back)})
+    packed = _with_sizes(_pack(changes, series, keys, measures, settings.look_back, F.lit(True)), settings)
+    kept = packed.drop("examples", "n_train").columns
+    return fit_series_models(_as_sequences(packed, len(measures)), kept, len(measures), settings)
 
 
 def apply_change_models(
     changes: DataFrame, series: SeriesOrder, keys: Sequence[str], measures: Sequence[str], models: DataFrame
 ) -> DataFrame:
-    """Add ``has_model`` and ``<measure>_predicted`` by the models of one ``fit_change_models``, from zero state."""
-    sizes = models.select("units", "look_back").first()
-    settings = OneStepSettings(**sizes.asDict()) if sizes else OneStepSettings()
-    inputs, targets = _columns(measures, settings.look_back)
-    lagged = with_position(lag_features(changes, series, targets, settings.look_back), series, "_place")
+    """Add ``has_model`` and ``<measure>_predicted``, from zero state. Models may differ in look-back, not in units."""
+    units, longest = (size or 1 for size in models.select(F.max("units"), F.max("look_back")).first())
+    inputs, targets = _columns(measures, longest)
+    lagged = with_position(lag_features(changes, series, targets, longest), series, "_place")
     rows = cut_lineage(lagged.join(models.select(*keys, *range_columns(inputs + targets)), list(keys), "left"))
-    sequences = rows.groupBy(*series.keys).agg(_scaled_sequence(series.order, inputs).alias("x"))
-    runnable = sequences.join(models.select(*keys, "weights"), list(keys))
-    predicted = predict_one_step(runnable, series.keys, len(measures), settings)
+    packed = rows.groupBy(*series.keys).agg(_scaled_examples(series.order, inputs, targets))
+    runnable = _as_sequences(packed.join(models.select(*keys, "look_back", "weights"), list(keys)), len(measures))
+    predicted = predict_one_step(runnable.drop("y"), series.keys, len(measures), units)
     first = (F.col("_place") * len(measures)).cast("int")
     levels = (
         (F.col(f"{measure}_previous") + unscaled(F.get("predicted", first + i), target)).alias(f"{measure}_predicted")
@@ -233,23 +308,14 @@ def forecast_changes(
     """
     keys = list(series.keys)
     channels = len(measures)
-    inputs, targets = _columns(measures, settings.look_back)
-    ranges = range_columns(inputs + targets)
-    is_training = F.col("split") == "train"
-    lagged = lag_features(changes, series, targets, settings.look_back)
-    examples = minmax_fit_scale(lagged, keys, inputs + targets, is_training)
-
-    shown = [*series.order, *measures, *(f"{measure}_previous" for measure in measures)]
-    x, y = (F.array(*(f"{column}_scaled" for column in columns)) for columns in (inputs, targets))
-    points = F.sort_array(F.collect_list(F.struct(F.struct(*shown).alias("row"), x.alias("x"), y.alias("y"))))
-    packed = examples.groupBy(*keys, *ranges).agg(F.count_if(is_training).alias("n_train"), points.alias("points"))
-    packed = cut_lineage(packed.filter(F.col("n_train") > 0))
-    sequences = packed.withColumns({name: F.flatten(f"points.{name}") for name in "xy"}).drop("points")
-    balanced = sequences.repartition(task_count(packed, packed.count(), _MODELS_PER_TASK))
-    models = cut_lineage(fit_series_models(balanced, [*keys, *ranges, "x"], channels, settings))
-
-    later = F.posexplode(section("points.row", F.col("n_train"), F.array_size("points"))).alias("position", "row")
-    tested = packed.join(predict_one_step(models, keys, channels, settings), keys).select("*", later)
+    _, targets = _columns(measures, settings.look_back)
+    shown = [*measures, *(f"{measure}_previous" for measure in measures)]
+    packed = _pack(changes, series, keys, measures, settings.look_back, F.col("split") == "train", shown)
+    sequences = _as_sequences(_with_sizes(packed, settings), channels)
+    models = cut_lineage(fit_series_models(sequences, sequences.drop("y", "n_train").columns, channels, settings))
+
+    later = F.posexplode(section("examples.row", F.col("n_train"), F.array_size("examples"))).alias("position", "row")
+    tested = packed.join(predict_one_step(models, keys, channels, settings.units), keys).select("*", later)
     first = ((F.col("n_train") + F.col("position")) * channels).cast("int")
     levels = {
         f"{measure}_predicted": F.col(f"row.{measure}_previous") + unscaled(F.get("predicted", first + i), target)
@@ -258,6 +324,42 @@ def forecast_changes(
     return OneStepForecast(tested.withColumns(levels).select(*keys, "row.*", *levels), models.drop("x"))
 
 
+def compare_look_backs(
+    changes: DataFrame,
+    series: SeriesOrder,
+    measures: Sequence[str],
+    look_backs: Sequence[int],
+    settings: OneStepSettings,
+) -> DataFrame:
+    """Fit a model per series and ``look_back`` to the 'train' rows, as ``fit_change_models`` does, and score it.
+
+    Under its final weights, ``final_validation_loss`` is the mean squared scaled error of the validation rows and
+    ``<measure>_rmse`` the error of the ``n_test`` later changes. The series are packed once for all look-backs.
+    """
+    if not look_backs or min(look_backs) < 1:
+        raise ValueError(f"The look-backs must be positive, but are {list(look_backs)}")
+    channels = len(measures)
+    packed = _pack(changes, series, series.keys, measures, max(look_backs), F.col("split") == "train")
+    trials = _with_sizes(packed, settings).withColumn("look_back", F.explode(F.lit(sorted(set(look_backs)))))
+    sequences = _as_sequences(trials, channels)
+    models = fit_series_models(sequences, [*sequences.columns, "n_fit"], channels, settings)
+
+    def score(rows: list[Row]) -> Iterator[Columns]:
+        for row, predicted in zip(rows, _predict(rows, channels, settings.units)):
+            squares = np.square(predicted - row["y"].reshape(predicted.shape))
+            _, held, tested = np.split(squares, [row["n_fit"], row["n_train"]])
+            yield {"held": [held.sum()], "n_held": [held.size], "tested": [tested.sum(0)], "n_test": [len(tested)]}
+
+    kept = models.drop("x", "y", "n_fit", "n_train").columns
+    sums = "held double, n_held bigint, tested array<double>, n_test bigint"
+    errors = (
+        (F.sqrt(F.try_divide(F.col("tested")[i], "n_test")) * F.col(f"{target}_range") / 2).alias(f"{measure}_rmse")
+        for i, (measure, target) in enumerate(zip(measures, _columns(measures, 0)[1]))
+    )
+    scored = _in_lockstep(models, score, F.array_size("x"), kept, sums)
+    return scored.select(*kept, "n_test", F.try_divide("held", "n_held").alias("final_validation_loss"), *errors)
+
+
 def loss_history(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per model of ``fit_series_models`` and ``epoch``, with ``train_loss`` and ``validation_loss``."""
     epochs = F.posexplode(F.arrays_zip("train_loss", "validation_loss")).alias("epoch", "losses")

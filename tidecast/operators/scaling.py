@@ -15,10 +15,11 @@ Bounds = tuple[float, float]
 SYMMETRIC: Bounds = (-1.0, 1.0)
 
 
-def _statistics(column: str, low: Column, high: Column) -> list[Column]:
+def _statistics(column: str, low: Column, high: Column, least_range: float = 0.0) -> list[Column]:
     low = low.cast("double")
     high = high.cast("double")
-    return [low.alias(f"{column}_min"), F.when(high == low, 1.0).otherwise(high - low).alias(f"{column}_range")]
+    is_flat = (high == low) | (high - low < least_range)
+    return [low.alias(f"{column}_min"), F.when(is_flat, 1.0).otherwise(high - low).alias(f"{column}_range")]
 
 
 def range_columns(columns: Sequence[str]) -> list[str]:
@@ -33,14 +34,22 @@ def minmax_fit(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_o
 
 
 def minmax_fit_scale(
-    df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column, bounds: Bounds = SYMMETRIC
+    df: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    fit_on: Column,
+    bounds: Bounds = SYMMETRIC,
+    least_range: float = 0.0,
 ) -> DataFrame:
-    """``minmax_fit`` and ``minmax_scale`` in one window, for short series that are grouped by key already."""
+    """``minmax_fit`` and ``minmax_scale`` in one window, for short series that are grouped by key already.
+
+    A range below ``least_range`` is taken for rounding noise and counts as 1.
+    """
     series = Window.partitionBy(*keys)
     statistics = []
     for column in columns:
         fitted = F.when(fit_on, F.col(column))
-        statistics += _statistics(column, F.min(fitted).over(series), F.max(fitted).over(series))
+        statistics += _statistics(column, F.min(fitted).over(series), F.max(fitted).over(series), least_range)
     return df.select("*", *statistics).withColumns({f"{column}_scaled": scaled(column, bounds) for column in columns})
 
 

@@ -14,6 +14,7 @@ from tidecast.functions.timestamps import HOUR, MINUTE, SECOND, shift
 from tidecast.models.one_step import (
     OneStepSettings,
     apply_change_models,
+    compare_look_backs,
     fit_change_models,
     forecast_changes,
     loss_history,
@@ -224,6 +225,43 @@ def price_volume_forecast(
     return predictions.select("mnemonic", "ts", *PRICE_AND_VOLUME, *predicted)
 
 
+def recurrent_look_back_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    look_backs: Sequence[int] = (1, 3, 6),
+    units: int = 4,
+    hyperparameters: Mapping[str, str] | None = None,
+    min_minutes: int = 10,
+) -> DataFrame:
+    """Choose how many past minutes each security and day's LSTM should read, by fitting one per look-back.
+
+    The series are those of ``price_volume_forecast``. Each trial has its ``weights``, its ``validation_loss`` and the
+    errors of its changes over the ``n_test`` later minutes, which influence nothing. ``best`` marks a series' lowest
+    validation loss, and on a tie the shortest look-back. Writes ``invalid_bars``, ``losses`` per trial and epoch, and
+    the best ``models`` with their look-back and scaling.
+    """
+    settings = parse_settings(OneStepSettings(units=units), hyperparameters)
+    workspace = open_workspace(spark, output, "recurrent_look_back_search")
+    changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)
+    trials = compare_look_backs(changes, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, look_backs, settings)
+    ranking = Window.partitionBy(*SECURITY_DAY).orderBy("final_validation_loss", "look_back")
+    trials = cut_lineage(trials.withColumn("best", F.row_number().over(ranking) == 1))
+    (workspace / "losses").store(loss_history(trials, [*SECURITY_DAY, "look_back"]))
+    (workspace / "models").store(trials.filter("best").drop("train_loss", "validation_loss", "best"))
+    return trials.select(
+        "mnemonic",
+        F.col("trade_date").cast("date"),
+        "look_back",
+        "n_test",
+        F.col("weights").cast("array<double>"),
+        F.col("final_validation_loss").alias("validation_loss"),
+        "price_rmse",
+        "volume_rmse",
+        "best",
+    )
+
+
 def _score_changes(changes: DataFrame, models: Location, workspace: Location) -> DataFrame:
     scored = apply_change_models(changes, MINUTES_OF_A_DAY, ["mnemonic"], PRICE_AND_VOLUME, models.load())
     predictions = _report(scored.filter(F.col("position") > 0), SECURITY_DAY, PRICE_AND_VOLUME, workspace)
