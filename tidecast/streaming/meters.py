@@ -4,18 +4,24 @@ Lateness is judged by each reading's own arrival time and not by a watermark, wh
 depend on how the stream happened to be batched.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tidecast.functions.arrays import section
-from tidecast.functions.timestamps import TWO_HOURS, bucket_start, periods_between, shift
+from tidecast.functions.timestamps import EPOCH, TWO_HOURS, bucket_start, shift, since_epoch, timestamp_literal
 from tidecast.functions.values import finite
 from tidecast.models.stored_recurrent import forecast_means, load_path_model
-from tidecast.operators.prepare import with_computed
+from tidecast.operators.prepare import concat_tables, with_computed
 from tidecast.plans.meters import POWER
 from tidecast.plans.series import WEEK_STEPS
 from tidecast.session import cut_lineage
+from tidecast.shipping import ship_package
 from tidecast.sources.incremental import IncrementalTable, add_up
 from tidecast.sources.model_store import Tensors
 from tidecast.sources.observations import reading_time
@@ -24,6 +30,9 @@ from tidecast.sources.workspace import Location, open_workspace
 from tidecast.streaming.sinks import await_all, for_each_batch
 
 ALLOWED_DELAY = TWO_HOURS
+# Buckets are numbered from 1970. A meter's state is its last one, and the powers of that and of up to a week before.
+_WEEK = "open_no bigint, powers array<double>"
+_NEWS = "meter_id bigint, bucket_nos array<bigint>, powers array<double>, open_no bigint, context array<double>"
 
 
 def bucket_history(workspace: Location) -> IncrementalTable:
@@ -43,22 +52,45 @@ def forecast_table(workspace: Location) -> IncrementalTable:
     return IncrementalTable(workspace / "forecasts", schema, ["meter_id"], partition_by=F.col("meter_id"))
 
 
-def _last_week(buckets: DataFrame) -> DataFrame:
-    """Per meter: its last, ``open_bucket``, and the ``powers`` of that and of up to a week before, newest first."""
-    summed = buckets.groupBy("meter_id", "bucket").agg(F.sum("power").alias("power"))
-    opened = summed.withColumn("open_bucket", F.max("bucket").over(Window.partitionBy("meter_id")))
-    age = periods_between("bucket", "open_bucket", TWO_HOURS)
-    meters = opened.groupBy("meter_id", "open_bucket").agg(
-        F.sequence(F.lit(0), F.least(F.max(age), F.lit(WEEK_STEPS))).alias("ages"),
-        F.map_from_entries(F.collect_list(F.when(age <= WEEK_STEPS, F.struct(age, "power")))).alias("by_age"),
-    )
-    powers = F.transform("ages", lambda back: F.coalesce(F.try_element_at("by_age", back), F.lit(0.0)))
-    return meters.select("meter_id", "open_bucket", powers.alias("powers"))
+def _sum_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream's own aggregation would keep every bucket as state. Without any, a busy meter would flood its task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(["meter_id", "bucket_no"], use_threads=False)
+        yield from groups.aggregate([("power", "sum")]).rename_columns({"power_sum": "power"}).to_batches()
+
+
+def _add_to_week(open_no: int, week: np.ndarray, bucket_nos: np.ndarray, powers: np.ndarray) -> tuple[int, np.ndarray]:
+    """A meter's state after more sums. One for a bucket before the week only shows that the meter is that old."""
+    bucket_nos = np.concatenate([open_no + np.arange(1 - len(week), 1), bucket_nos])
+    open_no = int(bucket_nos.max())
+    places = bucket_nos - max(bucket_nos.min(), open_no - WEEK_STEPS)
+    return open_no, np.bincount(places[places >= 0], np.concatenate([week, powers])[places >= 0])
 
 
-def _as_buckets(weeks: DataFrame) -> DataFrame:
-    aged = weeks.select("meter_id", "open_bucket", F.posexplode("powers").alias("age", "power"))
-    return aged.select("meter_id", shift("open_bucket", -F.col("age"), TWO_HOURS).alias("bucket"), "power")
+def _follow_meter(key: tuple[int], parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Pass a meter's new sums on, with its ``context`` in the last row if they have changed it or moved it in time."""
+    was_open, before = state.get if state.exists else (0, [])
+    open_no, week = was_open, np.array(before)
+    news = None
+    for part in parts:
+        if news:
+            yield pd.DataFrame([news])
+        bucket_nos, powers = part["bucket_no"].to_numpy(), part["power"].to_numpy()
+        open_no, week = _add_to_week(open_no, week, bucket_nos, powers)
+        news = {"meter_id": key[0], "bucket_nos": bucket_nos, "powers": powers, "open_no": open_no, "context": None}
+    state.update((open_no, week.tolist()))
+    if len(week) > 1 and (open_no != was_open or not np.array_equal(week[:-1], before[:-1])):
+        news["context"] = week[:-1]
+    yield pd.DataFrame([news])
+
+
+def _with_reason(readings: DataFrame) -> DataFrame:
+    """Add each reading's ``bucket``, and the ``reason`` why it does not count, if there is one."""
+    timed = with_computed(readings, "ts", reading_time())
+    # Bucketing drops rows without a time, so those that are to be set aside borrow one.
+    placed = timed.withColumn("bucket", bucket_start(F.coalesce("ts", "received_at"), TWO_HOURS))
+    is_late = F.col("received_at") - F.col("bucket") > F.lit(TWO_HOURS + ALLOWED_DELAY)
+    return placed.withColumn("reason", F.when(F.isnull("ts"), "invalid_time").when(is_late, "late"))
 
 
 def start_meter_forecast(
@@ -66,32 +98,29 @@ def start_meter_forecast(
 ) -> StreamingQuery:
     """Keep ``history`` and ``forecasts`` up to date. Late and untimed readings go to ``set_aside``.
 
-    Each meter's last week is also kept in one row of ``recent``, so a batch never has to read the history.
+    Each meter's last week is the stream's keyed state, so a batch only writes to these tables and reads none of them.
     """
-    history = bucket_history(workspace)
-    forecasts = forecast_table(workspace)
-    schema = "meter_id bigint, open_bucket timestamp_ntz, powers array<double>"
-    recent = IncrementalTable(workspace / "recent", schema, ["meter_id"], partition_by=F.col("meter_id"))
-
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        timed = with_computed(batch, "ts", reading_time())
-        # Bucketing drops rows without a time, so those that are to be set aside borrow one.
-        placed = timed.withColumn("bucket", bucket_start(F.coalesce("ts", "received_at"), TWO_HOURS))
-        is_late = F.col("received_at") - F.col("bucket") > F.lit(TWO_HOURS + ALLOWED_DELAY)
-        judged = placed.withColumn("reason", F.when(F.isnull("ts"), "invalid_time").when(is_late, "late"))
-        set_aside(workspace).add(judged.filter(F.isnotnull("reason")), batch_id)
-
-        kept = judged.filter(F.isnull("reason")).groupBy(*history.keys)
-        sums = cut_lineage(kept.agg(F.coalesce(F.sum(finite(POWER)), F.lit(0.0)).alias("power")))
-        history.add(sums, batch_id)
-        meters = sums.select("meter_id")
-        recent.add(_last_week(sums.unionByName(_as_buckets(recent.read(matching=meters)))), batch_id)
-        context = F.reverse(section("powers", 1, WEEK_STEPS)).alias("context")
-        closed = recent.read(matching=meters).filter(F.array_size("powers") > 1)
-        contexts = closed.select("meter_id", "open_bucket", context)
-        forecasts.add(forecast_means(forecasts.lacking(contexts, contexts.columns), model, WEEK_STEPS), batch_id)
-
-    return for_each_batch(readings, refresh, workspace, "forecasts", interval)
+    ship_package(workspace.spark)
+    judged = _with_reason(readings)
+    counted = judged.filter(F.isnull("reason")).select(
+        "meter_id", since_epoch("bucket", TWO_HOURS).alias("bucket_no"), finite(POWER, 0.0).alias("power")
+    )
+    meters = counted.mapInArrow(_sum_within_batches, counted.schema).groupBy("meter_id")
+    news = meters.applyInPandasWithState(_follow_meter, _NEWS, _WEEK, "append", GroupStateTimeout.NoTimeout)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch = cut_lineage(batch)
+        set_aside(workspace).add(batch.filter(F.isnotnull("reason")), batch_id)
+        epoch = timestamp_literal(EPOCH)
+        sums = batch.select("meter_id", F.inline(F.arrays_zip("bucket_nos", "powers")))
+        by_bucket = sums.groupBy("meter_id", shift(epoch, "bucket_nos", TWO_HOURS).alias("bucket"))
+        bucket_history(workspace).add(by_bucket.agg(F.sum("powers").alias("power")), batch_id)
+        changed = batch.filter(F.isnotnull("context"))
+        contexts = changed.select("meter_id", shift(epoch, "open_no", TWO_HOURS).alias("open_bucket"), "context")
+        forecast_table(workspace).add(forecast_means(contexts, model, WEEK_STEPS), batch_id)
+
+    changes = concat_tables([news, judged.filter(F.isnotnull("reason"))])
+    return for_each_batch(changes, publish, workspace, "forecasts", interval)
 
 
 def stream_meter_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
