@@ -1,4 +1,4 @@
-"""Each corpus operator as a job over a folder of tables, reporting one row per document or page."""
+"""Each corpus operator as a job over a folder of tables, reporting on every document, page or query."""
 
 import logging
 import os
@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from tidecast.llm.corpus import Corpus, read_table
 from tidecast.llm.decontamination import find_benchmark_items
 from tidecast.llm.mixing import Mix, cyclic_weights, mix_sources
+from tidecast.llm.neighbours import nearest_neighbours
 from tidecast.llm.pseudonyms import pseudonymize
 from tidecast.llm.quality import judge_quality
 from tidecast.llm.simhash import near_duplicate_groups
 from tidecast.llm.substring_dedup import remove_repeated_windows
 from tidecast.llm.suffix_dedup import remove_repeated_bytes
+from tidecast.llm.token_alignment import align_tokens
 from tidecast.llm.token_files import read_token_files, write_token_files
 from tidecast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tidecast.llm.warc import read_warc, write_warc
@@ -26,6 +28,7 @@ SECRET_SETTING = "spark.tidecast.pseudonymSecret"
 TRIAL_SECRET = "public secret for trial runs"
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,13 +114,15 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_mix(read_table(spark, data_dir, "documents")).documents
 
 
-def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write the documents' token ids under ``tokens``, and report each one's place and checksum as it is read back.
+def _tokenizers(spark: SparkSession, folder: str | None) -> Location:
+    """The folder of tokenizer files; by default the local one that the environment variable ``TOKENIZER_DIR`` names."""
+    return Location(spark, folder or f"file:{Path(os.environ['TOKENIZER_DIR']).absolute()}")
 
-    ``tokenizer_dir`` defaults to the local folder that the environment variable ``TOKENIZER_DIR`` names.
-    """
+
+def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the documents' token ids under ``tokens``, and report each one's place and checksum as it is read back."""
     spark = docs.sparkSession
-    tokenizers = Location(spark, tokenizer_dir or f"file:{Path(os.environ['TOKENIZER_DIR']).absolute()}")
+    tokenizers = _tokenizers(spark, tokenizer_dir)
     files = open_workspace(spark, output, "tokens") / "tokens"
     write_token_files(docs, files, tokenizers / TOKENIZER, END_ID, by_word=True)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -128,3 +133,17 @@ def token_id_output(
 ) -> DataFrame:
     """Apply ``export_tokens`` to all documents."""
     return export_tokens(read_table(spark, data_dir, "documents"), output, tokenizer_dir)
+
+
+def cross_tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Align each document under two tokenizers, and report how usual its links are and a digest of its groups."""
+    files = (_tokenizers(spark, tokenizer_dir) / name for name in ALIGNED_TOKENIZERS)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *files).documents
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all other embeddings, by cosine, for each one whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
