@@ -57,4 +57,4 @@ def test_odd_documents_and_items(spark):
     result = find_benchmark_items(documents(spark, rows), frame(spark, items, SCHEMAS["benchmark"])).collect()
     assert len(result) == 8
     found = {row.doc_id: row.matches for row in result if row.contaminated}
-    assert found == {1: [(1, 0)], 2: [(1, 0)], 7: [(1, 0)], None: [(None, 1)]}
+    assert found == dict.fromkeys((1, 2, 7), [(1, 0), (4, 0)]) | {3: [(4, 0)], None: [(None, 1)]}

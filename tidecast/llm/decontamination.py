@@ -134,14 +134,15 @@ def _match_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterat
 
 
 def find_benchmark_items(
-    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 4
+    docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 1
 ) -> DataFrame:
     """Per ``doc_id``, whether it is ``contaminated``, and its ``matches``: each ``item_id`` with its ``distance``.
 
     An item of ``m`` words matches if some stretch of the text is within ``floor(error_rate * m)`` word edits of it.
-    Items with fewer than ``min_words`` words, NULL ones among them, are too common to mean anything and match
-    nothing. NULL and empty texts are clean, and texts of any length are searched whole. Rows that share a
-    ``doc_id`` are reported as one document, and likewise for ``item_id``; NULL is an id like any other.
+    A short item must therefore appear exactly. Only one without ``min_words`` words, by default a NULL or blank one,
+    matches nothing. NULL and empty texts are clean, and texts of any length are searched whole. Rows that share a
+    ``doc_id`` are reported as one document, and likewise for ``item_id``; NULL is an id like any other. Other columns
+    are dropped. No documents give no rows, and an empty benchmark leaves all clean.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("error_rate must lie in [0, 1), and min_words must be positive.")
@@ -165,6 +166,6 @@ def find_benchmark_items(
     return closest.groupBy("doc_id").agg((F.count("distance") > 0).alias("contaminated"), matches.alias("matches"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.2, min_words: int = 1) -> DataFrame:
     """The documents, with all their columns, in which ``find_benchmark_items`` finds nothing."""
-    return without_ids(docs, find_benchmark_items(docs, benchmark, error_rate).filter("contaminated"))
+    return without_ids(docs, find_benchmark_items(docs, benchmark, error_rate, min_words).filter("contaminated"))
