@@ -1,6 +1,7 @@
 """Restoring disguised words and scoring them. The insults are made up for these tests."""
 
 import itertools
+from fnmatch import fnmatchcase
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import documents, prose
 from tests.support import assert_same_rows, frame
 from tidecast import limits
+from tidecast.llm import deobfuscation, toxicity
 from tidecast.llm.deobfuscation import CharacterModel, Restorer, readings
 from tidecast.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
@@ -57,6 +59,39 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, word):
     assert costs[restored] == pytest.approx(min(costs.values()))
 
 
+def test_long_words_decode_as_they_would_uncut(model, monkeypatch):
+    leet = str.maketrans("aeio", "4310")
+    spaced = [" ".join(f"{'good' * 14}{'book'[:extra]}worthless") for extra in range(5)]
+    words = [word.translate(leet) if len(word) % 3 else word for word in prose(0, 300).split()]
+    joined = ["-".join(words), "".join(words)]
+
+    def restored(part_length):
+        monkeypatch.setattr(deobfuscation, "_PART_LENGTH", part_length)
+        return Restorer(model.characters)(pa.array([*spaced, *joined, f"idi{'o' * 1_000_000}t"])).joined().to_pylist()
+
+    uncut = restored(1 << 30)
+    assert restored(128) == restored(5) == uncut
+    assert all(text.endswith(" worthless") for text in uncut[:5]) and uncut[-1] == "idiot"
+
+
+def test_a_score_is_the_noisy_or_of_the_restored_words(spark, model):
+    texts = ["idiot", f"{prose(5, 99)} stupidity stuuupid l0ser", prose(6, 40), ""]
+    cues, base, dilution = model.lexicon
+    for row in score_toxicity(documents(spark, enumerate(texts)), model, with_text=True).collect():
+        words = row.restored.split()
+        evidence = sum(weight for cue, weight in cues.items() for word in words if fnmatchcase(word, cue))
+        alarm = 1 - np.exp(-base - evidence / (len(words) + 30) ** dilution)
+        assert row.score == pytest.approx(1 / (1 + np.exp(-model.slope * alarm - model.intercept)))
+
+
+def test_all_cues_compete_however_few_join_the_working_set_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_CUES_PER_ROUND", 4)
+    slurs = [f"zq{letter}" for letter in "abcdefghij"]
+    rows = [(i, f"{'a good book ' * (i + 1)}{slurs[i % 10] * (i < 40)}") for i in range(120)]
+    labels = frame(spark, [(i, int(i < 40)) for i in range(120)], "doc_id bigint, toxic int")
+    assert sorted(fit_toxicity(documents(spark, rows), labels).lexicon.cues) == slurs
+
+
 def test_disguised_abuse_is_caught_and_odd_rows_are_scored(spark, model):
     toxic = ["you 1d10t", f"{prose(1000, 50_000)} s t u p i d", "l000s3r!!", "ab1" * 3000 + " worthless"]
     clean = [prose(1001, 50_000), "a good book", "", None, " \n", "\0 �"]

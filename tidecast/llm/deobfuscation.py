@@ -3,7 +3,8 @@
 The disguise is treated as a noisy channel. Each written character may stand for itself, a look-alike letter, a break
 between words or nothing, each at a cost, which makes a lattice. The Viterbi algorithm finds the path through it that
 is cheapest together with its cost under a character language model of the corpus. All words of a batch advance
-through their lattices together, a character at a time.
+through their lattices together, a character at a time. A long word is cut only where all its paths pass through one
+state, and its parts start from that state, so they decode as the whole would.
 
 The model keeps every gram of the corpus. If they are too many to broadcast, the rarer ones stay in a table, which is
 joined to the lattices of the distinct ambiguous words. The restored text is the same either way.
@@ -50,8 +51,10 @@ _BACKOFF_COST = -math.log(0.2)
 _UNSEEN_COST = 14.0
 _BREAK = ord(" ")
 _NOTHING = 0
-# A longer word is decoded in parts of this length, so that it cannot hold up its batch.
-_LATTICE_LENGTH = 128
+# A longer word is cut about this often, where that is exact, so that it does not hold up its batch.
+_PART_LENGTH = 128
+# The channel takes a character that is repeated more often than this as stretched, whatever the language model says.
+_LONGEST_RUN = 32
 _LATTICES_AT_ONCE = 1 << 13
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _GRAMS_IN_MEMORY = 1 << 19
@@ -236,12 +239,14 @@ class _Lattices(NamedTuple):
         return cls(offsets_of(n_arcs)[indices], n_arcs[indices], outputs.astype(np.int64), costs)
 
 
-def _viterbi(lattices: _Lattices, starts: np.ndarray, lengths: np.ndarray, cost: _Cost, decoded: np.ndarray) -> None:
-    """Write the cheapest outputs of some stretches of characters into ``decoded``.
+def _viterbi(
+    lattices: _Lattices, starts: np.ndarray, lengths: np.ndarray, contexts: np.ndarray, cost: _Cost, decoded: np.ndarray
+) -> None:
+    """Write the cheapest outputs of some stretches of characters, which follow their ``contexts``, into ``decoded``.
 
     A state is a stretch's number with the last symbols put out, and only the cheapest path into each is kept.
     """
-    states = np.arange(len(starts)) << _CONTEXT_BITS | _BREAK
+    states = np.arange(len(starts)) << _CONTEXT_BITS | contexts
     costs = np.zeros(len(starts))
     trail = []
     for step in range(lengths.max() + 1):
@@ -291,23 +296,41 @@ def _word_lattices(written: pa.Array) -> tuple[_Lattices, np.ndarray, np.ndarray
     words = pc.utf8_trim(pc.utf8_lower(written), PUNCTUATION)
     codes, lengths = _code_points(words)
     offsets = offsets_of(lengths)
-    lattices = _Lattices.of(codes, lengths)
-    # A lattice with a single path needs no search, and a word without any letter is a number or a sign.
-    ambiguous = np.diff(offsets_of(lattices.n_arcs > 1)[offsets]) > 0
-    ambiguous &= pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
-    return lattices, offsets, ambiguous
+    # A word without any letter is a number or a sign, and a lattice with a single path needs no search.
+    has_letter = pc.match_substring_regex(words, r"\pL").to_numpy(zero_copy_only=False)
+    if lengths.max(initial=0) > _LONGEST_RUN:
+        owners, places = enumerate_within(lengths)
+        runs = np.cumsum(run_starts(codes) | (places == 0))
+        kept = (enumerate_within(np.bincount(runs))[1] < _LONGEST_RUN) | ~has_letter[owners]
+        codes, offsets = codes[kept], offsets_of(kept)[offsets]
+    lattices = _Lattices.of(codes, np.diff(offsets))
+    return lattices, offsets, has_letter & (np.diff(offsets_of(lattices.n_arcs > 1)[offsets]) > 0)
+
+
+def _stretches(lattices: _Lattices, offsets: np.ndarray, ambiguous: np.ndarray) -> np.ndarray:
+    """The starts, lengths and contexts of the parts of the ambiguous words, shortest first.
+
+    After as many characters with a single reading as a context has, there is only one state, and a part may begin.
+    """
+    lengths = np.diff(offsets)
+    owners, places = enumerate_within(np.maximum(lengths - _PART_LENGTH, 0) * ambiguous)
+    at = offsets[owners] + _PART_LENGTH + places
+    at = at[np.all([lattices.n_arcs[at - back] == 1 for back in range(1, _ORDER)], axis=0)]
+    cuts = at[run_starts(at // _PART_LENGTH)]
+    symbols = (_symbols(lattices.outputs[lattices.first_arc[cuts - 1 - back]]) for back in range(_ORDER - 1))
+    contexts = sum(symbol << _SYMBOL_BITS * back for back, symbol in enumerate(symbols))
+    starts, bounds = np.append(cuts, offsets[:-1][ambiguous]), np.sort(np.append(cuts, offsets))
+    sizes = bounds[np.searchsorted(bounds, starts, side="right")] - starts
+    return np.array([starts, sizes, np.append(contexts, np.full(ambiguous.sum(), _BREAK))])[:, np.argsort(sizes)]
 
 
 def _decode(written: pa.Array, cost: _Cost) -> pa.Array:
     """What each written word most likely stands for, given the ``cost`` of grams."""
     lattices, offsets, ambiguous = _word_lattices(written)
     decoded = lattices.outputs[lattices.first_arc]
-    owners, parts = enumerate_within(np.where(ambiguous, -(-np.diff(offsets) // _LATTICE_LENGTH), 0))
-    starts = offsets[owners] + parts * _LATTICE_LENGTH
-    sizes = np.minimum(offsets[owners + 1] - starts, _LATTICE_LENGTH)
-    for begin in range(0, len(starts), _LATTICES_AT_ONCE):
-        batch = slice(begin, begin + _LATTICES_AT_ONCE)
-        _viterbi(lattices, starts[batch], sizes[batch], cost, decoded)
+    stretches = _stretches(lattices, offsets, ambiguous)
+    for begin in range(0, stretches.shape[1], _LATTICES_AT_ONCE):
+        _viterbi(lattices, *stretches[:, begin : begin + _LATTICES_AT_ONCE], cost, decoded)
 
     lines = np.insert(decoded, offsets[1:], ord("\n"))
     text = lines[lines != _NOTHING].astype("<i4").tobytes().decode("utf-32-le")

@@ -8,9 +8,13 @@ or a stem, is independent evidence, and no other word can argue it away::
 Whether a passing mention in a long text is toxic is for the labels to say, so ``dilution`` is fitted too. The weights
 are non-negative and carry an elastic-net penalty, which makes the model a short lexicon that can be read. The
 penalty also holds the alarm down, so a logistic curve turns it into the score, a probability (Platt, 1999).
+
+Every word and stem that two toxic examples share competes. Their statistics stay in Spark: the weights are fitted on a
+working set, Spark finds the cues outside it that would lower the loss, and they join it until there are none.
 """
 
-from functools import partial
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +27,7 @@ from tidecast.llm.corpus import Corpus, map_texts, settle, without_ids
 from tidecast.llm.deobfuscation import CharacterModel, map_restored
 from tidecast.llm.texts import Words, offsets_of
 from tidecast.models.layers import sigmoid
+from tidecast.session import small_table
 
 THRESHOLD = 0.7
 
@@ -32,9 +37,12 @@ _DILUTIONS = (0.0, 0.5, 1.0)
 _LENGTH_PADDING = 30
 # A text is diluted more only if that lowers the loss by at least this share.
 _WORTHWHILE_GAIN = 0.1
-# With many examples, even a slight lean of a common word is significant, but it is no cue.
-_LEAST_ODDS_RATIO = 2
-_MAX_SWEEPS = 100
+# So many of the most promising cues join the working set at a time.
+_CUES_PER_ROUND = 3000
+# A cue that gains this share of what it costs joins along with those that gain more, which saves rounds.
+_NEARLY_WORTHWHILE = 0.5
+# Strengths are summed as whole multiples of this, so that their totals do not depend on the order of the tasks.
+_STRENGTH_UNIT = 2.0**-24
 
 
 class Lexicon(NamedTuple):
@@ -44,11 +52,15 @@ class Lexicon(NamedTuple):
     base: float
     dilution: float
 
+    def evidence(self, words: Words) -> np.ndarray:
+        """The base and the cues of each text, added up."""
+        rows, cues, counts = _cue_counts(words, pa.array(list(self.cues), pa.string()))
+        total = np.bincount(rows, np.array(list(self.cues.values()))[cues] * counts, len(words.offsets) - 1)
+        return self.base + total / _lengths(words) ** self.dilution
+
     def alarms(self, words: Words) -> np.ndarray:
         """How surely at least one cue marks each text as toxic."""
-        rows, cues, counts = _cue_counts(words, pa.array(list(self.cues), pa.string()))
-        evidence = np.bincount(rows, np.array(list(self.cues.values()))[cues] * counts, len(words.offsets) - 1)
-        return -np.expm1(-self.base - evidence / _lengths(words) ** self.dilution)
+        return -np.expm1(-self.evidence(words))
 
 
 class ToxicityModel(NamedTuple):
@@ -91,23 +103,25 @@ def _lengths(words: Words) -> np.ndarray:
     return np.diff(words.offsets) + float(_LENGTH_PADDING)
 
 
-def _tally_words(chunk: pa.RecordBatch) -> list:
-    """Per word, how many toxic and how many clean examples hold it."""
+def _sum_words(chunk: pa.RecordBatch, lexicons: Sequence[Lexicon]) -> list:
+    """Per word, the texts that hold it and its strength at each dilution, weighted by the odds that it could lower."""
     words = Words.of(chunk["text"])
     coded = words.values.dictionary_encode()
-    rows, numbers, _ = _counts_per_text(words, coded.indices.to_numpy())
-    labels = chunk["toxic"].to_numpy()[rows]
-    tallies = (np.bincount(numbers[labels == label], minlength=len(coded.dictionary)) for label in (1, 0))
-    return [coded.dictionary, *tallies]
-
-
-def _sum_strengths(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
-    """Per candidate, its total strength in these texts at each dilution."""
-    words = Words.of(chunk["text"])
-    rows, cues, counts = _cue_counts(words, candidates)
-    strengths = (counts / _lengths(words)[rows] ** dilution for dilution in _DILUTIONS)
-    present, places = np.unique(cues, return_inverse=True)
-    return [present, *(np.bincount(places, own) for own in strengths)]
+    rows, numbers, counts = _counts_per_text(words, coded.indices.to_numpy())
+    odds = [_odds_clean(lexicon.evidence(words)) for lexicon in lexicons] or [1.0] * len(_DILUTIONS)
+    weights = (np.rint(own / _lengths(words) ** dilution / _STRENGTH_UNIT) for own, dilution in zip(odds, _DILUTIONS))
+    return [coded.dictionary, np.bincount(numbers), *(np.bincount(numbers, counts * own[rows]) for own in weights)]
+
+
+def _strengths(examples: DataFrame, lexicons: Sequence[Lexicon] = ()) -> DataFrame:
+    """Each ``cue`` with its ``n_texts`` and ``strengths``. A stem has the totals of all its words."""
+    names = [f"strength{i}" for i in range(len(_DILUTIONS))]
+    schema = f"word string, n_texts bigint, {' double, '.join(names)} double"
+    totals = [F.sum(name).alias(name) for name in ("n_texts", *names)]
+    words = map_texts(examples, partial(_sum_words, lexicons=lexicons), schema).groupBy("word").agg(*totals)
+    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS)
+    cues = words.withColumn("cue", F.explode(F.array("word", *stems))).dropna().groupBy("cue").agg(*totals)
+    return cues.select("cue", "n_texts", F.array(*(F.col(name) * _STRENGTH_UNIT for name in names)).alias("strengths"))
 
 
 def _list_cues(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
@@ -119,21 +133,6 @@ def _list_cues(chunk: pa.RecordBatch, candidates: pa.Array) -> list:
     return [chunk["digest"], _lengths(words), *lists]
 
 
-def _candidates(examples: DataFrame, max_cues: int) -> pa.Array:
-    """The cues that lean most clearly to the toxic examples. A stem has the tallies of all its words."""
-    totals = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-    words = map_texts(examples, _tally_words, "word string, toxic bigint, clean bigint").groupBy("word").agg(*totals)
-    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in _STEM_LENGTHS)
-    sums = words.withColumn("cue", F.explode(F.array("word", *stems))).dropna().groupBy("cue").agg(*totals)
-    size = F.octet_length("text") + 1
-    prior = examples.select((F.sum(size * F.col("toxic")) + 1) / (F.sum(size) + 2)).first()[0] or 0.5
-    toxic, clean = F.col("toxic"), F.col("clean") + 0.5
-    share = toxic / (toxic + clean)
-    likelihood_ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
-    leaning = sums.filter((toxic >= 2) & (toxic / clean > _LEAST_ODDS_RATIO * prior / (1 - prior)))
-    return leaning.orderBy(likelihood_ratio.desc(), "cue").limit(max_cues).toArrow()["cue"].combine_chunks()
-
-
 def _odds_clean(evidence: np.ndarray) -> np.ndarray:
     return 1 / np.expm1(np.clip(evidence, 1e-9, 50))
 
@@ -163,7 +162,7 @@ def _fit_weights(
     evidence = np.zeros(examples.max(initial=0) + 1)
     offsets = offsets_of(np.bincount(cues, minlength=len(prices)))
     loss = np.inf
-    for _ in range(_MAX_SWEEPS):
+    while True:
         gains = np.bincount(cues, strengths * _odds_clean(evidence)[examples], len(prices))
         for cue in np.flatnonzero((weights > 0) | (gains > prices + penalty)):
             own = slice(offsets[cue], offsets[cue + 1])
@@ -171,29 +170,30 @@ def _fit_weights(
             weights[cue] = _best_weight(others, strengths[own], prices[cue], penalty)
             evidence[examples[own]] = others + weights[cue] * strengths[own]
         before, loss = loss, np.log1p(_odds_clean(evidence)).sum() + weights @ (prices + penalty * (1 + weights / 2))
-        if before - loss < 1e-4 * loss:
-            break
-    return weights, loss
+        if not before - loss > 1e-4 * loss:
+            return weights, loss
+
 
+class _Fit(NamedTuple):
+    """A ``lexicon``, its penalised ``loss``, and the ``toll`` that the penalty charges a cue for entering it."""
+
+    lexicon: Lexicon
+    loss: float
+    toll: float
 
-def _fit_lexicon(examples: DataFrame, max_cues: int, penalty: float) -> Lexicon:
-    """Fit weights at each dilution, and keep those that explain the examples best."""
-    names = _candidates(examples, max_cues)
-    clean, toxic = (examples.filter(F.col("toxic") == label) for label in (0, 1))
-    columns = [f"strength{i}" for i in range(len(_DILUTIONS))]
-    sums = map_texts(clean, partial(_sum_strengths, candidates=names), f"cue int, {' double, '.join(columns)} double")
-    totals = sums.groupBy("cue").agg(*(F.round(F.sum(column), 8) for column in columns))
-    clean_cues, *clean_strengths = map(np.asarray, totals.toArrow().columns)
 
+def _fit_working_set(toxic: DataFrame, working_set: dict[str, list[float]], n_clean: int, penalty: float) -> list[_Fit]:
+    """Fit weights at each dilution to the cues of a working set, which holds their strengths in the clean examples."""
+    names = pa.array(list(working_set), pa.string())
     schema = "digest bigint, length double, cues array<int>, counts array<int>"
     listed = map_texts(toxic.withColumn("digest", F.xxhash64("text")), partial(_list_cues, candidates=names), schema)
     found = listed.toArrow().sort_by("digest")
     entries = [pc.list_parent_indices(found["cues"]), pc.list_flatten(found["cues"]), pc.list_flatten(found["counts"])]
     numbers, cues, counts = map(np.asarray, pa.table(entries, ["example", "cue", "n"]).sort_by("cue").columns)
-    lengths, n_toxic, n_clean = found["length"].to_numpy(), len(found), clean.count()
+    lengths, n_toxic = found["length"].to_numpy(), len(found)
 
-    lowest = np.inf
-    for dilution, in_clean in zip(_DILUTIONS, clean_strengths):
+    fits = []
+    for dilution, prices in zip(_DILUTIONS, np.reshape(list(working_set.values()), (-1, len(_DILUTIONS))).T):
         # In a toxic text of the usual length a cue is equally strong at every dilution, so losses can be compared.
         unit = float(np.median(lengths) ** dilution) if n_toxic else 1.0
         # The base weight is that of one more cue, which every example has once.
@@ -201,13 +201,39 @@ def _fit_lexicon(examples: DataFrame, max_cues: int, penalty: float) -> Lexicon:
             np.append(numbers, np.arange(n_toxic)),
             np.append(cues, np.full(n_toxic, len(names))),
             np.append(unit * counts / lengths[numbers] ** dilution, np.ones(n_toxic)),
-            np.append(unit * np.bincount(clean_cues, in_clean, len(names)), n_clean),
+            np.append(unit * prices, n_clean),
             penalty,
         )
-        if loss < lowest * (1 - _WORTHWHILE_GAIN):
-            chosen = {cue: unit * weight for cue, weight in zip(names.to_pylist(), weights.tolist()) if weight > 0}
-            lowest, best = loss, Lexicon(chosen, float(weights[-1]), dilution)
-    return best
+        chosen = {cue: unit * weight for cue, weight in zip(working_set, weights.tolist()) if weight > 0}
+        fits.append(_Fit(Lexicon(chosen, float(weights[-1]), dilution), loss, penalty / unit))
+    return fits
+
+
+def _promising_cues(toxic: DataFrame, prices: DataFrame, fits: list[_Fit], known: Iterable[str]) -> dict[str, list]:
+    """The next cues for the working set, with their prices; none if no cue outside it would lower any loss."""
+    gain, cost = F.col("gain"), F.col("price") + F.col("toll")
+    taken = small_table(toxic.sparkSession, [{"cue": cue} for cue in known], "cue string")
+    outside = _strengths(toxic, [fit.lexicon for fit in fits]).join(prices, "cue").join(taken, "cue", "left_anti")
+    terms = {"gain": F.col("strengths"), "price": F.col("prices"), "toll": F.lit([fit.toll for fit in fits])}
+    cases = outside.select("cue", "prices", F.inline(F.arrays_zip(*terms.values())).alias(*terms))
+    near = cases.filter(gain > _NEARLY_WORTHWHILE * cost).groupBy("cue")
+    promise = F.max((gain - cost) * F.abs(F.log(gain / cost))).alias("promise")
+    best = near.agg(F.first("prices"), promise).orderBy(F.desc("promise"), "cue").limit(_CUES_PER_ROUND).collect()
+    return {cue: own for cue, own, _ in best} if best and best[0].promise > 0 else {}
+
+
+def _fit_lexicon(examples: DataFrame, penalty: float) -> Lexicon:
+    """Fit weights over all cues at each dilution, and keep those that explain the examples best."""
+    clean, toxic = examples.filter(F.col("toxic") == 0), settle(examples.filter(F.col("toxic") == 1).hint("rebalance"))
+    in_clean = F.coalesce("strengths", F.lit([0.0] * len(_DILUTIONS))).alias("prices")
+    shared = _strengths(toxic).filter(F.col("n_texts") >= 2).select("cue")
+    prices = settle(shared.join(_strengths(clean), "cue", "left").select("cue", in_clean))
+    working_set, n_clean = {}, clean.count()
+    fits = _fit_working_set(toxic, working_set, n_clean, penalty)
+    while more := _promising_cues(toxic, prices, fits, working_set):
+        working_set |= more
+        fits = _fit_working_set(toxic, working_set, n_clean, penalty)
+    return reduce(lambda best, fit: fit if fit.loss < best.loss * (1 - _WORTHWHILE_GAIN) else best, fits).lexicon
 
 
 def _list_alarms(chunk: pa.RecordBatch, lexicon: Lexicon) -> list:
@@ -234,14 +260,11 @@ def _texts(docs: DataFrame) -> DataFrame:
     return spread.withColumn("text", F.make_valid_utf8("text"))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_cues: int = 5000, penalty: float = 0.5
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, penalty: float = 0.5) -> ToxicityModel:
     """Learn the character model from all ``docs``, and the cues from those that ``labels`` marks ``toxic`` 0 or 1.
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and copies count once. Of
-    their cues, the ``max_cues`` most telling compete for weight. These two bound what is collected and broadcast.
-    A larger ``penalty``, which must be positive, gives fewer and weaker cues.
+    At most ``max_examples`` labelled documents are used, chosen by a hash of their id, and copies count once. That
+    bounds what is collected and broadcast. A larger ``penalty``, which must be positive, gives fewer and weaker cues.
 
     Labels that are NULL or have no document are ignored, and a document labelled both ways is toxic. Without toxic
     examples, the model rejects nothing.
@@ -252,7 +275,7 @@ def fit_toxicity(
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labelled = texts.join(F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples)), "doc_id")
     examples = settle(map_restored(labelled, characters, _list_examples, "text string, toxic int").distinct())
-    lexicon = _fit_lexicon(examples, max_cues, penalty)
+    lexicon = _fit_lexicon(examples, penalty)
     return ToxicityModel(characters, lexicon, *_calibrate(examples, lexicon))
 
 
@@ -267,7 +290,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, with_text: bool = Fals
     """Each row's ``doc_id`` and its ``score`` from 0 to 1; ``with_text``, also the ``restored`` text that was scored.
 
     Only the text counts, and all of it, however long. A NULL or empty one gets the lowest score.
-    Every row is scored by itself, also if its id is NULL or repeated.
+    Every row is scored by itself, also if its id is NULL or repeated. Other columns are dropped, and no rows give none.
     """
     characters, lexicon, slope, intercept = model
     score = partial(_score_texts, lexicon=lexicon, slope=slope, intercept=intercept, with_text=with_text)
