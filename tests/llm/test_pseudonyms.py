@@ -1,12 +1,15 @@
 """Pseudonyms keep formats and links. All numbers, addresses and secrets here are made up."""
 
+import random
 import re
+import unicodedata
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
 from tests.llm.brute_force import passes_luhn
 from tests.llm.corpora import documents, prose
+from tests.llm.plain_pseudonyms import pseudonymized
 from tidecast.llm.pseudonyms import Feistel, pseudonymize
 
 VALID = {
@@ -75,6 +78,38 @@ def test_valid_values_get_linked_reversible_pseudonyms_of_their_format(spark):
     assert [row.text for row in sorted(restored.collect())] == texts
 
 
+def replaced(spark, texts, reverse=False):
+    rows = pseudonymize(documents(spark, enumerate(texts)), "one secret", reverse).collect()
+    return [row.text for row in sorted(rows)]
+
+
+def test_values_in_running_text_are_found_as_by_trying_every_place(spark):
+    values = ["4111 1111 1111 1111", "BE68 5390 0754 7034", "BE68539007547034", "NO93 8601 1117 947", "25/12/1999"]
+    others = ["2024", "100", "EUR", "GEBABEBB", "in", "0000", "4111111111111112", "1800-01-01", "12/31/2199", "😀"]
+    rng = random.Random(0)
+    texts = [f"in 2024 {values[0]}", f"{values[1]} 100 EUR", f"{values[2]} GEBABEBB", "0000 " * 1001]
+    texts += [" ".join(rng.choices(values + others, k=12)) for _ in range(60)]
+    new = replaced(spark, texts)
+    assert not any(value in text for value in values for text in new)
+    assert new == [pseudonymized(Feistel.from_secret("one secret").key, text) for text in texts]
+
+
+def test_four_hundred_years_of_dates_with_slashes_do_not_collide(spark):
+    text = F.date_format(F.date_add(F.lit(date(1800, 1, 1)), F.col("id").cast("int")), "dd/MM/yyyy").alias("text")
+    new = pseudonymize(spark.range(146_097).select(F.col("id").alias("doc_id"), text), "one secret")
+    assert new.select(F.count_distinct("text"), F.sum("n_replaced")).first() == (146_097, 146_097)
+
+
+def test_names_are_permuted_within_their_script_and_case(spark):
+    def scripts(text):
+        return [(unicodedata.name(character).split()[0], character.isupper()) for character in text]
+
+    texts = [f"{name}@example.com" for name in ("иван", "Иван", "Łukasz.Groß7", "Σοφός", "山田たろう", "محمد")]
+    new = replaced(spark, texts)
+    assert all(after != before and scripts(after) == scripts(before) for before, after in zip(texts, new))
+    assert new[0] == new[1].lower() and replaced(spark, new, reverse=True) == texts
+
+
 def test_the_network_is_a_permutation_that_depends_on_key_and_tweak(spark):
     def images(secret: str, tweak: str) -> list[tuple]:
         numbers = F.expr("array(id % 7 + 1, id div 7 % 8 + 1, id div 56 + 1)")

@@ -9,7 +9,8 @@ literal in the query plan, so plans and event logs need the same care as the sec
 """
 
 import hashlib
-import string
+import math
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -17,7 +18,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.functions.arrays import let, positions, section
 from tidecast.functions.values import quotient
+from tidecast.llm.alphabets import alphabet_of, character_of, number_of
 
 _ROUNDS = 10
 _DIGIT = "[0-9]"
@@ -36,14 +39,40 @@ _DATE_LAYOUTS = (
     (rf"({'|'.join(_MONTHS)}) (\d\d?), (\d{{4}})", "mdy", "MMMM d, yyyy"),
     (rf"(\d\d?) ({'|'.join(_MONTHS)}) (\d{{4}})", "dmy", "d MMMM yyyy"),
 )
-# The years 1800 to 2199 are one cycle of the calendar, of 189 * 773 days.
+# The years 1800 to 2199 are one cycle of the calendar. Its days up to the 12th of a month, which could be a month
+# themselves, are 240 * 240, and the later ones 9 * 9833.
 _FIRST_DAY = date(1800, 1, 1)
-_DAY_RADICES = (189, 773)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+_LAST_DAY = date(2199, 12, 31)
+_N_MONTHS = 4800
+_EARLY_DAYS = 12
+_EARLY_RADICES = (240, 240)
+_LATE_RADICES = (9, 9833)
+# The length of an IBAN in each country of the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+_IBANS = (
+    *(rf"(?:{own.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, own in _IBAN_COUNTRIES.items()),
+    r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}\d)?",
+)
+_FOLD_BLOCK = 128
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -60,7 +89,7 @@ def _numbers(text: Column, pattern: str = _DIGIT) -> Column:
 
 
 def _wrapped(number: Column, span: Column) -> Column:
-    return _let(span, lambda ends: ends[0] + F.pmod(number - ends[0], ends[1] - ends[0] + 1))
+    return let(span, lambda ends: ends[0] + F.pmod(number - ends[0], ends[1] - ends[0] + 1))
 
 
 @dataclass(frozen=True)
@@ -92,7 +121,7 @@ class Feistel:
 
             other_half = F.filter(state, lambda _, place: (place + round_no) % 2 == 1).cast("array<string>")
             seed = F.sha2(F.concat_ws(":", F.lit(self.key), F.lit(tweak), F.size(state), round_no, other_half), 256)
-            return _let(seed, lambda seed: F.transform(state, lambda number, place: shifted(number, place, seed)))
+            return let(seed, lambda seed: F.transform(state, lambda number, place: shifted(number, place, seed)))
 
         rounds = F.sequence(F.lit(0), F.lit(_ROUNDS - 1))
         return F.aggregate(F.reverse(rounds) if self.reverse else rounds, numbers, one_round)
@@ -115,7 +144,7 @@ def _card(value: Column, cipher: Feistel) -> Column:
         "card",
         lambda digit, place: F.when(place == 0, _span(digit, digit)).otherwise(_span(0, 9)),
     )
-    checked = _let(body, lambda body: F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10)))
+    checked = let(body, lambda body: F.array_append(body, F.pmod(-_luhn_sum(F.array_append(body, 0)), 10)))
     return F.when(_luhn_sum(digits) % 10 == 0, _refill(value, _DIGIT, checked))
 
 
@@ -130,7 +159,7 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
     account = F.substr(value, F.lit(5))
     moved = _refill(account, _DIGIT, cipher.permute(_numbers(account), "iban", lambda *_: _span(0, 9)))
-    pseudonym = _let(moved, lambda moved: F.concat(F.left(value, F.lit(2)), check_digits(moved), moved))
+    pseudonym = let(moved, lambda moved: F.concat(F.left(value, F.lit(2)), check_digits(moved), moved))
     return F.when(F.substring(value, 3, 2) == check_digits(account), pseudonym)
 
 
@@ -159,7 +188,7 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
     area, group, serial = (_numbers(value, r"\d+")[i] for i in range(3))
     closed_up = F.array(area - (area > 666).cast("int"), group, serial)
     moved = cipher.permute(closed_up, "ssn", lambda _, place: _span(1, F.lit([898, 99, 9999])[place]))
-    written = _let(moved, lambda n: F.format_string("%03d-%02d-%04d", n[0] + (n[0] >= 666).cast("int"), n[1], n[2]))
+    written = let(moved, lambda n: F.format_string("%03d-%02d-%04d", n[0] + (n[0] >= 666).cast("int"), n[1], n[2]))
     return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), written)
 
 
@@ -173,17 +202,51 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
 
 
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Permutes the ASCII letters and digits before the @, each within its kind and case. The domain stays."""
+    """Permutes the letters and digits before the @, each within its script and case. The domain stays."""
     name, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    characters = _matches(name, "[0-9A-Za-z]")
-    numbers = F.transform(characters, lambda character: F.conv(character, 36, 10).cast("bigint"))
-    moved = cipher.permute(numbers, F.lower(domain), lambda n, _: F.when(n < 10, _span(0, 9)).otherwise(_span(10, 35)))
+    characters = _matches(name, r"[\p{L}\d]")
+
+    def span(number: Column, _: Column) -> Column:
+        return F.when(number < 0, _span(number, number)).otherwise(alphabet_of(number))
+
+    def renamed(read: Column) -> Column:
+        numbers = F.transform(read, lambda own: F.coalesce(own["number"], F.lit(-1)).cast("bigint"))
+        moved = cipher.permute(numbers, F.lower(domain), span)
+        written = F.zip_with(moved, read, lambda n, own: F.when(n >= 0, character_of(n, own["is_capital"])))
+        new_name = _refill(name, r"[\p{L}\d]", F.zip_with(written, characters, lambda new, old: F.coalesce(new, old)))
+        return F.when(F.array_max(numbers) >= 0, F.concat_ws("@", new_name, domain))
+
+    return let(F.transform(characters, number_of), renamed)
+
+
+def _another_day(day: Column, cipher: Feistel) -> Column:
+    """Early days of a month are permuted among themselves, and so are late ones.
+
+    A date with slashes is read day first only if its day is late, so this keeps the two readings from colliding.
+    """
+
+    def month_start(month: Column) -> Column:
+        return F.add_months(F.lit(_FIRST_DAY), month.cast("int"))
+
+    def late_days_before(month: Column) -> Column:
+        return F.datediff(month_start(month), F.lit(_FIRST_DAY)) - _EARLY_DAYS * month
+
+    def early_day(number: Column) -> Column:
+        return F.date_add(month_start(quotient(number, _EARLY_DAYS)), (number % _EARLY_DAYS).cast("int"))
 
-    def written_like(original: Column, number: Column) -> Column:
-        character = F.substr(F.lit(string.digits + string.ascii_lowercase), (number + 1).cast("int"), F.lit(1))
-        return F.when(original == F.lower(original), character).otherwise(F.upper(character))
+    def late_day(number: Column) -> Column:
+        about = quotient(number * _N_MONTHS, math.prod(_LATE_RADICES))
+        month = F.array_max(F.filter(F.sequence(about - 1, about + 1), lambda own: late_days_before(own) <= number))
+        return F.date_add(F.lit(_FIRST_DAY), (number + _EARLY_DAYS * (month + 1)).cast("int"))
 
-    return F.concat_ws("@", _refill(name, "[0-9A-Za-z]", F.zip_with(characters, moved, written_like)), domain)
+    month, place = (F.year(day) - _FIRST_DAY.year) * 12 + F.month(day) - 1, F.day(day).cast("bigint") - 1
+    is_early = place < _EARLY_DAYS
+    radices = F.when(is_early, F.lit(list(_EARLY_RADICES))).otherwise(F.lit(list(_LATE_RADICES)))
+    number = place + F.when(is_early, _EARLY_DAYS * month).otherwise(late_days_before(month) - _EARLY_DAYS)
+    cell = let(number, lambda own: F.array(quotient(own, radices[1]), own % radices[1]))
+    moved = cipher.permute(cell, "date", lambda _, half: _span(0, radices[half] - 1))
+    new_number = let(moved, lambda own: own[0] * radices[1] + own[1])
+    return let(new_number, lambda own: F.when(is_early, early_day(own)).otherwise(late_day(own)))
 
 
 def _date(value: Column, cipher: Feistel) -> Column:
@@ -192,17 +255,13 @@ def _date(value: Column, cipher: Feistel) -> Column:
     for pattern, order, layout in _DATE_LAYOUTS:
         year, month, day = (F.regexp_extract(value, f"^{pattern}$", order.index(field) + 1) for field in "ymd")
         month = F.array_position(F.lit(list(_MONTHS)), month) if "MMMM" in layout else month
-        days = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DAY)).cast("bigint")
-        readings.append(F.struct(days.alias("days"), F.lit(layout).alias("layout")))
-    rows, columns = _DAY_RADICES
+        read = F.concat_ws("-", year, month, day).try_cast("date")
+        readings.append(F.struct(read.alias("day"), F.lit(layout).alias("layout")))
 
     def moved(reading: Column) -> Column:
-        cell = F.array(quotient(reading["days"], columns), reading["days"] % columns)
-        cell = cipher.permute(cell, "date", lambda _, place: _span(0, F.lit([rows - 1, columns - 1])[place]))
-        day = F.date_add(F.lit(_FIRST_DAY), _let(cell, lambda cell: cell[0] * columns + cell[1]).cast("int"))
-        return F.call_function("date_format", day, reading["layout"])
+        return F.call_function("date_format", _another_day(reading["day"], cipher), reading["layout"])
 
-    real = F.filter(F.array(*readings), lambda reading: reading["days"].between(0, rows * columns - 1))
+    real = F.filter(F.array(*readings), lambda reading: reading["day"].between(_FIRST_DAY, _LAST_DAY))
     return F.get(F.transform(F.slice(real, 1, 1), moved), 0)
 
 
@@ -215,36 +274,77 @@ KINDS: dict[str, tuple[str, Callable[[Column, Feistel], Column]]] = {
     "card": (r"\d{16}|[2-6]\d{12,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "american_phone": (r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _american_phone),
     "international_phone": (r"\+[2-9](?:[ .()-]{0,2}\d){7,14}", _international_phone),
-    "iban": (r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{0,2}\d)?", _iban),
+    "iban": (rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBANS)})", _iban),
 }
 # A value is not part of a longer word or dotted number, but a time may follow a date after a T.
-_CANDIDATE = (
-    rf"(?=[\p{{L}}\d(+])(?<![\p{{L}}\d])(?<!\d\.)(?:{'|'.join(pattern for pattern, _ in KINDS.values())})"
-    r"(?:(?=T\d\d:)|(?![\p{L}\d]|\.\d))"
-)
+_END = r"(?:(?=T\d\d:)|(?![\p{L}\d]|\.\d))"
+_START = rf"(?=[\p{{L}}\d(+])(?<![\p{{L}}\d])(?<!\d\.)(?=(?:{'|'.join(own for own, _ in KINDS.values())}){_END})"
+# Only the patterns of dates have groups.
+_N_GROUPS = re.compile(KINDS["date"][0]).groups
+# From a start, enough text to hold any value and what must follow it.
+_VIEW = rf"((?:{KINDS['email'][0]})?(?s:.{{0,72}}))"
+
+
+def _states_before(items: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The state of a fold before each item. Appending copies an array, so a long one is folded in blocks."""
+
+    def states(own: Column, first: Column, advance: Callable[[Column, Column], Column]) -> Column:
+        def append(past: Column, item: Column) -> Column:
+            return F.concat(past, F.array(advance(F.element_at(past, -1), item)))
+
+        return F.slice(F.aggregate(own, F.array(first).cast("array<int>"), append), 1, F.size(own))
+
+    def within(blocks: Column) -> Column:
+        firsts = states(blocks, zero, lambda state, block: F.aggregate(block, state, step))
+        return F.flatten(F.zip_with(blocks, firsts, lambda block, first: states(block, first, step)))
+
+    numbers = positions(F.ceil(F.size(items) / _FOLD_BLOCK))
+    return let(F.transform(numbers, lambda number: section(items, number * _FOLD_BLOCK, _FOLD_BLOCK)), within)
 
 
 def pseudonymize_text(text: Column, cipher: Feistel) -> Column:
-    """A struct of the ``text`` with its valid values replaced, and the ``kinds`` of those values in order."""
+    """A struct of the ``text`` with its valid values replaced, and the ``kinds`` of those values in order.
+
+    The text is cut into pieces wherever a candidate starts, also inside another one, so that a candidate which fails
+    validation hides nothing. Of valid values that overlap, the first is taken.
+    """
+
+    def judged(piece: Column, view: Column) -> Column:
+        def as_kind(name: str) -> Column:
+            pattern, make = KINDS[name]
+
+            def validated(value: Column) -> Column:
+                fields = F.lit(name).alias("kind"), F.length(value).alias("length")
+                found = F.struct(*fields, make(value, cipher).alias("new"))
+                return let(found, lambda own: F.when(own["new"].isNotNull(), own))
+
+            return F.get(F.transform(_matches(view, rf"\A(?:{pattern}){_END}"), validated), 0)
+
+        return F.struct(piece.alias("text"), F.coalesce(*map(as_kind, KINDS)).alias("value"))
 
-    def replacement(value: Column) -> Column:
-        kind = F.coalesce(*(F.when(value.rlike(f"^(?:{pattern})$"), name) for name, (pattern, _) in KINDS.items()))
+    def covered(overhang: Column, piece: Column) -> Column:
+        """How much, from a piece's start, belongs to a value that was taken: an earlier one, or else its own."""
+        return F.when(overhang > 0, overhang).otherwise(F.coalesce(piece["value"]["length"], F.lit(0)))
 
-        def of_kind(kind: Column) -> Column:
-            pseudonym = F.coalesce(*(F.when(kind == name, make(value, cipher)) for name, (_, make) in KINDS.items()))
-            return F.struct(kind.alias("kind"), value.alias("value"), pseudonym.alias("pseudonym"))
+    def replaced(piece: Column, overhang: Column) -> Column:
+        value = F.when(overhang <= 0, piece["value"])
+        new_text = F.concat_ws("", value["new"], F.substr(piece["text"], covered(overhang, piece) + 1))
+        return F.struct(new_text.alias("text"), value["kind"].alias("kind"))
 
-        return _let(kind, of_kind)
+    def rewritten(pieces: Column) -> Column:
+        overhangs = _states_before(pieces, F.lit(0), lambda own, piece: covered(own, piece) - F.length(piece["text"]))
+        return F.zip_with(pieces, overhangs, replaced)
 
-    def rewritten(found: Column) -> Column:
-        values = F.transform(found, lambda each: F.coalesce(each["pseudonym"], each["value"]))
-        new_text = F.when(F.size(found) > 0, _refill(text, _CANDIDATE, values)).otherwise(text)
-        kinds = F.filter(found, lambda each: each["pseudonym"].isNotNull())["kind"]
-        return F.struct(new_text.alias("text"), kinds.alias("kinds"))
+    def joined(pieces: Column) -> Column:
+        new_text = F.substr(F.concat_ws("", pieces["text"]), F.lit(2))
+        return F.struct(new_text.alias("text"), F.filter(pieces["kind"], lambda kind: kind.isNotNull()).alias("kinds"))
 
+    # With a space before the text, its first piece is never a candidate's.
+    spaced = F.concat(F.lit(" "), text)
+    views = F.concat(F.lit([""]), F.regexp_extract_all(spaced, F.lit(f"{_START}(?={_VIEW})"), _N_GROUPS + 1))
+    changed = let(let(F.zip_with(F.split(spaced, _START), views, judged), rewritten), joined)
     # Every kind has a digit or an @, and looking for those is far cheaper than the full pattern.
-    candidates = F.when(text.rlike("[0-9@]"), _matches(text, _CANDIDATE)).otherwise(F.array())
-    return _let(F.transform(candidates, replacement), rewritten)
+    return F.when(text.rlike("[0-9@]"), changed).otherwise(F.struct(text.alias("text"), F.array().alias("kinds")))
 
 
 def pseudonymize(docs: DataFrame, secret: str, reverse: bool = False) -> DataFrame:
@@ -252,10 +352,10 @@ def pseudonymize(docs: DataFrame, secret: str, reverse: bool = False) -> DataFra
 
     What fails validation, such as a wrong check digit or the 30th of February, is left alone. Dates lie in the years
     1800 to 2199, numeric ones come back zero-padded, and one with slashes is read month first where that is possible.
-    ``reverse`` restores the original values, except for a day-first date whose pseudonym can be read month first.
+    ``reverse`` restores the originals, unless a pseudonym happens to complete a valid value that starts before it.
 
     A NULL text stays NULL and an empty one empty, both with nothing replaced. Texts of any length are searched whole.
-    Every row is treated by itself, also if its id is NULL or repeated.
+    Every row is treated by itself, also if its id is NULL or repeated. Other columns are dropped; no rows give none.
     """
     result = pseudonymize_text(F.col("text"), Feistel.from_secret(secret, reverse))
     replaced = docs.select("doc_id", F.inline(F.array(result)))
