@@ -70,3 +70,33 @@ def test_each_verdict_names_its_yardstick(spark):
     expected = ["source"] * 50 + ["language", "corpus", "base_rules"]
     assert_same_rows(judge_quality(documents(spark, rows)).select("doc_id", "yardstick"), list(enumerate(expected)))
     assert {row.yardstick for row in judge_quality(documents(spark, rows[:49])).collect()} == {"base_rules"}
+
+
+def plain_distances(counts):
+    """Each text's Mahalanobis distance under the estimate that concentration steps in NumPy reach."""
+    shares = [("n_symbols", "word_chars", 200, 0.025), ("n_capitals", "word_chars", 200, 0.035)]
+    shares += [("n_dup_lines", "n_lines", 4, 0.12), ("n_repeat_words", "n_words", 20, 0.15)]
+    x = [np.log1p(counts.n_words), np.log((counts.word_chars + 100) / (counts.n_words + 20)) / 0.05]
+    x += [np.arcsin(np.sqrt(counts[part] / (counts[whole] + padding))) / unit for part, whole, padding, unit in shares]
+    x = np.transpose(x)
+    low, center, high = np.quantile(x, [0.25, 0.5, 0.75], axis=0)
+    variances = np.square((high - low) / 1.349)
+    ridge = np.diag(np.maximum(np.where(variances > 0, variances / 100, 1), [1, 0.25, 0, 0, 0, 0]))
+    covariance, inflation = np.diag(variances) + ridge, 0.75 / chi_square_cdf(chi_square_quantile(0.75, 6), 8)
+    for _ in range(50):
+        squares = np.einsum("ni,ij,nj->n", x - center, np.linalg.inv(covariance), x - center)
+        closest = x[squares <= np.quantile(squares, 0.75)]
+        center, covariance = closest.mean(0), inflation * np.cov(closest.T, bias=True) + ridge
+    return np.sqrt(squares)
+
+
+def test_a_text_that_is_usual_in_each_statistic_but_breaks_their_correlation_is_rejected(spark):
+    def text(seed, n_symbols, n_capitals):
+        words = enumerate(prose(seed, 400).split())
+        return " ".join("#" * (i < n_symbols) + (word.capitalize() if i < n_capitals else word) for i, word in words)
+
+    rows = [(i, text(i, 10 + i % 21, 10 + i % 21 + i % 2)) for i in range(200)] + [(200, text(200, 14, 26))]
+    judged = judge_quality(documents(spark, rows)).orderBy("doc_id").toPandas()
+    distances = plain_distances(judged)
+    assert list(judged.kept) == list(distances**2 <= chi_square_quantile(1 - 1e-4, 6)) == [True] * 200 + [False]
+    np.testing.assert_allclose(judged.distance, distances, rtol=0.1, atol=0.2)

@@ -17,6 +17,9 @@ SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 5
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines")
+# Variance that every group is granted in each coordinate. The first two have long tails that are no sign of junk: the
+# length of a very long text, and the mean word length of a short one.
+_LEAST_RIDGES = (1.0, 0.25, 0.0, 0.0, 0.0, 0.0)
 
 
 def _with_repeat_words(df: DataFrame) -> DataFrame:
@@ -80,6 +83,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def _coordinates() -> list[Column]:
     """The statistics on scales where clean text is about normal, in units of the least difference that matters.
 
+    The units count only where a group has no spread of its own, as when few of its texts have any symbol.
     Shares take the arcsine square root, which evens out their variance. Their denominators are padded, so that one
     address or acronym cannot make a short text an outlier.
     """
@@ -138,7 +142,7 @@ def judge_quality(
     A language and source with fewer than ``min_group`` such texts is judged by its whole language, or failing that
     by the corpus. If even that is too small, only the base rules apply. NULL is a language or source like any other.
     ``yardstick`` says what judged each text: 'source', 'language', 'corpus', or 'base_rules' if they alone did.
-    Every row is judged by itself, also if its id is NULL or repeated.
+    Every row is judged by itself, also if its id is NULL or repeated. Other columns are dropped, and no rows give none.
     """
     statistics = text_statistics(Corpus.of(docs.select("doc_id", "text", "lang", "source")).rows)
     n_words = F.col("n_words")
@@ -151,7 +155,7 @@ def judge_quality(
     yardsticks = cut_lineage(_yardsticks(passed, min_group))
     members = passed.select("doc_id", "x", F.explode(F.array("pair", "language", _group())).alias("group"))
     members = lookup_join(members, yardsticks.select("group").distinct(), ["group"], ["doc_id"])
-    estimates = fit_mcd(members, len(coordinates), support).drop("covariance")
+    estimates = fit_mcd(members, len(coordinates), support, least_ridges=_LEAST_RIDGES).drop("covariance")
 
     scored = lookup_join(rows, yardsticks.join(estimates, "group"), ["pair"], ["doc_id"], "left")
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance(len(coordinates))))

@@ -7,21 +7,30 @@ under the present estimate, and estimate again from those. The determinant falls
 A step is one pre-aggregated pass over all points. Their moments are summed in thin rings of distance, and the
 innermost rings are added up, so no group is ever sorted or held in one task.
 
-The identity matrix is added to every covariance (Boudt et al., 2020), which keeps it invertible when most points
-agree in a coordinate. Coordinates should therefore be in units of the smallest difference that matters.
+Each group is regularised by its own robust scales (Boudt et al., 2020): a hundredth of every coordinate's squared
+interquartile spread is added to its variance, which keeps the matrix invertible and leaves the correlations to decide.
+A coordinate in which a quarter of the group equals the median has no such spread, and gets a variance of 1 instead. It
+should therefore be in units of the smallest difference that matters.
 """
 
 import itertools
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.limits import BROADCAST_BYTES
+from tidecast.operators.prepare import concat_tables
 from tidecast.operators.skew import hot_keys, salted_join
 from tidecast.session import cut_lineage
 
 _RINGS_PER_LOG_UNIT = 64
+_RIDGE_SHARE = 0.01
+# The interquartile range of a normal distribution, in deviations.
+_NORMAL_QUARTILE_RANGE = 1.349
+# Rounding bounds the number of distinct values that exact quartiles have to count.
+_QUARTILE_STEPS = 64
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -78,58 +87,82 @@ def _moments(dims: int) -> dict[str, str]:
 def _estimate(dims: int, inflation: float) -> list[str]:
     """The ``center`` and the regularised ``covariance`` that summed moments give."""
     cells = (
-        f"{inflation}D * (s{min(i, j)}_{max(i, j)} / n - s{i} / n * s{j} / n) + {int(i == j)}"
+        f"{inflation}D * (s{min(i, j)}_{max(i, j)} / n - s{i} / n * s{j} / n) + {int(i == j)} * ridge[{i}]"
         for i, j in itertools.product(range(dims), repeat=2)
     )
     means = (f"s{i} / n" for i in range(dims))
     return [f"array({', '.join(means)}) AS center", f"array({', '.join(cells)}) AS covariance"]
 
 
-def _starts(points: DataFrame, dims: int) -> DataFrame:
-    """Two estimates per group to concentrate from: the classical one, and a ball around the coordinates' medians."""
+def _starts(points: DataFrame, least_ridges: Sequence[float]) -> DataFrame:
+    """Each group's ``ridge``, and two estimates to concentrate from: the classical one, and that of the quartiles."""
+    dims = len(least_ridges)
     sums = (F.expr(f"sum({value}) AS {name}") for name, value in _moments(dims).items())
-    # Rounding bounds the number of distinct values that an exact median has to count.
-    medians = F.array(*(F.median(F.rint(F.col("x")[i] * 4) / 4) for i in range(dims))).alias("medians")
-    identity = ", ".join(f"{int(i == j)}D" for i, j in itertools.product(range(dims), repeat=2))
+    rounded = (F.rint(F.col("x")[i] * _QUARTILE_STEPS) / _QUARTILE_STEPS for i in range(dims))
+    quartiles = F.array(*(F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded)).alias("quartiles")
+
+    def variance(own: Column, share: float) -> Column:
+        has_spread = (own[0] < own[1]) & (own[1] < own[2])
+        return F.when(has_spread, share * ((own[2] - own[0]) / _NORMAL_QUARTILE_RANGE) ** 2).otherwise(1.0)
+
+    scales = {
+        "medians": F.transform("quartiles", lambda own: own[1]),
+        "variances": F.transform("quartiles", lambda own: variance(own, 1.0)),
+        "ridge": F.zip_with(
+            "quartiles", F.lit(list(least_ridges)), lambda own, least: F.greatest(variance(own, _RIDGE_SHARE), least)
+        ),
+    }
+    diagonal = ", ".join(f"{int(i == j)} * variances[{i}]" for i, j in itertools.product(range(dims), repeat=2))
     classical = f"struct(0 AS start, {', '.join(_estimate(dims, 1.0))})"
-    ball = f"struct(1 AS start, medians AS center, array({identity}) AS covariance)"
-    return points.groupBy("group").agg(medians, *sums).selectExpr("group", f"inline(array({classical}, {ball}))")
+    robust = f"struct(1 AS start, medians AS center, array({diagonal}) AS covariance)"
+    groups = points.groupBy("group").agg(quartiles, *sums).withColumns(scales)
+    return groups.selectExpr("group", "ridge", f"inline(array({classical}, {robust}))")
 
 
-def _concentrate(scored: DataFrame, dims: int, support: float, inflation: float) -> DataFrame:
-    """Estimate anew from the closest share of each group. The points of the outermost ring share the last places."""
+def _concentrate(scored: DataFrame, dims: int, support: float) -> DataFrame:
+    """The moments of the closest share of each group. The points of the outermost ring share the last places."""
     ring = F.floor(F.log1p(squared_distance(dims)) * _RINGS_PER_LOG_UNIT).alias("ring")
-    run = ["group", "start", "previous_log_det"]
-    rings = scored.withColumnRenamed("log_det", "previous_log_det").groupBy(*run, ring)
+    run = ["group", "start"]
+    rings = scored.groupBy(*run, ring)
     rings = rings.agg(*(F.expr(f"sum({value}) AS {name}") for name, value in _moments(dims).items()))
     outwards = Window.partitionBy("group", "start").orderBy("ring")
     total = F.sum("n").over(outwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     places = F.least("n", F.ceil(total * support) - F.sum("n").over(outwards) + F.col("n"))
     kept = rings.withColumn("weight", places / F.col("n")).filter(F.col("weight") > 0)
-    sums = kept.groupBy(run).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in _moments(dims)))
-    return sums.selectExpr(*run, *_estimate(dims, inflation))
+    return kept.groupBy(run).agg(*(F.expr(f"sum(weight * {name}) AS {name}") for name in _moments(dims)))
 
 
 def fit_mcd(
-    points: DataFrame, dims: int, support: float = 0.75, tolerance: float = 0.01, max_steps: int = 30
+    points: DataFrame,
+    dims: int,
+    support: float = 0.75,
+    tolerance: float = 0.01,
+    least_ridges: Sequence[float] | None = None,
 ) -> DataFrame:
     """Per ``group`` of points ``x``: the ``center``, and the ``covariance`` and ``precision`` matrices, row by row.
 
     ``support`` is the share of a group that its estimate rests on. The covariance is scaled so that it is right for
-    normally distributed points. Steps end when no log-determinant moves by more than ``tolerance``.
+    normally distributed points, and ``least_ridges`` is what is at least added to each variance. An estimate takes
+    steps for as long as they lower its log-determinant by over ``tolerance``. The ridge bounds that from below, so
+    every estimate converges and none is cut short.
     """
-    if not 0.5 <= support <= 1:
-        raise ValueError("support must lie between 0.5 and 1.")
+    if not 0.5 <= support <= 1 or tolerance <= 0:
+        raise ValueError("support must lie between 0.5 and 1, and tolerance must be positive.")
     inflation = support / chi_square_cdf(chi_square_quantile(support, dims), dims + 2)
-    estimates = cut_lineage(_with_precision(_starts(points, dims), dims))
-    # Estimates keep their number and width, so one look at their size serves all steps.
-    small = estimates.count() * 8 * (dims + 4) ** 2 <= BROADCAST_BYTES.of(points.sparkSession)
+    starts = _with_precision(_starts(points, least_ridges or [0.0] * dims), dims)
+    active = cut_lineage(starts.withColumn("log_det", F.lit(math.inf)))
+    # Estimates only get fewer, so one look at their size serves all steps.
+    small = active.count() * 16 * (dims + 2) ** 2 <= BROADCAST_BYTES.of(points.sparkSession)
     hot = None if small else hot_keys(points, ["group"])
-    for _ in range(max_steps):
-        scored = salted_join(points, F.broadcast(estimates) if small else estimates, ["group"], hot, points.columns)
-        stepped = cut_lineage(_with_precision(_concentrate(scored, dims, support, inflation), dims))
-        estimates = stepped.drop("previous_log_det")
-        if stepped.filter(F.abs(F.col("log_det") - F.col("previous_log_det")) > tolerance).isEmpty():
-            break
+    finished = []
+    while not finished or not active.isEmpty():
+        known = F.broadcast(active) if small else active
+        sums = _concentrate(salted_join(points, known, ["group"], hot, points.columns), dims, support)
+        before = known.select("group", "start", "ridge", F.col("log_det").alias("previous"))
+        estimates = sums.join(before, ["group", "start"]).selectExpr(*before.columns, *_estimate(dims, inflation))
+        stepped = cut_lineage(_with_precision(estimates, dims))
+        has_fallen = F.col("log_det") < F.col("previous") - tolerance
+        active = stepped.filter(has_fallen).drop("previous")
+        finished.append(stepped.filter(~has_fallen))
     best = F.min_by(F.struct("center", "covariance", "precision"), F.struct("log_det", "start"))
-    return estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+    return concat_tables(finished).groupBy("group").agg(best.alias("best")).select("group", "best.*")
