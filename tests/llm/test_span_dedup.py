@@ -11,7 +11,9 @@ from hypothesis import strategies as st
 
 from tests.llm.brute_force import covered_by_repeats, runs
 from tests.llm.corpora import documents, odd_rows, one_text_per_id, words_of
+from tests.support import assert_same_rows
 from tidecast import limits
+from tidecast.llm import repeats
 from tidecast.llm.substring_dedup import remove_repeated_windows
 from tidecast.llm.suffix_dedup import ANCHOR_SEGMENTS, longest_previous_factors, remove_repeated_bytes
 from tidecast.llm.texts import merge_ranges, rolling_hashes, scramble
@@ -79,3 +81,20 @@ def test_ranges_merge_into_maximal_runs(ranges):
     marked = {(owner, start + i) for owner, start, length in ranges for i in range(length)}
     expected = [(owner, *run) for owner in (-1, 0, 1) for run in runs([(owner, i) in marked for i in range(30)])]
     assert list(zip(*merge_ranges(owners, starts, starts + lengths))) == expected
+
+
+@pytest.mark.parametrize(("remove", "length"), [(remove_repeated_windows, 3), (remove_repeated_bytes, 9)])
+def test_relaying_through_groups_of_buckets_changes_nothing(spark, set_limit, remove, length):
+    def spans():
+        return remove(documents(spark, few_letters()), length).selectExpr("doc_id", "inline(spans)").toArrow()
+
+    direct = spans()
+    set_limit(repeats.FAN_OUT, 2 if remove is remove_repeated_windows else 3)
+    assert_same_rows(spans(), direct)
+
+
+@pytest.mark.parametrize("buckets", [50, 100_000, 10_000_000])
+def test_a_chunk_makes_few_blocks_however_many_buckets_there_are(spark, buckets):
+    router, places = repeats._Router.first(spark.range(0), buckets), np.arange(200_000)
+    blocks = list(router.deal(router.bucket_of(scramble(places)), scramble(places), places))
+    assert len(blocks) <= repeats.FAN_OUT.default and all(0 <= block[0] < buckets for block in blocks)

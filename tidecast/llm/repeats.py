@@ -3,11 +3,15 @@
 There are about as many such pieces as words, so a row each would shuffle several times the corpus. They travel in
 packed blocks instead, at some ten bytes apiece. Every task counts its own pieces first and sends a key once per
 chunk of text, which keeps a piece that a large share of the documents hold from crowding one bucket.
+
+Buckets grow in number with the corpus, but no task deals to more than ``FAN_OUT`` of them, or its blocks would shrink
+to a few pieces each. Beyond that it deals to groups of buckets, whose tasks merge the blocks and deal them on.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, groupby, pairwise, tee
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +20,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidecast.limits import Limit
 from tidecast.llm.corpus import map_batches
 from tidecast.llm.texts import SPANS, chunks, merge_ranges, run_starts, scramble, span_lists
 
+# The most blocks that a task cuts its pieces into at a time; at least 2. It changes no result.
+FAN_OUT = Limit("spark.tidecast.repeatFanOut", 256)
+
+_RELAYED_BYTES = 16 << 20
+# Pieces on their way to a ``bucket``. Those that are still to be counted have ``keys``, and a count among their
+# ``columns``. ``targets`` are their final buckets, if these lie further on.
+_BLOCK = "bucket int, keys binary, columns binary, targets binary"
+
 
 class Occurrences(NamedTuple):
     """Pieces of text at ``places`` in documents. Equal pieces have equal ``keys`` and equal ``routes``.
@@ -62,45 +75,93 @@ def _unpack(blocks: Iterable[bytes], n_columns: int) -> np.ndarray:
     return np.concatenate(columns, axis=1)
 
 
-def _deal(routes: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket that gets anything, with the indices of what it gets in their given order."""
-    targets = ((routes >> np.uint64(32)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    for start, stop in pairwise([*np.flatnonzero(run_starts(targets[order])), len(order)]):
-        yield int(targets[order[start]]), order[start:stop]
+class _Router(NamedTuple):
+    """Deals pieces to groups of ``span`` consecutive buckets."""
+
+    buckets: int
+    fan_out: int
+    span: int = 1
+
+    @classmethod
+    def first(cls, df: DataFrame, buckets: int) -> "_Router":
+        fan_out, span = max(FAN_OUT.of(df.sparkSession), 2), 1
+        while span * fan_out < buckets:
+            span *= fan_out
+        return cls(buckets, fan_out, span)
+
+    def bucket_of(self, routes: np.ndarray) -> np.ndarray:
+        return ((routes >> np.uint64(32)) % np.uint64(self.buckets)).astype(np.int64)
+
+    def deal(self, targets: np.ndarray, keys: np.ndarray | None, *columns: np.ndarray) -> Iterator[tuple]:
+        """A ``_BLOCK`` for each group that gets anything. Its content picks which of the group's tasks relays it."""
+        groups = (targets // self.span).astype(np.min_scalar_type(self.buckets // self.span))
+        order = np.argsort(groups, kind="stable")
+        for start, stop in pairwise([*np.flatnonzero(run_starts(groups[order])), len(order)]):
+            own, first = order[start:stop], int(groups[order[start]]) * self.span
+            packed = _pack(*(column[own] for column in columns))
+            bucket = first + zlib.crc32(packed) % min(self.span, self.buckets - first)
+            onward = (targets[own] - first).astype(np.min_scalar_type(self.span - 1)).tobytes() * (self.span > 1)
+            yield bucket, None if keys is None else keys[own].tobytes(), packed, onward
+
+    def _relay(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        onward = self._replace(span=self.span // self.fan_out)
+        blocks, measured = tee(block for batch in batches for block in batch.to_pylist())
+        sizes = accumulate(len(block["columns"]) + len(block["keys"] or b"") for block in measured)
+        for _, sized in groupby(zip(blocks, sizes), lambda entry: entry[1] // _RELAYED_BYTES):
+            for own in filter(None, _by_kind([block for block, _ in sized])):
+                offsets = np.frombuffer(b"".join(block["targets"] for block in own), np.min_scalar_type(self.span - 1))
+                targets = offsets.astype(np.int64) + own[0]["bucket"] // self.span * self.span
+                yield list(zip(*onward.deal(targets, *_opened(own, own[0]["keys"] is not None))))
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """Bring the pieces of some blocks to the tasks of their final buckets."""
+        arrived = blocks.repartitionById(self.buckets, "bucket")
+        if self.span == 1:
+            return arrived
+        return self._replace(span=self.span // self.fan_out).deliver(map_batches(arrived, self._relay, _BLOCK))
+
+
+def _by_kind(blocks: list[dict]) -> list[list[dict]]:
+    """The blocks that have keys, and the others."""
+    return [[block for block in blocks if (block["keys"] is not None) == has_keys] for has_keys in (True, False)]
+
+
+def _opened(blocks: list[dict], has_keys: bool) -> tuple[np.ndarray | None, ...]:
+    """The keys, which are taken out of the blocks to free them, and the columns."""
+    keys = np.frombuffer(b"".join(block.pop("keys") for block in blocks), np.uint64) if has_keys else None
+    return keys, *_unpack((block["columns"] for block in blocks), 2 + has_keys)
 
 
 def _send(
-    batches: Iterator[pa.RecordBatch], find: Callable[[pa.RecordBatch], Occurrences], buckets: int
+    batches: Iterator[pa.RecordBatch], find: Callable[[pa.RecordBatch], Occurrences], router: _Router
 ) -> Iterator[list]:
     """Count within each chunk. Repeats that are settled there need no key and ride along with their document."""
     for keys, routes, doc_ids, places in map(find, chunks(batches)):
         counts = tally(keys, doc_ids, places)
-        rows = []
-        for bucket, dealt in _deal(np.where(counts > 0, routes, scramble(doc_ids)), buckets):
-            first, later = dealt[counts[dealt] > 0], dealt[counts[dealt] == 0]
-            counted = _pack(doc_ids[first], places[first], counts[first])
-            rows.append((bucket, keys[first].tobytes(), counted, _pack(doc_ids[later], places[later])))
+        first, later = counts > 0, counts == 0
+        rows = [
+            *router.deal(router.bucket_of(routes[first]), keys[first], doc_ids[first], places[first], counts[first]),
+            *router.deal(router.bucket_of(scramble(doc_ids[later])), None, doc_ids[later], places[later]),
+        ]
         if rows:
             yield list(zip(*rows))
 
 
-def _count(batches: Iterator[pa.RecordBatch], buckets: int, with_first: bool, crowd: int | None) -> Iterator[list]:
-    blocks = [block for batch in batches for block in batch.to_pylist()]
-    keys = np.frombuffer(b"".join(block.pop("keys") for block in blocks), np.uint64)
-    counted = _unpack((block["counted"] for block in blocks), 3)
+def _count(batches: Iterator[pa.RecordBatch], router: _Router, with_first: bool, crowd: int | None) -> Iterator[list]:
+    keyed, settled = _by_kind([block for batch in batches for block in batch.to_pylist()])
+    keys, *counted = _opened(keyed, has_keys=True)
     totals = tally(keys, *counted)
-    found = counted[:2, totals != 1 if with_first else totals == 0]
-    doc_ids, places = np.concatenate([found, _unpack((block["settled"] for block in blocks), 2)], axis=1)
-    rows = [(bucket, _pack(doc_ids[dealt], places[dealt]), None) for bucket, dealt in _deal(scramble(doc_ids), buckets)]
+    found = [column[totals != 1 if with_first else totals == 0] for column in counted[:2]]
+    doc_ids, places = np.concatenate([found, _opened(settled, has_keys=False)[1:]], axis=1)
+    rows = [(*block, None) for block in router.deal(router.bucket_of(scramble(doc_ids)), None, doc_ids, places)]
     if crowd is not None:
-        rows += [(None, None, key) for key in keys[totals > crowd].view(np.int64).tolist()]
+        rows += [(None, None, None, None, key) for key in keys[totals > crowd].view(np.int64).tolist()]
     if rows:
         yield list(zip(*rows))
 
 
 def _merge(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list]:
-    doc_ids, places = _unpack((block for batch in batches for block in batch["repeated"].to_pylist()), 2)
+    doc_ids, places = _unpack((block for batch in batches for block in batch["columns"].to_pylist()), 2)
     doc_ids, starts, stops = merge_ranges(doc_ids, places, places + width)
     distinct, rows = np.unique(doc_ids, return_inverse=True)
     yield [distinct, span_lists(rows, starts, stops, len(distinct))]
@@ -118,15 +179,15 @@ def count_occurrences(
     A place is repeated if its key also occurs earlier (smaller ``doc_id``, then smaller place), or, ``with_first``,
     anywhere else. A key is crowded if it occurs more than ``crowd`` times.
     """
-    send = partial(_send, find=find, buckets=buckets)
-    sent = map_batches(texts, send, "bucket int, keys binary, counted binary, settled binary")
-    count = partial(_count, buckets=buckets, with_first=with_first, crowd=crowd)
-    return map_batches(sent.repartitionById(buckets, "bucket"), count, "bucket int, repeated binary, crowded bigint")
+    router = _Router.first(texts, buckets)
+    sent = map_batches(texts, partial(_send, find=find, router=router), _BLOCK)
+    count = partial(_count, router=router, with_first=with_first, crowd=crowd)
+    return map_batches(router.deliver(sent), count, f"{_BLOCK}, crowded bigint")
 
 
 def repeated_spans(counted: DataFrame, buckets: int, width: int) -> DataFrame:
     """Per ``doc_id`` with any repeat, the maximal ``spans`` covered by ``width`` places from each repeated one."""
-    by_document = counted.filter(F.isnotnull("repeated")).repartitionById(buckets, "bucket")
+    by_document = _Router.first(counted, buckets).deliver(counted.filter(F.isnotnull("columns")))
     return map_batches(by_document, partial(_merge, width=width), f"doc_id bigint, spans {SPANS}")
 
 

@@ -56,6 +56,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A NULL text comes back empty, and one shorter than the window unchanged. Texts of any length are taken whole.
     Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``.
+    Other columns are dropped, and no rows give none.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

@@ -225,6 +225,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 100) -> DataFrame:
 
     A NULL text comes back empty, and one shorter than ``min_length`` unchanged. Texts of any length are taken whole.
     Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``.
+    Other columns are dropped, and no rows give none.
     """
     if not 1 <= min_length <= _STRETCH:
         raise ValueError(f"min_length must lie between 1 and {_STRETCH}.")
