@@ -16,6 +16,7 @@ from tests.llm.corpora import documents, odd_rows, prose, words_of
 from tests.support import add_file, arrow_table, assert_matches_sql, assert_same_rows, read_input, sample_data
 from tidecast.llm import jobs, jobs_sql
 from tidecast.llm.corpus import SCHEMAS
+from tidecast.llm.mixing import in_training_order
 
 SAMPLE = "sf0.001"
 
@@ -34,7 +35,7 @@ def write_tables(folder, **rows) -> str:
 def token_report(texts: list[tuple[int, str]]) -> list[tuple]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER))
     report, start = [], 0
-    for doc_id, text in sorted(texts):
+    for doc_id, text in texts:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4")
         report.append((doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
@@ -50,6 +51,10 @@ def test_results_match_sql(spark, job, sql):
     assert_matches_sql(job(spark, sample_data(SAMPLE)), sql, sample_data(SAMPLE))
 
 
+def test_token_id_output(spark):
+    assert_same_rows(jobs.token_id_output(spark, sample_data(SAMPLE)), token_report(sorted(sample_texts().items())))
+
+
 def test_suffix_array_dedup(spark):
     data = {doc_id: text.encode() for doc_id, text in sample_texts().items()}
     expected = []
@@ -107,6 +112,13 @@ def test_quality_verdicts_agree_with_labels(spark):
         jobs.quality_outliers,
         jobs.warc_round_trip,
         jobs.pii_pseudonyms,
+        jobs.benchmark_decontamination,
+        jobs.simhash_near_dedup,
+        jobs.token_id_output,
+        jobs.toxicity_scores,
+        jobs.source_mixing,
+        jobs.embedding_neighbours,
+        jobs.cross_tokenizer_alignment,
         corpus_pipeline.run,
     ],
 )
@@ -143,4 +155,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, workspace):
     assert abs(sum(row.taken for row in plan) - 1.5 * sum(len(words_of(row.text)) for row in results[3])) <= 1.5
     copies = (row.doc_id for row in plan for _ in range(brute_force.whole_copies(row.size, row.taken, row.target)))
     assert sorted((row.doc_id, row.text) for row in results[4]) == sorted((i, texts[i]) for i in copies)
-    assert sorted(results[5]) == token_report([(row.doc_id, row.text) for row in results[4]])
+    scheduled = in_training_order((workspace / "source_mixing").load()).orderBy("position").drop("position").collect()
+    assert sorted(scheduled) == sorted((row.doc_id, row.text) for row in results[4]) != scheduled
+    assert sorted(results[5], key=lambda row: row.start) == token_report(scheduled)

@@ -1,7 +1,8 @@
 """Preparing text corpora for training language models: cleaning, deduplicating, mixing and writing them.
 
 The operators take DataFrames and read only the columns that they name, so further columns never clash with
-theirs. A NULL text counts as an empty one unless an operator says otherwise, and an empty table gives an empty
+theirs: those that filter or repeat documents pass them on, and the others drop them.
+A NULL text counts as an empty one unless an operator says otherwise, and an empty table gives an empty
 result. A *word* is a run of characters other than ASCII white space.
 
 Nothing else in the library depends on this package. ``tidecast.llm.jobs`` applies each operator to a folder of tables.

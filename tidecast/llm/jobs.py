@@ -119,12 +119,14 @@ def _tokenizers(spark: SparkSession, folder: str | None) -> Location:
     return Location(spark, folder or f"file:{Path(os.environ['TOKENIZER_DIR']).absolute()}")
 
 
-def export_tokens(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
+def export_tokens(
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None, order: str = "doc_id"
+) -> DataFrame:
     """Write the documents' token ids under ``tokens``, and report each one's place and checksum as it is read back."""
     spark = docs.sparkSession
     tokenizers = _tokenizers(spark, tokenizer_dir)
     files = open_workspace(spark, output, "tokens") / "tokens"
-    write_token_files(docs, files, tokenizers / TOKENIZER, END_ID, by_word=True)
+    write_token_files(docs, files, tokenizers / TOKENIZER, END_ID, by_word=True, order=order)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -27,7 +27,8 @@ _SOURCE_ORDER = SeriesOrder([], ["source_key"])
 class Mix(NamedTuple):
     """A mix, as a report and as the stream of text that it stands for.
 
-    ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``, and the words ``taken``.
+    ``documents``: ``doc_id``, ``source``, ``size``, ``source_size``, its source's ``target``, the words ``taken``, and
+    the ``slots`` that they go into.
     ``pieces``: the ``n_words`` from ``first_word`` of a ``doc_id`` that go into a ``slot`` in some ``epoch``.
     Sorting them by ``slot`` and ``offset`` gives the training order.
     """
@@ -41,6 +42,10 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("-")).alias("source_key")
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint")
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` over and over to each ``source``, by code point with NULL last."""
     sources = with_position(docs.select("source").distinct().select("source", _source_key()), _SOURCE_ORDER)
@@ -145,13 +150,13 @@ def mix_sources(
 
     NULL is a source like any other. One without a positive weight gives nothing, and one listed twice has the sum of
     its weights. NULL and blank texts have size 0 and are never taken; a long text spans as many blocks as it needs.
-    Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``.
+    Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``. Other columns are dropped, and no
+    rows give an empty mix.
     """
     if share < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("share must not be negative, and max_epochs and block_words must be positive.")
     corpus = Corpus.by_id(docs.select("doc_id", "text", "source"))
-    size = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("bigint").alias("size")
-    sized = cut_lineage(corpus.rows.select("doc_id", "source", _source_key(), size))
+    sized = cut_lineage(corpus.rows.select("doc_id", "source", _source_key(), _size().alias("size")))
 
     weighed = weights.groupBy(_source_key()).agg(F.sum(finite("weight")).alias("weight"))
     sources = sized.groupBy("source_key").agg(F.sum("size").alias("source_size")).join(weighed, "source_key", "left")
@@ -163,9 +168,10 @@ def mix_sources(
     planned = lookup_join(sized, sources, ["source_key"], ["doc_id"])
     pieces = _blocks(planned, block_words, seed).join(schedule(sources), ["source_key", "block"])
     pieces = pieces.select("slot", "offset", "doc_id", "epoch", "first_word", "n_words")
-    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
-    report = planned.join(taken, "doc_id", "left").fillna({"taken": 0})
-    return Mix(report.select("doc_id", "size", "source_size", "target", "taken", "source"), pieces)
+    slots = F.sort_array(F.collect_set("slot")).alias("slots")
+    taken = pieces.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), slots)
+    report = planned.join(taken, "doc_id", "left").fillna({"taken": 0}).withColumn("slots", F.nvl("slots", F.array()))
+    return Mix(report.select("doc_id", "size", "source_size", "target", "taken", "source", "slots"), pieces)
 
 
 def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
@@ -180,3 +186,26 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     # The pieces end at the rounded target, but nearness is to the exact one.
     wanted = F.col("n_words") + (F.col("target") - F.round("target"))
     return rows.join(copies.filter(2 * wanted >= F.col("size")), "doc_id").select("row.*")
+
+
+def in_training_order(mixed: DataFrame, block_words: int = 2048, seed: int = 0) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, with a ``position`` that sorts whole documents by the golden-ratio schedule.
+
+    The rows are a finished mix, as from ``mixed_documents``, so each source's share is the one that it has among them,
+    and the copies of a document are its epochs. A document stands where its first word falls, and one without words
+    counts as one word. Rows without an id are left out.
+    """
+    named = mixed.filter(F.isnotnull("doc_id")).select("doc_id", _source_key(), "text")
+    rows = named.withColumn("digest", F.xxhash64("text"))
+    sized = cut_lineage(rows.withColumn("size", F.greatest(_size(), F.lit(1))).drop("text"))
+    copies = SeriesOrder.measured(sized, ["doc_id"], ["source_key", "digest"])
+    shuffled = with_position(sized, copies, "epoch").withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
+    laid = running(shuffled, _per_source("epoch", "draw", "doc_id"), {"end": (SUM, F.col("size"))})
+
+    start = F.col("end") - F.col("size")
+    sources = cut_lineage(sized.groupBy("source_key").agg(F.ceil(F.sum("size") / block_words).alias("n_blocks")))
+    placed = laid.withColumn("block", quotient(start, block_words)).join(schedule(sources), ["source_key", "block"])
+    position = (F.col("slot") * block_words + start % block_words).alias("position")
+    positions = cut_lineage(placed.select("doc_id", "epoch", position)).hint("shuffle_hash")
+    numbered = with_position(rows, copies, "epoch")
+    return numbered.join(positions, ["doc_id", "epoch"]).select("doc_id", "text", "position")

@@ -3,7 +3,7 @@
 A published folder holds:
 
 - ``frequencies.bin``: the table that all blocks share, one 32-bit frequency per token id.
-- ``tokens-*.rans``: blocks of whole documents, in ascending ``doc_id`` order across the sorted file names.
+- ``tokens-*.rans``: blocks of whole documents, in the order asked for across the sorted file names.
 - ``manifest``: a checkpoint per block, with its file, offset and place in the token stream, from which it can be
   decoded without any other.
 
@@ -151,8 +151,9 @@ def write_token_files(
     end_id: int,
     by_word: bool = False,
     block_tokens: int = 1 << 20,
+    order: str = "doc_id",
 ) -> DataFrame:
-    """Publish each text's token ids, followed by ``end_id``, in ascending ``doc_id`` order. Returns the manifest.
+    """Publish each text's token ids, followed by ``end_id``, sorted by the column ``order``. Returns the manifest.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; no special tokens are added. If the tokenizer
     drops white space and merges neither across it nor from a letter into punctuation, ``by_word`` gives the same ids
@@ -160,13 +161,13 @@ def write_token_files(
     wait in the shared folder until the whole corpus's frequencies are known.
 
     A NULL or empty text gives ``end_id`` alone. A text is never split, so a long one makes a long block. Rows with
-    the same id, as a mix that repeats documents has them, are all written, ordered by text. Rows without an id have
-    no place in the order and are left out. No rows give no files.
+    the same id, as a mix that repeats documents has them, are all written, and ties are ordered by text. Rows without
+    an id are left out. Other columns are ignored, and no rows give no files.
     """
     context = docs.sparkSession.sparkContext
-    rows = docs.select(docs["doc_id"].cast("bigint"), "text").filter(F.isnotnull("doc_id"))
-    ranges = rows.repartitionByRange(Corpus.of(rows).tasks(_TEXT_BYTES_PER_FILE), "doc_id")
-    ordered = ranges.sortWithinPartitions("doc_id", "text").select(
+    rows = docs.select(docs["doc_id"].cast("bigint"), "text", docs[order].alias("order")).filter(F.isnotnull("doc_id"))
+    ranges = rows.repartitionByRange(Corpus(rows, rows, "text").tasks(_TEXT_BYTES_PER_FILE), "order")
+    ordered = ranges.sortWithinPartitions("order", "text").select(
         "doc_id", F.make_valid_utf8("text").alias("text"), F.spark_partition_id().alias("file_no")
     )
     definition = context.broadcast(tokenizer_file.read_bytes().decode())
