@@ -2,7 +2,8 @@
 
 Each stage takes all that the one before it kept. Its result is stored as Parquet, so it can be inspected, and losing
 an executor costs no more than the stage that is running. The operators' docstrings say what becomes of NULLs and
-repeated rows; columns beyond those of ``documents`` pass through to the last stage untouched.
+repeated rows; columns beyond those of ``documents`` pass through to the last stage untouched. Every stage turns an
+empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tidecast.llm.corpus import read_table
 from tidecast.llm.decontamination import drop_contaminated
 from tidecast.llm.jobs import export_tokens, standard_mix, train_toxicity
-from tidecast.llm.mixing import mixed_documents
+from tidecast.llm.mixing import in_training_order, mixed_documents
 from tidecast.llm.simhash import drop_near_duplicates
 from tidecast.llm.toxicity import drop_toxic
 from tidecast.sources.workspace import open_workspace
@@ -38,8 +39,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write the token files, and report each document's place and checksum in them."""
-    return export_tokens(docs, output)
+    """Write the token files in the mix's training order, and report each document's place and checksum in them."""
+    return export_tokens(in_training_order(docs), output, order="position")
 
 
 STAGES = [
