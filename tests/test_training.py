@@ -156,7 +156,7 @@ def test_a_long_round_streams_through_its_task_and_rounds_are_drawn_anew_every_e
     assert [entry["n_examples"] for entry in history] == [2001] * 3 and len({entry["first"] for entry in history}) == 3
 
 
-def test_momentum_lets_shards_with_whole_batches_go_as_far_as_one_and_survives_a_stop(spark, workspace):
+def test_momentum_between_rounds_moves_only_the_weights_and_survives_a_stop(spark, workspace):
     def walk(rows, state, steps, rng):
         return {"n_examples": len(rows), "state": state + steps, "metrics": [0.0]}
 
@@ -169,7 +169,7 @@ def test_momentum_lets_shards_with_whole_batches_go_as_far_as_one_and_survives_a
         return {}
 
     def train():
-        schedule = Schedule(epochs=8, batch_size=5, shards=2, local_steps=10, whole_batches=True)
+        schedule = Schedule(epochs=8, batch_size=5, shards=2, local_steps=10, whole_batches=True, outer_momentum=0.5)
         start = np.zeros(2, np.float32)
         train_shared(numbers(spark, 100), walk, start, schedule, workspace, None, (), stop_once, n_weights=1)
 

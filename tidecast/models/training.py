@@ -6,8 +6,9 @@ makes them longer and then adds shards, so its time depends on the cluster and n
 laid out follows from the data's size alone, which makes the model the same on any cluster. Shards are ordinary tasks:
 they queue for cores, and a lost one is recomputed from its source.
 
-Shards that take different batches side by side each take fewer steps than a lone one would. Momentum between rounds
-makes up for that (Chen and Huo, 2016): it carries the weights on where successive rounds agree.
+Shards that take different batches side by side each take fewer steps than a lone one would. Their steps are made
+longer to match (Goyal et al., 2017), so that after averaging every batch has moved the weights at the given rate. Some
+momentum between rounds (Chen and Huo, 2016) makes up for what is still lost.
 """
 
 import hashlib
@@ -25,7 +26,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.values import quotient
@@ -43,8 +44,9 @@ _STEPS_IN_MEMORY = 128
 _SCORED_ROWS_AT_ONCE = 256
 # A shard with fewer whole batches would spend more time starting than training.
 _LEAST_STEPS = 4
-# Beyond this the momentum would take longer to settle than early stopping waits.
-_MOST_MOMENTUM = 0.9
+# Longer steps would overshoot. More momentum, on top of the optimiser's own, makes the loss swing.
+_MOST_RATE_FACTOR = 8
+_OUTER_MOMENTUM = 0.3
 # Adam's usual constants.
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
@@ -123,6 +125,11 @@ class Layout(NamedTuple):
     steps: int
     rounds: int
 
+    @property
+    def rate_factor(self) -> int:
+        """By how much an adaptive optimiser such as Adam should lengthen a shard's steps."""
+        return min(self.at_once, _MOST_RATE_FACTOR)
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -131,11 +138,10 @@ class Schedule:
     Each batch of ``batch_size`` examples is split over ``shards`` tasks, or with ``whole_batches`` each task takes
     batches of its own, and tasks that would get very few are not started. The tasks merge after ``local_steps``
     steps, but at most ``merges`` times per epoch. Where a round would then exceed ``longest_round`` steps, more tasks
-    join in; None fixes their number at ``shards``. With one shard, or with split batches and one local step of plain
-    gradient descent, this is sequential training.
+    join in; None fixes their number at ``shards``. A single shard stays alone, which is sequential training at any
+    size. So are split batches with one local step of plain gradient descent.
 
-    ``outer_momentum`` is the share of a round's movement that is repeated before the next. By default it is what
-    lets an epoch go as far as it would sequentially.
+    Where batches are taken side by side, the share ``outer_momentum`` of a round's movement is repeated after it.
 
     With ``patience``, only epochs that lower the loss are kept, and training stops after that many in a row that
     don't lower it by more than ``min_improvement``.
@@ -151,23 +157,19 @@ class Schedule:
     merges: int = 8
     longest_round: int | None = 128
     whole_batches: bool = False
-    outer_momentum: float | None = None
+    outer_momentum: float = _OUTER_MOMENTUM
 
     def layout(self, examples: int) -> Layout:
         """How an epoch over so many examples is shared out."""
-        batches = -(-examples // self.batch_size)
+        batches = max(-(-examples // self.batch_size), 1)
         at_once = self.shards if self.whole_batches else 1
-        if self.longest_round is not None:
+        if self.longest_round is not None and self.shards > 1:
             needed = -(-batches // (self.merges * max(self.longest_round, self.local_steps)))
             at_once = max(min(at_once, batches // _LEAST_STEPS), needed)
         steps = -(-batches // at_once)
         shards = at_once if self.whole_batches else at_once * self.shards
         return Layout(shards, at_once, steps, min(self.merges, -(-steps // self.local_steps)))
 
-    def momentum(self, layout: Layout) -> float:
-        """A momentum of 1 - 1/n multiplies a steady movement by n."""
-        return min(1 - 1 / layout.at_once, _MOST_MOMENTUM) if self.outer_momentum is None else self.outer_momentum
-
 
 TrainShard = Callable[[list[Row], np.ndarray, int, np.random.Generator], Row]
 ScoreShard = Callable[[Sequence[Row], np.ndarray], Sequence[float]]
@@ -258,19 +260,22 @@ def train_shared(
     settings: object,
     metric_names: Sequence[str] = ("loss",),
     evaluate: Callable[[np.ndarray], Mapping[str, Any]] = lambda state: {},
-    examples_per_row: Column | None = None,
+    n_examples: int | None = None,
     score_shard: ScoreShard | None = None,
     n_weights: int | None = None,
     epochs_ahead: int = 0,
 ) -> Trained:
     """Train from ``start``, or from the last checkpoint of a run with the same examples and ``settings``.
 
-    ``examples`` has a column ``example_id``. ``train_shard(rows, state, steps, rng)`` goes through some rows in so
-    many steps and returns ``STATE_FIELDS``. A state's first ``n_weights`` numbers are the weights, and the rest is
-    the optimiser's. If ``score_shard(rows, state)`` gives some rows' summed loss and number of targets, an epoch's
-    ``loss`` is that of its merged weights over all examples. What ``evaluate`` reports of those weights enters the
-    history too, in place of any metric of that name. While an epoch is scored, up to ``epochs_ahead`` later ones
-    are trained, which keeps the cores busy and changes no result. Without examples the result is ``start``.
+    ``examples`` has a column ``example_id``, and ``n_examples`` says how many there are if a row holds several.
+    ``train_shard(rows, state, steps, rng)`` goes through some rows in so many steps and returns ``STATE_FIELDS``. A
+    state's first ``n_weights`` numbers are the weights, and the rest is the optimiser's. Without examples the result
+    is ``start``.
+
+    If ``score_shard(rows, state)`` gives some rows' summed loss and number of targets, an epoch's ``loss`` is that of
+    its merged weights over all examples. What ``evaluate`` reports of those weights enters the history too, in place
+    of any metric of that name. While an epoch is scored, up to ``epochs_ahead`` later ones are trained, which keeps
+    the cores busy and changes no result.
     """
     n_rows, digest = fingerprint(examples)
     if not n_rows:
@@ -279,9 +284,8 @@ def train_shared(
     state, movement, history = _resume(run, start, np.zeros_like(start[:n_weights]))
     if not _epochs_to_go(history, schedule):
         return Trained(state, history)
-    n_examples = n_rows if examples_per_row is None else examples.select(F.sum(examples_per_row)).first()[0]
     kept = state
-    with _deal(examples, n_rows, n_examples, schedule) as shards:
+    with _deal(examples, n_rows, n_examples or n_rows, schedule) as shards:
         epochs = _train_epochs(shards, train_shard, state, movement, schedule, len(history))
         with closing(_running_ahead(epochs, examples.sparkSession, history, schedule, epochs_ahead)) as trained:
             for state, movement, entry, means in trained:
@@ -316,12 +320,12 @@ class _Epoch(NamedTuple):
 def _train_epochs(
     shards: _Shards, train: TrainShard, state: np.ndarray, movement: np.ndarray, schedule: Schedule, first: int
 ) -> Iterator[_Epoch]:
-    weights = slice(len(movement))
+    weights, momentum = slice(len(movement)), schedule.outer_momentum * (shards.layout.at_once > 1)
     for epoch in count(first):
         began, seen, totals = time.monotonic(), 0, 0.0
         for number, (rows, steps) in enumerate(shards.rounds(np.random.default_rng([schedule.seed, epoch])), 1):
             ahead = state.copy()
-            ahead[weights] += schedule.momentum(shards.layout) * movement
+            ahead[weights] += momentum * movement
             if merged := shards.train(rows, steps, train, ahead, [schedule.seed, epoch, number]):
                 state, movement = merged["state"], merged["state"][weights] - state[weights]
                 seen += merged["n_examples"]
