@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,9 @@ _SHAPES = {"nodes": (ANY_LENGTH, 5)}
 _BINS = 256
 _MAX_EXPRESSION_NODES = 63
 # Until the cells are stored again, each pass repeats the joins of the levels before it.
-_LEVELS_PER_CHECKPOINT = 3
+_LEVELS_PER_CHECKPOINT = 4
+# The splits of a level with no more totals than this are not worth a shuffle.
+_COLLECTED_TOTALS = 1 << 18
 _SCORED_ROWS_AT_ONCE = 1 << 14
 _GROUPS_PER_TASK = 64
 _SUBTREES = "subtrees"
@@ -313,13 +316,14 @@ def _choose_split(totals: pa.Table) -> pa.Table:
 class _Growth:
     """A growing tree and the cells, each with the number of the ``node`` that it has reached.
 
-    However many nodes a level has, one aggregation measures them all, tasks choose their splits, and a join to those
-    moves the cells on. Only a row per split is collected.
+    However many nodes a level has, one aggregation measures them all, and a join to their splits moves the cells
+    on. The splits of a wide level are chosen in tasks, and only a row for each is collected.
     """
 
     def __init__(self, binned: _Binned) -> None:
         self.root = _Region(0, *_summary(binned.class_counts, range(len(binned.labels))))
         self._bins = binned.bins
+        self._totals_per_node = len(binned.bins) * _BINS * len(binned.labels)
         self._cells = binned.cells.withColumn("node", F.lit(0))
         self._n_nodes = 1
         self._n_levels = 0
@@ -335,22 +339,32 @@ class _Growth:
         """The cells of some leaves, with their leaf's place in the list as ``region``."""
         return self._joined([{"node": own.node, "region": i} for i, own in enumerate(regions)], "region int", "inner")
 
+    def _choose_splits(self, totals: DataFrame, n_nodes: int) -> dict[int, dict]:
+        if n_nodes * self._totals_per_node > _COLLECTED_TOTALS:
+            chosen = totals.groupBy("node").applyInArrow(_choose_split, _SPLIT_FIELDS).toArrow()
+        else:
+            few = totals.toArrow()
+            by_node = (few.filter(pc.equal(few["node"], node)) for node in few["node"].unique())
+            chosen = pa.concat_tables(map(_choose_split, by_node))
+        return {split["node"]: split for split in chosen.to_pylist()}
+
     def split(self, regions: list[_Region]) -> None:
         """Find the best split of some leaves and, where it gains anything, move their cells to its two sides."""
         if self._n_levels and self._n_levels % _LEVELS_PER_CHECKPOINT == 0:
             self._cells = cut_lineage(self._cells)
         self._n_levels += 1
         bins = F.array(*self._bins)
-        by_feature = self.cells_in(regions).select("*", F.posexplode(bins).alias("feature", "bin"))
+        measured = self._cells.filter(f"node IN ({', '.join(str(region.node) for region in regions)})")
+        by_feature = measured.select("*", F.posexplode(bins).alias("feature", "bin"))
         totals = by_feature.groupBy("node", "feature", "bin", "class_no").agg(F.sum("count").alias("count"))
-        splits = {row.node: row for row in totals.groupBy("node").applyInArrow(_choose_split, _SPLIT_FIELDS).collect()}
+        splits = self._choose_splits(totals, len(regions))
         moves = []
         for region in regions:
-            _, region.gain, region.feature, region.last_left_bin, sides = splits[region.node]
+            _, region.gain, region.feature, region.last_left_bin, sides = splits[region.node].values()
             region.is_measured = True
             if region.gain:
                 region.children = [_Region(node, *side) for node, side in enumerate(sides, self._n_nodes)]
-                moves.append(splits[region.node].asDict() | {"left": self._n_nodes})
+                moves.append(splits[region.node] | {"left": self._n_nodes})
                 self._n_nodes += 2
         goes_right = bins[F.col("feature")] > F.col("last_left_bin")
         reached = F.coalesce(F.col("left") + goes_right.cast("int"), "node")
