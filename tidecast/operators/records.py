@@ -49,13 +49,16 @@ def _spread_out(places: Column, values: Column, length: Column, fill: float | No
         return F.array_repeat(F.lit(fill).cast("double"), (after - F.coalesce(before, F.lit(-1)) - 1).cast("int"))
 
     def run(value: Column, i: Column) -> Column:
-        return F.concat(gap(F.get(places, i - 1), places[i]), F.array(finite(value.cast("double"), fill)))
+        own = F.array(finite(value.cast("double"), fill))
+        before = F.get(places, i - 1)
+        return F.when(places[i] - before == 1, own).otherwise(F.concat(gap(before, places[i]), own))
 
     return F.concat(F.flatten(F.transform(values, run)), gap(F.try_element_at(places, F.lit(-1)), length))
 
 
 def _in_time_order(time: str, columns: Sequence[str]) -> Column:
-    return F.sort_array(F.collect_list(F.struct(time, *columns)))
+    """Aggregate: the columns with their time as ``_micros``, on which arithmetic inside an array is far cheaper."""
+    return F.sort_array(F.collect_list(F.struct(since_epoch(time, MICROSECOND).alias("_micros"), *columns)))
 
 
 def pack_series(
@@ -72,7 +75,8 @@ def pack_series(
     between them exist nowhere but in the finished record, so a stray date costs no more than any other row.
     """
     packed = buckets.groupBy(*keys).agg(F.min(time).alias("start_ts"), _in_time_order(time, measures).alias("points"))
-    places = F.transform(F.col("points")[time], lambda ts: periods_between("start_ts", ts, freq)).alias("places")
+    first = F.col("points")[0]["_micros"]
+    places = F.transform("points._micros", lambda micros: quotient(micros - first, freq // MICROSECOND)).alias("places")
     sparse = packed.select(*keys, "start_ts", places, *(F.col("points")[name].alias(name) for name in measures))
     target = _spread_out(F.col("places"), F.col("values"), F.element_at("places", -1) + 1, fill)
     series = to_long(sparse, [*keys, "start_ts", "places"], measures, "values")
@@ -89,7 +93,8 @@ def _shared_points(spans: DataFrame, keys: Sequence[str], table: DataFrame, freq
     chunks = table.groupBy(since_epoch("ts", chunk).alias("_chunk")).agg(points)
     covered = F.explode(F.sequence(since_epoch("start_ts", chunk), since_epoch("end_ts", chunk))).alias("_chunk")
     found = lookup_join(spans.select(*keys, covered), chunks, ["_chunk"], keys)
-    return found.groupBy(*keys).agg(F.flatten(_in_time_order("_chunk", ["_points"])["_points"]).alias("_points"))
+    in_order = F.sort_array(F.collect_list(F.struct("_chunk", "_points")))["_points"]
+    return found.groupBy(*keys).agg(F.flatten(in_order).alias("_points"))
 
 
 def join_covariates(
@@ -111,14 +116,17 @@ def join_covariates(
     spans = records.select(*keys, "start_ts", shift("start_ts", length, freq).alias("end_ts"))
 
     def place(point: Column) -> Column:
-        return periods_between("start_ts", point["ts"], freq)
+        return quotient(point["_micros"] - F.col("_start"), freq // MICROSECOND)
 
     def is_step(point: Column) -> Column:
-        return (shift("start_ts", place(point), freq) == point["ts"]) & place(point).between(0, length - 1)
+        return ((point["_micros"] - F.col("_start")) % (freq // MICROSECOND) == 0) & place(point).between(0, length - 1)
 
     if categories is not None:
         records = records.join(categories.select(*keys, "cat"), list(keys), "left")
-    lists, helpers = [], []
+    if not features:
+        return records
+    records = with_computed(records, "_start", since_epoch("start_ts", MICROSECOND))
+    lists, helpers = [], ["_start"]
     for number, table in enumerate(features):
         names = [column for column in table.columns if column not in (*keys, "ts")]
         if own_keys := [key for key in keys if key in table.columns]:
@@ -131,7 +139,7 @@ def join_covariates(
         records = with_computed(records, places, F.transform(points, place))
         lists += [_spread_out(F.col(places), F.col(points)[name], length, fill) for name in names]
         helpers += [points, places]
-    return records.withColumn("dynamic_feat", F.array(*lists)).drop(*helpers) if features else records
+    return records.withColumn("dynamic_feat", F.array(*lists)).drop(*helpers)
 
 
 def unpack_series(records: DataFrame, freq: timedelta, lags: Mapping[str, int] | None = None) -> DataFrame:
