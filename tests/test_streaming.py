@@ -1,13 +1,15 @@
 """Arrival order, batching and restarts do not change what the streaming jobs compute."""
 
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_same_rows, read_input
+from tests.support import add_file, assert_same_rows, copy_tables, read_input
 from tidecast import limits
+from tidecast.functions.timestamps import TWO_HOURS
 from tidecast.sources import incremental
 from tidecast.sources.incremental import IncrementalTable
 from tidecast.sources.tables import read_table_stream
@@ -83,3 +85,19 @@ def test_a_running_stream_takes_late_bars_up_to_its_delay(spark, tmp_path, works
 def test_late_and_untimed_readings_are_set_aside(spark, awkward, workspace):
     meters.stream_meter_forecast(spark, awkward, workspace.path)
     assert_same_rows(meters.set_aside(workspace).read().groupBy("reason").count(), [("late", 1), ("invalid_time", 11)])
+
+
+def test_a_meter_keeps_its_week_as_state_and_is_forecast_again_only_when_that_changes(spark, tmp_path, workspace):
+    def deliver(*buckets):
+        times = [datetime(2021, 1, 4) + bucket * TWO_HOURS for bucket in buckets]
+        readings = [(1, f"{ts:%d/%m/%Y}", f"{ts:%T}", *[1.0] * 7, ts) for ts in times]
+        meters.stream_meter_forecast(spark, add_file(tmp_path, "meter_readings", readings), workspace.path)
+        newest = max(Path(workspace.path).glob("forecasts/batch-*/v*"))
+        return [row.context for row in spark.read.parquet(str(newest)).collect()]
+
+    copy_tables(tmp_path, "model_weights")
+    assert deliver(98, 98, 100) == [[2, 0]]
+    assert deliver(100) == []
+    assert deliver(0, 99) == [[0] * 82 + [2, 1]]
+    assert meters.bucket_history(workspace).read().count() == 4
+    assert workspace.children() == ["forecasts", "history", "progress", "set_aside"]
