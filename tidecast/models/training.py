@@ -44,9 +44,9 @@ _STEPS_IN_MEMORY = 128
 _SCORED_ROWS_AT_ONCE = 256
 # A shard with fewer whole batches would spend more time starting than training.
 _LEAST_STEPS = 4
-# Longer steps would overshoot. More momentum, on top of the optimiser's own, makes the loss swing.
+# Longer steps would overshoot. Much more momentum, on top of the optimiser's own, makes the loss swing.
 _MOST_RATE_FACTOR = 8
-_OUTER_MOMENTUM = 0.3
+_OUTER_MOMENTUM = 0.4
 # Adam's usual constants.
 _FIRST_DECAY = 0.9
 _SECOND_DECAY = 0.999
