@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import CLASHING
 from tests.llm.repairs import summaries
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, shuffles_of
 from tidecast import limits
 from tidecast.llm import conversation_repair
-from tidecast.llm.conversation_repair import SEGMENT_ROWS, repair_conversations, summarize_repairs
+from tidecast.llm.conversation_repair import SEGMENT_ROWS, repair_conversations
 from tidecast.llm.survivors import Move, Survivors
 from tidecast.session import session_setting
 
@@ -45,7 +45,7 @@ def test_a_worked_example(spark):
         (3, 0, "D", 3, 5, "user", "Why", "duplicate", 0, True),
         (4, 0, "R", 2, 6, "assistant", "So.", None, 0, True),
     ]
-    edits = repair_conversations(conversations(spark, [(1, *turn) for turn in turns])).drop("conv_id")
+    edits = repair_conversations(conversations(spark, [(1, *turn) for turn in turns])).edits.drop("conv_id")
     assert_same_rows(edits, expected)
     assert_same_rows(edits.filter("row_no = 4").select("edit"), [("R",)])
 
@@ -57,7 +57,7 @@ def test_every_short_conversation_and_many_odd_ones(spark):
     rows += random_rows(0, {None: 9} | {-i: 1 + i % 25 for i in range(1, 600)})
     rows += [(1 << 40, 0, "user", "long " * 1_000_000)] * 2
     with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 7):
-        assert_same_rows(summarize_repairs(repair_conversations(conversations(spark, rows))), summaries(rows))
+        assert_same_rows(repair_conversations(conversations(spark, rows)).summaries, summaries(rows))
 
 
 def test_long_conversations_are_repaired_in_segments_with_the_same_edits(spark, set_limit, monkeypatch):
@@ -66,12 +66,17 @@ def test_long_conversations_are_repaired_in_segments_with_the_same_edits(spark,
     set_limit(SEGMENT_ROWS, 7)
     plan_whole, whole = conversation_repair._plan_whole, []
     monkeypatch.setattr(conversation_repair, "_plan_whole", lambda own: whole.append(own.count()) or plan_whole(own))
-    assert_same_rows(summarize_repairs(repair_conversations(conversations(spark, rows))), summaries(rows))
+    assert_same_rows(repair_conversations(conversations(spark, rows)).summaries, summaries(rows))
     assert whole == [3]
 
 
+def test_texts_are_shuffled_once(spark):
+    repair = repair_conversations(conversations(spark, random_rows(2, {1: 5, 2: 6})))
+    assert [rows for _, rows in shuffles_of(repair.summaries)] == [11]
+
+
 def test_no_rows_give_none(spark):
-    assert summarize_repairs(repair_conversations(conversations(spark, []))).collect() == []
+    assert repair_conversations(conversations(spark, [])).summaries.collect() == []
 
 
 def test_edits_come_out_long_before_a_conversation_ends():

@@ -12,6 +12,7 @@ import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -171,27 +172,6 @@ def _edits(planned: DataFrame) -> DataFrame:
     )
 
 
-def repair_conversations(turns: DataFrame) -> DataFrame:
-    """The cheapest edits that give each ``conv_id`` the role initials ``(s?(ua)+)?``, in order of ``row_no, edit_no``.
-
-    An edit has its initial as ``edit``, its ``cost`` by ``COSTS``, and the ``turn``, ``role`` and ``text`` that result,
-    so those other than 'D' are the repaired conversation. Of equally cheap repairs, the first by its initials wins.
-    The edit of a given row also has the ``gap`` of turn numbers before it, whether its role ``is_illegal`` after the
-    previous one, and its first ``fault``. A 'blank' row, as NULL and empty ones are, must go, and so must a 'duplicate'
-    of an earlier role and text. A 'truncated' one does not end in ``.``, ``!`` or ``?`` and costs 1 more if it stays.
-
-    Rows are taken by ``turn``, then ``role`` and ``text``, NULL first. NULL is a conversation or role like any other.
-    Conversations and texts may be of any length. Other columns are dropped, and no rows give none.
-    """
-    ship_package(turns.sparkSession)
-    initial = F.substring(F.coalesce("role", F.lit("")), 1, 1).alias("initial")
-    rows = turns.select(*(turns[name].cast("bigint") for name in ("conv_id", "turn")), "role", "text", initial)
-    is_long = hot_keys(rows, ["conv_id"])
-    if is_long is None:
-        return _edits(_plan_whole(rows))
-    return _edits(_plan_whole(rows.filter(~is_long))).union(_edits(_plan_in_segments(rows.filter(is_long))))
-
-
 class _Summary:
     """What has been seen of one conversation's edits."""
 
@@ -230,19 +210,14 @@ def _summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield list(zip(summary.row()))
 
 
-def summarize_repairs(edits: DataFrame) -> DataFrame:
-    """Per ``conv_id`` of ``repair_conversations``: its ``gaps``, each of the ``FAULTS``, ``illegal`` and ``cost``.
-
-    ``audit`` is its edits' initials, and ``repaired_sha256`` the digest of its repaired ``role:text`` lines. A digest
-    has to be computed in order, so a conversation streams through one task, which holds none of its text.
-    """
+def _summaries(in_order: DataFrame) -> DataFrame:
+    """Sum up edits that come conversation by conversation and in order. They stream by, and no text is held."""
     counts = {
         "gaps": F.col("gap"),
         **{fault: F.col("fault").eqNullSafe(fault) for fault in FAULTS},
         "illegal": F.col("is_illegal"),
         "cost": F.col("cost"),
     }
-    in_order = edits.repartition("conv_id").sortWithinPartitions("conv_id", "row_no", "edit_no")
     rows = in_order.select(
         "conv_id",
         ((F.col("row_no") == 0) & (F.col("edit_no") == 0)).alias("opens"),
@@ -252,3 +227,41 @@ def summarize_repairs(edits: DataFrame) -> DataFrame:
     )
     totals = "".join(f"{name} bigint, " for name in counts)
     return map_batches(rows, _summarize, f"conv_id bigint, {totals}audit string, repaired_sha256 string")
+
+
+class Repair(NamedTuple):
+    """The repair of some conversations.
+
+    ``edits``, in order of ``row_no`` and ``edit_no``: each ``edit``'s initial and ``cost``, and the ``turn``, ``role``
+    and ``text`` that result, so those other than 'D' are the repaired conversation. The edit of a given row also has
+    its ``fault``, the ``gap`` of turn numbers before it, and whether its role ``is_illegal`` after the previous one.
+
+    ``summaries``, per ``conv_id``: its ``gaps``, each of the ``FAULTS``, ``illegal`` roles and ``cost``, its edits'
+    initials as ``audit``, and ``repaired_sha256``, the digest of its repaired ``role:text`` lines.
+    """
+
+    edits: DataFrame
+    summaries: DataFrame
+
+
+def repair_conversations(turns: DataFrame) -> Repair:
+    """Give each ``conv_id`` the role initials ``(s?(ua)+)?`` by the edits that are cheapest under ``COSTS``.
+
+    Of equally cheap repairs, the first by its edits' initials wins. A row's first fault counts: a 'blank' one, as NULL
+    and empty ones are, must go, and so must a 'duplicate' of an earlier role and text. A 'truncated' one does not end
+    in ``.``, ``!`` or ``?`` and costs 1 more if it stays.
+
+    Rows are taken by ``turn``, then ``role`` and ``text``, NULL first. NULL is a conversation or role like any other.
+    Conversations and texts may be of any length. Other columns are dropped, and no rows give none.
+    """
+    ship_package(turns.sparkSession)
+    initial = F.substring(F.coalesce("role", F.lit("")), 1, 1).alias("initial")
+    rows = turns.select(*(turns[name].cast("bigint") for name in ("conv_id", "turn")), "role", "text", initial)
+    is_long = hot_keys(rows, ["conv_id"])
+    ordinary = _edits(_plan_whole(rows if is_long is None else rows.filter(~is_long)))
+    if is_long is None:
+        return Repair(ordinary, _summaries(ordinary))
+    long = _edits(_plan_in_segments(rows.filter(is_long)))
+    # A digest can only be computed in order, so for that alone a long conversation streams through one task.
+    in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", "row_no", "edit_no")
+    return Repair(ordinary.union(long), _summaries(ordinary).union(_summaries(in_order)))
