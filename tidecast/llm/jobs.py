@@ -17,7 +17,7 @@ from tidecast.llm.simhash import near_duplicate_groups
 from tidecast.llm.substring_dedup import remove_repeated_windows
 from tidecast.llm.suffix_dedup import remove_repeated_bytes
 from tidecast.llm.token_alignment import align_tokens
-from tidecast.llm.token_files import read_token_files, write_token_files
+from tidecast.llm.token_files import Arrangement, by_id, read_token_files, write_token_files
 from tidecast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tidecast.llm.warc import read_warc, write_warc
 from tidecast.sources.workspace import Location, open_workspace
@@ -120,13 +120,13 @@ def _tokenizers(spark: SparkSession, folder: str | None) -> Location:
 
 
 def export_tokens(
-    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None, order: str = "doc_id"
+    docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None, arrange: Arrangement = by_id
 ) -> DataFrame:
     """Write the documents' token ids under ``tokens``, and report each one's place and checksum as it is read back."""
     spark = docs.sparkSession
     tokenizers = _tokenizers(spark, tokenizer_dir)
     files = open_workspace(spark, output, "tokens") / "tokens"
-    write_token_files(docs, files, tokenizers / TOKENIZER, END_ID, by_word=True, order=order)
+    write_token_files(docs, files, tokenizers / TOKENIZER, END_ID, by_word=True, arrange=arrange)
     return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tidecast.functions.values import finite, quotient
 from tidecast.llm.corpus import Corpus, one_row_per_id
-from tidecast.operators.ordered import SUM, SeriesOrder, running, with_position
+from tidecast.operators.ordered import SUM, SeriesOrder, forward_fill, running, with_position
+from tidecast.operators.prepare import concat_tables
 from tidecast.operators.skew import lookup_join
 from tidecast.session import cut_lineage, shuffle_partitions
 
@@ -206,6 +207,11 @@ def in_training_order(mixed: DataFrame, block_words: int = 2048, seed: int = 0)
     sources = cut_lineage(sized.groupBy("source_key").agg(F.ceil(F.sum("size") / block_words).alias("n_blocks")))
     placed = laid.withColumn("block", quotient(start, block_words)).join(schedule(sources), ["source_key", "block"])
     position = (F.col("slot") * block_words + start % block_words).alias("position")
-    positions = cut_lineage(placed.select("doc_id", "epoch", position)).hint("shuffle_hash")
-    numbered = with_position(rows, copies, "epoch")
-    return numbered.join(positions, ["doc_id", "epoch"]).select("doc_id", "text", "position")
+    positions = cut_lineage(placed.select("doc_id", "epoch", position))
+
+    # Two scans under one partitioning number the copies and hand them their positions; a join would move texts again.
+    both = concat_tables([positions, rows], ordinal="is_text")
+    counted = running(both, copies, {"n_copies": (SUM, F.col("is_text"))})
+    numbered = counted.withColumn("epoch", F.coalesce("epoch", F.col("n_copies") - 1))
+    paired = forward_fill(numbered, SeriesOrder(["doc_id"], ["epoch", "is_text"], copies.hot), ["position"])
+    return paired.filter(F.col("is_text") == 1).select("doc_id", "text", "position")

@@ -43,6 +43,8 @@ _WORDS_PER_CALL = 512
 _REMEMBERED_WORDS = 690_000
 
 Encoder = Callable[[pa.Array], Words]
+# Gives each document's ``doc_id`` and ``text`` a ``position`` to sort by.
+Arrangement = Callable[[DataFrame], DataFrame]
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Words:
@@ -144,6 +146,11 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str, shared: Bro
         yield list(zip(*checkpoints))
 
 
+def by_id(docs: DataFrame) -> DataFrame:
+    """The arrangement in ascending ``doc_id`` order."""
+    return docs.select("doc_id", "text", docs["doc_id"].cast("bigint").alias("position"))
+
+
 def write_token_files(
     docs: DataFrame,
     output: Location,
@@ -151,9 +158,9 @@ def write_token_files(
     end_id: int,
     by_word: bool = False,
     block_tokens: int = 1 << 20,
-    order: str = "doc_id",
+    arrange: Arrangement = by_id,
 ) -> DataFrame:
-    """Publish each text's token ids, followed by ``end_id``, sorted by the column ``order``. Returns the manifest.
+    """Publish each text's token ids, followed by ``end_id``, in the order of ``arrange``. Returns the manifest.
 
     ``tokenizer_file`` is a definition for the ``tokenizers`` library; no special tokens are added. If the tokenizer
     drops white space and merges neither across it nor from a letter into punctuation, ``by_word`` gives the same ids
@@ -165,9 +172,9 @@ def write_token_files(
     an id are left out. Other columns are ignored, and no rows give no files.
     """
     context = docs.sparkSession.sparkContext
-    rows = docs.select(docs["doc_id"].cast("bigint"), "text", docs[order].alias("order")).filter(F.isnotnull("doc_id"))
-    ranges = rows.repartitionByRange(Corpus(rows, rows, "text").tasks(_TEXT_BYTES_PER_FILE), "order")
-    ordered = ranges.sortWithinPartitions("order", "text").select(
+    rows = arrange(docs).withColumn("doc_id", F.col("doc_id").cast("bigint")).filter(F.isnotnull("doc_id"))
+    ranges = rows.repartitionByRange(Corpus(rows, docs, "text").tasks(_TEXT_BYTES_PER_FILE), "position")
+    ordered = ranges.sortWithinPartitions("position", "text").select(
         "doc_id", F.make_valid_utf8("text").alias("text"), F.spark_partition_id().alias("file_no")
     )
     definition = context.broadcast(tokenizer_file.read_bytes().decode())
