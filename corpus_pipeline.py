@@ -40,7 +40,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the token files in the mix's training order, and report each document's place and checksum in them."""
-    return export_tokens(in_training_order(docs), output, order="position")
+    return export_tokens(docs, output, arrange=in_training_order)
 
 
 STAGES = [
