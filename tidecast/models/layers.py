@@ -17,9 +17,6 @@ from tidecast.sources.model_store import Shapes, Tensors
 Backward = Callable[[np.ndarray], tuple[np.ndarray | None, Tensors]]
 State = tuple[np.ndarray, np.ndarray]
 
-# The weights' gradient is summed over this many steps by one matrix product, whose factors still fit in the cache.
-_WAVES_PER_PRODUCT = 16
-
 
 def initial_tensors(shapes: Shapes, rng: np.random.Generator) -> Tensors:
     """Zero biases and Xavier-uniform weights (Glorot and Bengio, 2010)."""
@@ -166,7 +163,7 @@ def run_stacked(
     matrices = np.zeros((depth, 4 * units, width + units + 1), precision)
     for matrix, layer in zip(matrices, layers):
         matrix[:, -layer.matrix.shape[1] :] = layer.matrix
-    halved = np.array([halve_logistic_gates(matrix).T for matrix in matrices]).mT
+    halved = np.array([halve_logistic_gates(matrix) for matrix in matrices])
     mask = np.ones((units, depth, batch), precision)
     for number, factors in enumerate(masks):
         mask[:, number] = factors
@@ -189,21 +186,18 @@ def run_stacked(
     def backward(d_out: np.ndarray) -> tuple[np.ndarray, Tensors]:
         transposed = np.ascontiguousarray(matrices.mT)
         d_x = np.empty((waves, inputs, batch), precision)
-        d_matrices = np.zeros_like(matrices)
-        pending = np.zeros((depth, 4 * units, _WAVES_PER_PRODUCT, batch), precision)
+        d_transposed = np.zeros_like(transposed)
         d_seen, d_passed, d_cell = np.zeros_like(tape[0]), np.zeros_like(mask), 0.0
         for wave in reversed(range(waves)):
             d_passed[:, :-1] = d_seen[below, 1:]
             d_passed[:, -1] = d_out[wave - depth + 1] if wave >= depth - 1 else 0
             d_hidden = d_passed * mask + d_seen[own]
             d_gates, d_cell = lstm_cell_gradient(gates[wave], cells[wave], cells[wave + 1], d_hidden, d_cell)
-            pending[:, :, wave % _WAVES_PER_PRODUCT] = by_layer = d_gates.swapaxes(0, 1)
+            by_layer = d_gates.swapaxes(0, 1)
             np.matmul(transposed, by_layer, out=d_seen.swapaxes(0, 1))
             d_x[wave] = d_seen[given, 0]
-            if wave % _WAVES_PER_PRODUCT == 0:
-                stretch = tape[wave : wave + _WAVES_PER_PRODUCT].transpose(2, 1, 0, 3).reshape(depth, len(d_seen), -1)
-                d_matrices += pending.reshape(depth, 4 * units, -1)[:, :, : stretch.shape[2]] @ stretch.mT
-        return d_x[:steps], dict(ChainMap(*map(Lstm.tensors_in, layers, d_matrices)))
+            d_transposed += tape[wave].swapaxes(0, 1) @ by_layer.mT
+        return d_x[:steps], dict(ChainMap(*map(Lstm.tensors_in, layers, d_transposed.mT)))
 
     states = [(tape[steps + k, own, k], cells[k - depth][:, k]) for k in range(depth)]
     return tape[depth:, own, -1] * mask[:, -1], states, backward if is_training else None
