@@ -9,7 +9,7 @@ from tidecast.models.image_classifier import ClassifierSettings
 from tidecast.models.multivariate import MultivariateSettings
 from tidecast.models.probabilistic import ProbabilisticSettings
 from tidecast.models.settings import parse_settings
-from tidecast.models.training import Schedule, train_shared
+from tidecast.models.training import Schedule, full_batches, train_shared
 
 START = np.zeros(1, np.float32)
 
@@ -198,6 +198,14 @@ def test_training_ahead_of_the_scoring_changes_nothing_and_wastes_no_epoch(spark
     assert outcome(2) == in_turn and in_turn[:2] == ([2], [1, 0, 1, 2])
 
 
+@pytest.mark.parametrize(
+    ("examples", "sizes"), [(1, [1]), (32, [32]), (33, [17, 16]), (96, [32] * 3), (100, [32, 32, 18, 18])]
+)
+def test_batches_are_full_but_for_the_last_two(examples, sizes):
+    batches = full_batches(examples, 32, np.random.default_rng(0))
+    assert list(map(len, batches)) == sizes and sorted(np.concatenate(batches)) == list(range(examples))
+
+
 def test_hyperparameters_may_be_given_as_text():
     settings = parse_settings(ClassifierSettings(), {"epochs": "3", "learning_rate": "1e-2", "hidden": "32,16"})
     assert (settings.epochs, settings.learning_rate, settings.hidden) == (3, 0.01, (32, 16))

@@ -18,10 +18,10 @@ import math
 import time
 from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
-from itertools import batched, count, groupby, pairwise
+from itertools import batched, count, groupby, islice, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -96,6 +96,15 @@ def mini_batches(examples: int, steps: int, rng: np.random.Generator) -> list[np
     return np.array_split(rng.permutation(examples), min(steps, examples))
 
 
+def full_batches(examples: int, size: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The numbers below ``examples`` in a new random order, ``size`` at a time. The last two batches share the rest.
+
+    Matrix products are fastest at the round sizes that people choose, and a tiny last batch would make a noisy step.
+    """
+    *full, rest = np.split(rng.permutation(examples), range(size, examples - size, size))
+    return full + np.array_split(rest, 1 + (len(rest) > size))
+
+
 def average_states(results: list[Row]) -> Row:
     """Combine rows of ``STATE_FIELDS``, weighting each by its examples."""
     counts = [result["n_examples"] for result in results]
@@ -339,13 +348,19 @@ def _train_epochs(
 def _running_ahead(
     epochs: Iterator[_Epoch], spark: SparkSession, history: list, schedule: Schedule, lead: int
 ) -> Iterator[_Epoch]:
-    """The epochs that a growing ``history`` calls for. Up to ``lead`` of those that are sure to follow start early."""
+    """The epochs that a growing ``history`` calls for. Up to ``lead`` of those that are sure to follow start early.
+
+    A caller who has caught up is held back until it is behind again. Its tasks then queue after those of a training
+    round, and take the cores that would idle while that round's last shards finish and their weights are merged.
+    """
     pending = deque()
     pool = ThreadPoolExecutor(1)
     try:
         while to_go := _epochs_to_go(history, schedule):
             while len(pending) < min(to_go, lead + 1):
                 pending.append(pool.submit(inheritable_thread_target(spark)(next), epochs))
+            if not pending[0].done():
+                wait(list(islice(pending, lead)))
             yield pending.popleft().result()
     finally:
         pool.shutdown(cancel_futures=True)
