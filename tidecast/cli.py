@@ -11,7 +11,9 @@ import itertools
 import logging
 import pkgutil
 import traceback
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -33,6 +35,8 @@ from tidecast.sources.workspace import Location
 
 logger = logging.getLogger(__name__)
 
+Job = Callable[..., DataFrame]
+
 FAILED = 255
 LOADERS = {
     "bars": ingest.load_bars,
@@ -43,29 +47,45 @@ LOADERS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The batch and streaming jobs by name: the functions that need only a session and a folder of tables."""
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's jobs by name: its public functions that need only a session and a folder of tables."""
+    jobs = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+        is_job = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+        if is_job and function.__module__ == module.__name__ and not name.startswith(("_", "read_")):
+            jobs[name] = function
+    return jobs
+
+
+def find_jobs() -> dict[str, Job]:
+    """The batch and streaming jobs by name."""
     jobs = {}
     for package in (plans, streaming):
         for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-                is_job = required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == entry.name and not name.startswith(("_", "read_")):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(entry.name))
     return jobs
 
 
-def _run(arguments: argparse.Namespace, workspace: Location) -> None:
-    job = find_jobs()[arguments.job]
+def describe_jobs(jobs: Mapping[str, Job]) -> str:
+    """A line per job with its name and purpose."""
+    return "\n".join(f"{name:34}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
+
+
+def run_job(job: Job, data_dir: str, workspace: Location, hyperparameters: Mapping[str, str] | None = None) -> None:
+    """Store a job's rows as ``result``, beside whatever else it writes."""
     accepted = inspect.signature(job).parameters
     options = {"output": workspace.path} if "output" in accepted else {}
-    if arguments.set:
+    if hyperparameters:
         if "hyperparameters" not in accepted:
-            raise ValueError(f"The job {arguments.job} takes no hyperparameters")
-        options["hyperparameters"] = dict(arguments.set)
-    (workspace / "result").store(job(workspace.spark, arguments.data, **options))
+            raise ValueError(f"The job {job.__name__} takes no hyperparameters")
+        options["hyperparameters"] = hyperparameters
+    (workspace / "result").store(job(workspace.spark, data_dir, **options))
+
+
+def _run(arguments: argparse.Namespace, workspace: Location) -> None:
+    run_job(find_jobs()[arguments.job], arguments.data, workspace, dict(arguments.set))
 
 
 def _ingest(arguments: argparse.Namespace, workspace: Location) -> None:
@@ -200,20 +220,24 @@ def _report_failure(workspace: Location, reason: str) -> None:
     next(workspace / name for name in names if not (workspace / name).exists()).write_bytes(reason.encode())
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit code."""
-    arguments = _parser().parse_args(argv)
-    if arguments.command == "list":
-        for name, job in find_jobs().items():
-            print(f"{name:34}{inspect.getdoc(job).splitlines()[0]}")
-        return 0
+def execute(command: str, action: Callable[[Location], object], output: str) -> int:
+    """Let ``action`` work in the output folder and return the exit code. A failure leaves its reason there."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    workspace = Location(build_session(), arguments.output)
+    workspace = Location(build_session(), output)
     try:
-        arguments.action(arguments, workspace)
+        action(workspace)
     except Exception as error:
-        logger.exception("The command %s failed", arguments.command)
+        logger.exception("The command %s failed", command)
         _report_failure(workspace, f"{error}\n\n{traceback.format_exc()}")
         return FAILED
     return 0
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit code."""
+    arguments = _parser().parse_args(argv)
+    if arguments.command == "list":
+        print(describe_jobs(find_jobs()))
+        return 0
+    return execute(arguments.command, partial(arguments.action, arguments), arguments.output)
