@@ -8,7 +8,8 @@ A published folder holds:
   decoded without any other.
 
 A block is a header, the documents' ids (64 bits) and lengths (32), the coder's states (64) and words (32), and a
-CRC-32 of all that. The header has another of the token ids themselves. All numbers are little-endian.
+CRC-32 of all that. The header has another of the token ids themselves. All numbers are little-endian. A block does not
+know its place in the stream, so a file is written without waiting for the sizes of the others.
 """
 
 import itertools
@@ -30,12 +31,14 @@ from tidecast.llm.corpus import Corpus, map_batches, settle
 from tidecast.llm.rans import FrequencyTable
 from tidecast.llm.shard_files import ShardFile, open_shard, read_manifest, write_manifest
 from tidecast.llm.texts import Words, WordTranslator, chunks, offsets_of, slices
+from tidecast.operators.ordered import SUM, SeriesOrder, running
 from tidecast.operators.skew import task_count
+from tidecast.session import cut_lineage
 from tidecast.sources.workspace import Location
 
-# Magic, start in the token stream, documents, lanes, coded words, CRC-32 of the token ids.
-_HEADER = struct.Struct("<8sQIIII")
-_MAGIC = b"TOKRANS1"
+# Magic, documents, lanes, coded words, CRC-32 of the token ids.
+_HEADER = struct.Struct("<8sIIII")
+_MAGIC = b"TOKRANS2"
 _FREQUENCIES = "frequencies.bin"
 _TEXT_BYTES_PER_FILE = 64 << 20
 _BLOCKS_PER_READER = 16
@@ -108,19 +111,19 @@ def _frequency_table(blocks: DataFrame, end_id: int) -> FrequencyTable:
     return FrequencyTable.from_counts(np.bincount(np.append(ids, end_id), np.append(totals, 1)))
 
 
-def _encode_block(block: dict, start: int, table: FrequencyTable) -> bytes:
+def _encode_block(block: dict, table: FrequencyTable) -> bytes:
     ids = np.frombuffer(zstandard.decompress(block["ids"]), f"<u{block['width']}").astype("<u4")
     states, words = table.encode(ids)
-    header = _HEADER.pack(_MAGIC, start, len(block["doc_ids"]), len(states), len(words), zlib.crc32(ids))
+    header = _HEADER.pack(_MAGIC, len(block["doc_ids"]), len(states), len(words), zlib.crc32(ids))
     sections = zip((block["doc_ids"], block["lengths"], states, words), ("<i8", "<u4", "<u8", "<u4"))
     content = header + b"".join(np.asarray(values, kind).tobytes() for values, kind in sections)
     return content + zlib.crc32(content).to_bytes(4, "little")
 
 
-def _decode_block(content: bytes, table: FrequencyTable) -> list:
+def _decode_block(content: bytes, start: int, table: FrequencyTable) -> list:
     if not content.startswith(_MAGIC) or zlib.crc32(content[:-4]).to_bytes(4, "little") != content[-4:]:
         raise ValueError("A block of tokens is damaged.")
-    _, start, n_docs, lanes, n_words, checksum = _HEADER.unpack_from(content)
+    _, n_docs, lanes, n_words, checksum = _HEADER.unpack_from(content)
     layout = np.dtype([("", "<i8", (n_docs,)), ("", "<u4", (n_docs,)), ("", "<u8", (lanes,)), ("", "<u4", (n_words,))])
     doc_ids, lengths, states, words = map(np.array, np.frombuffer(content, layout, 1, _HEADER.size)[0])
     offsets = offsets_of(lengths)
@@ -131,21 +134,24 @@ def _decode_block(content: bytes, table: FrequencyTable) -> list:
     return [doc_ids, start + offsets[:-1], lengths, per_document]
 
 
-def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str, shared: Broadcast) -> Iterator[list]:
-    table, file_starts = shared.value
+def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str, table: Broadcast) -> Iterator[list]:
     blocks = (block for chunk in chunks(batches, "ids") for block in chunk.to_pylist())
     for file_no, own_blocks in itertools.groupby(blocks, lambda block: block["file_no"]):
-        start = file_starts[file_no]
         checkpoints = []
         with ShardFile(folder_uri, f"tokens-{file_no:08d}.rans") as file:
             for block in own_blocks:
-                content = _encode_block(block, start, table)
-                checkpoints.append((file.name, file.n_bytes, len(content), start, block["n_tokens"]))
+                content = _encode_block(block, table.value)
+                checkpoints.append((file.name, file.n_bytes, len(content), block["n_tokens"]))
                 file.write(content)
-                start += block["n_tokens"]
         yield list(zip(*checkpoints))
 
 
+def _with_starts(checkpoints: DataFrame) -> DataFrame:
+    """Add each block's place in the token stream, by a running total that is spread over the tasks."""
+    totals = running(checkpoints, SeriesOrder([], ["file", "offset"]), {"end": (SUM, F.col("n_tokens"))})
+    return totals.select("file", "offset", "n_bytes", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens")
+
+
 def by_id(docs: DataFrame) -> DataFrame:
     """The arrangement in ascending ``doc_id`` order."""
     return docs.select("doc_id", "text", docs["doc_id"].cast("bigint").alias("position"))
@@ -185,21 +191,21 @@ def write_token_files(
     )
     blocks = settle(map_batches(ordered, tokenize, staged))
 
-    sizes = sorted(blocks.groupBy("file_no").sum("n_tokens").collect())
-    file_starts = dict(zip((file_no for file_no, _ in sizes), offsets_of([size for _, size in sizes]).tolist()))
     table = _frequency_table(blocks, end_id)
     with output.new_version() as folder:
         (folder / _FREQUENCIES).write_bytes(table.frequencies.astype("<u4").tobytes())
-        write = partial(_write_files, folder_uri=folder.uri(), shared=context.broadcast((table, file_starts)))
-        schema = "file string, offset bigint, n_bytes bigint, start bigint, n_tokens bigint"
-        write_manifest(folder, map_batches(blocks.drop("seen", "counts"), write, schema))
+        write = partial(_write_files, folder_uri=folder.uri(), table=context.broadcast(table))
+        schema = "file string, offset bigint, n_bytes bigint, n_tokens bigint"
+        written = cut_lineage(map_batches(blocks.drop("seen", "counts"), write, schema))
+        write_manifest(folder, _with_starts(written))
     return read_manifest(folder)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch], folder_uri: str, table: Broadcast) -> Iterator[list]:
     for checkpoint in (checkpoint for batch in batches for checkpoint in batch.to_pylist()):
         with open_shard(folder_uri, checkpoint["file"]) as file:
-            yield _decode_block(file.read_at(checkpoint["n_bytes"], checkpoint["offset"]), table.value)
+            content = file.read_at(checkpoint["n_bytes"], checkpoint["offset"])
+        yield _decode_block(content, checkpoint["start"], table.value)
 
 
 def read_token_files(output: Location, from_token: int = 0) -> DataFrame:
