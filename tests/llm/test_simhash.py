@@ -5,12 +5,16 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, one_text_per_id, prose
 from tests.support import frame
+from tidecast import limits
+from tidecast.llm import components
 from tidecast.llm.components import connected_components
 from tidecast.llm.simhash import hamming_links, near_duplicate_groups
+from tidecast.session import session_setting
 
 
 def test_groups_of_odd_documents(spark, as_if_large):
@@ -44,3 +48,17 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [*itertools.pairwise(chain), *((1100, leaf) for leaf in range(1000, 1100)), (5000, 5000), (-1, -2)]
     expected = dict.fromkeys(chain, 0) | dict.fromkeys(range(1000, 1101), 1000) | {-1: -2, -2: -2}
     assert dict(connected_components(frame(spark, links, "a bigint, b bigint")).collect()) == expected
+
+
+def test_the_links_of_a_hub_are_spread_over_the_tasks(spark, set_limit):
+    set_limit(limits.HOT_KEY_ROWS, 100)
+    links = frame(spark, [(0, leaf) for leaf in range(1, 2000)] + [(-1, -2)], "a bigint, b bigint")
+    assert dict(connected_components(links).collect()) == dict.fromkeys(range(2000), 0) | {-1: -2, -2: -2}
+
+    leaders = components._leaders(links, 0)
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", False),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
+        followed = components._follow(links, "a", leaders, components._hubs(leaders))
+        assert max(size for _, size in followed.groupBy(F.spark_partition_id()).count().collect()) < 1000

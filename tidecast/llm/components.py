@@ -2,12 +2,14 @@
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.skew import hot_keys, salted_join
 from tidecast.session import cut_lineage
 
+_VIA = "via"
+
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     edges = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
@@ -15,15 +17,28 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, round_no: int) -> DataFrame:
-    """For each ``node``, whichever of it and its neighbours comes first in this round's random order."""
-    ends = edges.withColumn("node", F.explode(F.array("a", "b"))).withColumn("leader", F.explode(F.array("a", "b")))
-    return ends.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(round_no), "leader")).alias("leader"))
+    """Each ``node`` with its ``degree``, and whichever of it and its neighbours comes first in a random order."""
+
+    def place(column: str) -> Column:
+        return F.xxhash64(F.lit(round_no), column)
+
+    ends = edges.select(
+        F.explode(F.array("a", "b")).alias("node"),
+        F.when(place("a") < place("b"), F.col("a")).otherwise(F.col("b")).alias("leader"),
+    )
+    return ends.groupBy("node").agg(F.min_by("leader", place("leader")).alias("leader"), F.count("*").alias("degree"))
+
+
+def _hubs(leaders: DataFrame) -> Column | None:
+    """A predicate for the nodes whose links, and so their followers, would crowd one task."""
+    return hot_keys(leaders.withColumnRenamed("node", _VIA), [_VIA], F.col("degree"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    followed = rows.join(leaders.select(F.col("node").alias(column), F.col("leader").alias("followed")), column, "left")
-    return followed.withColumn(column, F.coalesce("followed", column)).drop("followed")
+def _follow(rows: DataFrame, column: str, leaders: DataFrame, hubs: Column | None) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one. The rows of ``hubs`` are salted."""
+    onward = leaders.select(F.col("node").alias(_VIA), F.col("leader").alias("followed"))
+    followed = salted_join(rows.withColumn(_VIA, F.col(column)), onward, [_VIA], hubs, rows.columns, "left")
+    return followed.withColumn(column, F.coalesce("followed", column)).drop(_VIA, "followed")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,13 +51,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _distinct_edges(links)
     rounds = []
     for round_no in itertools.count():
-        rounds.append(cut_lineage(_leaders(edges, round_no)))
-        edges = _distinct_edges(_follow(_follow(edges, "a", rounds[-1]), "b", rounds[-1]))
+        leaders = cut_lineage(_leaders(edges, round_no))
+        hubs = _hubs(leaders)
+        rounds.append((leaders.drop("degree"), hubs))
+        edges = _distinct_edges(_follow(_follow(edges, "a", leaders, hubs), "b", leaders, hubs))
         if edges.isEmpty():
             break
-    labels = rounds.pop()
-    for earlier in reversed(rounds):
-        labels = _follow(earlier, "leader", labels)
+    labels, _ = rounds.pop()
+    for earlier, hubs in reversed(rounds):
+        labels = _follow(earlier, "leader", labels, hubs)
     labels = cut_lineage(labels)
     smallest = labels.groupBy("leader").agg(F.min("node").alias("component"))
     return salted_join(labels, smallest, ["leader"], hot_keys(labels, ["leader"]), ["node"]).select("node", "component")

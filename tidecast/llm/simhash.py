@@ -101,20 +101,11 @@ def hamming_links(points: DataFrame, max_distance: int, segments: int = 2) -> Da
     return matches.filter(close).select(F.col("probe.node").alias("a"), F.col("entry.node").alias("b"))
 
 
-def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 2
-) -> DataFrame:
-    """Per ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``: the smallest id that close fingerprints reach.
-
-    Shingles are ``shingle_words`` words with A-Z lower-cased, repeats included. A fingerprint has the bits that are
-    set in over half of their XXH64 hashes. A text with fewer words is a single shingle. NULL and blank texts have
-    the fingerprint 0, which links like any other. Texts of any length are taken whole, and equal fingerprints are
-    searched once. Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``.
-    Other columns are dropped, and no rows give none.
-    """
+def _groups(docs: DataFrame, shingle_words: int, max_distance: int, segments: int = 2) -> DataFrame:
+    """The groups of documents that have one row per id."""
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word.")
-    corpus = Corpus.by_id(docs.select(docs["doc_id"].cast("bigint"), "text"))
+    corpus = Corpus.of(docs.select(docs["doc_id"].cast("bigint"), "text"))
     compute = partial(_fingerprints, shingle_words=shingle_words)
     prints = cut_lineage(map_texts(corpus.rows, compute, "doc_id bigint, fingerprint bigint"))
     points = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
@@ -126,7 +117,22 @@ def near_duplicate_groups(
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
+def near_duplicate_groups(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 2
+) -> DataFrame:
+    """Per ``doc_id``, its 64-bit ``fingerprint`` and ``component_id``: the smallest id that close fingerprints reach.
+
+    Shingles are ``shingle_words`` words with A-Z lower-cased, repeats included. A fingerprint has the bits that are
+    set in over half of their XXH64 hashes. A text with fewer words is a single shingle. NULL and blank texts have
+    the fingerprint 0, which links like any other. Texts of any length are taken whole, and equal fingerprints are
+    searched once. Rows without an id, or with a repeated one, are treated as by ``one_row_per_id``.
+    Other columns are dropped, and no rows give none.
+    """
+    return _groups(one_row_per_id(docs.select("doc_id", "text")), shingle_words, max_distance, segments)
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, the document with the smallest id, with all its columns."""
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    return without_ids(one_row_per_id(docs), groups.filter(F.col("doc_id") != F.col("component_id")))
+    distinct = one_row_per_id(docs)
+    groups = _groups(distinct, shingle_words, max_distance)
+    return without_ids(distinct, groups.filter(F.col("doc_id") != F.col("component_id")))
