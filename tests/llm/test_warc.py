@@ -66,6 +66,15 @@ def test_a_damaged_record_is_an_error(spark, workspace):
     path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"<p>", b"<b>")))
     with pytest.raises(PythonException, match="damaged"):
         read_warc(workspace / "with space").collect()
+    with pytest.raises(PythonException, match="damaged"):
+        read_warc(workspace / "with space", ["page_id"]).collect()
+
+
+def test_only_the_wanted_columns_are_read(spark, workspace):
+    write_warc(frame(spark, PAGES[95:97], SCHEMAS["pages"]), workspace)
+    assert sorted(read_warc(workspace, ["record_type", "page_id"]).collect()) == [("response", 95), ("revisit", 96)]
+    with pytest.raises(ValueError, match="html"):
+        read_warc(workspace, ["html"])
 
 
 def test_failed_and_repeated_attempts_leave_one_whole_file(tmp_path):

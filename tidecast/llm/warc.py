@@ -14,7 +14,7 @@ import string
 import uuid
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, BinaryIO
@@ -38,10 +38,16 @@ MAX_SHARDS = 1 << 16
 UNKNOWN_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
 _HEADER_BYTES = 600
-_RECORDS = (
-    "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
-    "file string, payload binary"
-)
+_RECORD_COLUMNS = {
+    "page_id": "bigint",
+    "url": "string",
+    "record_type": "string",
+    "refers_to": "bigint",
+    "payload_bytes": "bigint",
+    "payload_digest": "string",
+    "file": "string",
+    "payload": "binary",
+}
 
 
 def _target_uri(url: str, page_id: int) -> str:
@@ -208,27 +214,33 @@ def _read_file(folder_uri: str, name: str) -> Iterator[tuple]:
                 yield *page, None, len(payload), hashlib.sha256(payload).hexdigest(), name, payload
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[list]:
+def _read_files(batches: Iterator[pa.RecordBatch], folder_uri: str, columns: Sequence[str]) -> Iterator[list]:
+    places = [list(_RECORD_COLUMNS).index(name) for name in columns]
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         pending, n_bytes, n_records = [], 0, 0
         for n_records, record in enumerate(_read_file(folder_uri, entry["file"]), 1):
             if n_bytes > CHUNK_BYTES:
                 yield list(zip(*pending))
                 pending, n_bytes = [], 0
-            pending.append(record)
+            pending.append([record[place] for place in places])
             n_bytes += _HEADER_BYTES + len(record[-1] or b"")
         if n_records != entry["n_records"]:
             raise ValueError(f"{entry['file']} has {n_records} records where the manifest lists {entry['n_records']}.")
         yield list(zip(*pending))
 
 
-def read_warc(output: Location) -> DataFrame:
+def read_warc(output: Location, columns: Sequence[str] = tuple(_RECORD_COLUMNS)) -> DataFrame:
     """The page records of the archives that ``write_warc`` last published here, streamed file by file.
 
     Gives ``page_id``, ``url``, ``record_type``, ``payload_bytes``, the SHA-256 ``payload_digest`` and ``file``. A
     response has its ``payload``; a revisit has the page that it ``refers_to``. A damaged or short file is an error.
+
+    Spark cannot prune what Python returns, so name the wanted ``columns``. Every record is verified all the same.
     """
+    if not columns or not set(columns) <= _RECORD_COLUMNS.keys():
+        raise ValueError(f"The columns must be some of {', '.join(_RECORD_COLUMNS)}, not {list(columns)}.")
+    schema = ", ".join(f"{name} {_RECORD_COLUMNS[name]}" for name in columns)
     folder = output.current()
     files = read_manifest(folder).select("file", "n_records")
     spread = files.repartition(task_count(files, files.count(), 1))
-    return map_batches(spread, partial(_read_files, folder_uri=folder.uri()), _RECORDS)
+    return map_batches(spread, partial(_read_files, folder_uri=folder.uri(), columns=columns), schema)
