@@ -1,6 +1,8 @@
 """Repairing conversations. All chat turns here are made up for the tests."""
 
+import hashlib
 import random
+import re
 from itertools import product
 
 import pytest
@@ -70,6 +72,33 @@ def test_long_conversations_are_repaired_in_segments_with_the_same_edits(spark,
     assert whole == [3]
 
 
+def test_only_finished_turns_that_the_assistant_gave_are_trainable(spark):
+    turns = [(3, "assistant", "Hello!"), (5, "user", "Why?"), (6, "user", "So."), (7, "user", " ")]
+    turns += [(8, "user", "And?"), (9, "assistant", "Well")]
+    expected = [
+        (0, "user", "", "I", None, False),
+        (1, "assistant", "Hello!", "K", 3, True),
+        (2, "user", "Why?", "K", 5, False),
+        (3, "assistant", "So.", "R", 6, False),
+        (4, "user", "And?", "K", 8, False),
+        (5, "assistant", "Well", "K", 9, False),
+    ]
+    repair = repair_conversations(conversations(spark, [(1, *turn) for turn in turns] + [(2, 0, "user", None)]))
+    assert_same_rows(repair.turns().drop("conv_id"), expected)
+
+
+def test_the_repaired_turns_are_those_of_the_summaries(spark, set_limit):
+    rows = random_rows(3, {None: 150, 1: 200, 2: 4, 3: 7})
+    set_limit(limits.HOT_KEY_ROWS, 10)
+    set_limit(SEGMENT_ROWS, 16)
+    turns = sorted(repair_conversations(conversations(spark, rows)).turns().collect(), key=lambda row: row.turn)
+    for conv_id, *_, digest in summaries(rows):
+        own = [row for row in turns if row.conv_id == conv_id]
+        assert [row.turn for row in own] == list(range(len(own)))
+        assert re.fullmatch("(s?(ua)+)?", "".join(row.role[0] for row in own))
+        assert hashlib.sha256("\n".join(f"{row.role}:{row.text}" for row in own).encode()).hexdigest() == digest
+
+
 def test_texts_are_shuffled_once(spark):
     repair = repair_conversations(conversations(spark, random_rows(2, {1: 5, 2: 6})))
     assert [rows for _, rows in shuffles_of(repair.summaries)] == [11]

@@ -238,10 +238,32 @@ class Repair(NamedTuple):
 
     ``summaries``, per ``conv_id``: its ``gaps``, each of the ``FAULTS``, ``illegal`` roles and ``cost``, its edits'
     initials as ``audit``, and ``repaired_sha256``, the digest of its repaired ``role:text`` lines.
+
+    ``is_long`` selects the conversations that were too long for one task, if there were any.
     """
 
     edits: DataFrame
     summaries: DataFrame
+    is_long: Column | None = None
+
+    def turns(self) -> DataFrame:
+        """The repaired conversations, with ``turn`` counted anew from 0, each row's ``edit`` and its ``given_turn``.
+
+        ``is_trainable`` marks what a model may learn to say: finished turns that the assistant really gave. Inserted
+        and relabelled ones only keep the form. A conversation of which nothing stays has no rows.
+        """
+        staying = self.edits.filter(F.col("edit") != "D")
+        numbered = with_position(staying, SeriesOrder(["conv_id"], ["row_no", "edit_no"], self.is_long))
+        is_trainable = (F.col("edit") == "K") & F.col("role").startswith("a") & F.isnull("fault")
+        return numbered.select(
+            "conv_id",
+            F.col("position").alias("turn"),
+            "role",
+            "text",
+            "edit",
+            F.col("turn").alias("given_turn"),
+            is_trainable.alias("is_trainable"),
+        )
 
 
 def repair_conversations(turns: DataFrame) -> Repair:
@@ -264,4 +286,4 @@ def repair_conversations(turns: DataFrame) -> Repair:
     long = _edits(_plan_in_segments(rows.filter(is_long)))
     # A digest can only be computed in order, so for that alone a long conversation streams through one task.
     in_order = long.repartition("conv_id").sortWithinPartitions("conv_id", "row_no", "edit_no")
-    return Repair(ordinary.union(long), _summaries(ordinary).union(_summaries(in_order)))
+    return Repair(ordinary.union(long), _summaries(ordinary).union(_summaries(in_order)), is_long)
