@@ -8,7 +8,7 @@ from tests.llm.corpora import CLASHING
 from tests.support import INF, NAN, assert_same_rows, frame, read_input, sample_data
 from tidecast.llm import jobs
 from tidecast.llm.cross_polytope import HashTable, hadamard
-from tidecast.llm.neighbours import CELL_BYTES, nearest_neighbours
+from tidecast.llm.neighbours import CELL_BYTES, audit_neighbours, nearest_neighbours
 
 
 def embeddings(spark, rows):
@@ -83,6 +83,17 @@ def test_crowds_of_copies_are_split_without_changing_the_result(spark, set_limit
     assert_same_rows(nearest_neighbours(rows.repartition(5), rows.filter("vec_id % 5 = 0")), whole, tolerance=0)
 
 
+def test_an_audit_names_the_true_neighbours_that_were_missed(spark):
+    vectors = np.random.default_rng(4).normal(size=(500, 16))
+    vectors[:20] = vectors[0]
+    rows = embeddings(spark, [*enumerate(vectors), (500, None), (501, [0.0]), (None, [1.0])])
+    found = nearest_neighbours(rows, rows, recall=0.6)
+    audit = audit_neighbours(found, rows, rows, sample_size=100).toArrow()
+    sample, pairs = set(audit["query_id"].to_pylist()), {(row.query_id, row.vec_id) for row in found.collect()}
+    assert_same_rows(audit, [(*row, (row[0], row[2]) in pairs) for row in exhaustive(vectors, sample)])
+    assert len(sample) == 100 and 0.5 < np.mean(audit["is_found"]) < 0.8
+
+
 def test_queries_that_find_too_few_probe_further(spark):
     vectors = np.random.default_rng(3).normal(size=(64, 4))
     rows = embeddings(spark, enumerate(vectors))
@@ -103,3 +114,4 @@ def test_nothing_to_search_or_to_find(spark):
     for vectors, queries in ((lone, lone), (none, lone), (lone, none)):
         found = nearest_neighbours(vectors, queries)
         assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()
+        assert audit_neighbours(found, vectors, queries).isEmpty()

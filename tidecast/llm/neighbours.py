@@ -36,6 +36,7 @@ logger = logging.getLogger(__name__)
 CELL_BYTES = Limit("spark.tidecast.neighbourCellBytes", 32 << 20)
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
+_RANKED = "query_id bigint, rank int, vec_id bigint, score double"
 _ROWS_AT_ONCE = 128
 _PAIRS_AT_ONCE = 1 << 16
 _PROBED_CELLS_AT_ONCE = 1 << 18
@@ -113,6 +114,16 @@ def _nearest(
     return rerank()
 
 
+def _compare_with_all(
+    queries: _Vectors, batches: Iterator[pa.RecordBatch], k: int
+) -> Iterator[tuple[np.ndarray, _Vectors, np.ndarray]]:
+    """Batch by batch, each query's exactly nearest ``k``: the query's place, the vector and the score."""
+    for batch in batches:
+        rows = _Vectors.of(batch, queries.values.shape[1]).with_copies_up_to(k + 1)
+        asking, found, scores = _nearest(queries, rows, [(np.arange(len(queries.ids)), 0, len(rows.ids))], k)
+        yield asking, rows.take(found), scores
+
+
 @dataclass(frozen=True)
 class _Search:
     """The ``tables``, with keys of ``key_bits`` whose first ``cell_bits`` name a cell, and what to look for in them."""
@@ -167,11 +178,9 @@ class _Search:
         """The sample's nearest in each batch, with the least ``cost`` at which a table would have found them."""
         queries = _Vectors.of(sample, self.dims)
         probes = [table.probes(queries.units) for table in self.tables]
-        for batch in batches:
-            rows = _Vectors.of(batch, self.dims).with_copies_up_to(self.k + 1)
-            asking, found, scores = _nearest(queries, rows, [(np.arange(len(queries.ids)), 0, len(rows.ids))], self.k)
-            costs = [own.cost_of(table.keys(rows.units[found]), asking) for table, own in zip(self.tables, probes)]
-            yield [queries.ids[asking], rows.ids[found], scores, np.min(costs, axis=0)]
+        for asking, found, scores in _compare_with_all(queries, batches, self.k):
+            costs = [own.cost_of(table.keys(found.units), asking) for table, own in zip(self.tables, probes)]
+            yield [queries.ids[asking], found.ids, scores, np.min(costs, axis=0)]
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -219,6 +228,21 @@ def _named_vectors(df: DataFrame) -> DataFrame:
     return one_row_per_id(df.select(df["vec_id"].cast("bigint").alias("id"), vector.alias("vector")), "id", "vector")
 
 
+def _usable_queries(df: DataFrame) -> DataFrame:
+    return _named_vectors(df).filter(all_finite("vector") & F.exists("vector", lambda x: x != 0))
+
+
+def _sample(asked: DataFrame, size: int, seed: int, from_end: bool = False) -> pa.Table:
+    draw = F.xxhash64(F.lit(seed), "id")
+    return asked.orderBy(draw.desc() if from_end else draw).limit(size).toArrow().combine_chunks()
+
+
+def _extent(rows: DataFrame, asked: DataFrame) -> tuple[int, int]:
+    """The most components of any vector or query, and the number of vectors."""
+    lengths = rows.select(F.size("vector"), F.lit(1)).union(asked.select(F.size("vector"), F.lit(0))).toDF("dims", "n")
+    return tuple(lengths.select(F.max("dims"), F.sum("n")).first())
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -244,15 +268,13 @@ def nearest_neighbours(
     if min(k, n_tables, bucket_size, sample_size) < 1 or not 0 <= recall <= 1:
         raise ValueError("k, n_tables, bucket_size and sample_size must be positive, and recall must lie in [0, 1].")
     spark = vectors.sparkSession
-    rows = _named_vectors(vectors)
-    asked = _named_vectors(queries).filter(all_finite("vector") & F.exists("vector", lambda x: x != 0))
-    sample = asked.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_size).toArrow().combine_chunks()
-    answered = small_table(spark, [], "query_id bigint, rank int, vec_id bigint, score double")
+    rows, asked = _named_vectors(vectors), _usable_queries(queries)
+    sample = _sample(asked, sample_size, seed)
+    answered = small_table(spark, [], _RANKED)
     if not len(sample):
         return answered
 
-    lengths = rows.select(F.size("vector"), F.lit(1)).union(asked.select(F.size("vector"), F.lit(0))).toDF("dims", "n")
-    dims, n_rows = lengths.select(F.max("dims"), F.sum("n")).first()
+    dims, n_rows = _extent(rows, asked)
     fitting = max(CELL_BYTES.of(spark) // (8 * dims), 1)
     key_bits = max((n_rows // bucket_size).bit_length() - 1, 0)
     cells = max(2 * n_rows / fitting, 2 * spark.sparkContext.defaultParallelism / n_tables, 1)
@@ -271,3 +293,30 @@ def nearest_neighbours(
             return answered.unionByName(found)
         answered = answered.unionByName(found.join(served, "query_id", "left_semi"))
         search = replace(search, radius=2 * search.radius + dims**-0.5)
+
+
+def audit_neighbours(
+    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5, sample_size: int = 1000, seed: int = 0
+) -> DataFrame:
+    """The true ``k`` nearest of ``sample_size`` queries, and whether each ``is_found``. The share found is the recall.
+
+    It takes one pass over the vectors, none of which is shuffled. The sample is drawn from the other end of the order
+    in which ``nearest_neighbours`` draws its own for that ``seed``, so given enough queries, the radius was fitted on
+    none of these. The other columns, and what becomes of odd rows, are as there.
+    """
+    if min(k, sample_size) < 1:
+        raise ValueError("k and sample_size must be positive.")
+    rows, asked = _named_vectors(vectors), _usable_queries(queries)
+    sample = _sample(asked, sample_size, seed, from_end=True)
+    if not len(sample):
+        return small_table(vectors.sparkSession, [], f"{_RANKED}, is_found boolean")
+    dims, _ = _extent(rows, asked)
+    chosen = _Vectors.of(*sample.to_batches(), dims)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for asking, nearest, scores in _compare_with_all(chosen, batches, k):
+            yield [chosen.ids[asking], nearest.ids, scores]
+
+    marks = found.select("query_id", "vec_id", F.lit(True).alias("is_found"))
+    audited = _best(map_batches(rows, search, _FOUND), k).join(marks, ["query_id", "vec_id"], "left")
+    return audited.select("query_id", "rank", "vec_id", "score", F.isnotnull("is_found").alias("is_found"))
