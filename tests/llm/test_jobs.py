@@ -118,6 +118,8 @@ def test_quality_verdicts_agree_with_labels(spark):
         jobs.toxicity_scores,
         jobs.source_mixing,
         jobs.embedding_neighbours,
+        jobs.embedding_recall,
+        jobs.repaired_conversations,
         jobs.cross_tokenizer_alignment,
         corpus_pipeline.run,
     ],

@@ -7,10 +7,11 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.llm.conversation_repair import repair_conversations
 from tidecast.llm.corpus import Corpus, read_table
 from tidecast.llm.decontamination import find_benchmark_items
 from tidecast.llm.mixing import Mix, cyclic_weights, mix_sources
-from tidecast.llm.neighbours import nearest_neighbours
+from tidecast.llm.neighbours import audit_neighbours, nearest_neighbours
 from tidecast.llm.pseudonyms import pseudonymize
 from tidecast.llm.quality import judge_quality
 from tidecast.llm.simhash import near_duplicate_groups
@@ -62,7 +63,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = Non
     """Archive all pages under ``archives``, storing equal payloads once, and report each record as it is read back."""
     archives = open_workspace(spark, output, "warc") / "archives"
     write_warc(read_table(spark, data_dir, "pages"), archives)
-    return read_warc(archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return read_warc(archives, ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
 
 def pii_pseudonyms(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
@@ -145,7 +146,22 @@ def cross_tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir:
     return aligned.withColumn("groups_sha256", digest).drop("groups")
 
 
+def _vectors_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    vectors = read_table(spark, data_dir, "embeddings")
+    return vectors, vectors.filter(F.col("vec_id") % 50 == 0)
+
+
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the five nearest of all other embeddings, by cosine, for each one whose id is divisible by 50."""
-    vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+    return nearest_neighbours(*_vectors_and_queries(spark, data_dir), k=5)
+
+
+def embedding_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the share of true neighbours that ``embedding_neighbours`` finds, by rank and (NULL) over all ranks."""
+    audit = audit_neighbours(embedding_neighbours(spark, data_dir), *_vectors_and_queries(spark, data_dir), k=5)
+    return audit.rollup("rank").agg(F.count("*").alias("n_true"), F.avg(F.col("is_found").cast("int")).alias("recall"))
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make user and assistant alternate in every conversation by the cheapest edits, and mark the turns to train on."""
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns()
