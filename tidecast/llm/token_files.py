@@ -31,6 +31,7 @@ from tidecast.llm.corpus import Corpus, map_batches, settle
 from tidecast.llm.rans import FrequencyTable
 from tidecast.llm.shard_files import ShardFile, open_shard, read_manifest, write_manifest
 from tidecast.llm.texts import Words, WordTranslator, chunks, offsets_of, slices
+from tidecast.llm.word_encoder import WordEncoder
 from tidecast.operators.ordered import SUM, SeriesOrder, running
 from tidecast.operators.skew import task_count
 from tidecast.session import cut_lineage
@@ -42,7 +43,6 @@ _MAGIC = b"TOKRANS2"
 _FREQUENCIES = "frequencies.bin"
 _TEXT_BYTES_PER_FILE = 64 << 20
 _BLOCKS_PER_READER = 16
-_WORDS_PER_CALL = 512
 _REMEMBERED_WORDS = 690_000
 
 Encoder = Callable[[pa.Array], Words]
@@ -56,15 +56,6 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Words:
     return Words(ids.values, ids.offsets.to_numpy())
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> Words:
-    ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-    for group in itertools.batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.uint32))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(group)))
-    return Words(pa.array(np.concatenate(ids)), offsets_of(np.concatenate(lengths)))
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str, by_word: bool) -> Encoder:
     """One tokenizer, and one memory of words, for all tasks of a Python worker."""
@@ -74,7 +65,7 @@ def _encoder(definition: str, by_word: bool) -> Encoder:
     tokenizer.no_padding()
     if not by_word:
         return partial(_encode_texts, tokenizer)
-    translate = WordTranslator(partial(_encode_words, tokenizer), _REMEMBERED_WORDS)
+    translate = WordTranslator(WordEncoder(tokenizer, definition), _REMEMBERED_WORDS)
 
     def encode(texts: pa.Array) -> Words:
         return translate(Words.of(texts).with_final_marks_apart())
