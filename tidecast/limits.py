@@ -28,5 +28,7 @@ BROADCAST_BYTES = Limit("spark.tidecast.maxBroadcastBytes", 32 << 20)
 WHOLE_FILE_BYTES = Limit("spark.tidecast.wholeFileBytes", 16 << 20)
 # A tree's node with more rows is split by an aggregation over all tasks, not inside one.
 SUBTREE_ROWS = Limit("spark.tidecast.maxSubtreeRows", 1_000_000)
+# A longer history is streamed to its model in pieces of this many rows, not packed into one row.
+HISTORY_ROWS = Limit("spark.tidecast.maxHistoryRows", 50_000)
 # The most input that a stream takes in one micro-batch, per core.
 STREAM_BYTES_PER_CORE = Limit("spark.tidecast.streamBytesPerCore", 512 << 20)

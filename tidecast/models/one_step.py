@@ -6,6 +6,7 @@ state carries on from example to example, and the gradient flows back through th
 With a batch size of 1 every model must take its examples one after another. A task therefore trains hundreds of models
 of similar length in lockstep: each array has one column per model, and no value ever crosses between columns. The
 series lie end to end without padding, and a model drops out when its own ends, so a long one costs the others nothing.
+A history that is too long for one row streams past its model in pieces, once per epoch, and gives the same weights.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,7 +19,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidecast.functions.arrays import section
+from tidecast.functions.arrays import positions, section
+from tidecast.functions.values import quotient
+from tidecast.limits import HISTORY_ROWS
 from tidecast.models.layers import (
     flatten,
     halve_logistic_gates,
@@ -31,10 +34,10 @@ from tidecast.models.settings import require_fraction, require_positive
 from tidecast.models.training import adam_update
 from tidecast.operators.features import lag_features, lag_name
 from tidecast.operators.ordered import SeriesOrder, with_position
-from tidecast.operators.scaling import minmax_fit_scale, range_columns, scaled, unscaled
-from tidecast.operators.skew import task_count
+from tidecast.operators.scaling import minmax_fit, minmax_fit_scale, range_columns, scaled, unscaled
+from tidecast.operators.skew import lookup_join, split_oversized, task_count
 from tidecast.operators.splits import share_of
-from tidecast.operators.tasks import Columns, Row, map_chunks
+from tidecast.operators.tasks import Columns, Row, map_chunks, reduce_runs
 from tidecast.session import cut_lineage
 from tidecast.sources.model_store import Shapes
 
@@ -140,30 +143,47 @@ def _first_weights(channels: int, settings: OneStepSettings) -> np.ndarray:
     return flatten(tensors, shapes)
 
 
+class _Training:
+    """Models that learn in lockstep. They take an epoch's examples at once or in consecutive pieces."""
+
+    def __init__(self, count: int, channels: int, settings: OneStepSettings) -> None:
+        self._channels, self._rate = channels, settings.learning_rate
+        self._models = _Lockstep(np.tile(_first_weights(channels, settings)[:, None], count), channels, settings.units)
+        self._moments = np.zeros((2, *self._models.weights.shape), np.float32)
+        self._steps = np.zeros(count, np.float32)
+        self._losses, self._counts = np.zeros((2, settings.epochs, 2, count))
+
+    def take(self, series: list[Row], epochs: Iterable[int]) -> None:
+        """In each epoch, learn from every row's first ``n_fit`` examples and score the others up to ``n_train``."""
+        models, steps = self._models, self._steps
+        examples = _Examples(series, self._channels, np.float32)
+        y = np.concatenate([row["y"] for row in series], dtype=np.float32).reshape(-1, self._channels).T.copy()
+        n_fit, n_train = (np.array([row[column] for row in series]) for column in ("n_fit", "n_train"))
+        for epoch in epochs:
+            if not self._counts[epoch].any():
+                models.state[:] = 0
+            self._counts[epoch] += n_fit, n_train - n_fit
+            fit_loss, held_loss = self._losses[epoch]
+            for places, x in examples.walk(0, n_fit):
+                n, target = len(places), y.take(places, axis=1)
+                predicted, gradient = models.step(x, target)
+                fit_loss[:n] += np.square(predicted - target).mean(0)
+                steps[:n] += 1
+                adam_update(models.weights[:, :n], self._moments[..., :n], gradient, steps[:n], self._rate)
+            for places, x in examples.walk(n_fit, n_train):
+                held_loss[: len(places)] += np.square(models.step(x)[0] - y.take(places, axis=1)).mean(0)
+
+    def results(self) -> list[Row]:
+        """Each model's ``weights``, and its ``train_loss`` and ``validation_loss`` per epoch."""
+        means = self._losses / np.where(self._counts > 0, self._counts, np.nan)
+        per_model = zip(self._models.weights.T, means.T)
+        return [{"weights": weights, "train_loss": fit, "validation_loss": held} for weights, (fit, held) in per_model]
+
+
 def _fit(series: list[Row], channels: int, settings: OneStepSettings) -> list[Columns]:
-    examples = _Examples(series, channels, np.float32)
-    y = np.concatenate([row["y"] for row in series], dtype=np.float32).reshape(-1, channels).T.copy()
-    n_fit, n_train = (np.array([row[column] for row in series]) for column in ("n_fit", "n_train"))
-
-    models = _Lockstep(np.tile(_first_weights(channels, settings)[:, None], len(series)), channels, settings.units)
-    moments = np.zeros((2, *models.weights.shape), np.float32)
-    fit_loss, held_loss = np.zeros((2, settings.epochs, len(series)))
-    for epoch in range(settings.epochs):
-        models.state[:] = 0
-        steps = (epoch * n_fit).astype(np.float32)
-        for places, x in examples.walk(0, n_fit):
-            n, target = len(places), y.take(places, axis=1)
-            predicted, gradient = models.step(x, target)
-            fit_loss[epoch, :n] += np.square(predicted - target).mean(0)
-            steps[:n] += 1
-            adam_update(models.weights[:, :n], moments[..., :n], gradient, steps[:n], settings.learning_rate)
-        for places, x in examples.walk(n_fit, n_train):
-            held_loss[epoch, : len(places)] += np.square(models.step(x)[0] - y.take(places, axis=1)).mean(0)
-
-    fit_loss /= np.where(n_fit > 0, n_fit, np.nan)
-    held_loss /= np.where(n_train > n_fit, n_train - n_fit, np.nan)
-    results = {"weights": models.weights, "train_loss": fit_loss, "validation_loss": held_loss}
-    return [{name: values[None, :, i] for name, values in results.items()} for i in range(len(series))]
+    training = _Training(len(series), channels, settings)
+    training.take(series, range(settings.epochs))
+    return [{name: values[None] for name, values in result.items()} for result in training.results()]
 
 
 def _predict(series: list[Row], channels: int, units: int) -> list[np.ndarray]:
@@ -266,16 +286,56 @@ def _with_sizes(packed: DataFrame, settings: OneStepSettings) -> DataFrame:
     return packed.withColumns({"units": F.lit(settings.units), "look_back": F.lit(settings.look_back)})
 
 
+def _history_pieces(lagged: DataFrame, history: SeriesOrder, scaling: DataFrame, examples: Column) -> DataFrame:
+    """Cut histories into rows of ``n_train`` ``examples``, each with its own part of the ``n_fit`` of ``scaling``."""
+    size = HISTORY_ROWS.of(lagged.sparkSession)
+    rows = lookup_join(with_position(lagged, history, "_place"), scaling, history.keys, history.order)
+    piece = F.struct(*history.keys).alias("key"), quotient("_place", size).alias("piece_no")
+    pieces = rows.groupBy(*piece, "n_fit").agg(F.count("*").alias("n_train"), examples)
+    to_fit = F.greatest(F.col("n_fit") - F.col("piece_no") * size, F.lit(0))
+    return pieces.withColumn("n_fit", F.least(to_fit, "n_train"))
+
+
+def _fit_long_histories(
+    lagged: DataFrame, history: SeriesOrder, measures: Sequence[str], settings: OneStepSettings
+) -> DataFrame:
+    """Pieces are shuffled once and repeated per epoch where they arrive. Spark's sort holds them, and may spill."""
+
+    def fit(_: object, pieces: Iterator[Row]) -> Row:
+        training = _Training(1, len(measures), settings)
+        for piece in pieces:
+            training.take([piece], [piece["epoch"]])
+        return training.results()[0]
+
+    inputs, targets = _columns(measures, settings.look_back)
+    keys = list(history.keys)
+    lengths = lagged.groupBy(*keys).agg(share_of(F.count("*"), 1 - settings.validation).alias("n_fit"))
+    scaling = cut_lineage(minmax_fit(lagged, keys, inputs + targets, F.lit(True), _SMALLEST_RANGE).join(lengths, keys))
+    pieces = _history_pieces(lagged, history, scaling, _scaled_examples(history.order, inputs, targets))
+    gathered = _as_sequences(_with_sizes(pieces, settings), len(measures)).repartition(scaling.count(), "key")
+    repeated = gathered.withColumn("epoch", F.explode(positions(F.lit(settings.epochs))))
+    models = reduce_runs(repeated.sortWithinPartitions("key", "epoch", "piece_no"), "key", fit, _MODEL_FIELDS)
+    return _with_sizes(scaling.drop("n_fit"), settings).join(models.select("key.*", *models.columns[1:]), keys)
+
+
 def fit_change_models(
     changes: DataFrame, series: SeriesOrder, keys: Sequence[str], measures: Sequence[str], settings: OneStepSettings
 ) -> DataFrame:
     """Fit a model per ``keys`` on all its series in time order. No example reaches from one series into another.
 
     A row holds all that ``apply_change_models`` needs: ``units``, ``look_back``, the scaling and the ``weights``.
+    A history may be of any length: no row holds more than ``limits.HISTORY_ROWS`` of its examples.
     """
-    packed = _with_sizes(_pack(changes, series, keys, measures, settings.look_back, F.lit(True)), settings)
+    short, long = split_oversized(changes, keys, HISTORY_ROWS)
+    ties = [key for key in series.keys if key not in keys]
+    packed = _with_sizes(_pack(short, series, keys, measures, settings.look_back, F.lit(True), ties), settings)
     kept = packed.drop("examples", "n_train").columns
-    return fit_series_models(_as_sequences(packed, len(measures)), kept, len(measures), settings)
+    models = fit_series_models(_as_sequences(packed, len(measures)), kept, len(measures), settings)
+    if long is None:
+        return models
+    lagged = cut_lineage(lag_features(long, series, _columns(measures, 0)[1], settings.look_back))
+    history = SeriesOrder(keys, [*series.order, *ties], hot=F.lit(True))
+    return models.unionByName(_fit_long_histories(lagged, history, measures, settings))
 
 
 def apply_change_models(

@@ -27,9 +27,14 @@ def range_columns(columns: Sequence[str]) -> list[str]:
     return [f"{column}_{statistic}" for column in columns for statistic in ("min", "range")]
 
 
-def minmax_fit(df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column) -> DataFrame:
-    """Each column's minimum and range per series over the ``fit_on`` rows. A zero range counts as 1."""
-    statistics = (value for column in columns for value in _statistics(column, F.min(column), F.max(column)))
+def minmax_fit(
+    df: DataFrame, keys: Sequence[str], columns: Sequence[str], fit_on: Column, least_range: float = 0.0
+) -> DataFrame:
+    """Each column's minimum and range per series over the ``fit_on`` rows.
+
+    A range that is zero, or below ``least_range``, counts as 1.
+    """
+    statistics = (own for column in columns for own in _statistics(column, F.min(column), F.max(column), least_range))
     return df.filter(fit_on).groupBy(*keys).agg(*statistics)
 
 

@@ -26,6 +26,7 @@ from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
 from tidecast.operators.prepare import fill_constant, keep_leading_value, select_series, slice_time, with_computed
 from tidecast.operators.scaling import minmax_fit_scale, range_columns
+from tidecast.operators.skew import lookup_join
 from tidecast.operators.splits import split_by_fraction, with_extent
 from tidecast.operators.supervised import TRAIN_FRACTION, change_examples
 from tidecast.session import cut_lineage
@@ -292,10 +293,11 @@ def saved_model_bar_scoring(
     """
     settings = parse_settings(OneStepSettings(look_back=look_back), hyperparameters)
     workspace = open_workspace(spark, output, "saved_model_bar_scoring")
-    changes = _security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes)
-    is_new = F.col("trade_date") == F.max("trade_date").over(Window.partitionBy("mnemonic"))
-    changes = cut_lineage(changes.withColumn("split", F.when(is_new, "test").otherwise("train")))
-    earlier, new = (changes.filter(F.col("split") == split) for split in ("train", "test"))
+    changes = cut_lineage(_security_changes(read_bars(spark, data_dir, workspace / "invalid_bars"), min_minutes))
+    latest = changes.groupBy("mnemonic").agg(F.max("trade_date").alias("latest"))
+    split = F.when(F.col("trade_date") == F.col("latest"), "test").otherwise("train")
+    changes = lookup_join(changes, latest, ["mnemonic"], ["trade_date"]).withColumn("split", split).drop("latest")
+    earlier, new = (changes.filter(F.col("split") == name) for name in ("train", "test"))
     models = fit_change_models(earlier, MINUTES_OF_A_DAY, ["mnemonic"], PRICE_AND_VOLUME, settings)
     _save_models(cut_lineage(models), ["mnemonic"], workspace)
     return _score_changes(new, workspace / "models", workspace)
