@@ -121,6 +121,8 @@ def test_quality_verdicts_agree_with_labels(spark):
         jobs.embedding_recall,
         jobs.repaired_conversations,
         jobs.cross_tokenizer_alignment,
+        jobs.aligned_token_spans,
+        jobs.token_translations,
         corpus_pipeline.run,
     ],
 )

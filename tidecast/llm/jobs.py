@@ -19,6 +19,7 @@ from tidecast.llm.substring_dedup import remove_repeated_windows
 from tidecast.llm.suffix_dedup import remove_repeated_bytes
 from tidecast.llm.token_alignment import align_tokens
 from tidecast.llm.token_files import Arrangement, by_id, read_token_files, write_token_files
+from tidecast.llm.token_groups import aligned_spans, translations
 from tidecast.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from tidecast.llm.warc import read_warc, write_warc
 from tidecast.sources.workspace import Location, open_workspace
@@ -146,6 +147,18 @@ def cross_tokenizer_alignment(spark: SparkSession, data_dir: str, tokenizer_dir:
     return aligned.withColumn("groups_sha256", digest).drop("groups")
 
 
+def aligned_token_spans(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Give each document's ids under two tokenizers, and the spans of ids and bytes in which both spell the same."""
+    files = (_tokenizers(spark, tokenizer_dir) / name for name in ALIGNED_TOKENIZERS)
+    return aligned_spans(read_table(spark, data_dir, "documents"), *files)
+
+
+def token_translations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Translate each id of one tokenizer into those of another, weighted by how often they overlap in the documents."""
+    files = (_tokenizers(spark, tokenizer_dir) / name for name in ALIGNED_TOKENIZERS)
+    return translations(align_tokens(read_table(spark, data_dir, "documents"), *files).pairs)
+
+
 def _vectors_and_queries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     vectors = read_table(spark, data_dir, "embeddings")
     return vectors, vectors.filter(F.col("vec_id") % 50 == 0)
