@@ -81,9 +81,15 @@ KINDS = [
 ]
 
 
+def precedes_card(text: str) -> bool:
+    match = re.match(r"(\d{4})[ -]([2-6]\d{3}([ -]\d{4}){3})\b", text)
+    return bool(match) and not 2100 <= int(match[1]) < 7000 and passes_luhn(match[2])
+
+
 def pseudonymized(key: str, text: str) -> str:
     result = ""
     while len(result) < len(text):
-        found = ((re.compile(rf"\b({pattern})\b").match(text, len(result)), make) for pattern, make in KINDS)
+        kinds = [] if precedes_card(text[len(result) :]) else KINDS
+        found = ((re.compile(rf"\b({pattern})\b").match(text, len(result)), make) for pattern, make in kinds)
         result += next(filter(None, (make(key, match[0]) for match, make in found if match)), text[len(result)])
     return result

@@ -94,6 +94,13 @@ def test_values_in_running_text_are_found_as_by_trying_every_place(spark):
     assert new == [pseudonymized(Feistel.from_secret("one secret").key, text) for text in texts]
 
 
+def test_a_year_before_a_card_never_takes_a_part_of_it(spark):
+    card, years = "4111 1111 1111 1111", range(1980, 2040)
+    assert any(passes_luhn(f"{year} {card[:14]}") for year in years)
+    alone, *dated = replaced(spark, [card, *(f"in {year} {card}" for year in years)])
+    assert dated == [f"in {year} {alone}" for year in years]
+
+
 def test_four_hundred_years_of_dates_with_slashes_do_not_collide(spark):
     text = F.date_format(F.date_add(F.lit(date(1800, 1, 1)), F.col("id").cast("int")), "dd/MM/yyyy").alias("text")
     new = pseudonymize(spark.range(146_097).select(F.col("id").alias("doc_id"), text), "one secret")

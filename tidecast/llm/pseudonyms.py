@@ -281,10 +281,17 @@ _END = r"(?:(?=T\d\d:)|(?![\p{L}\d]|\.\d))"
 _START = rf"(?=[\p{{L}}\d(+])(?<![\p{{L}}\d])(?<!\d\.)(?=(?:{'|'.join(own for own, _ in KINDS.values())}){_END})"
 # Only the patterns of dates have groups.
 _N_GROUPS = re.compile(KINDS["date"][0]).groups
+# Four digits that no card begins with, such as a year, and then what may be a card number.
+_BEFORE_CARD = rf"\A(?:[017-9]\d|20)\d\d[ -]([2-6]\d{{3}}(?:[ -]\d{{4}}){{3}}){_END}"
 # From a start, enough text to hold any value and what must follow it.
 _VIEW = rf"((?:{KINDS['email'][0]})?(?s:.{{0,72}}))"
 
 
+def _precedes_card(view: Column) -> Column:
+    """One time in ten, such digits and the card's first three groups pass the check too, which would cut it in two."""
+    return F.exists(F.regexp_extract_all(view, F.lit(_BEFORE_CARD), 1), lambda own: _luhn_sum(_numbers(own)) % 10 == 0)
+
+
 def _states_before(items: Column, zero: Column, step: Callable[[Column, Column], Column]) -> Column:
     """The state of a fold before each item. Appending copies an array, so a long one is folded in blocks."""
 
@@ -306,7 +313,7 @@ def pseudonymize_text(text: Column, cipher: Feistel) -> Column:
     """A struct of the ``text`` with its valid values replaced, and the ``kinds`` of those values in order.
 
     The text is cut into pieces wherever a candidate starts, also inside another one, so that a candidate which fails
-    validation hides nothing. Of valid values that overlap, the first is taken.
+    validation hides nothing. Of valid values that overlap, the first is taken, unless it only precedes a card.
     """
 
     def judged(piece: Column, view: Column) -> Column:
@@ -320,7 +327,8 @@ def pseudonymize_text(text: Column, cipher: Feistel) -> Column:
 
             return F.get(F.transform(_matches(view, rf"\A(?:{pattern}){_END}"), validated), 0)
 
-        return F.struct(piece.alias("text"), F.coalesce(*map(as_kind, KINDS)).alias("value"))
+        value = F.when(~_precedes_card(view), F.coalesce(*map(as_kind, KINDS)))
+        return F.struct(piece.alias("text"), value.alias("value"))
 
     def covered(overhang: Column, piece: Column) -> Column:
         """How much, from a piece's start, belongs to a value that was taken: an earlier one, or else its own."""
