@@ -201,7 +201,9 @@ class _Shards:
         """An epoch's rounds, as rows and steps. Places were dealt at random, so a random stride reshuffles them."""
         offset, least = rng.integers(self.size, size=2).tolist()
         stride = next(stride for stride in count(least) if math.gcd(stride, self.size) == 1)
-        place = (F.col("place") * stride + offset) % self.size
+        # Integers would be written into the generated code, which Spark would then compile anew in every epoch.
+        factor, summand = (F.lit(number).cast("decimal(18)") for number in (stride, offset))
+        place = ((F.col("place") * factor + summand) % self.size).cast("bigint")
         _, _, steps, rounds = self.layout
         for first, stop in pairwise(steps * number // rounds for number in range(rounds + 1)):
             low = round(first * self.rows_per_step)

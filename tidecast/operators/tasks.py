@@ -3,7 +3,9 @@
 Rows travel in Arrow batches, and their arrays become NumPy views without being copied element by element.
 """
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from itertools import groupby
 from operator import itemgetter
 from typing import Any
@@ -120,6 +122,13 @@ def reduce_groups(df: DataFrame, keys: Sequence[str], compute: Callable[[list[Ro
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
+@cache
+def _exempt_imports_from_collection() -> None:
+    """A worker collects garbage after every task, and would go through all the objects of its libraries each time."""
+    gc.collect()
+    gc.freeze()
+
+
 def reduce_runs(df: DataFrame, key: str, compute: Callable[[Any, Iterator[Row]], Row], added: str) -> DataFrame:
     """Reduce each task's consecutive rows of one ``key`` to a row of ``added`` columns, without a shuffle.
 
@@ -130,6 +139,7 @@ def reduce_runs(df: DataFrame, key: str, compute: Callable[[Any, Iterator[Row]],
     key_field = to_arrow_schema(StructType([df.schema[key]]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _exempt_imports_from_collection()
         for value, rows in groupby((row for batch in batches for row in rows_of(batch)), itemgetter(key)):
             result = compute(value, rows)
             columns = [np.asarray(result[name])[None] for name in new.names]
