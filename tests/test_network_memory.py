@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from tidecast.models import layers
+from tidecast.models import layers, path_training
 
 
 def with_peak(compute):
@@ -23,3 +23,13 @@ def test_a_gru_keeps_its_steps_only_in_training():
     scored, peak = with_peak(lambda: layers.gru(tensors, "g", x, is_training=False)[0])
     np.testing.assert_array_equal(scored, layers.gru(tensors, "g", x)[0])
     assert peak < x.nbytes / 2
+
+
+def test_scoring_a_path_model_keeps_no_gates():
+    rng = np.random.default_rng(0)
+    shapes = {"w": (32, 1), "u": (32, 8), "b": (32,), "mu_w": (1, 8), "mu_b": (1,), "sigma_w": (1, 8), "sigma_b": (1,)}
+    model, windows = layers.initial_tensors(shapes, rng), [{"values": rng.random(168)} for _ in range(32)]
+    trained, in_training = with_peak(lambda: path_training._losses(model, windows)[0])
+    scored, in_scoring = with_peak(lambda: path_training._losses(model, windows, is_training=False)[0])
+    np.testing.assert_array_equal(scored, trained)
+    assert in_scoring < 0.7 * in_training
