@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from tidecast.models import layers, path_training
+from tidecast.models import layers, one_step, path_training
 
 
 def with_peak(compute):
@@ -33,3 +33,12 @@ def test_scoring_a_path_model_keeps_no_gates():
     scored, in_scoring = with_peak(lambda: path_training._losses(model, windows, is_training=False)[0])
     np.testing.assert_array_equal(scored, trained)
     assert in_scoring < 0.7 * in_training
+
+
+def test_models_in_lockstep_sum_as_a_lone_one_does_without_holding_their_products():
+    rng = np.random.default_rng(0)
+    matrices, vectors = rng.random((16, 7, 513), np.float32), rng.random((7, 513), np.float32)
+    together, peak = with_peak(lambda: one_step._mix(matrices, vectors))
+    for n in (1, 2, 5):
+        np.testing.assert_array_equal(one_step._mix(matrices[..., :n].copy(), vectors[:, :n].copy()), together[:, :n])
+    assert peak < matrices.nbytes

@@ -9,9 +9,10 @@ series lie end to end without padding, and a model drops out when its own ends,
 A history that is too long for one row streams past its model in pieces, once per epoch, and gives the same weights.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import accumulate, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -69,7 +70,10 @@ class _Lockstep:
 
     def __init__(self, weights: np.ndarray, channels: int, units: int) -> None:
         self.weights = weights
-        self.tensors = unflatten(weights, self.layout(channels, units))
+        shapes = self.layout(channels, units)
+        self.tensors = unflatten(weights, shapes)
+        ends = pairwise(accumulate(map(math.prod, shapes.values()), initial=0))
+        self._parts = [(slice(*rows), shape) for rows, shape in zip(ends, shapes.values())]
         self.state = np.zeros((2, units, weights.shape[1]), weights.dtype)
 
     @staticmethod
@@ -81,37 +85,49 @@ class _Lockstep:
 
     def step(self, x: np.ndarray, target: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Predict from an example (time, channel, model); with a target, also give the squared loss's gradient."""
-        n = x.shape[-1]
+        steps, channels, n = x.shape
         w, u, b, out_w, out_b = (tensor[..., :n] for tensor in self.tensors.values())
-        hidden, cell = self.state[..., :n].copy()
+        matrices = np.concatenate([b[:, None], w, u], axis=1)
+        # Every step reads [1; input; state], and leaves its state to the next.
+        seen = np.empty((steps + 1, *matrices.shape[1:]), w.dtype)
+        states = seen[:, 1 + channels :]
+        seen[:, 0] = 1
+        seen[:-1, 1 : 1 + channels] = x
+        states[0], cell = self.state[..., :n].copy()
         tape = []
-        for inputs in x:
-            gates = halve_logistic_gates(_mix(u, hidden, _mix(w, inputs, b)))
-            before = hidden, cell
-            hidden, cell = lstm_cell(gates, cell)
-            tape.append((inputs, gates, *before, cell))
-        self.state[..., :n] = hidden, cell
-        predicted = _mix(out_w, hidden, out_b)
+        for t in range(steps):
+            gates, cell_before = halve_logistic_gates(_mix(matrices, seen[t])), cell
+            states[t + 1], cell = lstm_cell(gates, cell)
+            tape.append((gates, cell_before, cell))
+        hidden = states[-1]
+        self.state[0, :, :n], self.state[1, :, :n] = hidden, cell
+        predicted = _mix(np.concatenate([out_b[:, None], out_w], axis=1), np.concatenate([seen[0, :1], hidden]))
         if target is None:
             return predicted, None
 
         d_out = (predicted - target) * (2 / len(target))
-        d_w, d_u, d_b = (np.zeros(tensor.shape, tensor.dtype) for tensor in (w, u, b))
+        d_gates = np.empty((steps, *b.shape), b.dtype)
         reader, d_read, d_cell = out_w, d_out, 0.0
-        for inputs, gates, hidden_before, cell_before, cell in reversed(tape):
-            d_hidden = _mix(reader.swapaxes(0, 1), d_read, 0)
-            d_gates, d_cell = lstm_cell_gradient(gates, cell_before, cell, d_hidden, d_cell)
-            d_w += d_gates[:, None] * inputs
-            d_u += d_gates[:, None] * hidden_before
-            d_b += d_gates
-            reader, d_read = u, d_gates
-        parts = (d_w, d_u, d_b, d_out[:, None] * hidden, d_out)
-        return predicted, np.concatenate([part.reshape(-1, n) for part in parts])
-
-
-def _mix(matrices: np.ndarray, vectors: np.ndarray, offsets: np.ndarray | int) -> np.ndarray:
-    """Each model's matrix times its vector plus its offset, summed in an order that doesn't depend on their number."""
-    return sum(matrices.swapaxes(0, 1) * vectors[:, None], offsets)
+        for back, (gates, cell_before, cell) in enumerate(reversed(tape)):
+            d_hidden = _mix(reader.swapaxes(0, 1), d_read)
+            d_gates[back], d_cell = lstm_cell_gradient(gates, cell_before, cell, d_hidden, d_cell)
+            reader, d_read = u, d_gates[back]
+        gradient = np.empty((len(self.weights), n), b.dtype)
+        d_w, d_u, d_b, d_out_w, d_out_b = (gradient[rows].reshape(*shape, n) for rows, shape in self._parts)
+        newest_first = np.ascontiguousarray(seen[-2::-1].swapaxes(0, 1))
+        for d_column, values in zip([d_b, *d_w.swapaxes(0, 1), *d_u.swapaxes(0, 1)], newest_first):
+            _mix(d_gates.swapaxes(0, 1), values, d_column)
+        np.multiply(d_out[:, None], hidden, d_out_w)
+        d_out_b[:] = d_out
+        return predicted, gradient
+
+
+def _mix(matrices: np.ndarray, vectors: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """Each model's matrix times its vector, summed in an order that doesn't depend on their number."""
+    if vectors.shape[-1] > 1:
+        return np.einsum("ijn,jn->in", matrices, vectors, out=out)
+    # For a lone model, einsum would add several terms at a time.
+    return np.positive(np.add.accumulate(matrices * vectors, axis=1)[:, -1], out)
 
 
 class _Examples:
