@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import add_file, assert_same_rows
 from tidecast import limits
-from tidecast.plans import record_folders
+from tidecast.plans import image_models, record_folders
 
 
 @pytest.fixture
@@ -39,3 +39,13 @@ def test_training_from_record_folders(assert_merges_in_tasks, tmp_path):
     content = "\n".join(json.dumps({"start": "2020-01-01 00:00:00", "target": target}) for target in targets)
     data_dir = add_file(tmp_path, "landed_files", [(1, "records", "records.json", None, None, content)])
     assert_merges_in_tasks(record_folders.record_folder_training, data_dir, batch_size="2")
+
+
+def add_pictures(folder, dataset):
+    pixels = np.random.default_rng(0).integers(0, 256, (40, 784)).tolist()
+    rows = [(i, dataset, "train" if i % 4 else "test", 28, 28, 1, own, i % 10) for i, own in enumerate(pixels)]
+    return add_file(folder, "images", rows)
+
+
+def test_training_on_digits(assert_merges_in_tasks, tmp_path):
+    assert_merges_in_tasks(image_models.digit_classifier_training, add_pictures(tmp_path, "digit"))
