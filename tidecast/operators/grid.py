@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.functions.timestamps import EPOCH, bucket_start, periods_between, shift
+from tidecast.limits import GRID_ROWS
 from tidecast.operators.ordered import SeriesOrder, looking_back
 from tidecast.operators.prepare import fill_constant
 from tidecast.session import shuffle_partitions
@@ -30,6 +31,17 @@ def explode_range(df: DataFrame, name: str, count: Column, spread: bool = False)
     return chunks.withColumn(name, F.explode(F.sequence("_first", last))).drop("_first")
 
 
+def grid_tasks(df: DataFrame, keys: Sequence[str], longest: int) -> int:
+    """How many tasks keep grids of up to ``longest`` buckets within about ``limits.GRID_ROWS`` rows each.
+
+    Filling gaps multiplies rows after their shuffle, where adaptive execution cannot see it. The series are counted in
+    ``df``, which may be a cheaper ancestor of the rows to be resampled.
+    """
+    n_series = df.select(F.approx_count_distinct(F.xxhash64(*keys))).first()[0]
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return cores * max(-(-n_series * longest // (cores * GRID_ROWS.of(df.sparkSession))), 1)
+
+
 def aggregate_buckets(
     df: DataFrame,
     keys: Sequence[str],
@@ -37,9 +49,16 @@ def aggregate_buckets(
     aggregates: Mapping[str, Column],
     time: str = "ts",
     origin: datetime = EPOCH,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """One row per key and occupied bucket. Buckets include their start, which labels them."""
+    """One row per key and occupied bucket. Buckets include their start, which labels them.
+
+    Where nearly every row is a bucket of its own, aggregating in the scan would hold a whole split in memory. Give a
+    number of ``tasks`` to deal the buckets over instead.
+    """
     bucketed = df.withColumn(time, bucket_start(time, freq, origin))
+    if tasks:
+        bucketed = bucketed.repartition(tasks, *keys, time)
     return bucketed.groupBy(*keys, time).agg(*(value.alias(name) for name, value in aggregates.items()))
 
 
@@ -70,9 +89,15 @@ def resample(
     time: str = "ts",
     origin: datetime = EPOCH,
     bounded: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Aggregate each series onto a grid from its first to its last bucket; ``n_obs`` counts the rows."""
-    buckets = aggregate_buckets(df, keys, freq, {"n_obs": F.count("*"), **aggregates}, time, origin)
+    """Aggregate each series onto a grid from its first to its last bucket; ``n_obs`` counts the rows.
+
+    A ``bounded`` grid, and any window over its series, is computed in so many ``tasks`` if given; see ``grid_tasks``.
+    """
+    buckets = aggregate_buckets(df, keys, freq, {"n_obs": F.count("*"), **aggregates}, time, origin, tasks)
+    if bounded and tasks:
+        buckets = buckets.repartition(tasks, *keys)
     return fill_constant(fill_gaps(buckets, SeriesOrder(keys, [time]), freq, bounded), ["n_obs"])
 
 
@@ -84,10 +109,11 @@ def resample_sum(
     time: str = "ts",
     origin: datetime = EPOCH,
     bounded: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Sum onto a grid. A bucket with nothing to sum gives 0."""
     sums = {column: F.sum(column) for column in columns}
-    return fill_constant(resample(df, keys, freq, sums, time, origin, bounded), columns)
+    return fill_constant(resample(df, keys, freq, sums, time, origin, bounded, tasks), columns)
 
 
 def resample_mean(
@@ -98,6 +124,7 @@ def resample_mean(
     time: str = "ts",
     origin: datetime = EPOCH,
     bounded: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Average onto a grid. A bucket with nothing to average stays NULL."""
-    return resample(df, keys, freq, {column: F.avg(column) for column in columns}, time, origin, bounded)
+    return resample(df, keys, freq, {column: F.avg(column) for column in columns}, time, origin, bounded, tasks)

@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidecast.functions.timestamps import HOUR, MINUTE, SECOND, shift
+from tidecast.functions.timestamps import DAY, HOUR, MINUTE, SECOND, shift
 from tidecast.models.one_step import (
     OneStepSettings,
     apply_change_models,
@@ -21,7 +21,7 @@ from tidecast.models.one_step import (
 )
 from tidecast.models.settings import parse_settings
 from tidecast.operators.features import difference, lag_features, stack_lags
-from tidecast.operators.grid import aggregate_buckets, resample_mean, resample_sum
+from tidecast.operators.grid import aggregate_buckets, grid_tasks, resample_mean, resample_sum
 from tidecast.operators.metrics import point_errors
 from tidecast.operators.ordered import SeriesOrder, forward_fill, head
 from tidecast.operators.prepare import fill_constant, keep_leading_value, select_series, slice_time, with_computed
@@ -94,6 +94,11 @@ def market_minute_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample_sum(_market_totals(spark, data_dir), [], ["n_bars", "volume"], MINUTE).drop("n_obs")
 
 
+def _tasks_for_days(bars: DataFrame) -> int:
+    """How many tasks share the securities' daily minute grids. The ``bars`` need not be timed yet."""
+    return grid_tasks(bars, SECURITY_DAY, DAY // MINUTE)
+
+
 def _filled_minutes(bars: DataFrame) -> DataFrame:
     """Each security's daily minute grid of means, with ``price`` carried forward and ``volume`` zeroed."""
     means = bars.withColumnsRenamed({"start_price": "mean_price", "traded_volume": "mean_volume"})
@@ -125,7 +130,8 @@ def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | No
     workspace = open_workspace(spark, output, "volume_supervised_table")
     ranges = range_columns(["x", "y"])
     bars = _of_securities(read_bars(spark, data_dir))
-    grid = resample_sum(bars, SECURITY_DAY, ["traded_volume"], MINUTE, bounded=True)
+    tasks = _tasks_for_days(read_table(spark, data_dir, "trade_bars"))
+    grid = resample_sum(bars, SECURITY_DAY, ["traded_volume"], MINUTE, bounded=True, tasks=tasks)
     pairs = change_examples(grid, MINUTES_OF_A_DAY, "traded_volume")
     scaled = minmax_fit_scale(pairs, SECURITY_DAY, ["x", "y"], F.col("split") == "train")
     columns = ["mnemonic", "ts", "split", "x", "y", "x_scaled", "y_scaled"]
