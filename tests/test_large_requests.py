@@ -51,3 +51,11 @@ def test_paths_drawn_across_tasks_equal_those_of_one_task(spark, set_limit):
     assert n_parts == 3
     np.testing.assert_allclose(together[0][0]["samples"], first["samples"], atol=1e-9)
     assert together[1][0]["quantiles"]["0.5"] == pytest.approx(without_samples["quantiles"]["0.5"])
+
+
+def test_answers_are_not_broadcast_to_their_requests(spark, capsys):
+    fields = "quantiles array<string>, values array<double>, samples array<double>, block int, is_last boolean"
+    answers = frame(spark, [(1, 0, [], [], [], 0, True)], f"file_id bigint, instance_no int, {fields}")
+    exchanges = frame(spark, [(1, [0])], "file_id bigint, instances array<int>")
+    encode_responses(exchanges, answers, HORIZON).explain()
+    assert "Broadcast" not in capsys.readouterr().out

@@ -147,7 +147,8 @@ def encode_responses(
     asked = exchanges.filter(F.isnotnull("instances")).select(
         "file_id", F.array_size("instances").alias("count"), F.posexplode_outer("instances").alias("instance_no", "_")
     )
-    joined = asked.join(answered, instance, "left").fillna({"block": 0, "is_last": True})
+    # Spark sizes the answers by the far smaller requests that they came from, and would broadcast them.
+    joined = asked.join(answered.hint("merge"), instance, "left").fillna({"block": 0, "is_last": True})
 
     number = F.coalesce("instance_no", F.lit(0))
     before = F.when(F.col("block") == 0, F.when(number == 0, '{"predictions":[').otherwise(","))
