@@ -49,3 +49,10 @@ def add_pictures(folder, dataset):
 
 def test_training_on_digits(assert_merges_in_tasks, tmp_path):
     assert_merges_in_tasks(image_models.digit_classifier_training, add_pictures(tmp_path, "digit"))
+
+
+def test_fine_tuning(assert_merges_in_tasks, tmp_path):
+    tensors = image_models.ImageClassifier.untrained(image_models.GARMENT_NETWORK).tensors
+    rows = [(f"garment_cnn.{name}", list(own.shape), own.ravel().tolist()) for name, own in tensors.items()]
+    add_file(tmp_path, "model_weights", rows)
+    assert_merges_in_tasks(image_models.classifier_fine_tuning, add_pictures(tmp_path, "garment"))
