@@ -56,3 +56,8 @@ def test_fine_tuning(assert_merges_in_tasks, tmp_path):
     rows = [(f"garment_cnn.{name}", list(own.shape), own.ravel().tolist()) for name, own in tensors.items()]
     add_file(tmp_path, "model_weights", rows)
     assert_merges_in_tasks(image_models.classifier_fine_tuning, add_pictures(tmp_path, "garment"))
+
+
+def test_training_on_garments(assert_merges_in_tasks, tmp_path):
+    add_file(tmp_path, "class_labels", [("garment", number, f"g{number} kind {number}") for number in range(10)])
+    assert_merges_in_tasks(image_models.garment_classifier_training, add_pictures(tmp_path, "garment"))
