@@ -21,11 +21,10 @@ from tidecast.models.tree import (
     score_tree,
 )
 from tidecast.operators.prepare import with_computed
-from tidecast.operators.skew import spread_scan
 from tidecast.operators.splits import sample_blocks
 from tidecast.session import cut_lineage, small_table
 from tidecast.sources.delimited import parse_labeled, parse_unlabeled, write_predictions
-from tidecast.sources.feeds import landed_files, read_landed_feed
+from tidecast.sources.feeds import landed_files, read_landed_feed, spread_files
 from tidecast.sources.labels import read_dictionary
 from tidecast.sources.lines import lines_of, split_lines
 from tidecast.sources.tables import read_table
@@ -74,7 +73,7 @@ def payload_scoring(spark: SparkSession, data_dir: str, output: str | None = Non
     tree, names = load_stored_tree(spark, data_dir)
     lines = F.array_remove(lines_of(F.col("content")), "")
     records = F.transform(lines, lambda line: F.transform(F.split(line, ","), lambda field: parse_number(field)))
-    requests = with_computed(spread_scan(landed_files(spark, data_dir, "payload"), "file_id"), "records", records)
+    requests = with_computed(spread_files(landed_files(spark, data_dir, "payload")), "records", records)
 
     is_sound = F.forall("records", lambda record: (F.array_size(record) == tree.n_features) & all_finite(record))
     status = (
