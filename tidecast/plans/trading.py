@@ -99,17 +99,18 @@ def _tasks_for_days(bars: DataFrame) -> int:
     return grid_tasks(bars, SECURITY_DAY, DAY // MINUTE)
 
 
-def _filled_minutes(bars: DataFrame) -> DataFrame:
+def _filled_minutes(bars: DataFrame, tasks: int) -> DataFrame:
     """Each security's daily minute grid of means, with ``price`` carried forward and ``volume`` zeroed."""
-    means = bars.withColumnsRenamed({"start_price": "mean_price", "traded_volume": "mean_volume"})
-    grid = resample_mean(_of_securities(means), SECURITY_DAY, ["mean_price", "mean_volume"], MINUTE, bounded=True)
+    means = _of_securities(bars).withColumnsRenamed({"start_price": "mean_price", "traded_volume": "mean_volume"})
+    grid = resample_mean(means, SECURITY_DAY, ["mean_price", "mean_volume"], MINUTE, bounded=True, tasks=tasks)
     both = grid.withColumns({"price": F.col("mean_price"), "volume": F.col("mean_volume")})
     return fill_constant(forward_fill(both, MINUTES_OF_A_DAY, ["price"]), ["volume"])
 
 
 def security_minute_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average each security's bars per minute; within a day, prices carry over gaps and volumes are 0."""
-    grid = _filled_minutes(read_bars(spark, data_dir)).withColumnRenamed("n_obs", "n_bars")
+    tasks = _tasks_for_days(read_table(spark, data_dir, "trade_bars"))
+    grid = _filled_minutes(read_bars(spark, data_dir), tasks).withColumnRenamed("n_obs", "n_bars")
     return grid.select("mnemonic", "ts", "n_bars", "mean_price", "mean_volume", "price", "volume")
 
 
@@ -142,7 +143,8 @@ def volume_supervised_table(spark: SparkSession, data_dir: str, output: str | No
 
 def _security_changes(bars: DataFrame, min_minutes: int) -> DataFrame:
     """Each security's daily minutes from 13:00 to 15:00, split in time, with their changes (0 if undefined)."""
-    grid = _filled_minutes(bars.filter(_time_of_day_between(*SECURITY_WINDOW)))
+    afternoons = bars.filter(_time_of_day_between(*SECURITY_WINDOW))
+    grid = _filled_minutes(afternoons, _tasks_for_days(afternoons))
     sized = with_extent(grid.select(*SECURITY_DAY, "ts", *PRICE_AND_VOLUME), MINUTES_OF_A_DAY)
     split = split_by_fraction(sized.filter(F.col("length") >= min_minutes), TRAIN_FRACTION)
     return difference(split, MINUTES_OF_A_DAY, PRICE_AND_VOLUME, missing="zero")
