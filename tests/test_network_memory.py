@@ -4,7 +4,7 @@ import tracemalloc
 
 import numpy as np
 
-from tidecast.models import layers, one_step, path_training
+from tidecast.models import layers, one_step, path_training, training
 
 
 def with_peak(compute):
@@ -42,3 +42,11 @@ def test_models_in_lockstep_sum_as_a_lone_one_does_without_holding_their_product
     for n in (1, 2, 5):
         np.testing.assert_array_equal(one_step._mix(matrices[..., :n].copy(), vectors[:, :n].copy()), together[:, :n])
     assert peak < matrices.nbytes
+
+
+def test_an_adam_step_works_in_two_spare_arrays():
+    weights, *moments = np.zeros((3, 122, 256), np.float32)
+    gradient, steps = np.ones_like(weights), np.ones(256, np.float32)
+    _, peak = with_peak(lambda: training.adam_update(weights, moments, gradient, steps, 0.5))
+    np.testing.assert_allclose(weights, -0.5, rtol=1e-4)
+    assert peak < 2.5 * weights.nbytes

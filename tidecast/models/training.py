@@ -63,9 +63,18 @@ def adam_update(
 ) -> None:
     """Make step number ``step`` (from 1) of Adam (Kingma and Ba, 2015), changing the arrays in place."""
     first, second = moments
-    first += (1 - _FIRST_DECAY) * (gradient - first)
-    second += (1 - _SECOND_DECAY) * (gradient * gradient - second)
-    weights -= rate / (1 - _FIRST_DECAY**step) * first / (np.sqrt(second / (1 - _SECOND_DECAY**step)) + _EPSILON)
+    change = gradient - first
+    change *= 1 - _FIRST_DECAY
+    first += change
+    np.multiply(gradient, gradient, change)
+    change -= second
+    change *= 1 - _SECOND_DECAY
+    second += change
+    del change
+    spread = second / (1 - _SECOND_DECAY**step)
+    np.sqrt(spread, spread)
+    spread += _EPSILON
+    weights -= np.divide(rate / (1 - _FIRST_DECAY**step) * first, spread, spread)
 
 
 class AdamState:
