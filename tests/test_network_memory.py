@@ -1,8 +1,10 @@
 """The networks' arithmetic holds no more memory than it needs, and gives the same numbers either way."""
 
 import tracemalloc
+from functools import partial
 
 import numpy as np
+import pytest
 
 from tidecast.models import layers, one_step, path_training, training
 
@@ -25,6 +27,28 @@ def test_a_gru_keeps_its_steps_only_in_training():
     assert peak < x.nbytes / 2
 
 
+@pytest.mark.parametrize(("depth", "inputs"), [(1, 4), (3, 4), (3, 24)])
+def test_stacked_lstms_keep_their_steps_only_in_training(depth, inputs):
+    rng = np.random.default_rng(0)
+    shapes = [{"w": (64, 16 if number else inputs), "u": (64, 16), "b": (64,)} for number in range(depth)]
+    stack = [layers.Lstm({name: rng.normal(0, 0.3, shape) for name, shape in own.items()}) for own in shapes]
+    for steps in (1, 2, 5, 400):
+        x = rng.random((steps, inputs, 32))
+        (scored, states, _), peak = with_peak(partial(layers.run_stacked, stack, x))
+        trained, in_training, _ = layers.run_stacked(stack, x, is_training=True)
+        np.testing.assert_array_equal(scored, trained)
+        np.testing.assert_array_equal(states, in_training)
+    assert peak < 1.5 * scored.nbytes
+
+
+def test_working_arrays_start_on_cache_lines_and_do_not_overlap():
+    arrays = layers._one_allocation(np.dtype(np.float32), (3, 7), (1,), (5, 16), (2, 2))
+    for number, array in enumerate(arrays):
+        array[...] = number
+    assert [array.ctypes.data % 64 for array in arrays] == [0] * 4
+    assert [set(array.ravel()) for array in arrays] == [{0}, {1}, {2}, {3}]
+
+
 def test_scoring_a_path_model_keeps_no_gates():
     rng = np.random.default_rng(0)
     shapes = {"w": (32, 1), "u": (32, 8), "b": (32,), "mu_w": (1, 8), "mu_b": (1,), "sigma_w": (1, 8), "sigma_b": (1,)}
