@@ -7,6 +7,8 @@ import pytest
 
 from tests.support import add_file, assert_same_rows
 from tidecast import limits
+from tidecast.models import training
+from tidecast.operators import tasks
 from tidecast.plans import image_models, record_folders
 
 
@@ -34,6 +36,26 @@ def assert_merges_in_tasks(spark, set_limit, monkeypatch):
     return check
 
 
+def test_states_reach_their_merge_as_bytes_and_pass_several_levels_whole(spark, workspace, set_limit, monkeypatch):
+    kinds = []
+
+    def watch(partials, *others):
+        kinds.append(dict(partials.dtypes)["state"])
+        return tasks.merge_all(partials, *others)
+
+    def mean_id(rows, *_):
+        state = [0, np.mean([row["example_id"] for row in rows]), 0]
+        return {"n_examples": len(rows), "state": state, "metrics": [0]}
+
+    monkeypatch.setattr(training, "merge_all", watch)
+    monkeypatch.setattr(tasks, "MERGE_FAN_IN", 2)
+    set_limit(limits.COLLECTED_BYTES, 0)
+    examples, schedule = spark.range(8).toDF("example_id"), training.Schedule(1, 8, shards=4, local_steps=1)
+    trained = training.train_shared(examples, mean_id, np.ones(3, np.float32), schedule, workspace, None)
+    assert trained.state.tolist() == [0, 3.5, 0]
+    assert kinds == ["binary"]
+
+
 def test_training_from_record_folders(assert_merges_in_tasks, tmp_path):
     targets = np.random.default_rng(0).random((8, 60)).tolist()
     content = "\n".join(json.dumps({"start": "2020-01-01 00:00:00", "target": target}) for target in targets)

@@ -40,6 +40,8 @@ from tidecast.sources.workspace import Location
 logger = logging.getLogger(__name__)
 
 STATE_FIELDS = "n_examples bigint, state array<float>, metrics array<double>"
+# Spark hands bytes to a Python task in one copy, but an array number by number.
+_PACKED_FIELDS = "n_examples bigint, state binary, metrics array<double>"
 # A task holds the examples of so many steps at a time, however long its round is.
 _STEPS_IN_MEMORY = 128
 _SCORED_ROWS_AT_ONCE = 256
@@ -125,6 +127,15 @@ def average_states(results: list[Row]) -> Row:
     return {"n_examples": sum(counts), "state": means["state"].astype(np.float32), "metrics": means["metrics"]}
 
 
+def _packed(result: Row) -> Row:
+    return result | {"state": np.array(np.asarray(result["state"], np.float32).tobytes(), object)}
+
+
+def _average_packed(results: list[Row]) -> Row:
+    """``average_states`` for states that come as bytes from the shards, or as arrays from an earlier merge."""
+    return average_states([result | {"state": np.frombuffer(result["state"], np.float32)} for result in results])
+
+
 def run_identity(*parts: Any) -> str:
     """A name for the checkpoints of one combination of data and settings, so that no other resumes them."""
     return hashlib.sha256(json.dumps(parts, default=repr).encode()).hexdigest()[:16]
@@ -208,8 +219,11 @@ class _Shards:
     largest_collected: int
 
     def _merged(self, rows: DataFrame, visit: Callable[[int, Iterator[Row]], Row], in_tasks: bool) -> Row | None:
-        results = reduce_runs(rows.sortWithinPartitions("slot", "place"), "slot", visit, STATE_FIELDS)
-        return merge_all(results, self.layout.shards, average_states, STATE_FIELDS, in_tasks)
+        ordered, shards = rows.sortWithinPartitions("slot", "place"), self.layout.shards
+        if in_tasks and shards > 1:
+            packed = reduce_runs(ordered, "slot", lambda slot, own: _packed(visit(slot, own)), _PACKED_FIELDS)
+            return merge_all(packed, shards, _average_packed, STATE_FIELDS, in_tasks)
+        return merge_all(reduce_runs(ordered, "slot", visit, STATE_FIELDS), shards, average_states, STATE_FIELDS)
 
     def rounds(self, rng: np.random.Generator) -> Iterator[tuple[DataFrame, int]]:
         """An epoch's rounds, as rows and steps. Places were dealt at random, so a random stride reshuffles them."""
