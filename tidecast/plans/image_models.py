@@ -113,4 +113,5 @@ def classifier_fine_tuning(
     labelled = with_known_label(test, stored.settings)
     before = classify(labelled, stored).select("image_id", "label", F.col("predicted").alias("predicted_before"))
     after = classify(labelled, tuned).select("image_id", F.col("predicted").alias("predicted_after"))
-    return before.join(after, "image_id")
+    # Spark sizes the predictions by the compressed pictures, and would collect them all to broadcast them.
+    return before.join(after.hint("merge"), "image_id")
