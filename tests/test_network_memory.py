@@ -74,3 +74,11 @@ def test_an_adam_step_works_in_two_spare_arrays():
     _, peak = with_peak(lambda: training.adam_update(weights, moments, gradient, steps, 0.5))
     np.testing.assert_allclose(weights, -0.5, rtol=1e-4)
     assert peak < 2.5 * weights.nbytes
+
+
+def test_averaging_makes_no_copy_of_all_states():
+    states, counts = np.random.default_rng(0).random((32, 50_000), np.float32), range(1, 33)
+    results = [{"n_examples": n, "state": state, "metrics": [1.0]} for n, state in zip(counts, states)]
+    averaged, peak = with_peak(lambda: training.average_states(results))
+    np.testing.assert_array_equal(averaged["state"], np.average(states, axis=0, weights=counts).astype(np.float32))
+    assert peak < states.nbytes / 4

@@ -120,11 +120,9 @@ def full_batches(examples: int, size: int, rng: np.random.Generator) -> list[np.
 def average_states(results: list[Row]) -> Row:
     """Combine rows of ``STATE_FIELDS``, weighting each by its examples."""
     counts = [result["n_examples"] for result in results]
-    means = {
-        name: np.average([result[name] for result in results], axis=0, weights=counts)
-        for name in ("state", "metrics")
-    }
-    return {"n_examples": sum(counts), "state": means["state"].astype(np.float32), "metrics": means["metrics"]}
+    total = sum(np.multiply(result["state"], result["n_examples"], dtype=np.float64) for result in results)
+    metrics = np.average([result["metrics"] for result in results], axis=0, weights=counts)
+    return {"n_examples": sum(counts), "state": (total / sum(counts)).astype(np.float32), "metrics": metrics}
 
 
 def _packed(result: Row) -> Row:
