@@ -82,3 +82,20 @@ def test_averaging_makes_no_copy_of_all_states():
     averaged, peak = with_peak(lambda: training.average_states(results))
     np.testing.assert_array_equal(averaged["state"], np.average(states, axis=0, weights=counts).astype(np.float32))
     assert peak < states.nbytes / 4
+
+
+def random_stack(depth, inputs, rng):
+    shapes = [{"w": (64, 16 if number else inputs), "u": (64, 16), "b": (64,)} for number in range(depth)]
+    return [layers.Lstm({name: rng.normal(0, 0.3, shape) for name, shape in own.items()}) for own in shapes]
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_a_context_holds_no_outputs_but_gets_its_whole_gradient(depth):
+    rng = np.random.default_rng(0)
+    stack, x, masks = random_stack(depth, 4, rng), rng.random((96, 4, 8)), rng.random((depth, 16, 8))
+    everything, _, whole_backward = layers.run_stacked(stack, x, masks, is_training=True)
+    ahead, _, backward = layers.run_stacked(stack, x, masks, is_training=True, context=84)
+    np.testing.assert_array_equal(ahead, everything[84:])
+    everything[:84] = 0
+    np.testing.assert_equal(backward(ahead), whole_backward(everything))
+    assert backward(ahead)[0][0].all()
