@@ -6,7 +6,7 @@ from functools import partial
 import numpy as np
 import pytest
 
-from tidecast.models import layers, one_step, path_training, training
+from tidecast.models import layers, one_step, path_training, probabilistic, training
 
 
 def with_peak(compute):
@@ -99,3 +99,13 @@ def test_a_context_holds_no_outputs_but_gets_its_whole_gradient(depth):
     everything[:84] = 0
     np.testing.assert_equal(backward(ahead), whole_backward(everything))
     assert backward(ahead)[0][0].all()
+
+
+def test_lagged_inputs_are_built_without_a_copy_for_every_lag():
+    values = np.random.default_rng(0).poisson(3, (252, 64)).astype(float)
+    values[100] = np.nan
+    inputs, peak = with_peak(partial(probabilistic._Past(values, 12, np.float32).inputs, range(168)))
+    usual, ones = np.nanmean(values[28:112:12], axis=0), np.ones(64)
+    expected = [usual, ones * 6 / 7, values[111], ones, values[110], ones, 0 * ones, 0 * ones, values[28], ones]
+    np.testing.assert_allclose(inputs[28], expected, rtol=1e-6)
+    assert peak < 1.5 * inputs.nbytes
