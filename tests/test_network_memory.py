@@ -109,3 +109,14 @@ def test_lagged_inputs_are_built_without_a_copy_for_every_lag():
     expected = [usual, ones * 6 / 7, values[111], ones, values[110], ones, 0 * ones, 0 * ones, values[28], ones]
     np.testing.assert_allclose(inputs[28], expected, rtol=1e-6)
     assert peak < 1.5 * inputs.nbytes
+
+
+@pytest.mark.parametrize(("depth", "inputs"), [(1, 4), (3, 4), (3, 24)])
+def test_only_learned_inputs_get_a_gradient(depth, inputs):
+    rng = np.random.default_rng(0)
+    stack, x, d_out = random_stack(depth, inputs, rng), rng.random((20, inputs, 8)), rng.random((20, 16, 8))
+    d_all, expected = layers.run_stacked(stack, x, is_training=True)[2](d_out)
+    d_learned, gradients = layers.run_stacked(stack, x, is_training=True, fixed_inputs=inputs - 2)[2](d_out)
+    np.testing.assert_allclose(d_learned, d_all[:, -2:], rtol=0, atol=1e-12)
+    for name, gradient in expected.items():
+        np.testing.assert_allclose(gradients[name], gradient, rtol=0, atol=1e-12)
