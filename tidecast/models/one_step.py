@@ -126,8 +126,8 @@ def _mix(matrices: np.ndarray, vectors: np.ndarray, out: np.ndarray | None = Non
     """Each model's matrix times its vector, summed in an order that doesn't depend on their number."""
     if vectors.shape[-1] > 1:
         return np.einsum("ijn,jn->in", matrices, vectors, out=out)
-    # For a lone model, einsum would add several terms at a time.
-    return np.positive(np.add.accumulate(matrices * vectors, axis=1)[:, -1], out)
+    # For a lone model, einsum would add several terms at a time, so it is computed beside a copy of itself.
+    return np.positive(np.einsum("ijn,jn->in", matrices.repeat(2, -1), vectors.repeat(2, -1))[:, :1], out)
 
 
 class _Examples:
