@@ -120,3 +120,46 @@ def test_only_learned_inputs_get_a_gradient(depth, inputs):
     np.testing.assert_allclose(d_learned, d_all[:, -2:], rtol=0, atol=1e-12)
     for name, gradient in expected.items():
         np.testing.assert_allclose(gradients[name], gradient, rtol=0, atol=1e-12)
+
+
+def test_training_keeps_only_the_gates_and_cells_of_each_step():
+    rng = np.random.default_rng(0)
+    stack, x = random_stack(3, 4, rng), rng.random((400, 4, 32))
+    (last, _, _), peak = with_peak(partial(layers.run_stacked, stack, x, is_training=True, context=len(x) - 1))
+    assert peak < 5.5 * last.nbytes * len(stack) * len(x)
+
+
+def test_a_shard_holds_the_steps_of_one_batch_at_a_time():
+    rng = np.random.default_rng(0)
+    settings, covariates = probabilistic.ProbabilisticSettings(), probabilistic.Covariates(1, 1.0, [], [])
+    model = probabilistic.ProbabilisticModel(settings, covariates, {})
+    state = training.AdamState.start(layers.flatten(layers.initial_tensors(model.shapes(), rng), model.shapes())).vector
+    piece = {"lead_in": 0, "start_minute": 0, "category_no": 0, "typical_level": 1.0, "dynamic_feat": None}
+    one_batch = [piece | {"target": rng.random(3 * settings.horizon + 1)} for _ in range(settings.batch_size // 4)]
+    for_one, for_three = (
+        with_peak(partial(probabilistic._train_shard, model, 0.001, one_batch * n, state, n, rng))[1] for n in (1, 3)
+    )
+    assert for_three < 1.1 * for_one
+
+
+def test_pasts_of_any_length_are_measured_together():
+    steady = np.arange(19.0)
+    pasts = [[], [np.nan], [0, 0], [2, np.inf, 6], [50, 50, *steady, 19], [*steady, 1e9], [3] * 19 + [23]]
+    typical = np.array([8.0, 0, 30, 1, 1, 1, 1])
+    center, scale, counts = probabilistic._levels([np.array(past, float) for past in pasts], 20, typical)
+    np.testing.assert_array_equal(counts, [0, 0, 2, 2, 20, 20, 20])
+    np.testing.assert_allclose(center, [8, 0, 0, 4, 9.5, 16.9, 4])
+    squares = np.array([0, 0, 0, 8, 665, 20 * np.var([*steady, 167]), 380])
+    np.testing.assert_allclose(scale**2, (squares + np.square([4, 1, 3, 2, 4.75, 8.45, 2])) / (counts + 1))
+
+
+@pytest.mark.parametrize("batch", [1, 7, 100])
+def test_a_continued_lstm_takes_the_same_steps_without_new_arrays(batch):
+    rng = np.random.default_rng(0)
+    (layer,), start = random_stack(1, 4, rng), rng.random((2, 16, 1))
+    advance, state = layers.continuation(layer, start, batch), start.repeat(batch, axis=2)
+    for x in rng.random((5, 4, batch)):
+        hidden, peak = with_peak(partial(advance, x))
+        state = layer.step(x, state)
+        np.testing.assert_allclose(hidden, state[0], rtol=0, atol=1e-14)
+        assert peak < 4096
